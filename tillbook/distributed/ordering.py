@@ -93,7 +93,7 @@ def _scan_slices(
     complete = {name: F.expr(f"coalesce({name} + _carry.{name}, {name})") for name in totals}
     complete |= {name: F.coalesce(name, f"_carry.{name}") for name in previous}
     joined = lookup(scanned, carried, [*keys, SLICE], "inner", null_is_key=True)
-    return joined.withColumns(complete).drop("_carry")
+    return joined.withColumns(complete).drop("_carry", SLICE)
 
 
 def with_running(
