@@ -1,14 +1,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from itertools import count
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import shop
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import settings, write_tables
+from tillbook.plans.importing import import_folder
+from tillbook.plans.loading import load_star
+from tillbook.schema import Star
 from tillbook.session import TASK_ROWS_SETTING, build_session
+from tillbook.sources.snapshots import Draft, Snapshot
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +64,39 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session", params=["small", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def shop_delivery(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataFrame:
+    files = tmp_path_factory.mktemp("shop-files")
+    (files / "sales.csv").write_text(shop.FILE)
+    return import_folder(spark, str(files), str(tmp_path_factory.mktemp("shop"))).read("staging")
+
+
+@pytest.fixture(scope="session")
+def shop_star(shop_delivery: DataFrame, tmp_path_factory: pytest.TempPathFactory) -> Star:
+    return load_star(shop_delivery, str(tmp_path_factory.mktemp("shop-star"))).star()
+
+
+@pytest.fixture
+def store(tmp_path: Path) -> str:
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def stop_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arrange for a job to be stopped just before, or just after, its nth publication from now."""
+
+    def arrange(nth: int = 1, *, after: bool = False) -> None:
+        publish, calls = Draft.publish, count(1)
+
+        def interrupted(draft: Draft, *marks: Mapping[str, object]) -> Snapshot:
+            if next(calls) != nth:
+                return publish(draft, *marks)
+            if after:
+                publish(draft, *marks)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Draft, "publish", interrupted)
+
+    return arrange

@@ -1,25 +1,34 @@
-"""Ranking sales for review by how much they differ from what is usual."""
+"""Ranking sales for review by how much they differ from what is usual.
+
+Each aspect of a sale gets a surprise: minus the log of the chance that a sale in the same context
+is at least as extreme. The models are small tables, learned by aggregation and applied by joining.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import join_groups, lookup
+from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordering import number_rows
 from tillbook.models.features import age_band, log_band
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
-# Each aspect of a sale: the column that describes it, and those that set what to expect of it.
-_ASPECTS = {
+# Numbers, which are expected to lie near their category's median, and the least spread to assume.
+_MEASURES = {
+    "age": ("double(age)", 3.0),
+    "quantity": ("ln(if(quantity <= 0, 0.001, quantity))", 0.2),
+    "price": ("ln(if(price <= 0, 0.001, price))", 0.1),
+}
+# Choices, which are expected to be common in their context: the column and the context's columns.
+_CHOICES = {
     "gender": ("gender", ["category_id"]),
-    "age": ("age_band", ["category_id"]),
     "category": ("category_id", ["gender", "age_band"]),
-    "quantity": ("quantity_band", ["category_id"]),
-    "price": ("price_band", ["category_id"]),
     "payment_method": ("payment_method_id", ["amount_band"]),
 }
 
@@ -27,36 +36,52 @@ _ASPECTS = {
 def unusual_sales(sales: DataFrame) -> DataFrame:
     """``(review_rank, invoice_id, score, main_reason)`` for every sale, most unusual first.
 
-    For each aspect, the model counts how often each value occurs in each context, such as a price
-    band within a category. A value's surprise is the log of how much rarer it is than the context's
-    commonest. The score adds the surprises, and ``main_reason`` names the aspect with the largest.
+    The score is the root of the summed squares of the surprises, so that one glaring value outranks
+    several mild ones. ``main_reason`` names the aspect with the largest.
     """
-    banded = sales.withColumns(
-        {
-            "age_band": age_band(),
-            "quantity_band": log_band("quantity", 2),
-            "price_band": log_band("price", 2),
-            "amount_band": log_band("quantity * price", 1),
-        }
+    rows = sales.withColumns({"age_band": age_band(), "amount_band": log_band("quantity * price", 1)})
+    ranges, *rarities = concurrently(
+        sales.sparkSession,
+        [partial(_usual_ranges, rows), *[partial(_rarities, rows, a, *c) for a, c in _CHOICES.items()]],
+    )
+    rows = lookup(rows, ranges, "category_id", "inner", null_is_key=True)
+    for (column, context), rarity in zip(_CHOICES.values(), rarities):
+        rows = lookup(rows, rarity, [column, *context], "inner", null_is_key=True)
+    distances = [
+        f"coalesce(abs({value} - {name}_range.centre) / {name}_range.scale, {name}_range.if_missing) "
+        f"AS {name}_surprise"
+        for name, (value, _) in _MEASURES.items()
+    ]
+    aspects = [*_MEASURES, *_CHOICES]
+    squares = " + ".join(f"pow({aspect}_surprise, 2)" for aspect in aspects)
+    named = ", ".join(f"struct({aspect}_surprise AS size, '{aspect}' AS aspect)" for aspect in aspects)
+    scored = rows.selectExpr("*", *distances).selectExpr(
+        "invoice_id", f"sqrt({squares}) AS score", f"greatest({named}).aspect AS main_reason"
     )
-    tables = concurrently(sales.sparkSession, [partial(_surprises, banded, a) for a in _ASPECTS])
-    for (value, context), surprises in zip(_ASPECTS.values(), tables):
-        banded = lookup(banded, surprises, [value, *context], "inner", null_is_key=True)
-    largest = ", ".join(f"struct({a}_surprise AS size, '{a}' AS aspect)" for a in _ASPECTS)
-    scored = banded.selectExpr(
-        "invoice_id",
-        f"{' + '.join(f'{aspect}_surprise' for aspect in _ASPECTS)} AS score",
-        f"greatest({largest}).aspect AS main_reason",
-    ).withColumn("main_reason", F.expr("if(score > 0, main_reason, NULL)"))
     ranked = number_rows(scored, [F.desc("score"), "invoice_id"], "review_rank")
     return ranked.select("review_rank", *scored.columns)
 
 
-def _surprises(banded: DataFrame, aspect: str) -> DataFrame:
-    value, context = _ASPECTS[aspect]
-    counts = banded.groupBy(value, *context).count()
-    commonest = counts.groupBy(*context).agg(F.max("count").alias("top_count"))
-    surprises = join_groups(counts, commonest, context, "inner").selectExpr(
-        value, *context, f"ln(top_count / count) AS {aspect}_surprise"
-    )
-    return materialize(surprises, "surprises")
+def _usual_ranges(rows: DataFrame) -> DataFrame:
+    """Per category and measure, a Laplace distribution fitted to quantiles, which outliers spare."""
+    fitted = []
+    for name, (value, least_scale) in _MEASURES.items():
+        quantiles = f"approx_percentile({value}, array(0.05, 0.5, 0.95), 1000)"
+        fitted.append(
+            F.expr(
+                f"""struct(
+                    {quantiles}[1] AS centre,
+                    greatest(({quantiles}[2] - {quantiles}[0]) / {2 * log(10)}, {least_scale}) AS scale,
+                    ln(count(*) / greatest(count(*) - count({name}), 1)) AS if_missing)"""
+            ).alias(f"{name}_range")
+        )
+    return materialize(rows.groupBy("category_id").agg(*fitted), "ranges")
+
+
+def _rarities(rows: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:
+    """Per context and value, the surprise of the share of sales whose value is at least as rare."""
+    in_context = Window.partitionBy(*context)
+    share = F.sum("count").over(in_context.orderBy("count")) / F.sum("count").over(in_context)
+    counts = rows.groupBy(column, *context).count()
+    surprises = counts.select(column, *context, (-F.log(share)).alias(f"{aspect}_surprise"))
+    return materialize(surprises, "rarities")

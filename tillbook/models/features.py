@@ -1,13 +1,19 @@
-"""Coarse forms of a sale's numbers. Null and impossible values get bands of their own."""
+"""Inputs that several models share. Null and impossible values get bands of their own."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NOT_POSITIVE = -1000
 
 
+def dated_before(cutoff: date) -> Column:
+    return F.expr(f"invoice_date IS NOT NULL AND invoice_date < DATE '{cutoff}'")
+
+
 def age_band() -> Column:
     return F.expr("CASE WHEN age < 0 THEN -1 WHEN age > 100 THEN 100 ELSE age DIV 8 END")
 

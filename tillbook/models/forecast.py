@@ -23,9 +23,8 @@ def forecast_sales(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     last three years. A mall's level is its past sales relative to that rhythm, with recent days
     weighing most.
     """
-    daily = sales.where("shopping_mall IS NOT NULL").groupBy(
-        "shopping_mall", F.datediff("invoice_date", F.lit(start)).alias("day")
-    )
+    day = F.expr(f"datediff(invoice_date, DATE '{start}') AS day")
+    daily = sales.where("shopping_mall IS NOT NULL").groupBy("shopping_mall", day)
     daily = materialize(daily.count().where(F.col("day") < days), "daily-sales")
     past = daily.where("day < 0")
     chain = past.where(F.col("day") >= -_SEASON_DAYS).groupBy("day").agg(F.sum("count"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.distributed.ordering import number_rows
+from tillbook.models.features import dated_before
 from tillbook.operators.baskets import overlaps, patronage
 from tillbook.session import concurrently, shuffle_partitions
 from tillbook.sources.scratch import materialize
@@ -21,7 +22,7 @@ def recommend_categories(sales: DataFrame, cutoff: date, places: int = 3) -> Dat
     of its similarities to the customer's categories, and popularity breaks ties. Customers with the
     same categories share one computation, so its cost grows far more slowly than their number.
     """
-    owned, categories = patronage(sales.where(F.col("invoice_date") < cutoff), "category_id")
+    owned, categories = patronage(sales.where(dated_before(cutoff)), "category_id")
     # From here on a category is its rank by number of buyers.
     ranks = number_rows(categories, [F.desc("n_owners"), "item"], "rank")
     owned = lookup(owned, ranks, "item", "inner").selectExpr("owner", "rank AS item")

@@ -31,5 +31,6 @@ def customer_segments(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> D
     moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     point = [(value - centre) / (spread or 1.0) for value, (centre, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The row solver copes with fewer distinct points than segments; the block solver doesn't.
+    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    return model.transform(points).drop("features").withColumnRenamed("prediction", "segment")

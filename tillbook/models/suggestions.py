@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
-from tillbook.models.features import age_band, log_band
+from tillbook.models.features import age_band, dated_before, log_band
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ class NaiveBayes:
 
 
 def _suggest(sales: DataFrame, label: str, features: Mapping[str, Column], cutoff: date) -> DataFrame:
-    is_training = (F.col("invoice_date") < cutoff).eqNullSafe(True) & F.col(label).isNotNull()
+    is_training = dated_before(cutoff) & F.col(label).isNotNull()
     model = NaiveBayes.fit(sales.where(is_training), label, features)
     return model.predict(sales.where(~is_training), "predicted_id").select(
         "invoice_id", F.col(label).alias("actual_id"), "predicted_id"

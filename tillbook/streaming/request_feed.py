@@ -124,7 +124,7 @@ def start_quick_reversals(inserts: DataFrame, deletes: DataFrame, sink: Sink) ->
     are kept in ``calls``, and each batch looks back in time order through those that lie near its
     own. A late call can only improve a match, so the best one found so far is kept.
     """
-    columns = ["invoice_id", "requested_at", "seq", "date(requested_at) AS day"]
+    columns = ["invoice_id", "requested_at", "seq", "unix_date(date(requested_at)) AS day"]
     calls = inserts.selectExpr(*columns, "false AS is_delete").union(
         deletes.selectExpr(*columns, "true AS is_delete")
     )
