@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import shop
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import settings, write_tables
+from tests.support.tables import write_tables
 from tillbook.plans.importing import import_folder
 from tillbook.plans.loading import load_star
 from tillbook.schema import Star
-from tillbook.session import TASK_ROWS_SETTING, build_session
+from tillbook.session import TASK_ROWS_SETTING, build_session, settings
 from tillbook.sources.snapshots import Draft, Snapshot
 
 

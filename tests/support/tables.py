@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tillbook.session import settings
 from tillbook.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -67,21 +67,6 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Tabl
     assert unexpected == close, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()

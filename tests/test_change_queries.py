@@ -10,9 +10,9 @@ import pytest
 
 from tests.support.odd_tables import odd_tables
 from tests.support.one_at_a_time import KINDS, SlowStar
-from tests.support.tables import assert_same_rows, load, settings, write_tables
+from tests.support.tables import assert_same_rows, load, write_tables
 from tillbook.queries import changes, streams
-from tillbook.session import TASK_ROWS_SETTING
+from tillbook.session import TASK_ROWS_SETTING, settings
 
 LABELS = (
     "Invoice No, Customer ID, Gender, Age, Category ID, Quantity, Price, Payment Method ID, "

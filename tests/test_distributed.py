@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, physical_plan, settings, tuples
-from tillbook.distributed import groups
+from tests.support.tables import assert_same_rows, physical_plan, tuples
+from tillbook.distributed import groups, membership
 from tillbook.distributed.claims import losing_turns
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.cooccurrence import shared_owners
 from tillbook.distributed.joins import join_groups, lookup
 from tillbook.distributed.ordering import exact_quantiles, number_rows, with_running
+from tillbook.session import settings
 from tillbook.sources.scratch import materialize
 
 N_ROWS = 3000
@@ -64,9 +65,18 @@ def test_only_small_tables_are_broadcast(spark, skewed):
     assert "Broadcast" not in physical_plan(lookup(skewed, spark.range(10**9).toDF("key"), "key"))
 
 
-@pytest.mark.parametrize("max_hot_keys", [2000, 1])
-def test_running_values(skewed, fixed_partitions, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(groups, "MAX_HOT_KEYS", max_hot_keys)
+def test_membership_through_the_bloom_filter(spark, skewed, monkeypatch):
+    # So few words let many rows through that only the exact join can turn away.
+    monkeypatch.setattr(membership, "_FILTER_WORDS", 8)
+    keys = materialize(skewed.where("id < 300").select("key", "value"), "test")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        for pick, how in ((membership.keep_matching, "semi"), (membership.drop_matching, "anti")):
+            assert "bit_or" in physical_plan(pick(skewed, keys))
+            assert_same_rows(pick(skewed, keys), join_groups(skewed, keys, keys.columns, how))
+
+
+def test_running_values(skewed, fixed_partitions):
+    assert_same_rows(groups.split_hot(skewed, ["key"]).hot, skewed.where("key = 0 OR key IS NULL"))
     window = Window.partitionBy("key").orderBy("id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.sum("value").over(window), F.last("rare", True).over(earlier))

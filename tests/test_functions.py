@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support.odd_tables import DATE_TEXTS, NUMBER_TEXTS
 from tests.support.one_at_a_time import Refused, read_value
-from tests.support.tables import settings, tuples
+from tests.support.tables import tuples
 from tillbook.functions.formatting import Cell, Mask, date_text, short_decimal
 from tillbook.functions.measures import age_group, decade_group, mean
 from tillbook.functions.parsing import coerce, comparable_number, sale_column
 from tillbook.schema import Date, Number, Text
+from tillbook.session import settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"], autouse=True)

@@ -9,11 +9,11 @@ import pytest
 
 from tests.support.odd_tables import CATEGORIES, PAYMENT_METHODS, odd_tables
 from tests.support.one_at_a_time import SlowStar
-from tests.support.tables import assert_same_rows, settings, write_tables
+from tests.support.tables import assert_same_rows, write_tables
 from tillbook.changes import replay
 from tillbook.changes.effects import apply_changes, undo_changes
 from tillbook.changes.journal import accepted, decide
-from tillbook.session import TASK_ROWS_SETTING
+from tillbook.session import TASK_ROWS_SETTING, settings
 from tillbook.sources.tables import read_requests, read_star
 
 

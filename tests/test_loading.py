@@ -73,7 +73,7 @@ def test_merge_keeps_ids_and_can_run_again(spark, odd_dir, store, stop_once):
     again = loading.merge_delivery(None, staged, store).star()
     for name, table in first.tables().items():
         assert_same_rows(again.tables()[name], table)
-    assert_same_rows(loading.compact_sales(spark, store).star().sales, first.sales)
+    assert_same_rows(loading.compact(spark, store).star().sales, first.sales)
 
 
 def test_files_to_reports_continues_after_a_failed_stage(spark, files, store, monkeypatch):

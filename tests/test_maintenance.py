@@ -13,6 +13,7 @@ from tillbook.changes.journal import accepted, decide
 from tillbook.operators.listings import report_listing, sale_layout
 from tillbook.plans import maintenance, totals
 from tillbook.plans.end_to_end import run_session
+from tillbook.plans.loading import offer_star
 from tillbook.queries.changes import full_script_run
 from tillbook.schema import REQUEST_KINDS, Requests
 from tillbook.sources.snapshots import Snapshot
@@ -118,10 +119,18 @@ def test_batches_build_on_each_other_and_roll_back(spark, shop_star, store):
     assert_same_star(maintenance.roll_back(spark, store, None).star(), shop_star)
 
 
+def test_dimension_requests_leave_the_fact_where_it_is(spark, shop_star, store):
+    extended = maintenance.apply_requests(shop_star, story(spark, "category"), store, batch="1")
+    assert "sales" not in extended and extended.read("category").count() == 6
+    inserted = maintenance.apply_requests(shop_star, story(spark, "insert"), store, batch="2")
+    assert inserted.star().sales.where("category_id = '6'").count() == 1
+
+
 @pytest.mark.parametrize("kind", REQUEST_KINDS)
 def test_all_or_nothing_changes_nothing_after_a_refusal(spark, shop_star, store, kind):
     requests = story(spark, kind)
-    published = maintenance.apply_requests(shop_star, requests, store, batch="1", all_or_nothing=True)
+    offer_star(shop_star, store)
+    published = maintenance.apply_requests(None, requests, store, batch="1", all_or_nothing=True)
     assert_same_star(published.star(), shop_star)
     assert published.read("change_log").isEmpty()
     assert 0 < published.read("rejects").count() < len(STORY[kind])

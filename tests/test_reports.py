@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.tables import physical_plan, settings, tuples
+from tests.support.tables import physical_plan, tuples
 from tillbook.operators.listings import report_listing, sales_listing
 from tillbook.operators.reports import REPORTS, SORTED_REPORTS
 from tillbook.plans.exports import export_reports
+from tillbook.session import settings
 from tillbook.sources.tables import read_star
 
 EXPECTED = {

@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.tables import assert_same_rows, physical_plan, settings
-from tillbook.operators.search import find_sales, refused_searches
+from tests.support.tables import assert_same_rows, physical_plan
+from tillbook.operators.search import find_sales, refused_searches, run_searches
 from tillbook.plans.loading import lay_out_sales
+from tillbook.session import settings
 from tillbook.sources.tables import SCHEMAS, read_table
 
 
@@ -47,6 +48,11 @@ def test_refusals(spark, shop_star):
     assert_same_rows(refused, [(0, *search, reason) for search, reason in refusals.items()])
 
 
+def test_many_searches_are_joined_with_the_same_result(spark, data_dir, tiny_tasks):
+    sales, searches = (read_table(spark, data_dir, name) for name in ("invoices", "search_requests"))
+    assert_same_rows(run_searches(sales, searches, max_filters=5), run_searches(sales, searches))
+
+
 def test_searches_reach_folders_and_files(spark, odd_dir, store):
     sales = read_table(spark, odd_dir, "invoices")
     lay_out_sales(sales.limit(3), store)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support.tables import assert_same_rows, tuples
+from tillbook.session import concurrently
 from tillbook.sources import snapshots
-from tillbook.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from tillbook.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    temporary_scratch,
+)
 from tillbook.sources.snapshots import REMOVED, Draft, Snapshot
 
 
@@ -57,6 +65,18 @@ def test_highest_row_of_a_key_can_outrank_the_latest(spark, store, monkeypatch):
     assert dict(tuples(draft.read("t"))) == {"a": 9, "b": 7, "c": 1}
 
 
+def test_temporary_scratch_removes_only_its_own_tables(spark):
+    def written():
+        return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    before = written()
+    with temporary_scratch(spark):
+        inside = concurrently(spark, [written, written])
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and written().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.functions import rules
-from tillbook.functions.parsing import coerce, sale_column
+from tillbook.functions.parsing import coerce, parse_value, sale_column
 from tillbook.schema import (
     CATEGORY,
     DELETE_FIELDS,
@@ -114,9 +115,8 @@ def mentioned_keys() -> Column:
 
 def stored_rows(sales: DataFrame, calls: DataFrame, parents: Parents) -> DataFrame:
     """``(key, given)`` for the stored invoices that the calls mention."""
-    wanted = calls.select(mentioned_keys()).toDF("invoice_id").distinct()
-    tracked = _track(sales.join(wanted, "invoice_id", "left_semi"), parents, origin="invoice_id")
-    return tracked.selectExpr("invoice_id AS key", "given")
+    mentioned = keep_matching(sales, calls.select(mentioned_keys()).toDF("invoice_id"))
+    return _track(mentioned, parents, origin="invoice_id").selectExpr("invoice_id AS key", "given")
 
 
 def _key_error(sets_invoice_id: Column) -> Column:
@@ -148,25 +148,23 @@ def _insert_calls(requests: DataFrame, parents: Parents) -> DataFrame:
 def spread_new_value(updates: DataFrame) -> DataFrame:
     """Set the ten sale columns to null, except that ``column`` holds the typed ``new_value``.
 
-    ``column`` is null if ``column_name`` is unknown, and ``bad_columns`` is filled if the value
-    doesn't fit. Names and values are only ever compared, never made part of a statement.
+    ``value_error`` is filled if ``column_name`` is unknown or the value doesn't fit. Names and values
+    are only ever compared, never made part of a statement.
     """
-    named = updates.withColumn("column", sale_column(F.col("column_name"))).drop(*SALE_COLUMNS)
-    spread = [f"if(column = '{name}', new_value, NULL) AS {name}" for name in SALE_COLUMNS]
-    return coerce(named.selectExpr("*", *spread), SALE_FIELDS)
+    column, text = F.col("column"), F.col("new_value")
+    values = {f.name: F.when(column == f.name, parse_value(text, f)) for f in SALE_FIELDS}
+    unfit = F.expr(" AND ".join(["new_value != ''", *[f"{name} IS NULL" for name in values]]))
+    error = F.when(column.isNull(), rules.UNKNOWN_COLUMN).when(unfit, rules.INVALID_VALUE)
+    named = updates.withColumn("column", sale_column(F.col("column_name")))
+    return named.withColumns(values).withColumn("value_error", error)
 
 
 def _update_calls(requests: DataFrame, parents: Parents) -> DataFrame:
     sized = coerce(requests, UPDATE_FIELDS).withColumns(
         {"key": F.col("invoice_id"), "early_error": _unfit_error()}
     )
-    unknown_column = F.when(F.col("column").isNull(), rules.UNKNOWN_COLUMN)
-    return _track(spread_new_value(sized.drop("bad_columns")), parents).withColumns(
-        {
-            "value_error": F.coalesce(unknown_column, _unfit_error()),
-            "key_error": _key_error(F.col("column") == "invoice_id"),
-        }
-    )
+    tracked = _track(spread_new_value(sized), parents)
+    return tracked.withColumn("key_error", _key_error(F.col("column") == "invoice_id"))
 
 
 def _delete_calls(requests: DataFrame, _parents: Parents) -> DataFrame:

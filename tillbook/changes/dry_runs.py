@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.changes.calls import spread_new_value
 from tillbook.distributed.joins import lookup
+from tillbook.distributed.membership import keep_matching
 from tillbook.functions import rules
 from tillbook.schema import DIMENSIONS, Dimension, Star
+from tillbook.sources.scratch import materialize
 
 
 def _with_error(rows: DataFrame, message: Column, code: int = rules.REFUSED) -> DataFrame:
@@ -32,16 +34,19 @@ def rule_breakers(rows: DataFrame) -> DataFrame:
 def check_updates(sales: DataFrame, updates: DataFrame) -> DataFrame:
     """The value rules' outcome on the whole row that each readable update would produce."""
     sent = updates.where("invoice_id != ''").withColumn("key", F.col("invoice_id"))
-    readable = spread_new_value(sent).where("column IS NOT NULL AND bad_columns IS NULL")
-    stored = sales.select(F.col("invoice_id").alias("key"), F.struct(*rules.RULE_MESSAGES).alias("old"))
-    stored = stored.join(sent.select("key").distinct(), "key", "left_semi")
+    ruled = list(rules.RULE_MESSAGES)
+    typed = spread_new_value(sent).select("seq", "key", "column", "value_error", *ruled)
+    # Written first, because a filter pushed below the parsing would repeat it for every column.
+    readable = materialize(typed, "updates").where("value_error IS NULL")
+    stored = sales.select(F.col("invoice_id").alias("key"), F.struct(*ruled).alias("old"))
+    stored = keep_matching(stored, readable.select("key"))
     proposed = lookup(readable, stored, "key", "inner").selectExpr(
         "seq",
         "key AS invoice_id",
-        *[f"if(column = '{name}', {name}, old.{name}) AS {name}" for name in rules.RULE_MESSAGES],
+        *[f"if(column = '{name}', {name}, old.{name}) AS {name}" for name in ruled],
     )
     checked = _with_error(proposed, rules.first_broken_rule(), rules.UPDATE_BREAKS_RULE)
-    return checked.drop(*rules.RULE_MESSAGES)
+    return checked.drop(*ruled)
 
 
 def undeletable_sales(star: Star) -> DataFrame:

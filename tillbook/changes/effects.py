@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.distributed.ordering import with_running
 from tillbook.functions.parsing import blank_to_null
 from tillbook.schema import CATEGORY, PAYMENT, REQUEST_KINDS, SALE_COLUMNS, Dimension, Star
@@ -82,22 +83,22 @@ def undo_changes(star: Star, changes: DataFrame) -> Star:
     )
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """The invoice IDs that end up ``added``, ``removed`` or ``changed``, with their last values."""
-    ends = (
-        _touches(changes)
-        .groupBy("invoice_id")
-        .agg(
-            F.expr("min_by(before, struct(seq, step))").alias("before"),
-            F.expr("max_by(after, struct(seq, step))").alias("after"),
-        )
+def net_changes(old_sales: DataFrame, new_sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoice IDs that are ``added``, ``removed`` or ``changed``, with their last values.
+
+    Only the IDs that occur in the changes between the two facts are compared.
+    """
+    touched = _touches(changes).select("invoice_id")
+    before, after = (
+        keep_matching(sales, touched).select("invoice_id", F.struct(*SALE_COLUMNS).alias(name))
+        for name, sales in (("before", old_sales), ("after", new_sales))
     )
     return (
-        ends.where("NOT before <=> after")
+        before.join(after, "invoice_id", "full")
+        .where("NOT before <=> after")
         .selectExpr(
             "coalesce(after, before) AS row",
-            "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' "
-            "ELSE 'changed' END AS net_change",
+            "if(before IS NULL, 'added', if(after IS NULL, 'removed', 'changed')) AS net_change",
         )
         .select("row.*", "net_change")
     )

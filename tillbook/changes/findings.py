@@ -20,6 +20,7 @@ from tillbook.changes.calls import CELLS, Parents, has_parent, mentioned_keys, s
 from tillbook.changes.replay import replay_in_order
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.functions.rules import broken_columns
 from tillbook.schema import CATEGORY, PAYMENT
 from tillbook.session import concurrently, task_rows
@@ -73,7 +74,7 @@ def _deletable(row: str) -> Column:
 def mark_stored(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``stored``, which is true if the call's key is in the fact and otherwise null."""
     stored = sales.selectExpr("invoice_id AS key", "true AS stored")
-    return lookup(calls, stored.join(calls.select("key").distinct(), "key", "left_semi"), "key")
+    return lookup(calls, keep_matching(stored, calls.select("key")), "key")
 
 
 def _find_for_inserts(calls: DataFrame, sales: DataFrame) -> DataFrame:

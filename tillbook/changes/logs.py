@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.journal import accepted, rejected
 from tillbook.distributed.joins import union_all
 from tillbook.functions.formatting import value_text
-from tillbook.schema import REQUEST_FIELDS, SALE_FIELDS, Requests
+from tillbook.schema import REQUEST_FIELDS, REQUEST_KINDS, SALE_FIELDS, Requests
 
 # The wording of log messages: labels in column order, and the confirmation for each kind.
 _SALE_LABELS = (
@@ -32,6 +34,8 @@ _UPDATED = "Record Updated:"
 _PREVIOUS = "-" * 43 + "\nPrevious Values:"
 _DELETED = "Record Deleted:"
 _CONFIRMATIONS = {
+    "category": "Record inserted successfully.",
+    "payment": "Record inserted successfully.",
     "insert": "Record inserted successfully.",
     "update": "Record updated successfully.",
     "delete": "Record deleted successfully.",
@@ -51,31 +55,29 @@ def _sale_listing(title: str, row: str) -> Column:
     return _listing(title, _SALE_LABELS, values)
 
 
-def _message() -> Column:
-    kind, sent = F.col("kind"), [F.col("sent_id"), F.col("sent_name")]
-    both_rows = [_sale_listing(_UPDATED, "after"), _sale_listing(_PREVIOUS, "before"), F.lit("")]
-    message = (
-        F.when(kind == "insert", _sale_listing(_INSERTED, "after"))
-        .when(kind == "update", F.concat_ws("\n", *both_rows))
-        .when(kind == "delete", _listing(_DELETED, _SALE_LABELS, sent[:1]))
-    )
-    for member_kind, labels in _MEMBER_LABELS.items():
-        message = message.when(kind == member_kind, _listing(_INSERTED, labels, sent))
-    return message
+def _message(kind: str) -> Column:
+    if kind == "insert":
+        return _sale_listing(_INSERTED, "after")
+    if kind == "update":
+        new, old = _sale_listing(_UPDATED, "after"), _sale_listing(_PREVIOUS, "before")
+        return F.concat_ws("\n", new, old, F.lit(""))
+    if kind == "delete":
+        return _listing(_DELETED, _SALE_LABELS, [F.col("sent_id")])
+    return _listing(_INSERTED, _MEMBER_LABELS[kind], [F.col("sent_id"), F.col("sent_name")])
 
 
-def change_log(journal: DataFrame) -> DataFrame:
+def change_log(journal: DataFrame, kinds: Collection[str] = REQUEST_KINDS) -> DataFrame:
     """The accepted requests with their typed rows, a ``message`` and a ``confirmation``.
 
-    An update is logged even if it leaves the value as it was.
+    An update is logged even if it leaves the value as it was. Naming the journal's ``kinds`` spares
+    planning the messages of the others.
     """
-    kind = F.col("kind")
-    confirmation = (
-        F.when(kind == "update", _CONFIRMATIONS["update"])
-        .when(kind == "delete", _CONFIRMATIONS["delete"])
-        .otherwise(_CONFIRMATIONS["insert"])
-    )
-    return accepted(journal).withColumns({"message": _message(), "confirmation": confirmation})
+
+    def by_kind(text: Callable[[str], Column | str]) -> Column:
+        return F.coalesce(*[F.when(F.col("kind") == kind, text(kind)) for kind in kinds])
+
+    texts = {"message": by_kind(_message), "confirmation": by_kind(_CONFIRMATIONS.get)}
+    return accepted(journal).withColumns(texts)
 
 
 def reject_table(journal: DataFrame, requests: Requests) -> DataFrame:

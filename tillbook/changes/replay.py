@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.changes.calls import CELLS, mentioned_keys, since_column
 from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.ordering import SLICE, slice_count, slice_in_order
+from tillbook.distributed.ordering import SLICE, by_slice, slice_count, slice_in_order
 from tillbook.functions.rules import broken_columns
 from tillbook.schema import DIMENSIONS
 from tillbook.sources.scratch import materialize
@@ -40,13 +40,14 @@ def replay_in_order(calls: DataFrame, stored: DataFrame, n_calls: int) -> DataFr
     n_slices = slice_count(calls.sparkSession, n_calls)
     if n_slices == 1:
         calls = calls.withColumn(SLICE, F.lit(0))
-        return _run(calls, _first_guesses(calls, stored)).where("kind IS NOT NULL").select(*result)
+        ran = _run(calls, _first_guesses(calls, stored), n_slices)
+        return ran.where("kind IS NOT NULL").select(*result)
 
     calls = slice_in_order(calls, ["family", "seq", "step"], n_slices)
     pending, guesses = calls, _first_guesses(calls, stored)
     settled = []
     while True:
-        ran = materialize(_run(pending, guesses), "replayed")
+        ran = materialize(_run(pending, guesses, n_slices), "replayed")
         guesses = materialize(_better_guesses(ran.where("kind IS NULL")), "guesses")
         stale = guesses.where("was_wrong").groupBy("family").agg(F.min(SLICE).alias("stale_from"))
         stale = materialize(stale, "stale")
@@ -80,12 +81,13 @@ def _better_guesses(guesses: DataFrame) -> DataFrame:
     )
 
 
-def _run(calls: DataFrame, guesses: DataFrame) -> DataFrame:
+def _run(calls: DataFrame, guesses: DataFrame, n_slices: int) -> DataFrame:
     """Run every slice. Guesses come back with the ID's last row and a mask of ``written`` cells."""
     events = union_all([calls, guesses.select("family", SLICE, "key", "given")])
     events = events.withColumn("faults", broken_columns("given"))
     added = ["if(false, given, NULL) AS found", "boolean(NULL) AS target_taken", "0L AS written"]
-    return events.groupBy(SLICE).applyInArrow(_run_slice, events.selectExpr("*", *added).schema)
+    schema = events.selectExpr("*", *added).schema
+    return by_slice(events, n_slices).applyInArrow(_run_slice, schema)
 
 
 def _run_slice(events: pa.Table) -> pa.Table:
@@ -94,15 +96,16 @@ def _run_slice(events: pa.Table) -> pa.Table:
     given = events["given"].combine_chunks()
     cells = given.flatten()
     since = {place: cells[place].to_pylist() for place in _PARENT_CELLS}
-    names = ("kind", "seq", "key", "target", "column", "sound", "faults")
-    holds_row = given.is_valid().to_pylist()
+    names = ("kind", "key", "target", "column", "sound", "faults")
+    columns = [events["seq"].fill_null(0), *[events[name] for name in names]]
+    holds_row = np.asarray(given.is_valid())
 
     emptied = (-1,) * len(cells)
     rows: dict[str, tuple[int, ...]] = {}
     faults_of_present: dict[str, str] = {}
     found, target_taken, guessed = [], [], []
-    for at, event in enumerate(zip(*(events[name].to_pylist() for name in names))):
-        kind, seq, key, target, column, sound, faults = event
+    for at, event in enumerate(zip(*(column.to_numpy().tolist() for column in columns))):
+        seq, kind, key, target, column, sound, faults = event
         row, present = rows.get(key, emptied), key in faults_of_present
         found.append(row)
         target_taken.append(target in faults_of_present)

@@ -16,7 +16,7 @@ from tillbook.queries import loading as loading_queries
 from tillbook.schema import REQUEST_KINDS
 from tillbook.session import build_session
 from tillbook.sources.snapshots import Snapshot
-from tillbook.sources.tables import read_requests, read_star, read_table
+from tillbook.sources.tables import read_requests, read_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,8 +44,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Publish the star of a data folder as it is."""
-    return loading.adopt_star(read_star(spark, args.data), args.store)
+    """Publish the star of a data folder as it is, without copying it."""
+    return loading.adopt_star(spark, args.data, args.store)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -72,8 +72,8 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Fold past changes into the fact and lay it out for lookups."""
-    return loading.compact_sales(spark, args.store)
+    """Rewrite the tables that many changes have left in pieces."""
+    return loading.compact(spark, args.store)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Snapshot:

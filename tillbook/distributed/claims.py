@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.ordering import SLICE, slice_count, slice_in_order
+from tillbook.distributed.ordering import SLICE, by_slice, slice_count, slice_in_order
 from tillbook.session import task_rows
 from tillbook.sources.scratch import materialize
 
@@ -73,14 +73,12 @@ def _walk_chain_heads(contested: DataFrame, n_claims: int) -> DataFrame:
     """The losers in the earliest slice of each set of linked contenders, which needs no other."""
     links = contested.selectExpr("string(turn) AS a", "string(first_turn) AS b")
     chains = connected_components(links).selectExpr("bigint(node) AS turn", "component")
-    sliced = slice_in_order(
-        lookup(contested, chains, "turn", "inner"),
-        ["component", "turn", "key"],
-        slice_count(contested.sparkSession, n_claims),
-    )
+    n_slices = slice_count(contested.sparkSession, n_claims)
+    chained = lookup(contested, chains, "turn", "inner")
+    sliced = slice_in_order(chained, ["component", "turn", "key"], n_slices)
     heads = sliced.groupBy("component").agg(F.min(SLICE).alias(SLICE))
     earliest = lookup(sliced, heads, ["component", SLICE], "left_semi")
-    return earliest.groupBy(SLICE).applyInArrow(_walk, "turn bigint")
+    return by_slice(earliest, n_slices).applyInArrow(_walk, "turn bigint")
 
 
 def _walk(claims: pa.Table) -> pa.Table:

@@ -34,11 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _tidy(edges)
 
     labels = edges.groupBy().applyInArrow(_label_remainder, "node string, component string")
-    labels = materialize(labels, "components")
     for parents in reversed(merges):
-        labelled = lookup(parents, labels.withColumnRenamed("node", "parent"), "parent")
+        of_parents = materialize(labels.withColumnRenamed("node", "parent"), "components")
+        labelled = lookup(parents, of_parents, "parent")
         labels = labelled.select("node", F.coalesce("component", "parent").alias("component"))
-        labels = materialize(labels, "components")
     return labels
 
 

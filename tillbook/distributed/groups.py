@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import MAX_HOT_KEYS, hot_keys, is_among, lookup
+from tillbook.distributed.joins import hot_keys, is_among, lookup
 from tillbook.sources.scratch import materialize
 
 
@@ -21,15 +21,11 @@ class Split(NamedTuple):
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> Split:
-    """Separate the groups that overfill a task. If they are too many to list, all count as hot."""
     hot = hot_keys(rows, keys)
     if not hot:
         return Split(rows, None, 0)
-    if len(hot) < MAX_HOT_KEYS:
-        is_hot, n_rows = is_among(keys, hot), sum(hot.values())
-    else:
-        is_hot, n_rows = F.lit(True), rows.count()
-    return Split(rows.where(~is_hot), rows.where(is_hot), n_rows)
+    is_hot = is_among(keys, hot)
+    return Split(rows.where(~is_hot), rows.where(is_hot), sum(hot.values()))
 
 
 def _by_window(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:

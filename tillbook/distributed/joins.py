@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions, task_rows
 
-MAX_HOT_KEYS = 2000
 _PROBES_PER_HOT_KEY = 200
 
 
@@ -20,26 +19,32 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which starts from file sizes and assumes that filters remove nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether the estimated size is within a share of the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() * share
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the largest keys that overfill a task, with their estimated row counts.
+    """The hashes of the keys that would overload a task, with their estimated row counts.
 
-    The estimate comes from a light probe of the key columns. It only steers how rows are spread
-    over tasks, so no result depends on it.
+    Such a key has more than ``task_rows`` rows and more than half an average shuffle partition, so
+    there are at most two per partition. The estimate comes from a light probe of the key columns.
+    It only steers how rows are spread over tasks, so no result depends on it.
     """
-    if is_small(rows):
+    if is_small(rows, share=0.25):
         return {}
-    limit = task_rows(rows.sparkSession)
+    limit, max_hot = task_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    probed = rows.select(*keys).sample(fraction, seed=0)
-    counts = probed.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit * fraction)
-    largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key_hash: int(count / fraction) for key_hash, count in largest}
+    probed = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = probed.rollup("hash").count().where(F.col("count") > limit * fraction)
+    largest = dict(counts.orderBy(F.desc("count")).limit(max_hot + 1).collect())
+    total = largest.pop(None, 0)
+    return {key: int(count / fraction) for key, count in largest.items() if count * max_hot > total}
 
 
 def is_among(keys: Sequence[str], key_hashes: Iterable[int]) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.groups import split_hot
@@ -19,7 +19,7 @@ from tillbook.session import shuffle_partitions, task_rows
 from tillbook.sources.scratch import materialize
 
 SLICE = "_slice"
-_MAX_SLICE_FACTOR = 10
+_MAX_SLICE_FACTOR = 20
 _ROW_BITS = 33
 
 
@@ -38,6 +38,11 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], n_slices: int) -> Data
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
+def by_slice(sliced: DataFrame, n_slices: int) -> GroupedData:
+    """Group by ``SLICE`` with one task for each, where hashing would let slices collide."""
+    return sliced.repartitionById(n_slices, F.col(SLICE)).groupBy(SLICE)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them into one task."""
     ranked = materialize(

@@ -6,16 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+PRICE_CENTS = "bigint(price * 100)"
 
+_LOW_BITS = 20
 
-def sale_amount() -> Column:
-    """Quantity times price; null if either is missing."""
-    return F.expr("quantity * price")
 
+def _cents_sum(cents: str) -> Column:
+    """The exact sum of whole cents as money; null if there is nothing to sum.
 
-def money_sum(value: Column | str) -> Column:
-    """The exact sum, with room for any number of rows; null if there is nothing to sum."""
-    return F.sum((F.col(value) if isinstance(value, str) else value).cast(MONEY))
+    A wide decimal sum allocates for every row, and one 64-bit sum could overflow on a large fact.
+    Summing the high and low bits apart does neither, for trillions of sales.
+    """
+    high = f"CAST(sum(shiftright({cents}, {_LOW_BITS})) AS decimal(20,0))"
+    low = f"sum(({cents}) & {2**_LOW_BITS - 1})"
+    return F.expr(f"CAST(({high} * {2**_LOW_BITS} + {low}) * 0.01 AS {MONEY})")
+
+
+def price_sum(times: str = "1") -> Column:
+    """The sum of prices, each multiplied by the whole-number SQL expression ``times``."""
+    return _cents_sum(f"{PRICE_CENTS} * {times}")
+
+
+def amount_sum(times: str = "1") -> Column:
+    """The sum of quantity times price, skipping the sales that lack either."""
+    return price_sum(f"quantity * {times}")
 
 
 def money_or_zero(value: Column) -> Column:
@@ -26,8 +40,8 @@ def revenue_measures() -> list[Column]:
     """A group's number of sales and both definitions of its revenue."""
     return [
         F.count("*").alias("num_sales"),
-        money_sum("price").alias("price_total"),
-        money_sum(sale_amount()).alias("amount"),
+        price_sum().alias("price_total"),
+        amount_sum().alias("amount"),
     ]
 
 

@@ -6,9 +6,7 @@ is at least as extreme. The models are small tables, learned by aggregation and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
-from math import log
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +38,10 @@ def unusual_sales(sales: DataFrame) -> DataFrame:
     several mild ones. ``main_reason`` names the aspect with the largest.
     """
     rows = sales.withColumns({"age_band": age_band(), "amount_band": log_band("quantity * price", 1)})
-    ranges, *rarities = concurrently(
-        sales.sparkSession,
-        [partial(_usual_ranges, rows), *[partial(_rarities, rows, a, *c) for a, c in _CHOICES.items()]],
-    )
-    rows = lookup(rows, ranges, "category_id", "inner", null_is_key=True)
-    for (column, context), rarity in zip(_CHOICES.values(), rarities):
-        rows = lookup(rows, rarity, [column, *context], "inner", null_is_key=True)
+    fits = [partial(_usual_range, rows, name) for name in _MEASURES]
+    fits += [partial(_rarities, rows, name) for name in _CHOICES]
+    for table in concurrently(sales.sparkSession, fits):
+        rows = lookup(rows, table, table.columns[:-1], "inner", null_is_key=True)
     distances = [
         f"coalesce(abs({value} - {name}_range.centre) / {name}_range.scale, {name}_range.if_missing) "
         f"AS {name}_surprise"
@@ -62,24 +57,30 @@ def unusual_sales(sales: DataFrame) -> DataFrame:
     return ranked.select("review_rank", *scored.columns)
 
 
-def _usual_ranges(rows: DataFrame) -> DataFrame:
-    """Per category and measure, a Laplace distribution fitted to quantiles, which outliers spare."""
-    fitted = []
-    for name, (value, least_scale) in _MEASURES.items():
-        quantiles = f"approx_percentile({value}, array(0.05, 0.5, 0.95), 1000)"
-        fitted.append(
-            F.expr(
-                f"""struct(
-                    {quantiles}[1] AS centre,
-                    greatest(({quantiles}[2] - {quantiles}[0]) / {2 * log(10)}, {least_scale}) AS scale,
-                    ln(count(*) / greatest(count(*) - count({name}), 1)) AS if_missing)"""
-            ).alias(f"{name}_range")
+def _usual_range(rows: DataFrame, name: str) -> DataFrame:
+    """Per category, a Laplace distribution fitted to quantiles, which outliers don't move.
+
+    Values are counted in fine bins first, so a category's size doesn't matter.
+    """
+    value, least_scale = _MEASURES[name]
+    binned = F.expr(f"rint({value} * 10 / {least_scale}D) * {least_scale}D / 10 AS value")
+    fitted = (
+        rows.groupBy("category_id", binned)
+        .count()
+        .groupBy("category_id")
+        .agg(
+            F.expr("percentile(value, array(0.05, 0.5, 0.95), count) AS cuts"),
+            F.expr("ln(sum(count) / sum(count) FILTER (WHERE value IS NULL)) AS if_missing"),
         )
-    return materialize(rows.groupBy("category_id").agg(*fitted), "ranges")
+    )
+    scale = f"greatest((cuts[2] - cuts[0]) / (2 * ln(10)), {least_scale}D)"
+    usual = f"struct(cuts[1] AS centre, {scale} AS scale, if_missing) AS {name}_range"
+    return materialize(fitted.selectExpr("category_id", usual), "ranges")
 
 
-def _rarities(rows: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:
+def _rarities(rows: DataFrame, aspect: str) -> DataFrame:
     """Per context and value, the surprise of the share of sales whose value is at least as rare."""
+    column, context = _CHOICES[aspect]
     in_context = Window.partitionBy(*context)
     share = F.sum("count").over(in_context.orderBy("count")) / F.sum("count").over(in_context)
     counts = rows.groupBy(column, *context).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordering import exact_quantiles, with_running
-from tillbook.functions.measures import MONEY, money_or_zero, money_sum, month_number, sale_amount
+from tillbook.functions.measures import MONEY, amount_sum, money_or_zero, month_number
 from tillbook.schema import Star
 from tillbook.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count("*").alias("num_purchases"),
-        money_or_zero(money_sum(sale_amount())).alias("spend"),
+        money_or_zero(amount_sum()).alias("spend"),
     )
 
 
@@ -91,7 +91,7 @@ def purchase_history(sales: DataFrame) -> DataFrame:
         dated_purchases(sales).select("customer_id", "invoice_date", "invoice_id", "quantity", "price"),
         ["customer_id"],
         ["invoice_date", "invoice_id"],
-        totals={"purchase_no": F.lit(1), "spend_so_far": F.coalesce(sale_amount(), F.lit(0))},
+        totals={"purchase_no": F.lit(1), "spend_so_far": F.expr("coalesce(quantity * price, 0)")},
         previous={"previous_date": F.col("invoice_date")},
     )
     return history.selectExpr(

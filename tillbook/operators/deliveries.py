@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.groups import count_variants
 from tillbook.distributed.joins import lookup
-from tillbook.functions.measures import money_or_zero, money_sum
+from tillbook.distributed.membership import keep_matching
+from tillbook.functions.measures import money_or_zero
 from tillbook.functions.parsing import blank_to_null
 from tillbook.operators.dimensions import to_flat
 from tillbook.schema import STAGED_COLUMNS, STAGED_FIELDS, Star, Text
@@ -48,7 +49,7 @@ def reconcile(staged: DataFrame) -> DataFrame:
         )
         .where("n_rows > 0")
     )
-    amount = money_sum(F.expr("amount * CAST(n_rows AS decimal(18,0))"))
+    amount = F.expr("sum(amount * CAST(n_rows AS decimal(18,0)))")
     return shares.groupBy("shopping_mall", "fate").agg(
         F.sum("n_rows").alias("n_rows"), money_or_zero(amount).alias("amount")
     )
@@ -79,7 +80,7 @@ def profile(staged: DataFrame) -> DataFrame:
 
 def diff_with_stored(staged: DataFrame, star: Star) -> DataFrame:
     """For each resent invoice, its number of staged rows and the columns in which any differs."""
-    resent = star.sales.join(staged.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    resent = keep_matching(star.sales, staged.select("invoice_id"))
     compared = STAGED_COLUMNS[1:]
     stored = to_flat(replace(star, sales=resent)).select(
         "invoice_id", F.struct(*compared).alias("stored")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import age_group, mean, money_sum, sale_amount, year_label
+from tillbook.functions.measures import age_group, amount_sum, mean, price_sum, year_label
 from tillbook.schema import DIMENSIONS, Star
 
 _DIMENSION_NAMING = {dimension.name_column: dimension for dimension in DIMENSIONS}
@@ -71,7 +71,7 @@ def annual_revenue_by_mall(star: Star) -> DataFrame:
     """Each mall's yearly revenue, taken as the sum of prices without regard to quantity."""
     return (
         star.sales.groupBy(F.year("invoice_date").alias("year"), "shopping_mall")
-        .agg(money_sum("price").alias("revenue"))
+        .agg(price_sum().alias("revenue"))
         .withColumn("year", year_label(F.col("year")))
         .orderBy(
             F.asc_nulls_last("year"), F.desc_nulls_first("revenue"), F.asc_nulls_last("shopping_mall")
@@ -81,7 +81,7 @@ def annual_revenue_by_mall(star: Star) -> DataFrame:
 
 def total_revenue_by_mall(star: Star) -> DataFrame:
     """Each mall's revenue, taken as the sum of quantity times price."""
-    return totals_by(star, ["shopping_mall"], total_revenue=money_sum(sale_amount()))
+    return totals_by(star, ["shopping_mall"], total_revenue=amount_sum())
 
 
 def sales_count_by_mall(star: Star) -> DataFrame:
@@ -109,7 +109,7 @@ def category_averages(star: Star, decimals: int | None = None) -> DataFrame:
     totals = totals_by(
         star,
         ["category_name"],
-        amount=money_sum(sale_amount()),
+        amount=amount_sum(),
         n_amounts=F.expr("count(quantity, price)"),
         units=F.sum("quantity"),
         n_quantities=F.count("quantity"),
@@ -123,7 +123,7 @@ def category_averages(star: Star, decimals: int | None = None) -> DataFrame:
 
 def total_sales_by_category(star: Star) -> DataFrame:
     """The sum of quantity times price per category."""
-    return totals_by(star, ["category_name"], total_sales_amount=money_sum(sale_amount()))
+    return totals_by(star, ["category_name"], total_sales_amount=amount_sum())
 
 
 REPORTS: dict[int, Callable[..., DataFrame]] = {

@@ -7,13 +7,22 @@ text ever becomes code. Text compares by bytes, numbers unrounded, and null matc
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.functions import rules
-from tillbook.functions.parsing import blank_to_null, comparable_number, parse_date, sale_column
+from tillbook.functions.parsing import (
+    COMPARABLE_NUMBER,
+    blank_to_null,
+    comparable_number,
+    parse_date,
+    sale_column,
+)
 from tillbook.schema import SALE_COLUMNS, SALE_FIELDS, Date, Field, Number, Text
 from tillbook.sources.layout import MONTH, month_of
 from tillbook.sources.scratch import materialize
@@ -29,7 +38,9 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 _MONTH_COMPARISONS = {"=": "=", "<": "<=", "<=": "<=", ">": ">=", ">=": ">="}
-_READERS = {Text: blank_to_null, Number: comparable_number, Date: parse_date}
+_FIELDS = {field.name: field for field in SALE_FIELDS}
+
+MAX_FILTERS = 200
 
 
 def check_searches(searches: DataFrame) -> DataFrame:
@@ -62,6 +73,20 @@ def refused_searches(searches: DataFrame) -> DataFrame:
     return check_searches(searches).where("reason IS NOT NULL").select(*searches.columns, "reason")
 
 
+def _bound(search: Row) -> Column:
+    """A usable search's value as a literal that its column can be compared with."""
+    field = _FIELDS[search.column]
+    if isinstance(field, Date):
+        return F.date_from_unix_date(F.lit(search.bound_number))
+    if isinstance(field, Number):
+        return F.lit(Decimal(search.bound_number).scaleb(-3)).cast(COMPARABLE_NUMBER)
+    return F.lit(search.bound_text)
+
+
+def _condition(search: Row) -> Column:
+    return COMPARISONS[search.comparison](F.col(search.column), _bound(search))
+
+
 def find_sales(sales: DataFrame, column: str, comparison: str, value: str) -> DataFrame:
     """Run one search as a filter that reaches the files; raise ``ValueError`` if it is refused.
 
@@ -75,15 +100,41 @@ def find_sales(sales: DataFrame, column: str, comparison: str, value: str) -> Da
     if checked.reason:
         raise ValueError(f"{checked.reason}: {column!r} {comparison!r} {value!r}")
 
-    field = SALE_FIELDS[SALE_COLUMNS.index(checked.column)]
-    bound = _READERS[type(field)](F.lit(value))
-    matches = sales.where(COMPARISONS[comparison](F.col(field.name), bound))
-    if isinstance(field, Date) and MONTH in sales.columns and comparison in _MONTH_COMPARISONS:
+    matches = sales.where(_condition(checked))
+    by_month = checked.column == "invoice_date" and MONTH in sales.columns
+    if by_month and comparison in _MONTH_COMPARISONS:
         in_reach = COMPARISONS[_MONTH_COMPARISONS[comparison]]
-        matches = matches.where(in_reach(F.col(MONTH), month_of(bound)))
+        matches = matches.where(in_reach(F.col(MONTH), month_of(_bound(checked))))
     return matches.select(*SALE_COLUMNS)
 
 
+def run_searches(sales: DataFrame, searches: DataFrame, max_filters: int = MAX_FILTERS) -> DataFrame:
+    """One row per usable search and sale that it matches: ``search_id`` and the ten columns.
+
+    Up to ``max_filters`` searches become conditions in a single scan. More are joined to the fact.
+    """
+    usable = (
+        check_searches(searches)
+        .where("reason IS NULL")
+        .select("search_id", "column", "comparison", "bound_text", "bound_number")
+    )
+    first = usable.limit(max_filters + 1).collect()
+    matches = _filter(sales, first) if 0 < len(first) <= max_filters else _join(sales, usable)
+    return matches.select("search_id", *SALE_COLUMNS)
+
+
+def _filter(sales: DataFrame, searches: Sequence[Row]) -> DataFrame:
+    """One filter, which reaches the files, keeps the sales that match any search at all."""
+    conditions = [_condition(search) for search in searches]
+    found = [F.when(holds, search.search_id) for holds, search in zip(conditions, searches)]
+    return (
+        sales.where(reduce(operator.or_, conditions))
+        .withColumn("search_id", F.explode(F.array(*found)))
+        .where("search_id IS NOT NULL")
+        .withColumn("search_id", F.col("search_id").cast("bigint"))
+    )
+
+
 def _cell(field: Field) -> str:
     """A column's name and value as ``column, text, number``; the unused part is a constant."""
     if isinstance(field, Text):
@@ -94,46 +145,25 @@ def _cell(field: Field) -> str:
     return f"'{field.name}', '', {thousandths}"
 
 
-def run_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
-    """One row per usable search and sale that it matches, for any number of searches.
+def _join(sales: DataFrame, searches: DataFrame) -> DataFrame:
+    """Equality searches are a hash join on column and value, so their number hardly matters.
 
-    Equality searches are a hash join on column and value, so their number hardly matters. The
-    others are joined by column and then compared. Each kind scans the fact once, and only looks
-    at the columns that some search of that kind names.
+    The others are joined by column and then compared.
     """
-    usable = (
-        check_searches(searches)
-        .where("reason IS NULL")
-        .fillna({"bound_text": "", "bound_number": 0})
-        .select("search_id", "column", "comparison", "bound_text", "bound_number")
-    )
-    # Bit 0, 1 or 2 of ``wanted`` accepts values below, at or above the bound.
-    wanted = F.create_map(
-        *[
-            F.lit(item)
-            for symbol, compare in COMPARISONS.items()
-            for item in (symbol, sum(compare(side, 1) << side for side in range(3)))
-        ]
-    )[F.col("comparison")]
-    usable = materialize(usable.withColumn("wanted", wanted), "searches")
-    is_equality = F.col("comparison") == "="
-    in_use = {tuple(row) for row in usable.select(is_equality, "column").distinct().collect()}
-
-    def cells(equality: bool) -> DataFrame:
-        fields = [f for f in SALE_FIELDS if (equality, f.name) in in_use] or SALE_FIELDS[:1]
-        stack = f"stack({len(fields)}, {', '.join(map(_cell, fields))}) AS (column, text, number)"
-        return sales.selectExpr(*SALE_COLUMNS, stack).dropna(subset=["text", "number"])
+    searches = materialize(searches.fillna({"bound_text": "", "bound_number": 0}), "searches")
+    stack = f"stack({len(SALE_FIELDS)}, {', '.join(map(_cell, SALE_FIELDS))})"
+    cells = sales.selectExpr("*", f"{stack} AS (column, text, number)")
+    cells = cells.where("text IS NOT NULL AND number IS NOT NULL")
 
-    exact = usable.where(is_equality).selectExpr(
+    exact = searches.where("comparison = '='").selectExpr(
         "search_id", "column", "bound_text AS text", "bound_number AS number"
     )
-    side = (
-        "CASE WHEN number < bound_number OR text < bound_text THEN 0 "
-        "WHEN number > bound_number OR text > bound_text THEN 2 ELSE 1 END"
+    value, bound = F.struct("number", "text"), F.struct("bound_number", "bound_text")
+    holds = [(F.col("comparison") == sign) & test(value, bound) for sign, test in COMPARISONS.items()]
+    ranged = lookup(cells, searches.where("comparison != '='"), "column", "inner")
+    return union_all(
+        [
+            lookup(cells, exact, ["column", "text", "number"], "inner"),
+            ranged.where(reduce(operator.or_, holds)),
+        ]
     )
-    ranged = lookup(cells(False), usable.where(~is_equality), "column", "inner")
-    matches = [
-        lookup(cells(True), exact, ["column", "text", "number"], "inner"),
-        ranged.where(f"bit_get(wanted, {side}) = 1"),
-    ]
-    return union_all(part.select("search_id", *SALE_COLUMNS) for part in matches)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
-from tillbook.functions.measures import MONEY
+from tillbook.functions.measures import MONEY, PRICE_CENTS
 from tillbook.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of about 0.8%.
@@ -49,7 +49,7 @@ def amount_quantiles(sales: DataFrame, percents: Sequence[int] = (25, 50, 75, 90
 
     The sketch holds whole cents, so every estimate is exactly the amount of some sale.
     """
-    cents = F.expr("quantity * bigint(price * 100)")
+    cents = F.expr(f"quantity * {PRICE_CENTS}")
     sketch = F.kll_sketch_agg_bigint(cents, _QUANTILE_PRECISION)
     estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percents]))
     return (

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.functions.measures import (
+    amount_sum,
     money_or_zero,
-    money_sum,
     month_number,
     revenue_measures,
-    sale_amount,
     year_label,
 )
 from tillbook.operators.reports import totals_by
@@ -45,7 +44,7 @@ def monthly_mall_trend(sales: DataFrame) -> DataFrame:
     months = (
         sales.where("invoice_date IS NOT NULL")
         .groupBy("shopping_mall", F.trunc("invoice_date", "month").alias("month_start"))
-        .agg(money_or_zero(money_sum(sale_amount())).alias("amount"))
+        .agg(money_or_zero(amount_sum()).alias("amount"))
     )
     calendar = Window.partitionBy("shopping_mall").orderBy(month_number("month_start"))
     this_year = Window.partitionBy("shopping_mall", F.year("month_start")).orderBy("month_start")
@@ -62,7 +61,7 @@ def top_categories_per_mall(star: Star, places: int = 3) -> DataFrame:
     """Each mall's best-selling categories by amount. Ties share a place and are all kept."""
     best_first = Window.partitionBy("shopping_mall").orderBy(F.desc("amount"))
     return (
-        totals_by(star, ["shopping_mall", "category_name"], amount=money_sum(sale_amount()))
+        totals_by(star, ["shopping_mall", "category_name"], amount=amount_sum())
         .where("amount IS NOT NULL")
         .withColumn("place", F.rank().over(best_first))
         .where(F.col("place") <= places)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
-from tillbook.functions.measures import money_or_zero, money_sum
+from tillbook.functions.measures import amount_sum, money_or_zero
 from tillbook.schema import STAGED_COLUMNS
 from tillbook.sources.flat_files import list_files, parse_lines, read_lines
 from tillbook.sources.scratch import materialize
@@ -91,7 +91,7 @@ def _file_record(files: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
         files,
         written["skipped"].selectExpr("file_name", "'skipped' AS outcome"),
         written["quarantine"].selectExpr("file_name", "'rejected' AS outcome"),
-        written["staging"].selectExpr("file_name", "'loaded' AS outcome", "quantity * price AS amount"),
+        written["staging"].selectExpr("file_name", "'loaded' AS outcome", "quantity", "price"),
     ]
     return (
         union_all(rows)
@@ -99,6 +99,6 @@ def _file_record(files: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
         .agg(
             F.count("outcome").alias("n_lines"),
             *[F.expr(f"count_if(outcome = '{o}') AS n_{o}") for o in ("skipped", "loaded", "rejected")],
-            money_or_zero(money_sum("amount")).alias("loaded_amount"),
+            money_or_zero(amount_sum()).alias("loaded_amount"),
         )
     )

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.operators.deliveries import LOADED, assign_fates
 from tillbook.operators.dimensions import build_dimension, extend_dimension, to_fact, with_ids
 from tillbook.operators.integrity import count_bad_keys, primary_key_violations
 from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension, Star
 from tillbook.session import concurrently
 from tillbook.sources.layout import write_laid_out
-from tillbook.sources.snapshots import REMOVED, Draft, Snapshot, overlay
+from tillbook.sources.scratch import temporary_scratch
+from tillbook.sources.snapshots import Draft, Snapshot, overlay
+from tillbook.sources.tables import STAR_TABLES, read_star, table_path
 
 
 class BadKeys(Exception):
@@ -57,10 +60,15 @@ class Offer:
         return union_all(count(*table) for table in self.candidate.tables().items())
 
 
-def adopt_star(star: Star, output: str) -> Snapshot:
-    """Publish an existing star as it is, flaws included, so that jobs can take it from there."""
-    draft = Draft(star.sales.sparkSession, output)
-    draft.replace_all(star.tables())
+def adopt_star(spark: SparkSession, data_dir: str, output: str) -> Snapshot:
+    """Publish the star of a data folder in place, flaws included, for jobs to take it from there.
+
+    Nothing is copied, and no job ever writes to the folder.
+    """
+    draft = Draft(spark, output)
+    _start_afresh(draft)
+    for role, table in read_star(spark, data_dir).tables().items():
+        draft.link(role, table_path(data_dir, STAR_TABLES[role]), dict(table.dtypes))
     return draft.publish()
 
 
@@ -106,7 +114,8 @@ def stage_star(draft: Draft, staged: DataFrame, *, lay_out: bool = False) -> Non
 def load_star(staged: DataFrame, output: str, *, lay_out: bool = False) -> Snapshot:
     """Replace the star under ``output`` with one built from a delivery."""
     draft = Draft(staged.sparkSession, output)
-    stage_star(draft, staged, lay_out=lay_out)
+    with temporary_scratch(draft.spark):
+        stage_star(draft, staged, lay_out=lay_out)
     return draft.publish()
 
 
@@ -117,8 +126,12 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
     ``merged`` tells which invoices this merge ``inserted`` or ``replaced``.
     """
     draft = Draft(staged.sparkSession, output)
-    star = current_star(draft, star)
+    with temporary_scratch(draft.spark):
+        _stage_merge(draft, current_star(draft, star), staged)
+    return draft.publish()
+
 
+def _stage_merge(draft: Draft, star: Star, staged: DataFrame) -> None:
     def write_dimension(dimension: Dimension) -> DataFrame:
         members = draft.replace(dimension.kind, extend_dimension(star, staged, dimension))
         one_id_per_name = F.min(dimension.id_column).alias(dimension.id_column)
@@ -126,18 +139,17 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
 
     members = concurrently(draft.spark, [partial(write_dimension, d) for d in DIMENSIONS])
     incoming = _sort_out(draft, staged, dict(zip(DIMENSIONS, members)), into="delivered")
-    resent = star.sales.join(incoming, "invoice_id", "left_semi")
+    resent = keep_matching(star.sales, incoming.select("invoice_id"))
     actions = incoming.select("invoice_id").join(
         resent.selectExpr("invoice_id", "'replaced' AS action"), "invoice_id", "left"
     )
     concurrently(
         draft.spark,
         [
-            lambda: patch_sales(draft, star, incoming.withColumn(REMOVED, F.lit(False))),
+            lambda: patch_sales(draft, star, incoming),
             lambda: draft.replace("merged", actions.fillna({"action": "inserted"})),
         ],
     )
-    return draft.publish()
 
 
 def lay_out_sales(sales: DataFrame, output: str) -> Snapshot:
@@ -147,16 +159,23 @@ def lay_out_sales(sales: DataFrame, output: str) -> Snapshot:
     return draft.publish()
 
 
-def compact_sales(spark: SparkSession, output: str) -> Snapshot:
-    """Fold the patches of past changes into the published fact, and lay it out anew."""
+def compact(spark: SparkSession, output: str) -> Snapshot:
+    """Rewrite each table that is in several pieces as one, laying the fact out anew."""
     draft = Draft(spark, output)
-    write_laid_out(draft, draft.read("sales"))
+    tables = {name: draft.read(name) for name in draft.fragmented()}
+    if "sales" in tables:
+        write_laid_out(draft, tables.pop("sales"))
+    draft.replace_all(tables)
     return draft.publish()
 
 
 def current_star(draft: Draft, initial: Star | None) -> Star:
-    """The draft's star, or ``initial`` if it has none yet."""
-    return draft.star() if initial is None or "sales" in draft else initial
+    """The draft's star, with the tables of ``initial`` for any that it doesn't have yet."""
+    if initial is None:
+        return draft.star()
+    tables = initial.tables()
+    held = {name: draft.read(name).select(*tables[name].columns) for name in tables if name in draft}
+    return replace(initial, **held)
 
 
 def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:

@@ -14,34 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.changes.batches import decide_batches
+from tillbook.changes.calls import SALE_KINDS
 from tillbook.changes.effects import added_members, backward_patch, forward_patch, undo_changes
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.changes.logs import change_log, reject_table
 from tillbook.distributed.joins import union_all
 from tillbook.plans.loading import current_star, patch_sales
-from tillbook.schema import DIMENSIONS, Dimension, Requests, Star
+from tillbook.schema import DIMENSIONS, Requests, Star
 from tillbook.session import concurrently
+from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot
 
 
 def stage_journal(draft: Draft, star: Star, requests: Requests, journal: DataFrame) -> None:
-    """Write to the draft the star that the journal leads to, its log entries and its rejects."""
-    changes = accepted(journal)
+    """Write to the draft the tables that the journal changes, its log entries and its rejects.
 
-    def write_dimension(dimension: Dimension) -> None:
-        if dimension.kind in requests.tables() or dimension.kind not in draft:
+    Requests for a dimension never touch the fact. A fact is never published without its dimensions.
+    """
+    changes, kinds = accepted(journal), requests.tables()
+    changes_fact = any(kind in kinds for kind in SALE_KINDS)
+    writes = [
+        lambda: draft.append("change_log", change_log(journal, kinds)),
+        lambda: draft.append("rejects", reject_table(journal, requests)),
+    ]
+    if changes_fact:
+        writes.append(lambda: patch_sales(draft, star, forward_patch(changes)))
+    for dimension in DIMENSIONS:
+        if dimension.kind in kinds or (changes_fact and dimension.kind not in draft):
             members = star.members(dimension).unionByName(added_members(changes, dimension))
-            draft.replace(dimension.kind, members)
-
-    concurrently(
-        draft.spark,
-        [
-            lambda: patch_sales(draft, star, forward_patch(changes)),
-            lambda: draft.append("change_log", change_log(journal)),
-            lambda: draft.append("rejects", reject_table(journal, requests)),
-            *[partial(write_dimension, dimension) for dimension in DIMENSIONS],
-        ],
-    )
+            writes.append(partial(draft.replace, dimension.kind, members))
+    concurrently(draft.spark, writes)
 
 
 def publish_once(
@@ -51,7 +53,8 @@ def publish_once(
     draft, mark = Draft(spark, output), f"batch {batch}"
     if mark in draft.marks:
         return Snapshot(spark, output, draft.version)
-    stage(draft)
+    with temporary_scratch(spark):
+        stage(draft)
     return draft.publish({mark: draft.version + 1})
 
 
@@ -60,9 +63,9 @@ def apply_requests(
 ) -> Snapshot:
     """Run requests of any kinds in one call order, and publish the result under ``output``.
 
-    ``star`` is where to start while ``output`` holds none. ``batch`` names these requests, so that
-    running the job again applies nothing twice. By default the refused requests are set aside and
-    the rest applied. With ``all_or_nothing``, one refusal leaves the star and its log unchanged.
+    ``star`` supplies the tables that ``output`` doesn't hold yet. ``batch`` names these requests, so
+    that running the job again applies nothing twice. By default the refused requests are set aside
+    and the rest applied. With ``all_or_nothing``, one refusal leaves the star and log unchanged.
     """
 
     def stage(draft: Draft) -> None:

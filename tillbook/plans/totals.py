@@ -7,8 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import join_groups
-from tillbook.functions.measures import money_sum, year_label
+from tillbook.distributed.membership import keep_matching
+from tillbook.functions.measures import amount_sum, price_sum, year_label
 from tillbook.plans.maintenance import publish_once
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
@@ -31,7 +31,7 @@ def accumulate(
         delta = materialize(delta, "delta")
         measures = [name for name in delta.columns if name not in keys]
         delta = (
-            join_groups(draft.read(table), delta.select(*keys), keys, "left_semi")
+            keep_matching(draft.read(table), delta.select(*keys))
             .unionByName(delta)
             .groupBy(*keys)
             .agg(*[(merge or {}).get(name, F.sum)(name).alias(name) for name in measures])
@@ -47,8 +47,8 @@ def _signed_totals(sales: DataFrame) -> DataFrame:
             F.sum("sign").alias("num_sales"),
             F.expr("sum(if(price IS NULL, 0, sign))").alias("n_prices"),
             F.expr("sum(if(price IS NULL OR quantity IS NULL, 0, sign))").alias("n_amounts"),
-            money_sum(F.expr("price * sign")).alias("price_total"),
-            money_sum(F.expr("quantity * price * sign")).alias("amount"),
+            price_sum("sign").alias("price_total"),
+            amount_sum("sign").alias("amount"),
         )
         .withColumn("year", year_label(F.col("year")))
     )
@@ -57,13 +57,13 @@ def _signed_totals(sales: DataFrame) -> DataFrame:
 def store_mall_totals(sales: DataFrame, output: str) -> Snapshot:
     """Publish the table ``mall_totals`` from a full scan of the fact."""
     draft = Draft(sales.sparkSession, output)
-    draft.replace("mall_totals", _signed_totals(sales.selectExpr("*", "1Y AS sign")))
+    draft.replace("mall_totals", _signed_totals(sales.selectExpr("*", "1 AS sign")))
     return draft.publish()
 
 
 def refresh_mall_totals(changes: DataFrame, output: str, *, batch: str) -> Snapshot:
     """Take each change's old row out of the totals and put its new row in, once per ``batch``."""
-    rows = changes.selectExpr("stack(2, before, -1Y, after, 1Y) AS (row, sign)")
+    rows = changes.selectExpr("stack(2, before, -1, after, 1) AS (row, sign)")
     delta = _signed_totals(rows.where("row IS NOT NULL").select("row.*", "sign"))
     return publish_once(
         changes.sparkSession,

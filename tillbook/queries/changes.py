@@ -41,7 +41,7 @@ def _rejects(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """The change log, typed rows included, as written and read back."""
-    return materialize(change_log(_journal(spark, data_dir, *kinds)), "change-log")
+    return materialize(change_log(_journal(spark, data_dir, *kinds), kinds), "change-log")
 
 
 def insert_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ LOAD_STAR_SCHEMA_SQL = loadable("staged_invoices")
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see when the delivery is offered in place of the stored star, raw and cleaned."""
     output = scratch_path(spark, "star")
-    loading.adopt_star(read_star(spark, data_dir), output)
+    loading.adopt_star(spark, data_dir, output)
     offers = loading.offer_delivery(_staged(spark, data_dir), output)
     return union_all(
         offer.summary().selectExpr(f"{attempt} AS attempt", "*")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.changes.effects import net_changes
+from tillbook.plans.loading import adopt_star
 from tillbook.queries.sql_parts import (
     AMOUNT,
     BROKEN_RULE,
@@ -80,13 +81,11 @@ SELECT {FACT_COLUMNS}, seq FROM ({DECIDED_INSERTS}) WHERE error_message IS NULL"
 
 def stream_apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that a feed of all five kinds of request adds, removes or changes in the end."""
-    published = backfill(
-        partial(request_feed.start_applying, read_star(spark, data_dir)),
-        [request_feed.as_feed(read_requests(spark, data_dir))],
-        scratch_path(spark, "stream"),
-        in_order_of="seq",
-    )
-    return net_changes(published.read("change_log"))
+    adopted = adopt_star(spark, data_dir, scratch_path(spark, "stream"))
+    feed = request_feed.as_feed(read_requests(spark, data_dir))
+    start = partial(request_feed.start_applying, None)
+    published = backfill(start, [feed], adopted.root, in_order_of="seq")
+    return net_changes(adopted.read("sales"), published.read("sales"), published.read("change_log"))
 
 
 def stream_hourly_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,9 +19,23 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        """The path with its scheme, so that it means the same to every reader."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent``, and remove that folder alone afterwards."""
+        own_folder = f"{parent}/temporary-{uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._hadoop.delete(self._path(own_folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to a name that must not be in use."""
         if self.exists(target):

@@ -18,7 +18,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import join_groups, union_all
+from tillbook.distributed.joins import union_all
+from tillbook.distributed.membership import drop_matching, keep_matching
 from tillbook.schema import SALE_COLUMNS, Star
 from tillbook.session import concurrently
 from tillbook.sources.filesystem import FileSystem
@@ -40,8 +41,13 @@ class _Table:
 
 def overlay(rows: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with those of ``patch`` added or put in their place, or gone if ``REMOVED``."""
-    untouched = join_groups(rows, patch.select(*keys), keys, "left_anti")
-    return untouched.unionByName(patch.where(f"{REMOVED} IS NOT TRUE").select(*rows.columns))
+    return drop_matching(rows, patch.select(*keys)).unionByName(_surviving(patch))
+
+
+def _surviving(patch: DataFrame) -> DataFrame:
+    if REMOVED not in patch.columns:
+        return patch
+    return patch.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
 
 class Snapshot:
@@ -72,21 +78,25 @@ class Snapshot:
         if not table.patches:
             return rows
         patches = self._patches(table)
+        touched = union_all(patches).select(*table.keys)
         if table.keep_highest:
-            touched = union_all(patches).select(*table.keys)
-            patches.insert(0, join_groups(rows, touched, table.keys, "left_semi"))
-        return overlay(rows, _last_words(patches, table), table.keys)
+            patches.insert(0, keep_matching(rows, touched))
+        return drop_matching(rows, touched).unionByName(_surviving(_last_words(patches, table)))
 
     def star(self) -> Star:
         sales = self.read("sales").select(*SALE_COLUMNS)
         return Star(sales, self.read("category"), self.read("payment"))
 
+    def fragmented(self) -> list[str]:
+        """The tables that have been added to or patched since they were last written whole."""
+        return [name for name, t in self._tables.items() if len(t.folders) > 1 or t.patches]
+
     def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls)
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        paths = [f"{self.root}/{folder}" for folder in folders]
+        paths = [f"{self.root}/{name}" if name.startswith("data/") else name for name in folders]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
 
     def _patches(self, table: _Table) -> list[DataFrame]:
@@ -127,6 +137,10 @@ class Draft(Snapshot):
         self._tables[name] = _Table(dict(rows.dtypes), [self._write(name, rows, **write_options)])
         return self.read(name)
 
+    def link(self, name: str, path: str, columns: Mapping[str, str]) -> None:
+        """Make existing Parquet data the whole table, without copying it. It must never change."""
+        self._tables[name] = _Table(dict(columns), [FileSystem(self.spark, path).full_name(path)])
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
@@ -158,8 +172,7 @@ class Draft(Snapshot):
         Readers apply such patches on the fly; replacing the table with itself folds them in.
         """
         if name not in self:
-            kept = rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
-            self.replace(name, kept.drop(REMOVED))
+            self.replace(name, _surviving(rows))
             return
         old = self._tables[name]
         patches = [*old.patches, self._write(name, rows)]

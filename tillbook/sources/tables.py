@@ -34,6 +34,7 @@ SCHEMAS = {
     ),
     **{f"{kind}_requests": _request_schema(kind) for kind in REQUEST_KINDS},
 }
+STAR_TABLES = {"sales": "invoices", "category": "categories", "payment": "payment_methods"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,11 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(
-        sales=read_table(spark, data_dir, "invoices"),
-        category=read_table(spark, data_dir, "categories"),
-        payment=read_table(spark, data_dir, "payment_methods"),
-    )
+    return Star(**{role: read_table(spark, data_dir, name) for role, name in STAR_TABLES.items()})
 
 
 def read_requests(spark: SparkSession, data_dir: str, *kinds: str) -> Requests:

@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import concurrently
+from tillbook.distributed.joins import estimated_bytes
+from tillbook.session import concurrently, shuffle_partitions
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.snapshots import Snapshot
 from tillbook.streaming.runtime import Sink, read_inbox
 
+# Every state partition costs time in every batch, so their number follows the size of the input.
+_PARTITION_BYTES = 32 * 2**20
+
 
 def backfill(
     start: Callable[..., StreamingQuery],
@@ -23,14 +27,16 @@ def backfill(
     deliveries: int = 3,
     in_order_of: str | None = None,
 ) -> Snapshot:
-    """Run ``start(*streams, sink)`` over all rows of the tables, under the new folder ``root``.
+    """Run ``start(*streams, sink)`` over all rows of the tables, publishing under ``root``.
 
     Each table is cut into deliveries, which are moved one after another into its inbox,
     ``<root>/inbox/<place of the table>``. The job runs and stops after each, so every later one
     resumes from saved progress. Rows are dealt out evenly unless ``in_order_of`` names a column.
     """
     spark = tables[0].sparkSession
-    files = FileSystem(spark, root)
+    files, first_version = FileSystem(spark, root), Snapshot(spark, root).version
+    needed = max(spark.sparkContext.defaultParallelism, sum(map(estimated_bytes, tables)) // _PARTITION_BYTES)
+    sink = Sink(root, partitions=min(needed, shuffle_partitions(spark)))
 
     def cut(place: int, table: DataFrame) -> DataFrame:
         dealt = table.withColumn("delivery", _delivery(table, deliveries, in_order_of))
@@ -44,12 +50,12 @@ def backfill(
             waiting = f"{root}/waiting/{place}/delivery={delivery}"
             if files.exists(waiting):
                 files.rename(waiting, f"{root}/inbox/{place}/{delivery}")
-        start(*streams, Sink(root)).awaitTermination()
+        start(*streams, sink).awaitTermination()
 
-    if not Snapshot(spark, root).version:
+    if Snapshot(spark, root).version == first_version:
         # Without any row there was no batch. An empty file makes the job create its tables.
         tables[0].write.parquet(f"{root}/inbox/0/empty")
-        start(*streams, Sink(root)).awaitTermination()
+        start(*streams, sink).awaitTermination()
     return Snapshot(spark, root)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.distributed.ordering import with_running
 from tillbook.functions import rules
 from tillbook.functions.parsing import coerce
@@ -76,8 +77,11 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
             "seq", "sent_id AS invoice_id", "error_code", "error_message"
         )
         if "added_sales" in draft:
-            earlier = draft.read("added_sales").selectExpr("invoice_id", "seq AS earlier_seq")
-            duels = materialize(earlier.join(winners.select("invoice_id", "seq"), "invoice_id"), "duels")
+            earlier = keep_matching(draft.read("added_sales"), winners.select("invoice_id"))
+            duels = winners.select("invoice_id", "seq").join(
+                earlier.selectExpr("invoice_id", "seq AS earlier_seq"), "invoice_id"
+            )
+            duels = materialize(duels, "duels")
             winners = winners.join(duels.where("earlier_seq <= seq"), "invoice_id", "left_anti")
             losers = duels.where("earlier_seq != seq").select(
                 F.greatest("seq", "earlier_seq"),

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import settings
+from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft
 
 _LAST_BATCH = "last micro-batch"
@@ -27,11 +29,13 @@ class Sink:
     """Where a job publishes and saves its progress, and how often it looks for input.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes what has arrived and then stops.
-    Each job needs a root of its own.
+    Each job needs a root of its own. ``partitions`` replaces the session's shuffle partitions, which
+    for a job with state are fixed by its first run.
     """
 
     root: str
     interval: str | None = None
+    partitions: int | None = None
 
 
 def read_inbox(
@@ -58,7 +62,8 @@ def publish_batches(
         draft = Draft(spark, sink.root)
         last = draft.marks.get(_LAST_BATCH, -1)
         if number > last:
-            stage(draft, batch)
+            with temporary_scratch(spark):
+                stage(draft, batch)
             draft.publish({_LAST_BATCH: number})
         elif number == last:
             # Stateful steps only save their state when the batch is computed.
@@ -68,15 +73,12 @@ def publish_batches(
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    # A query copies the settings when it starts, so the defaults need only last that long.
-    defaults = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
+    # A query copies the session's settings when it starts, so these need only last that long.
+    own = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    if sink.partitions:
+        own["spark.sql.shuffle.partitions"] = str(sink.partitions)
+    with settings(spark, own):
         return writer.start(checkpointLocation=f"{sink.root}/progress")
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
 
 
 def sightings(stream: DataFrame, keys: list[str], *totals: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.joins import join_groups
-from tillbook.functions.measures import money_sum, revenue_measures, sale_amount
+from tillbook.functions.measures import amount_sum, revenue_measures
 from tillbook.functions.rules import PRIMARY_KEY
 from tillbook.operators.deliveries import HAS_BOTH_NAMES
 from tillbook.operators.dimensions import build_dimension, next_members
@@ -50,7 +50,6 @@ def start_import(lines: DataFrame, sink: Sink) -> StreamingQuery:
 
 def start_category_totals(staged: DataFrame, sink: Sink) -> StreamingQuery:
     """Grow the ``category`` dimension as names appear, and keep ``category_totals`` current."""
-    counts = F.expr(HAS_BOTH_NAMES)
 
     def new_members(draft: Draft, batch: DataFrame) -> DataFrame:
         if "category" in draft:
@@ -59,8 +58,8 @@ def start_category_totals(staged: DataFrame, sink: Sink) -> StreamingQuery:
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         delta = batch.groupBy("category").agg(
-            F.count_if(counts).alias("num_sales"),
-            money_sum(F.when(counts, sale_amount())).alias("total_sales_amount"),
+            F.count_if(F.expr(HAS_BOTH_NAMES)).alias("num_sales"),
+            amount_sum(f"if({HAS_BOTH_NAMES}, 1, NULL)").alias("total_sales_amount"),
         )
         concurrently(
             draft.spark,
