@@ -94,6 +94,12 @@ def test_replayed_fact(spark, data_dir):
     assert_same_rows(changes.replay_all_requests(spark, data_dir), SlowStar(data_dir).run().fact)
 
 
+def test_rejects_of_all_kinds(spark, odd_dir):
+    refused = [outcome for outcome in SlowStar(odd_dir).run().outcomes if outcome.message]
+    expected = [(o.kind, o.seq, list(o.request.values())[1], o.code, o.message) for o in refused]
+    assert_same_rows(changes.all_request_rejects(spark, odd_dir), expected)
+
+
 def test_outcome_summary(spark, data_dir):
     counts = defaultdict(Counter)
     for outcome in SlowStar(data_dir).run().outcomes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support.tables import assert_same_rows, tuples
 from tillbook.operators.integrity import count_bad_keys
 from tillbook.plans import end_to_end, loading
 from tillbook.plans.importing import import_folder
+from tillbook.sources.flat_files import FileFormat
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import read_star, read_table
 
@@ -43,6 +45,14 @@ def test_stopped_import_resumes_without_loss_or_repeats(spark, files, store, sto
     assert import_folder(spark, str(files), store).version == done.version == 3
 
 
+def test_files_with_another_header_and_date_pattern(spark, tmp_path, store):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text("title\nI1,,,,,,,,5/8/2022,\nI2,,,,,,,,31/4/2022,\n")
+    done = import_folder(spark, str(tmp_path / "files"), store, form=FileFormat("title", "d/M/yyyy"))
+    assert tuples(done.read("staging").select("invoice_date")) == [(date(2022, 8, 5),)]
+    assert tuples(done.read("quarantine").select("column_name")) == [("invoice_date",)]
+
+
 def test_load_numbers_names_and_sets_rows_aside(shop_delivery, store):
     loading.load_star(shop_delivery, store)
     loaded = loading.load_star(shop_delivery, store)

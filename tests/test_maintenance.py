@@ -13,7 +13,7 @@ from tillbook.changes.journal import accepted, decide
 from tillbook.operators.listings import report_listing, sale_layout
 from tillbook.plans import maintenance, totals
 from tillbook.plans.end_to_end import run_session
-from tillbook.plans.loading import offer_star
+from tillbook.plans.loading import load_star, merge_delivery, offer_star
 from tillbook.queries.changes import full_script_run
 from tillbook.schema import REQUEST_KINDS, Requests
 from tillbook.sources.snapshots import Snapshot
@@ -119,6 +119,16 @@ def test_batches_build_on_each_other_and_roll_back(spark, shop_star, store):
     assert_same_star(maintenance.roll_back(spark, store, None).star(), shop_star)
 
 
+def test_a_merge_seals_the_log_and_a_load_clears_it(spark, shop_star, shop_delivery, store):
+    maintenance.apply_requests(shop_star, story(spark, "delete"), store, batch="1")
+    merge_delivery(None, shop_delivery, store)
+    with pytest.raises(ValueError, match="merged after seq 400"):
+        maintenance.roll_back(spark, store, 399)
+    load_star(shop_delivery, store)
+    again = maintenance.apply_requests(None, story(spark, "delete"), store, batch="1")
+    assert (again.read("sales").count(), again.read("change_log").count()) == (9, 1)
+
+
 def test_dimension_requests_leave_the_fact_where_it_is(spark, shop_star, store):
     extended = maintenance.apply_requests(shop_star, story(spark, "category"), store, batch="1")
     assert "sales" not in extended and extended.read("category").count() == 6

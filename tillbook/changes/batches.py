@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.calls import known_parents, prepare_calls
-from tillbook.changes.findings import as_findings, mark_stored
+from tillbook.changes.findings import as_findings, stored_keys
 from tillbook.changes.journal import sale_journal
 from tillbook.distributed.claims import losing_turns
 from tillbook.distributed.groups import with_group_totals
@@ -34,13 +34,7 @@ def decide_batches(star: Star, inserts: DataFrame) -> BatchDecision:
     Requests with the same ``batch_id`` form a batch, and one without is a batch alone. A batch that
     is rolled back blocks no invoice ID, so a corrected copy of it can commit later.
     """
-    calls = prepare_calls({"insert": inserts}, known_parents(star), keep=["batch_id"])
-    calls = mark_stored(materialize(calls, "calls"), star.sales)
-    calls = calls.withColumn("lone_seq", F.expr("if(batch_id IS NULL, seq, NULL)"))
-    batch = ["batch_id", "lone_seq"]
-    calls = with_group_totals(calls, batch, {"first_seq": F.min("seq")})
-    calls = materialize(with_group_totals(calls, [*batch, "key"], {"uses": F.count("*")}), "calls")
-
+    calls = _batch_calls(star, inserts)
     viable = F.expr("every(sound AND stored IS NULL AND uses = 1)")
     batches = calls.groupBy("first_seq", "batch_id").agg(
         F.count("*").alias("n_requests"), viable.alias("viable")
@@ -62,3 +56,14 @@ def decide_batches(star: Star, inserts: DataFrame) -> BatchDecision:
     journal = sale_journal(findings, keep=["first_seq", "committed"])
     journal = journal.where("committed OR error_message IS NOT NULL").drop("committed")
     return BatchDecision(batches, materialize(journal, "journal"))
+
+
+def _batch_calls(star: Star, inserts: DataFrame) -> DataFrame:
+    """The calls with their batch's ``first_seq``, its ``uses`` of their key, and ``stored``."""
+    calls = prepare_calls({"insert": inserts}, known_parents(star), keep=["batch_id"])
+    calls = materialize(calls, "calls")
+    batch = ["batch_id", "lone_seq"]
+    placed = calls.withColumn("lone_seq", F.expr("if(batch_id IS NULL, seq, NULL)"))
+    placed = with_group_totals(placed, batch, {"first_seq": F.min("seq")})
+    placed = with_group_totals(placed, [*batch, "key"], {"uses": F.count("*")})
+    return materialize(lookup(placed, stored_keys(calls, star.sales), "key"), "calls")

@@ -42,10 +42,7 @@ def find(calls: DataFrame, sales: DataFrame, parents: Parents, kinds: Collection
             lambda: _tangled_families(keyed),
         ],
     )
-    findings = [
-        calls.where("key IS NULL"),
-        _find_in_one_life(lookup(keyed, families, "key", "left_anti"), stored),
-    ]
+    findings = [_find_in_one_life(lookup(calls, families, "key", "left_anti"), stored)]
     if n_tangled:
         findings.append(replay_in_order(lookup(keyed, families, "key", "inner"), stored, n_tangled))
     return union_all(findings).withColumn("present", F.expr("found.invoice_id IS NOT NULL"))
@@ -63,28 +60,28 @@ def as_findings(calls: DataFrame, present: Column, found: Column | None = None)
     )
 
 
-def _first_sound_calls(calls: DataFrame) -> DataFrame:
-    return calls.where("sound").groupBy("key").agg(F.min("seq").alias("first_seq"))
-
-
 def _deletable(row: str) -> Column:
     return has_parent(row, CATEGORY) & has_parent(row, PAYMENT)
 
 
-def mark_stored(calls: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add ``stored``, which is true if the call's key is in the fact and otherwise null."""
-    stored = sales.selectExpr("invoice_id AS key", "true AS stored")
-    return lookup(calls, keep_matching(stored, calls.select("key")), "key")
+def stored_keys(calls: DataFrame, sales: DataFrame) -> DataFrame:
+    """``(key, stored)``, with ``stored`` true, for the calls' keys that are in the fact."""
+    return keep_matching(sales.selectExpr("invoice_id AS key", "true AS stored"), calls.select("key"))
 
 
 def _find_for_inserts(calls: DataFrame, sales: DataFrame) -> DataFrame:
-    marked = lookup(mark_stored(calls, sales), _first_sound_calls(calls), "key")
-    return as_findings(marked, F.expr("stored OR first_seq < seq"))
+    holders = (
+        union_all([stored_keys(calls, sales), calls.where("sound").select("key", "seq")])
+        .groupBy("key")
+        .agg(F.expr("any(stored) AS stored"), F.min("seq").alias("first_seq"))
+    )
+    return as_findings(lookup(calls, holders, "key"), F.expr("stored OR first_seq < seq"))
 
 
 def _find_for_deletes(calls: DataFrame, sales: DataFrame, parents: Parents) -> DataFrame:
     stored = stored_rows(sales, calls, parents).withColumnRenamed("given", "stored")
-    marked = lookup(calls, stored.join(_first_sound_calls(calls), "key"), "key")
+    firsts = calls.groupBy("key").agg(F.min("seq").alias("first_seq"))
+    marked = lookup(calls, stored.join(firsts, "key"), "key")
     gone = _deletable("stored") & F.expr("first_seq < seq")
     return as_findings(marked, F.col("stored").isNotNull() & ~gone, F.col("stored"))
 
@@ -122,7 +119,9 @@ def _find_in_one_life(calls: DataFrame, stored: DataFrame) -> DataFrame:
     The rules apply to the whole updated row. So sound updates are accepted from the first one that
     leaves the row valid: any for a valid row, the repair for a row with one fault, else none.
     """
-    timeline = Window.partitionBy("key").orderBy(F.asc_nulls_first("seq"), "step")
+    # Calls without a key find nothing, and must not gather in one group to learn that.
+    apart = F.expr("if(key IS NULL, seq, NULL)")
+    timeline = Window.partitionBy("key", apart).orderBy(F.asc_nulls_first("seq"), "step")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -15,6 +15,7 @@ from tillbook.queries import analytics, changes, checks, predictions, reports, s
 from tillbook.queries import loading as loading_queries
 from tillbook.schema import REQUEST_KINDS
 from tillbook.session import build_session
+from tillbook.sources.flat_files import HEADER, FileFormat
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import read_requests, read_table
 
@@ -40,7 +41,8 @@ def _delivery(spark: SparkSession, source: str) -> DataFrame:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     """Import the invoice files that haven't been imported yet."""
-    return importing.import_folder(spark, args.files, args.store)
+    form = FileFormat(args.header, args.date_pattern)
+    return importing.import_folder(spark, args.files, args.store, form=form)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -78,7 +80,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     """Go from invoice files to the twelve reports, continuing any unfinished run."""
-    return end_to_end.files_to_reports(spark, args.files, args.store)
+    form = FileFormat(args.header, args.date_pattern)
+    return end_to_end.files_to_reports(spark, args.files, args.store, form)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,20 +113,22 @@ _ARGUMENTS = {
     "comparison": {"help": "=, !=, <>, ^=, <, <=, > or >="},
     "value": {"help": "text, a number, or a date like 05-AUG-2022"},
     "savepoint": {"type": int, "help": "the last seq to keep"},
+    "--header": {"default": HEADER, "help": "the files' header line, if not the standard one"},
+    "--date-pattern": {"help": "Spark pattern of the files' dates, if not like 05-AUG-2022"},
     "--batch": {"required": True, "help": "name under which these requests are applied only once"},
     "--kinds": {"nargs": "+", "choices": REQUEST_KINDS, "default": REQUEST_KINDS},
     "--all-or-nothing": {"action": "store_true", "help": "change nothing if any request fails"},
     "--extra-digits": {"type": int, "default": 0, "help": "widen the number masks"},
 }
 _COMMANDS = {
-    "import": (_import, "files", "store"),
+    "import": (_import, "files", "store", "--header", "--date-pattern"),
     "adopt": (_adopt, "data", "store"),
     "load": (_load, "delivery", "store"),
     "merge": (_merge, "delivery", "store"),
     "apply": (_apply, "data", "store", "--batch", "--kinds", "--all-or-nothing"),
     "rollback": (_rollback, "store", "savepoint"),
     "compact": (_compact, "store"),
-    "run": (_run, "files", "store"),
+    "run": (_run, "files", "store", "--header", "--date-pattern"),
     "export": (_export, "store", "output", "--extra-digits"),
     "search": (_search, "store", "column", "comparison", "value", "output"),
     "query": (_query, "name", "data", "output"),

@@ -48,7 +48,7 @@ def parse_value(text: Column, field: Field) -> Column:
         return F.when(F.octet_length(text).between(1, field.max_bytes), text)
     if isinstance(field, Number):
         return F.when(text.rlike(_NUMBER), text.try_cast(field.decimal_type).cast(field.spark_type))
-    return parse_date(text)
+    return F.try_to_date(F.trim(text), field.pattern) if field.pattern else parse_date(text)
 
 
 def comparable_number(text: Column) -> Column:

@@ -53,7 +53,7 @@ def unusual_sales(sales: DataFrame) -> DataFrame:
     scored = rows.selectExpr("*", *distances).selectExpr(
         "invoice_id", f"sqrt({squares}) AS score", f"greatest({named}).aspect AS main_reason"
     )
-    ranked = number_rows(scored, [F.desc("score"), "invoice_id"], "review_rank")
+    ranked = number_rows(materialize(scored, "scores"), [F.desc("score"), "invoice_id"], "review_rank")
     return ranked.select("review_rank", *scored.columns)
 
 

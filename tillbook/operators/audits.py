@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordering import exact_quantiles, with_running
-from tillbook.functions.rules import breaches, first_broken_rule
+from tillbook.functions.rules import breaches, broken_columns, first_broken_rule
 from tillbook.schema import SALE_COLUMNS
 from tillbook.sources.scratch import materialize
 
@@ -22,6 +22,31 @@ def rule_audit(sales: DataFrame) -> DataFrame:
     )
 
 
+def frozen_sales(sales: DataFrame) -> DataFrame:
+    """The sales that no update can repair, with their ``broken_columns``.
+
+    An update sets one column and must leave the whole row valid, so two faults block all updates.
+    """
+    faults = sales.select("invoice_id", broken_columns().alias("broken_columns"))
+    return faults.where(F.col("broken_columns").contains(","))
+
+
+def name_variants(sales: DataFrame, column: str) -> DataFrame:
+    """The names that differ from a commoner one only in case, outer spaces or Unicode form.
+
+    Reports compare text exactly, so each such ``variant`` splits a group off its ``usual_name``.
+    """
+    names = sales.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("variant"))
+    names = materialize(names.agg(F.count("*").alias("num_sales")), "names")
+    usual = {"usual_name": F.expr("min_by(variant, struct(-num_sales, variant))")}
+    folded = names.withColumn("folded", F.collate(F.trim("variant"), "UNICODE_CI"))
+    return (
+        with_group_totals(folded, ["folded"], usual)
+        .where("variant != usual_name")
+        .select("variant", "usual_name", "num_sales")
+    )
+
+
 def attribute_conflicts(sales: DataFrame) -> DataFrame:
     """Customers noted with several genders, or with ages that fit no single date of birth."""
     birth_year = F.year("invoice_date").cast("bigint") - F.col("age")

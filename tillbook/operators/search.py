@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.functions import rules
+from tillbook.functions.measures import amount_sum
 from tillbook.functions.parsing import (
     COMPARABLE_NUMBER,
     blank_to_null,
@@ -123,6 +124,14 @@ def run_searches(sales: DataFrame, searches: DataFrame, max_filters: int = MAX_F
     return matches.select("search_id", *SALE_COLUMNS)
 
 
+def summarise_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every search with the ``reason`` if it is refused, and the number and amount of its matches."""
+    totals = run_searches(sales, searches).groupBy("search_id")
+    totals = totals.agg(F.count("*").alias("n_matches"), amount_sum().alias("amount"))
+    outcomes = check_searches(searches).select("search_id", "reason")
+    return outcomes.join(totals, "search_id", "left").fillna({"n_matches": 0})
+
+
 def _filter(sales: DataFrame, searches: Sequence[Row]) -> DataFrame:
     """One filter, which reaches the files, keeps the sales that match any search at all."""
     conditions = [_condition(search) for search in searches]

@@ -77,7 +77,7 @@ def frequent_customers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     total = buckets.agg(F.sum("count")).first()[0] or 0
     is_heavy = F.col("count") * one_in >= total
     return (
-        lookup(known, buckets.where(is_heavy).limit(one_in), "bucket", "left_semi")
+        lookup(known, buckets.where(is_heavy), "bucket", "left_semi")
         .groupBy("customer_id")
         .count()
         .where(is_heavy)

@@ -18,8 +18,8 @@ from tillbook.plans.loading import load_star, stage_star
 from tillbook.plans.maintenance import apply_requests
 from tillbook.schema import REQUEST_KINDS, Requests, Star
 from tillbook.session import concurrently
-from tillbook.sources.flat_files import list_files, read_lines
-from tillbook.sources.scratch import materialize
+from tillbook.sources.flat_files import STANDARD_FORMAT, FileFormat, list_files, read_lines
+from tillbook.sources.scratch import materialize, temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot
 
 _SECTIONS = ("load", "request", "search", "report")
@@ -33,21 +33,25 @@ class StageFailed(Exception):
         self.stage = stage
 
 
-def files_to_reports(spark: SparkSession, folder: str, output: str) -> Snapshot:
+def files_to_reports(
+    spark: SparkSession, folder: str, output: str, form: FileFormat = STANDARD_FORMAT
+) -> Snapshot:
     """Import the files in ``folder``, build the star and publish the twelve reports.
 
     A second run continues after the last finished stage, or starts over if the files have changed.
     """
     listing = "count(*) || ' files, digest ' || bit_xor(xxhash64(file_name, n_bytes, modified_at))"
     source = list_files(spark, folder).selectExpr(listing).first()[0] or "no files"
-    return lines_to_reports(read_lines(spark, folder), output, source=source)
+    return lines_to_reports(read_lines(spark, folder), output, form, source=f"{source}, read as {form}")
 
 
-def lines_to_reports(lines: DataFrame, output: str, *, source: str) -> Snapshot:
+def lines_to_reports(
+    lines: DataFrame, output: str, form: FileFormat = STANDARD_FORMAT, *, source: str
+) -> Snapshot:
     """Run the stages that ``output`` doesn't record as done for the input named ``source``."""
     spark = lines.sparkSession
     stages: dict[str, Callable[[Draft], None]] = {
-        "import": lambda draft: restage_lines(draft, lines),
+        "import": lambda draft: restage_lines(draft, lines, form),
         "star": lambda draft: stage_star(draft, draft.read("staging"), lay_out=True),
         "reports": stage_reports,
     }
@@ -56,7 +60,8 @@ def lines_to_reports(lines: DataFrame, output: str, *, source: str) -> Snapshot:
         if draft.marks.get("source") == source and draft.marks["stages done"] >= place:
             continue
         try:
-            stage(draft)
+            with temporary_scratch(spark):
+                stage(draft)
         except Exception as error:
             raise StageFailed(name) from error
         draft.publish({"source": source, "stages done": place})
@@ -66,7 +71,11 @@ def lines_to_reports(lines: DataFrame, output: str, *, source: str) -> Snapshot:
 def stage_reports(draft: Draft) -> None:
     """Write each report on the draft's star as a table under the report's name."""
     star = draft.star()
-    draft.replace_all({report.__name__: report(star) for report in REPORTS.values()})
+
+    def write(report: Callable[[Star], DataFrame]) -> None:
+        draft.replace(report.__name__, report(star))
+
+    concurrently(draft.spark, [partial(write, report) for report in REPORTS.values()])
 
 
 def read_reports(snapshot: Snapshot) -> DataFrame:
@@ -82,12 +91,19 @@ def run_session(staged: DataFrame, requests: Requests, searches: DataFrame, outp
     the number of the search or report; and ``text``, which for a log message has several lines.
     """
     loaded = load_star(staged, output)
-    changed = apply_requests(None, requests, output, batch=f"session after load {loaded.version}")
+    apply_requests(None, requests, output, batch="session")
     draft = Draft(staged.sparkSession, output)
+    # Thirteen scans follow, so the changes are folded into the fact once.
     draft.replace("sales", draft.read("sales"))
-    star = draft.star()
+    with temporary_scratch(draft.spark):
+        draft.replace("transcript", _transcript(loaded, draft, searches))
+    return draft.publish()
+
+
+def _transcript(loaded: Snapshot, changed: Snapshot, searches: DataFrame) -> DataFrame:
+    star = changed.star()
     parts = concurrently(
-        draft.spark,
+        changed.spark,
         [
             lambda: _load_entries(loaded),
             lambda: _request_entries(changed),
@@ -97,8 +113,7 @@ def run_session(staged: DataFrame, requests: Requests, searches: DataFrame, outp
     )
     section_order = F.find_in_set("section", F.lit(",".join(_SECTIONS)))
     numbered = number_rows(union_all(parts), [section_order, "item", "place", "text"], "entry_no")
-    draft.replace("transcript", numbered.select("entry_no", "section", "item", "text"))
-    return draft.publish()
+    return numbered.select("entry_no", "section", "item", "text")
 
 
 def _entries(rows: DataFrame, section: str, item: str, place: str, text: Column) -> DataFrame:

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import union_all
 from tillbook.functions.measures import amount_sum, money_or_zero
 from tillbook.schema import STAGED_COLUMNS
-from tillbook.sources.flat_files import list_files, parse_lines, read_lines
+from tillbook.sources.flat_files import (
+    STANDARD_FORMAT,
+    FileFormat,
+    list_files,
+    parse_lines,
+    read_lines,
+)
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
 
 MAX_FILES_PER_RUN = 10_000
 
 
-def stage_lines(draft: Draft, lines: DataFrame) -> dict[str, DataFrame]:
+def stage_lines(draft: Draft, lines: DataFrame, form: FileFormat) -> dict[str, DataFrame]:
     """Add each of the ``(file_name, line_text, ...)`` lines to one of the three tables.
 
     Lines are parsed and written once. Refused ones keep their text and all their other columns.
     """
-    parsed = parse_lines(lines).withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    refused_text = F.expr("if(reason IS NULL, NULL, line_text)")
+    parsed = parse_lines(lines, form).withColumn("line_text", refused_text)
     destination = F.expr("if(skipped, 'skipped', if(reason IS NULL, 'staging', 'quarantine'))")
     tables = {
         "staging": [*STAGED_COLUMNS, "file_name"],
@@ -30,21 +37,25 @@ def stage_lines(draft: Draft, lines: DataFrame) -> dict[str, DataFrame]:
     return draft.append_split(parsed, destination, tables)
 
 
-def restage_lines(draft: Draft, lines: DataFrame) -> None:
+def restage_lines(draft: Draft, lines: DataFrame, form: FileFormat) -> None:
     """Like ``stage_lines``, but in place of anything imported before."""
     draft.forget("staging", "quarantine", "skipped", "files")
-    stage_lines(draft, lines)
+    stage_lines(draft, lines, form)
 
 
-def import_lines(lines: DataFrame, output: str) -> Snapshot:
+def import_lines(lines: DataFrame, output: str, form: FileFormat = STANDARD_FORMAT) -> Snapshot:
     """Import the lines in one go, replacing any earlier import under ``output``."""
     draft = Draft(lines.sparkSession, output)
-    restage_lines(draft, lines)
+    restage_lines(draft, lines, form)
     return draft.publish()
 
 
 def import_next_files(
-    lines: DataFrame, files: DataFrame, output: str, max_files: int = MAX_FILES_PER_RUN
+    lines: DataFrame,
+    files: DataFrame,
+    output: str,
+    max_files: int = MAX_FILES_PER_RUN,
+    form: FileFormat = STANDARD_FORMAT,
 ) -> int:
     """Import up to ``max_files`` of the ``files`` that aren't done yet, and return how many.
 
@@ -58,31 +69,41 @@ def import_next_files(
     chosen = materialize(waiting.orderBy("file_name").limit(max_files), "files")
     names = [row.file_name for row in chosen.collect()]
     if names:
-        added = stage_lines(draft, lines.where(F.col("file_name").isin(names)))
+        added = stage_lines(draft, lines.where(F.col("file_name").isin(names)), form)
         draft.append("files", _file_record(chosen, added))
         draft.publish()
     return len(names)
 
 
 def import_new_files(
-    lines: DataFrame, files: DataFrame, output: str, max_files: int = MAX_FILES_PER_RUN
+    lines: DataFrame,
+    files: DataFrame,
+    output: str,
+    max_files: int = MAX_FILES_PER_RUN,
+    form: FileFormat = STANDARD_FORMAT,
 ) -> Snapshot:
     """Repeat ``import_next_files`` until a run finds nothing new."""
-    while import_next_files(lines, files, output, max_files):
+    while import_next_files(lines, files, output, max_files, form):
         pass
     draft = Draft(lines.sparkSession, output)
     if "files" in draft:
         return Snapshot(draft.spark, output, draft.version)
-    nothing = lines.where(F.lit(False))
-    draft.append("files", _file_record(nothing.select("file_name"), stage_lines(draft, nothing)))
+    # There has never been a file. Readers still get the tables, empty.
+    empty = stage_lines(draft, lines.where(F.lit(False)), form)
+    draft.append("files", _file_record(empty["skipped"], empty))
     return draft.publish()
 
 
 def import_folder(
-    spark: SparkSession, folder: str, output: str, max_files: int = MAX_FILES_PER_RUN
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    max_files: int = MAX_FILES_PER_RUN,
+    form: FileFormat = STANDARD_FORMAT,
 ) -> Snapshot:
     """Import the files of a folder that no earlier run has. Finished files aren't even opened."""
-    return import_new_files(read_lines(spark, folder), list_files(spark, folder), output, max_files)
+    lines, files = read_lines(spark, folder), list_files(spark, folder)
+    return import_new_files(lines, files, output, max_files, form)
 
 
 def _file_record(files: DataFrame, written: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,10 @@ from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot, overlay
 from tillbook.sources.tables import STAR_TABLES, read_star, table_path
 
+# Marks: the versions that applied named batches, and the last logged ``seq`` before a merge.
+BATCHES = "batches"
+MERGED_AFTER = "merged after"
+
 
 class BadKeys(Exception):
     """A star has null, repeated or parentless keys and was not published."""
@@ -128,6 +132,8 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
     draft = Draft(staged.sparkSession, output)
     with temporary_scratch(draft.spark):
         _stage_merge(draft, current_star(draft, star), staged)
+    if "change_log" in draft:
+        draft.marks[MERGED_AFTER] = draft.read("change_log").agg(F.max("seq")).first()[0]
     return draft.publish()
 
 
@@ -187,8 +193,11 @@ def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:
 
 
 def _start_afresh(draft: Draft) -> None:
-    """A new star has no past: the changes logged for the old one can't be undone on it."""
-    draft.forget("change_log", "rejects", "merged", "delivered")
+    """A new star has no past: no batch has been applied to it, and nothing can be undone."""
+    draft.forget("change_log", "rejects", "insert_batches", "batch_invoices")
+    draft.forget("set_aside", "delivered", "merged")
+    for mark in (BATCHES, MERGED_AFTER):
+        draft.marks.pop(mark, None)
 
 
 def _sort_out(

@@ -19,7 +19,7 @@ from tillbook.changes.effects import added_members, backward_patch, forward_patc
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.changes.logs import change_log, reject_table
 from tillbook.distributed.joins import union_all
-from tillbook.plans.loading import current_star, patch_sales
+from tillbook.plans.loading import BATCHES, MERGED_AFTER, current_star, patch_sales
 from tillbook.schema import DIMENSIONS, Requests, Star
 from tillbook.session import concurrently
 from tillbook.sources.scratch import temporary_scratch
@@ -50,12 +50,13 @@ def publish_once(
     spark: SparkSession, output: str, batch: str, stage: Callable[[Draft], None]
 ) -> Snapshot:
     """Stage and publish a named batch, unless ``output`` records that this was done before."""
-    draft, mark = Draft(spark, output), f"batch {batch}"
-    if mark in draft.marks:
+    draft = Draft(spark, output)
+    done = draft.marks.get(BATCHES, {})
+    if batch in done:
         return Snapshot(spark, output, draft.version)
     with temporary_scratch(spark):
         stage(draft)
-    return draft.publish({mark: draft.version + 1})
+    return draft.publish({BATCHES: {**done, batch: draft.version + 1}})
 
 
 def apply_requests(
@@ -120,8 +121,13 @@ def roll_back(spark: SparkSession, output: str, savepoint: int | None) -> Snapsh
 
     The log's images of earlier rows are all that this needs, so no request is run again, and only
     the restored rows are written. Undone changes leave the log; a second rollback finds none.
+    ``seq`` must have grown from batch to batch. A merge isn't logged, so nothing before one can be
+    undone.
     """
     draft = Draft(spark, output)
+    sealed = draft.marks.get(MERGED_AFTER)
+    if sealed is not None and (savepoint is None or savepoint < sealed):
+        raise ValueError(f"a delivery was merged after seq {sealed}; earlier changes must stay")
     log = draft.read("change_log")
     is_later = F.lit(True) if savepoint is None else F.col("seq") > savepoint
     undone, star = log.where(is_later), draft.star()

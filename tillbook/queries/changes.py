@@ -180,6 +180,12 @@ def replay_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _applied(spark, data_dir).read("sales")
 
 
+def all_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of all five kinds that are refused when they run in one call order."""
+    refused = rejected(_journal(spark, data_dir))
+    return refused.select("kind", "seq", "sent_id", "error_code", "error_message")
+
+
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected requests per day and kind, when all run in one call order."""
     return outcome_summary(_journal(spark, data_dir))

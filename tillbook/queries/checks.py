@@ -167,6 +167,32 @@ SELECT shopping_mall, count(*) AS num_sales,
 FROM invoices GROUP BY ALL"""
 
 
+def frozen_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales that break several value rules, and so can never be updated."""
+    return audits.frozen_sales(read_table(spark, data_dir, "invoices"))
+
+
+FROZEN_SALES_SQL = """
+SELECT invoice_id, concat_ws(',',
+    if(gender NOT IN ('Male', 'Female'), 'gender', NULL), if(age NOT BETWEEN 0 AND 100, 'age', NULL),
+    if(quantity <= 0, 'quantity', NULL), if(price <= 0, 'price', NULL)) AS broken_columns
+FROM invoices WHERE contains(broken_columns, ',')"""
+
+
+def mall_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of mall names that split a mall's totals, with the usual spelling."""
+    return audits.name_variants(read_table(spark, data_dir, "invoices"), "shopping_mall")
+
+
+MALL_NAME_VARIANTS_SQL = """
+SELECT shopping_mall AS variant, first(shopping_mall) OVER same AS usual_name, count(*) AS num_sales
+FROM invoices GROUP BY shopping_mall
+WINDOW same AS (
+    PARTITION BY lower(nfc_normalize(trim(shopping_mall, ' ')))
+    ORDER BY count(*) DESC, shopping_mall)
+QUALIFY shopping_mall <> usual_name"""
+
+
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose gender or age disagrees between their sales."""
     return audits.attribute_conflicts(read_table(spark, data_dir, "invoices"))

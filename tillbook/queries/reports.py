@@ -11,6 +11,7 @@ from tillbook.operators.listings import AMOUNT_REPORTS, COUNT_REPORTS, sales_lis
 from tillbook.plans.exports import export_listing, export_reports
 from tillbook.queries import sql_parts
 from tillbook.queries.sql_parts import AGE_GROUP, AMOUNT, FACT_COLUMNS, YEAR
+from tillbook.schema import SALE_COLUMNS
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import read_star, read_table
 
@@ -149,16 +150,19 @@ def retrieve_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.run_searches(read_table(spark, data_dir, "invoices"), searches)
 
 
-def _matches(column: str) -> str:
-    bound = "nullif(search_value, '')"
+def _bound(column: str) -> str:
     if column in ("age", "quantity", "price"):
         number = "TRY_CAST(search_value AS DECIMAL(38,20))"
-        bound = f"CASE WHEN {sql_parts.is_number('search_value')} THEN {number} END"
-    elif column == "invoice_date":
-        bound = sql_parts.as_date("search_value")
+        return f"CASE WHEN {sql_parts.is_number('search_value')} THEN {number} END"
+    if column == "invoice_date":
+        return sql_parts.as_date("search_value")
+    return "nullif(search_value, '')"
+
+
+def _matches(column: str) -> str:
     return f"""
     SELECT search_id, {FACT_COLUMNS}
-    FROM (SELECT *, {bound} AS bound FROM search_requests
+    FROM (SELECT *, {_bound(column)} AS bound FROM search_requests
           WHERE {sql_parts.ascii_lower("column_name")} = '{column}')
     JOIN invoices ON CASE
         WHEN {column} < bound THEN comparison IN ('<', '<=', '!=', '<>', '^=')
@@ -166,7 +170,26 @@ def _matches(column: str) -> str:
         WHEN {column} = bound THEN comparison IN ('=', '<=', '>=') END"""
 
 
-RETRIEVE_SALES_SQL = " UNION ALL ".join(map(_matches, FACT_COLUMNS.split(", ")))
+RETRIEVE_SALES_SQL = " UNION ALL ".join(map(_matches, SALE_COLUMNS))
+
+
+def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved search, why it is refused or how many sales and how much money it matches."""
+    return search.summarise_searches(
+        read_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "search_requests")
+    )
+
+
+_READABLE = " ".join(f"WHEN '{name}' THEN {_bound(name)} IS NOT NULL" for name in SALE_COLUMNS)
+SEARCH_SUMMARY_SQL = f"""
+SELECT search_id,
+    CASE WHEN readable IS NULL THEN 'UNKNOWN_COLUMN'
+         WHEN coalesce(comparison, '') NOT IN ('=', '!=', '<>', '^=', '<', '<=', '>', '>=')
+         THEN 'UNKNOWN_COMPARISON' WHEN NOT readable THEN 'INVALID_VALUE' END AS reason,
+    count(invoice_id) AS n_matches, sum({AMOUNT}) AS amount
+FROM (SELECT *, CASE {sql_parts.ascii_lower("column_name")} {_READABLE} END AS readable
+      FROM search_requests)
+LEFT JOIN ({RETRIEVE_SALES_SQL}) USING (search_id) GROUP BY ALL"""
 
 
 def export_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +209,7 @@ def _right(value: str, width: int) -> str:
 
 _SALE_LINE = " || ".join(
     _left(sql_parts.printed(column), width)
-    for column, width in zip(FACT_COLUMNS.split(", "), (8, 9, 7, 4, 9, 9, 10, 15, 13, 25))
+    for column, width in zip(SALE_COLUMNS, (8, 9, 7, 4, 9, 9, 10, 15, 13, 25))
 )
 EXPORT_SALES_LINES_SQL = f"SELECT {_SALE_LINE} AS line FROM invoices"
 

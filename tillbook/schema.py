@@ -39,9 +39,10 @@ class Number:
 
 @dataclass(frozen=True)
 class Date:
-    """A day of the Gregorian calendar."""
+    """A day, written like ``05-AUG-2022`` unless ``pattern`` gives a Spark date pattern."""
 
     name: str
+    pattern: str | None = None
 
     @property
     def spark_type(self) -> str:
@@ -79,8 +80,9 @@ PAYMENT = Dimension(
 )
 DIMENSIONS = (CATEGORY, PAYMENT)
 
+INVOICE_ID = Text("invoice_id", 7)
 SALE_FIELDS: tuple[Field, ...] = (
-    Text("invoice_id", 7),
+    INVOICE_ID,
     Text("customer_id", 7),
     Text("gender", 6),
     Number("age", 3),
@@ -98,8 +100,8 @@ _NAME_FIELDS = {d.id_column: Text(d.staged_column, d.name_field.max_bytes) for d
 STAGED_FIELDS = tuple(_NAME_FIELDS.get(field.name, field) for field in SALE_FIELDS)
 STAGED_COLUMNS = tuple(field.name for field in STAGED_FIELDS)
 
-UPDATE_FIELDS = (Text("invoice_id", 7), Text("column_name", 30), Text("new_value", 100))
-DELETE_FIELDS = (Text("invoice_id", 7),)
+UPDATE_FIELDS = (INVOICE_ID, Text("column_name", 30), Text("new_value", 100))
+DELETE_FIELDS = (INVOICE_ID,)
 
 # The arguments of each kind of request. Requests with equal ``seq`` run in this order of kinds.
 REQUEST_FIELDS: dict[str, tuple[Field, ...]] = {

@@ -7,12 +7,14 @@ fields are given their declared types.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import coerce
 from tillbook.functions.rules import INVALID_VALUE, MALFORMED
-from tillbook.schema import STAGED_COLUMNS, STAGED_FIELDS
+from tillbook.schema import STAGED_COLUMNS, STAGED_FIELDS, Date, Field
 
 HEADER = ",".join(STAGED_COLUMNS)
 
@@ -25,6 +27,21 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGED_COLUMNS) - 1}}}\z"
 _ALTERED_BY_FILES = r"[\r\n]|\A\x{FEFF}"
 
 
+@dataclass(frozen=True)
+class FileFormat:
+    """What may differ between senders: the header line, and a date pattern such as ``d/M/yyyy``."""
+
+    header: str = HEADER
+    date_pattern: str | None = None
+
+    @property
+    def fields(self) -> list[Field]:
+        return [Date(f.name, self.date_pattern) if isinstance(f, Date) else f for f in STAGED_FIELDS]
+
+
+STANDARD_FORMAT = FileFormat()
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_text)`` for every line. A filter on the name skips whole files."""
     return spark.read.text(folder, recursiveFileLookup=True).selectExpr(
@@ -58,16 +75,16 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.rlike(_LINE), fields)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, form: FileFormat = STANDARD_FORMAT) -> DataFrame:
     """Add the ten typed values of ``line_text`` and what becomes of the line.
 
     ``skipped`` is true for header and empty lines. Of the others, those to refuse have a
     ``reason``, and ``column_name`` is their first field that doesn't fit, if they can be split.
     """
     line = F.col("line_text")
-    split = lines.withColumns({"skipped": line.isin("", HEADER), "_fields": _split_fields(line)})
+    split = lines.withColumns({"skipped": line.isin("", form.header), "_fields": _split_fields(line)})
     fields = [f"_fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS)]
-    typed = coerce(split.selectExpr("*", *fields), STAGED_FIELDS)
+    typed = coerce(split.selectExpr("*", *fields), form.fields)
     malformed, unfit = F.col("_fields").isNull(), F.col("bad_columns").isNotNull()
     counts = ~F.col("skipped")
     return typed.withColumns(

@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ class Snapshot:
         if self.version:
             listing = json.loads(self._files.read_text(self._version_path(self.version)))
         self._tables = {name: _Table(**table) for name, table in listing["tables"].items()}
-        self.marks: dict[str, object] = listing["marks"]
+        self.marks: dict[str, Any] = listing["marks"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
