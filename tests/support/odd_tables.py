@@ -23,16 +23,16 @@ CATEGORIES = [
 ]
 PAYMENT_METHODS = [("1", "Cash"), ("2", "Chèque"), ("3", None), ("4", "Cash"), ("9999999", "Tab")]
 
-NUMBER_TEXTS = [
-    *("007", "3.", ".5", "+2", " 4 ", "25.5", "100.49", "100.5", "-0.4", "-.5", "0", "-1", "0.004"),
-    *("0.005", "999.5", "9999.49", "999999.994", "999999.995", "12.344" + "9" * 60, "0" * 90 + "1"),
-    *("9" * 50, "1e2", "1,5", "1 2", "--1", ".", "+", " ", "\t1", "1\n", "٣", "NaN", "0x1", "1.2.3"),
-]
-DATE_TEXTS = [
-    *("5-aug-2022", " 29-Feb-2024 ", "01-JAN-0001", "31-DEC-9999", "10-OCT-1582", "29-FEB-2023"),
-    *("29-FEB-1900", "31-APR-2024", "00-JAN-2024", "01-JAN-0000", "01-JAN-24", "01-JUNE-2024"),
-    *("2024-01-01", "001-JAN-2024", "01-XYZ-2024", "01-ſEP-2024", "01-JAN-2024\n", "1-JAN-2024 0:00", " "),
-]
+NUMBER_TEXTS = (
+    "007|3.|.5|+2| 4 |25.5|100.49|100.5|-0.4|-.5|0|-1|0.004|0.005|999.5|9999.49|999999.994|"
+    f"999999.995|12.344{'9' * 60}|{'0' * 90}1|{'9' * 50}|"
+    "1e2|1,5|1 2|--1|.|+| |\t1|1\n|٣|NaN|0x1|1.2.3"
+).split("|")
+DATE_TEXTS = (
+    "5-aug-2022| 29-Feb-2024 |01-JAN-0001|31-DEC-9999|10-OCT-1582|29-FEB-2023|29-FEB-1900|"
+    "31-APR-2024|00-JAN-2024|01-JAN-0000|01-JAN-24|01-JUNE-2024|2024-01-01|001-JAN-2024|"
+    "01-XYZ-2024|01-ſEP-2024|01-JAN-2024\n|1-JAN-2024 0:00| "
+).split("|")
 
 # Per column: usual values, then odd ones.
 _STORED = {
@@ -114,7 +114,8 @@ class _Maker(Random):
         rows = []
         for place in self.sample(range(-600, 600), count):
             moment = datetime(2024, 3, 10, 2) + timedelta(
-                hours=self.choice([-24, -1, 0, 1, 23, 24, 25]), microseconds=self.choice([0, 0, 1, -1])
+                hours=self.choice([-24, -1, 0, 1, 23, 24, 25]),
+                microseconds=self.choice([0, 0, 1, -1]),
             )
             rows.append((place * 2**52, *arguments(), self.either([moment], [None], 0.05)))
         return rows
@@ -127,7 +128,9 @@ class _Maker(Random):
     def member(self) -> list:
         return [
             self.either([str(self.randrange(15, 40))], [None, "", "1", "01", "12345678"], 0.2),
-            self.either([f"N{self.randrange(25)}"], [None, "", "Books", "Cash", "é" * 6, "20"], 0.3),
+            self.either(
+                [f"N{self.randrange(25)}"], [None, "", "Books", "Cash", "é" * 6, "20"], 0.3
+            ),
         ]
 
     def line(self) -> str:
@@ -144,7 +147,9 @@ class _Maker(Random):
         value = self.text(column, 0.2)
         return [
             self.either([column, column.title()], [None, "1=1 OR age", " age"], 0.1),
-            self.either(["=", "=", "!=", "<>", "^=", "<", "<=", ">", ">="], [None, "==", "= "], 0.1),
+            self.either(
+                ["=", "=", "!=", "<>", "^=", "<", "<=", ">", ">="], [None, "==", "= "], 0.1
+            ),
             value if len(value or "") < 20 else "12.345",
         ]
 
@@ -165,7 +170,9 @@ def odd_tables(seed: int, n_ids: int = 300, hot_share: float = 0.1) -> dict[str,
         "import_lines": [(n, make.choice(files), make.line()) for n in range(400)],
         "insert_requests": make.calls(
             300,
-            lambda: [*map(make.text, SALE_COLUMNS), make.either([make.randrange(150)], [None], 0.2)],
+            lambda: [
+                *map(make.text, SALE_COLUMNS), make.either([make.randrange(150)], [None], 0.2)
+            ],
         ),
         "update_requests": make.calls(700, make.update),
         "delete_requests": make.calls(200, lambda: [make.invoice_id()]),

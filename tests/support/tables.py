@@ -53,7 +53,9 @@ def tuples(rows: DataFrame | pa.Table | Iterable[Iterable]) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """Compare as multisets. Doubles may differ in their last digits; all else must be exact."""
     actual, expected = tuples(actual), tuples(expected)
     unexpected, missing = (

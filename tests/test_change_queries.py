@@ -52,7 +52,8 @@ def test_update_log(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("kind", "query"), [("category", changes.insert_categories), ("payment", changes.insert_payments)]
+    ("kind", "query"),
+    [("category", changes.insert_categories), ("payment", changes.insert_payments)],
 )
 def test_member_outcomes(spark, data_dir, kind, query):
     expected = [
@@ -75,7 +76,9 @@ def test_member_log(spark, data_dir):
 
 
 def test_insert_batches(spark, data_dir):
-    assert_same_rows(changes.apply_all_or_nothing(spark, data_dir), SlowStar(data_dir).run_batches())
+    assert_same_rows(
+        changes.apply_all_or_nothing(spark, data_dir), SlowStar(data_dir).run_batches()
+    )
 
 
 def test_large_and_chained_insert_batches(spark, tmp_path, tiny_tasks):
@@ -144,7 +147,9 @@ def test_key_lineage(spark, data_dir):
 def test_rollback(spark, small_dir):
     requests = [request for kind in KINDS for request in load(small_dir, f"{kind}_requests")]
     savepoint = max(
-        r["seq"] for r in requests if r["requested_at"] and r["requested_at"] < datetime(2025, 1, 15)
+        r["seq"]
+        for r in requests
+        if r["requested_at"] and r["requested_at"] < datetime(2025, 1, 15)
     )
     expected = SlowStar(small_dir).run(up_to=savepoint).fact
     assert_same_rows(changes.rollback_to_savepoint(spark, small_dir), expected)
@@ -159,7 +164,8 @@ def test_refreshed_totals_equal_fresh_ones(spark, data_dir):
     groups = defaultdict(list)
     for row in SlowStar(data_dir).run("update").sales.values():
         day = row["invoice_date"]
-        groups[day and f"{day.year:04d}", row["shopping_mall"]].append((row["price"], row["quantity"]))
+        group = day and f"{day.year:04d}", row["shopping_mall"]
+        groups[group].append((row["price"], row["quantity"]))
     expected = []
     for group, rows in groups.items():
         prices = [price for price, _ in rows if price is not None]

@@ -11,7 +11,8 @@ from tillbook.cli import main
 
 
 def lines(folder):
-    return [line for part in sorted(folder.glob("lines/part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("lines/part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def run(*arguments):

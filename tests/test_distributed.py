@@ -73,6 +73,9 @@ def test_membership_through_the_bloom_filter(spark, skewed, monkeypatch):
         for pick, how in ((membership.keep_matching, "semi"), (membership.drop_matching, "anti")):
             assert "bit_or" in physical_plan(pick(skewed, keys))
             assert_same_rows(pick(skewed, keys), join_groups(skewed, keys, keys.columns, how))
+        notes = keys.withColumn("note", F.lit(1))
+        annotated = membership.annotate_matching(skewed, notes, keys.columns)
+        assert_same_rows(annotated, join_groups(skewed, notes, keys.columns, "left"))
 
 
 def test_running_values(skewed, fixed_partitions):
@@ -103,7 +106,9 @@ def test_row_numbers_span_partitions(skewed, fixed_partitions):
 
 def test_exact_quantiles(skewed, tiny_tasks):
     values = dict(tuples(skewed.groupBy("key").agg(F.sort_array(F.collect_list("value")))))
-    expected = {key: [v[ceil(j * len(v) / 5) - 1] for j in range(1, 5)] for key, v in values.items()}
+    expected = {
+        key: [v[ceil(j * len(v) / 5) - 1] for j in range(1, 5)] for key, v in values.items()
+    }
     assert dict(tuples(exact_quantiles(skewed, ["key"], "value", 5))) == expected
 
 
@@ -134,7 +139,9 @@ def test_claims_with_hot_keys_and_long_chains(spark, tiny_tasks):
 @pytest.mark.parametrize("tile_items", [256, 4])
 def test_shared_owners(spark, tile_items):
     random = Random(0)
-    baskets = [range(20)] + [sorted(random.sample(range(20), random.randint(1, 4))) for _ in range(200)]
+    baskets = [range(20)] + [
+        sorted(random.sample(range(20), random.randint(1, 4))) for _ in range(200)
+    ]
     owned = [(owner, item) for owner, items in enumerate(baskets) for item in items] * 2
     expected = Counter(pair for items in baskets for pair in combinations(items, 2))
     pairs = shared_owners(spark.createDataFrame(owned, "owner int, item int"), 20, tile_items)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.odd_tables import DATE_TEXTS, NUMBER_TEXTS
 from tests.support.one_at_a_time import Refused, read_value
 from tests.support.tables import tuples
-from tillbook.functions.formatting import Cell, Mask, date_text, short_decimal
+from tillbook.functions.formatting import Cell, Layout, Mask, date_text, short_decimal
 from tillbook.functions.measures import age_group, decade_group, mean
 from tillbook.functions.parsing import coerce, comparable_number, sale_column
 from tillbook.schema import Date, Number, Text
@@ -60,7 +60,9 @@ def test_search_numbers_keep_their_place_among_column_values(spark):
 
 
 def test_column_names_fold_ascii_case_only(spark):
-    check(spark, sale_column, "string", {"PriCe": "price", "prıce": None, "price ": None, None: None})
+    check(
+        spark, sale_column, "string", {"PriCe": "price", "prıce": None, "price ": None, None: None}
+    )
 
 
 def test_age_labels(spark):
@@ -75,13 +77,19 @@ def test_means_round_once_and_away_from_zero(spark):
     means = spark.createDataFrame(rows, "total bigint, n bigint").select(
         mean("total", "n", 2).cast("string"), mean("total", "n", 0).cast("string")
     )
-    assert tuples(means) == [("1.01", "1"), ("-1.01", "-1"), ("0.00", "0"), ("2.50", "3"), (None, None)]
+    expected = [("1.01", "1"), ("-1.01", "-1"), ("0.00", "0"), ("2.50", "3"), (None, None)]
+    assert tuples(means) == expected
 
 
 def test_prices_and_dates_print(spark):
     prices = {"10.50": "10.5", "600": "600", "0.05": ".05", "-0.5": "-.5", "0": "0", None: None}
     check(spark, short_decimal, "decimal(8,2)", prices)
-    check(spark, date_text, "date", {"0001-01-02": "02-JAN-0001", "2022-12-31": "31-DEC-2022", None: None})
+    check(
+        spark,
+        date_text,
+        "date",
+        {"0001-01-02": "02-JAN-0001", "2022-12-31": "31-DEC-2022", None: None},
+    )
 
 
 def test_masks(spark):
@@ -95,9 +103,10 @@ def test_masks(spark):
         "-10000": "#########",
         None: None,
     }
-    check(spark, Mask(4, commas=True).render, "decimal(20,3)", cases)
+    check(spark, Mask("9,999.99").render, "decimal(20,3)", cases)
 
 
 def test_cells_pad_and_cut_by_code_point(spark):
-    check(spark, Cell("", 3).render, "string", {"😀": "😀  ", "a\r\nb": "a  ", None: "   "})
-    check(spark, Cell("", 3, right=True, suffix="!").render, "string", {"1": "  1!", "1234": "123!"})
+    layout = Layout((Cell("", 3), Cell("", 2, right=True, suffix="!")))
+    cases = {"😀": "😀   😀!", "a\r\nb": "a  a !", "1234": "12312!", None: "     !"}
+    check(spark, lambda text: layout.line([text, text]), "string", cases)

@@ -59,7 +59,9 @@ def test_all_kinds_can_be_applied_and_undone(spark, data_dir):
         assert_same_rows(table, stored.tables()[name])
 
 
-@pytest.mark.parametrize(("seed", "n_ids", "hot_share"), [(2, 12, 0.0), (3, 900, 0.0), (4, 300, 0.34)])
+@pytest.mark.parametrize(
+    ("seed", "n_ids", "hot_share"), [(2, 12, 0.0), (3, 900, 0.0), (4, 300, 0.34)]
+)
 def test_requests_spread_over_many_slices(spark, tmp_path, seed, n_ids, hot_share):
     folder = write_tables(tmp_path, **odd_tables(seed, n_ids, hot_share))
     with settings(spark, {TASK_ROWS_SETTING: "100"}):

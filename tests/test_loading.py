@@ -38,7 +38,9 @@ def test_stopped_import_resumes_without_loss_or_repeats(spark, files, store, sto
 
     done = import_folder(spark, str(files), store, max_files=1)
     whole_file = (13, 1, 12, 0, Decimal("7197.79"))
-    assert_same_rows(done.read("files").drop("file_name"), [whole_file, whole_file, (3, 1, 0, 2, 0)])
+    assert_same_rows(
+        done.read("files").drop("file_name"), [whole_file, whole_file, (3, 1, 0, 2, 0)]
+    )
     assert done.read("staging").count() == 24
     reasons = done.read("quarantine").select("reason", "column_name")
     assert_same_rows(reasons, [("MALFORMED", None), ("INVALID_VALUE", "age")])
@@ -48,7 +50,9 @@ def test_stopped_import_resumes_without_loss_or_repeats(spark, files, store, sto
 def test_files_with_another_header_and_date_pattern(spark, tmp_path, store):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_text("title\nI1,,,,,,,,5/8/2022,\nI2,,,,,,,,31/4/2022,\n")
-    done = import_folder(spark, str(tmp_path / "files"), store, form=FileFormat("title", "d/M/yyyy"))
+    done = import_folder(
+        spark, str(tmp_path / "files"), store, form=FileFormat("title", "d/M/yyyy")
+    )
     assert tuples(done.read("staging").select("invoice_date")) == [(date(2022, 8, 5),)]
     assert tuples(done.read("quarantine").select("column_name")) == [("invoice_date",)]
 
@@ -56,7 +60,8 @@ def test_files_with_another_header_and_date_pattern(spark, tmp_path, store):
 def test_load_numbers_names_and_sets_rows_aside(shop_delivery, store):
     loading.load_star(shop_delivery, store)
     loaded = loading.load_star(shop_delivery, store)
-    assert dict(tuples(loaded.read("category"))) == {"1": "Books", "2": "Shoes", "3": "Toys", "4": None}
+    categories = {"1": "Books", "2": "Shoes", "3": "Toys", "4": None}
+    assert dict(tuples(loaded.read("category"))) == categories
     assert loaded.read("sales").count() == 10
     set_aside = loaded.read("set_aside").select("invoice_id", "fate")
     assert dict(tuples(set_aside)) == {"I000011": "no_category", "I000012": "no_payment"}
@@ -79,7 +84,9 @@ def test_merge_keeps_ids_and_can_run_again(spark, odd_dir, store, stop_once):
         loading.merge_delivery(stored, staged, store)
     first = loading.merge_delivery(stored, staged, store).star()
     # The IDs 1 to 4 are stored, and orphaned sales use 5.
-    assert_same_rows(first.payment, [*tuples(stored.payment), ("6", ""), ("7", "Card"), ("8", "cash")])
+    assert_same_rows(
+        first.payment, [*tuples(stored.payment), ("6", ""), ("7", "Card"), ("8", "cash")]
+    )
     again = loading.merge_delivery(None, staged, store).star()
     for name, table in first.tables().items():
         assert_same_rows(again.tables()[name], table)
@@ -98,7 +105,8 @@ def test_files_to_reports_continues_after_a_failed_stage(spark, files, store, mo
 
     done = end_to_end.files_to_reports(spark, str(files), store)
     assert done.read("staging").inputFiles() == stopped.read("staging").inputFiles()
-    assert dict(tuples(done.read("payment_popularity"))) == {"Cash": 5, "Credit Card": 3, "Debit Card": 2}
+    popularity = {"Cash": 5, "Credit Card": 3, "Debit Card": 2}
+    assert dict(tuples(done.read("payment_popularity"))) == popularity
     assert end_to_end.files_to_reports(spark, str(files), store).version == done.version == 3
 
     (files / "c.csv").write_text("I000013,,,,Toys,1,1,Cash,,\n")

@@ -108,7 +108,9 @@ def test_every_request_is_logged_or_rejected_once(spark, shop_star, store, stop_
 
 
 def test_batches_build_on_each_other_and_roll_back(spark, shop_star, store):
-    early = maintenance.apply_requests(shop_star, story(spark, "category", "insert"), store, batch="1")
+    early = maintenance.apply_requests(
+        shop_star, story(spark, "category", "insert"), store, batch="1"
+    )
     maintenance.apply_requests(None, story(spark, "update"), store, batch="2")
     late = maintenance.apply_requests(None, story(spark, "delete"), store, batch="3")
     numbers = {int(row.invoice_id[1:]) for row in late.read("sales").collect()}
@@ -148,14 +150,19 @@ def test_all_or_nothing_changes_nothing_after_a_refusal(spark, shop_star, store,
 
 def test_all_or_nothing_applies_a_clean_batch(spark, shop_star, store):
     requests = Requests(insert=request_table(spark, "insert", new_sale()))
-    published = maintenance.apply_requests(shop_star, requests, store, batch="1", all_or_nothing=True)
+    published = maintenance.apply_requests(
+        shop_star, requests, store, batch="1", all_or_nothing=True
+    )
     assert (published.read("sales").count(), published.read("change_log").count()) == (11, 1)
 
 
 def test_rolled_back_insert_batch_leaves_only_its_failing_requests(spark, shop_star, store):
     calls = [new_sale(), new_sale(invoice_id="I000021", age="101")]
-    calls += [new_sale(), new_sale(invoice_id="I000021"), new_sale(), new_sale(invoice_id="I000022")]
-    inserts = request_table(spark, "insert", *calls, first_seq=0).selectExpr("*", "seq DIV 2 AS batch_id")
+    calls += [
+        new_sale(), new_sale(invoice_id="I000021"), new_sale(), new_sale(invoice_id="I000022")
+    ]
+    inserts = request_table(spark, "insert", *calls, first_seq=0)
+    inserts = inserts.selectExpr("*", "seq DIV 2 AS batch_id")
     published = maintenance.apply_insert_batches(shop_star, inserts, store, batch="1")
     assert_same_rows(published.read("change_log").select("seq"), [(2,), (3,)])
     rejects = published.read("rejects").select("seq", "error_message")
@@ -178,7 +185,9 @@ def test_totals_count_a_batch_once_and_drop_emptied_groups(spark, shop_star, sto
 
 
 def test_session_transcript(spark, shop_delivery, store):
-    searches = [(1, "invoice_id", "=", "I000099"), (2, "age", ">", "200"), (3, "colour", "=", "red")]
+    searches = [
+        (1, "invoice_id", "=", "I000099"), (2, "age", ">", "200"), (3, "colour", "=", "red")
+    ]
     searches = spark.createDataFrame(searches, SCHEMAS["search_requests"])
     published = run_session(shop_delivery, story(spark), searches, store)
     entries = sorted(tuples(published.read("transcript")))
@@ -188,7 +197,9 @@ def test_session_transcript(spark, shop_delivery, store):
         return [entry[3] for entry in entries if entry[1:3] == (section, item)]
 
     assert "Loaded 10 rows into sales." in texts("load", None)
-    assert texts("request", 400) == ["Record Deleted:\nInvoice No: I000003\nRecord deleted successfully."]
+    assert texts("request", 400) == [
+        "Record Deleted:\nInvoice No: I000003\nRecord deleted successfully."
+    ]
     assert texts("request", 401) == ["Error -20001: Invalid data: Invoice ID does not exists"]
     assert [text[:7] for text in texts("search", 1)] == ["Invoice", "I000099"]
     assert texts("search", 2) == [sale_layout().header, "No records found."]

@@ -29,7 +29,9 @@ def folder_of(tmp_path, sales):
 
 @pytest.mark.parametrize(("query", "label", "gain"), SUGGESTIONS)
 def test_suggestions_beat_the_commonest_label(spark, medium_dir, query, label, gain):
-    seen = Counter(s[label] for s in load(medium_dir, "invoices") if is_before(s, CUTOFF) and s[label])
+    seen = Counter(
+        s[label] for s in load(medium_dir, "invoices") if is_before(s, CUTOFF) and s[label]
+    )
     rows = query(spark, medium_dir).where("actual_id IS NOT NULL").toPandas()
     baseline = (rows.actual_id == seen.most_common(1)[0][0]).mean()
     assert (rows.actual_id == rows.predicted_id).mean() >= baseline + gain
@@ -43,7 +45,9 @@ def test_suggestions_cover_odd_rows_and_ignore_their_labels(spark, odd_dir, tmp_
     predicted = tuples(query(spark, odd_dir).drop("actual_id"))
     assert sorted(key for key, _ in predicted) == sorted(sale["invoice_id"] for sale in hidden)
     assert {guess for _, guess in predicted} <= {sale[label] for sale in training}
-    assert_same_rows(query(spark, folder_of(tmp_path, training + hidden)).drop("actual_id"), predicted)
+    assert_same_rows(
+        query(spark, folder_of(tmp_path, training + hidden)).drop("actual_id"), predicted
+    )
     assert {row.predicted_id for row in query(spark, odd_dir, date.min).collect()} == {None}
 
 
@@ -78,11 +82,12 @@ def test_forecast_beats_the_recent_mean(spark, medium_dir):
 
 
 def check_recommendations(spark, folder):
-    """Check the form of the suggestions; return their hits and popularity's, per tested customer."""
+    """Check the suggestions' form; per tested customer, return their hit and popularity's."""
     past, later = defaultdict(set), defaultdict(set)
     for sale in load(folder, "invoices"):
         if None not in (sale["customer_id"], sale["category_id"], sale["invoice_date"]):
-            (past if is_before(sale, CUTOFF) else later)[sale["customer_id"]].add(sale["category_id"])
+            period = past if is_before(sale, CUTOFF) else later
+            period[sale["customer_id"]].add(sale["category_id"])
     buyers = Counter(category for basket in past.values() for category in basket)
     popular = sorted(buyers, key=lambda category: (-buyers[category], category))
     suggested = defaultdict(dict)

@@ -76,7 +76,9 @@ def test_wider_masks_widen_header_and_lines_alike(shop_star):
 def test_sales_listing(shop_star):
     sale = shop_star.sales.where("invoice_id = 'I000005'")
     header, lines = sales_listing(sale)
-    assert header.startswith("Invoice Customer Gender Age Category Quantity Price     Payment Method ")
+    assert header.startswith(
+        "Invoice Customer Gender Age Category Quantity Price     Payment Method "
+    )
     tail = "1              05-AUG-2022  South Mall               "
     assert tuples(lines) == [("I000005 C000004  Female 5   3        1        .5        " + tail,)]
     _, lines = sales_listing(sale, figures_right=True)
@@ -93,7 +95,8 @@ def test_export_keeps_the_order_across_files(spark, small_dir, tmp_path):
         header, lines = report_listing(star, number)
         assert len(parts) > 1
         assert (folder / "header.txt").read_text() == header + "\n"
-        assert "".join(p.read_text() for p in parts) == "".join(f"{r.line}\n" for r in lines.collect())
+        written = "".join(part.read_text() for part in parts)
+        assert written == "".join(f"{row.line}\n" for row in lines.collect())
 
 
 def test_export_never_replaces_a_folder(shop_star, tmp_path):

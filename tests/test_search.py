@@ -49,7 +49,9 @@ def test_refusals(spark, shop_star):
 
 
 def test_many_searches_are_joined_with_the_same_result(spark, data_dir, tiny_tasks):
-    sales, searches = (read_table(spark, data_dir, name) for name in ("invoices", "search_requests"))
+    sales, searches = (
+        read_table(spark, data_dir, name) for name in ("invoices", "search_requests")
+    )
     assert_same_rows(run_searches(sales, searches, max_filters=5), run_searches(sales, searches))
 
 

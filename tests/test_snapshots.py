@@ -50,7 +50,9 @@ def test_missing_table_is_named(spark, store):
 def test_patches_add_replace_and_remove(spark, store, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
     draft, expected = Draft(spark, store), {}
-    for patch in ({"a": 1, "b": 1, None: 1}, {"a": 0, "c": 2}, {None: 3}, {"b": 0, "c": 0}, {"a": 5}):
+    for patch in (
+        {"a": 1, "b": 1, None: 1}, {"a": 0, "c": 2}, {None: 3}, {"b": 0, "c": 0}, {"a": 5}
+    ):
         rows = [(key, value, value == 0) for key, value in patch.items()]
         draft.upsert("t", spark.createDataFrame(rows, f"k string, v int, {REMOVED} boolean"), ["k"])
         expected = {key: value for key, value in (expected | patch).items() if value}

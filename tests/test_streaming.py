@@ -58,11 +58,15 @@ def test_stop_in_a_batch(spark, odd_dir, store, stop_once, start, source, table,
 
 
 def test_category_ids_never_change(spark, data_dir, store):
-    staged = read_table(spark, data_dir, "staged_invoices").selectExpr("*", "hash(category) AS turn")
+    staged = read_table(spark, data_dir, "staged_invoices")
+    staged = staged.selectExpr("*", "hash(category) AS turn")
     published = backfill(sales_feed.start_category_totals, [staged], store, in_order_of="turn")
-    stages = [set(tuples(Snapshot(spark, store, v).read("category"))) for v in (1, published.version)]
+    stages = [
+        set(tuples(Snapshot(spark, store, v).read("category"))) for v in (1, published.version)
+    ]
     assert stages[0] < stages[1]
-    assert sorted(int(category_id) for category_id, _ in stages[1]) == [*range(1, len(stages[1]) + 1)]
+    ids = sorted(int(category_id) for category_id, _ in stages[1])
+    assert ids == list(range(1, len(ids) + 1))
 
 
 def test_category_totals(spark, data_dir):
@@ -75,8 +79,11 @@ def test_category_totals(spark, data_dir):
 
 def test_each_insert_request_is_added_or_rejected_once(spark, odd_dir, store):
     start = partial(request_feed.start_inserting, read_star(spark, odd_dir))
-    published = backfill(start, [read_table(spark, odd_dir, "insert_requests")], store, deliveries=4)
-    handled = published.read("added_sales").select("seq").union(published.read("rejects").select("seq"))
+    published = backfill(
+        start, [read_table(spark, odd_dir, "insert_requests")], store, deliveries=4
+    )
+    added, refused = (published.read(name).select("seq") for name in ("added_sales", "rejects"))
+    handled = added.union(refused)
     assert_same_rows(handled, [(request["seq"],) for request in load(odd_dir, "insert_requests")])
 
 

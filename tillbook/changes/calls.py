@@ -148,8 +148,8 @@ def _insert_calls(requests: DataFrame, parents: Parents) -> DataFrame:
 def spread_new_value(updates: DataFrame) -> DataFrame:
     """Set the ten sale columns to null, except that ``column`` holds the typed ``new_value``.
 
-    ``value_error`` is filled if ``column_name`` is unknown or the value doesn't fit. Names and values
-    are only ever compared, never made part of a statement.
+    ``value_error`` is filled if ``column_name`` is unknown or the value doesn't fit. Names and
+    values are only ever compared, never made part of a statement.
     """
     column, text = F.col("column"), F.col("new_value")
     values = {f.name: F.when(column == f.name, parse_value(text, f)) for f in SALE_FIELDS}
@@ -184,12 +184,14 @@ def prepare_calls(
     prepared = []
     for kind, table in requests.items():
         step = REQUEST_KINDS.index(kind)
-        sent = table.selectExpr("*", f"'{kind}' AS kind", f"{step} AS step", "invoice_id AS sent_id")
+        labels = [f"'{kind}' AS kind", f"{step} AS step", "invoice_id AS sent_id"]
+        sent = table.selectExpr("*", *labels)
         prepared.append(conform(_PREPARE[kind](sent, parents), _CALL_TYPES, keep))
     errors = F.coalesce("early_error", "value_error", rules.first_broken_rule("given"), "key_error")
+    moves = F.expr("sound AND given.invoice_id != key")
     return (
         union_all(prepared)
         .withColumn("key", F.expr("if(early_error IS NULL, key, NULL)"))
         .withColumn("sound", errors.isNull() & F.col("key").isNotNull())
-        .withColumn("target", F.expr("if(sound AND given.invoice_id != key, given.invoice_id, NULL)"))
+        .withColumn("target", F.when(moves, F.col("given.invoice_id")))
     )

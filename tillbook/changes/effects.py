@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
-from tillbook.distributed.membership import keep_matching
+from tillbook.distributed.membership import annotate_matching, keep_matching
 from tillbook.distributed.ordering import with_running
 from tillbook.functions.parsing import blank_to_null
 from tillbook.schema import CATEGORY, PAYMENT, REQUEST_KINDS, SALE_COLUMNS, Dimension, Star
@@ -124,7 +124,8 @@ def version_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     first_changes = touches.groupBy("invoice_id").agg(
         F.expr("min_by(struct(kind, seq), struct(seq, step))").alias("closer")
     )
-    stored = sales.join(first_changes, "invoice_id", "left").withColumn("opened_by", F.lit("stored"))
+    stored = sales.withColumn("opened_by", F.lit("stored"))
+    stored = annotate_matching(stored, first_changes, ["invoice_id"])
     return union_all([stored, opened]).selectExpr(
         *SALE_COLUMNS, "opened_by", "from_seq", "closer.kind AS closed_by", "closer.seq AS to_seq"
     )

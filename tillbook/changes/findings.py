@@ -66,7 +66,8 @@ def _deletable(row: str) -> Column:
 
 def stored_keys(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """``(key, stored)``, with ``stored`` true, for the calls' keys that are in the fact."""
-    return keep_matching(sales.selectExpr("invoice_id AS key", "true AS stored"), calls.select("key"))
+    keys = sales.selectExpr("invoice_id AS key", "true AS stored")
+    return keep_matching(keys, calls.select("key"))
 
 
 def _find_for_inserts(calls: DataFrame, sales: DataFrame) -> DataFrame:
@@ -125,24 +126,24 @@ def _find_in_one_life(calls: DataFrame, stored: DataFrame) -> DataFrame:
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
 
-    creates = F.expr("kind IS NULL OR (sound AND kind = 'insert')")
-    birth_faults = F.first(F.when(creates, broken_columns("given")), True).over(earlier)
+    creates = F.expr("kind = 'stored' OR (sound AND kind = 'insert')")
+    birth_faults = F.first(F.when(creates, broken_columns("given")), ignorenulls=True).over(earlier)
     updates = F.expr("sound AND kind = 'update'")
     repaired = F.max(updates & F.expr("birth_faults IN ('', column)")).over(so_far)
     # Wrapping a value in a struct tells a cell that was set to null from one that was left alone.
-    last_set = {
-        cell: F.expr(f"if(born OR set_column = '{column or ''}', struct(given.{cell}), NULL)")
-        for cell, column in CELLS.items()
-    }
-    row = F.struct(*[F.last(v, True).over(earlier)[cell].alias(cell) for cell, v in last_set.items()])
+    cells = []
+    for cell, column in CELLS.items():
+        sets_cell = f"born OR set_column = '{column}'" if column else "born"
+        value = F.expr(f"if({sets_cell}, struct(given.{cell}), NULL)")
+        cells.append(F.last(value, ignorenulls=True).over(earlier)[cell].alias(cell))
     deleted = F.max(F.expr("sound AND kind = 'delete'") & _deletable("row")).over(earlier)
     return (
-        union_all([calls, stored])
+        union_all([calls, stored.withColumn("kind", F.lit("stored"))])
         .withColumn("birth_faults", birth_faults)
         .withColumn("born", creates & F.col("birth_faults").isNull())
         .withColumn("set_column", F.when(updates & repaired, F.col("column")))
-        .withColumn("row", row)
+        .withColumn("row", F.struct(*cells))
         .withColumn("found", F.when(~deleted.eqNullSafe(True), F.col("row")))
-        .where("kind IS NOT NULL")
+        .where("kind != 'stored'")
         .selectExpr(*calls.columns, "found", "false AS target_taken")
     )

@@ -54,7 +54,7 @@ def decide(star: Star, requests: Requests) -> DataFrame:
     extended = [dimension for dimension in DIMENSIONS if dimension.kind in tables]
     parts = concurrently(
         star.sales.sparkSession,
-        [partial(_member_journal, star, tables[dimension.kind], dimension) for dimension in extended],
+        [partial(_member_journal, star, tables[d.kind], d) for d in extended],
     )
     if sale_requests := {kind: tables[kind] for kind in SALE_KINDS if kind in tables}:
         parents = known_parents(star, dict(zip(extended, parts)))
@@ -97,7 +97,10 @@ def sale_journal(findings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         rules.first_broken_rule("proposed"),
         "key_error",
         F.when(F.col("target_taken"), rules.PRIMARY_KEY),
-        *[F.when(deletes & ~has_parent("found", d), rules.PARENT_MISSING[d.kind]) for d in DIMENSIONS],
+        *[
+            F.when(deletes & ~has_parent("found", dimension), rules.PARENT_MISSING[dimension.kind])
+            for dimension in DIMENSIONS
+        ],
     )
     found = ", ".join(f"found.{name}" for name in SALE_COLUMNS)
     outcomes = (

@@ -5,14 +5,16 @@ once. A slice starts from a guess at the row under each ID that it mentions: at
 row. What the slices wrote then gives better guesses, and a family runs again from its first slice
 that guessed wrong. When all guesses hold, the result is exactly that of one unbroken run.
 
-A family within one slice needs one pass. A hot invoice spread over thousands of slices typically
-needs a few, because writes are passed on cell by cell, straight to the slices that see them. The
-worst case is one pass per slice, as each pass settles at least one more.
+A family within one slice needs one pass. A hot invoice spread over many slices typically needs a
+few, because writes are passed on cell by cell, straight to the slices that see them. The worst case
+is one pass per slice, as each pass settles at least one more.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ from tillbook.sources.scratch import materialize
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_log = logging.getLogger(__name__)
+
+_GUESS = "guess"
 _SET_BY = tuple(CELLS.values())
 _PARENT_CELLS = tuple(list(CELLS).index(since_column(dimension)) for dimension in DIMENSIONS)
 
@@ -38,20 +43,22 @@ def replay_in_order(calls: DataFrame, stored: DataFrame, n_calls: int) -> DataFr
     """Add ``found`` and ``target_taken`` to about ``n_calls`` calls that each have a ``family``."""
     result = [name for name in calls.columns if name != "family"] + ["found", "target_taken"]
     n_slices = slice_count(calls.sparkSession, n_calls)
+    is_guess = F.col("kind") == _GUESS
     if n_slices == 1:
         calls = calls.withColumn(SLICE, F.lit(0))
         ran = _run(calls, _first_guesses(calls, stored), n_slices)
-        return ran.where("kind IS NOT NULL").select(*result)
+        return ran.where(~is_guess).select(*result)
 
     calls = slice_in_order(calls, ["family", "seq", "step"], n_slices)
     pending, guesses = calls, _first_guesses(calls, stored)
     settled = []
     while True:
+        _log.info("replay pass %d of at most %d", len(settled) + 1, n_slices)
         ran = materialize(_run(pending, guesses, n_slices), "replayed")
-        guesses = materialize(_better_guesses(ran.where("kind IS NULL")), "guesses")
+        guesses = materialize(_better_guesses(ran.where(is_guess)), "guesses")
         stale = guesses.where("was_wrong").groupBy("family").agg(F.min(SLICE).alias("stale_from"))
         stale = materialize(stale, "stale")
-        findings = lookup(ran.where("kind IS NOT NULL"), stale, "family")
+        findings = lookup(ran.where(~is_guess), stale, "family")
         is_stale = F.expr(f"({SLICE} >= stale_from) IS TRUE")
         settled.append(findings.where(~is_stale).select(*result))
         if stale.isEmpty():
@@ -83,56 +90,60 @@ def _better_guesses(guesses: DataFrame) -> DataFrame:
 
 def _run(calls: DataFrame, guesses: DataFrame, n_slices: int) -> DataFrame:
     """Run every slice. Guesses come back with the ID's last row and a mask of ``written`` cells."""
-    events = union_all([calls, guesses.select("family", SLICE, "key", "given")])
-    events = events.withColumn("faults", broken_columns("given"))
-    added = ["if(false, given, NULL) AS found", "boolean(NULL) AS target_taken", "0L AS written"]
+    guesses = guesses.select("family", SLICE, "key", "given", F.lit(_GUESS).alias("kind"))
+    faults = F.when(F.col("given").isNotNull(), broken_columns("given"))
+    events = union_all([calls, guesses]).withColumn("faults", faults)
+    added = ["given AS found", "boolean(NULL) AS target_taken", "bigint(NULL) AS written"]
     schema = events.selectExpr("*", *added).schema
     return by_slice(events, n_slices).applyInArrow(_run_slice, schema)
 
 
 def _run_slice(events: pa.Table) -> pa.Table:
-    """Walk one slice. A row is held as the positions of the events that set its cells."""
-    events = events.sort_by([("seq", "ascending"), ("step", "ascending")], null_placement="at_start")
+    """Sale values stay in Arrow. The walk only decides which event each cell is taken from."""
+    order = [("seq", "ascending"), ("step", "ascending")]
+    events = events.sort_by(order, null_placement="at_start")
     given = events["given"].combine_chunks()
     cells = given.flatten()
-    since = {place: cells[place].to_pylist() for place in _PARENT_CELLS}
-    names = ("kind", "key", "target", "column", "sound", "faults")
-    columns = [events["seq"].fill_null(0), *[events[name] for name in names]]
-    holds_row = np.asarray(given.is_valid())
-
-    emptied = (-1,) * len(cells)
-    rows: dict[str, tuple[int, ...]] = {}
-    faults_of_present: dict[str, str] = {}
-    found, target_taken, guessed = [], [], []
-    for at, event in enumerate(zip(*(column.to_numpy().tolist() for column in columns))):
-        seq, kind, key, target, column, sound, faults = event
-        row, present = rows.get(key, emptied), key in faults_of_present
-        found.append(row)
-        target_taken.append(target in faults_of_present)
-        if kind is None or (sound and kind == "insert" and not present):
-            rows[key] = (at,) * len(cells)
-            if holds_row[at]:
-                faults_of_present[key] = faults
-            if kind is None:
-                guessed.append(key)
-        elif sound and kind == "delete" and present:
-            parents = [since[place][row[place]] for place in _PARENT_CELLS]
-            if None not in parents and max(parents) <= seq:
-                rows[key] = emptied
-                del faults_of_present[key]
-        elif sound and kind == "update" and not target_taken[at]:
-            if faults_of_present.get(key) in ("", column):
-                rows[key] = emptied
-                del faults_of_present[key]
-                rows[target or key] = tuple([at if by == column else p for p, by in zip(row, _SET_BY)])
-                faults_of_present[target or key] = ""
-    found[: len(guessed)] = [rows[key] for key in guessed]
-
-    sources = np.array(found, dtype=np.int32)
-    values = [cell.take(pa.array(s, mask=s < 0)) for cell, s in zip(cells, sources.T)]
-    written = (sources != np.arange(len(sources))[:, None]) @ (1 << np.arange(len(cells)))
+    sources, target_taken = _walk(events, {at: cells[at].to_pylist() for at in _PARENT_CELLS})
+    values = [cell.take(pa.array(at, mask=at < 0)) for cell, at in zip(cells, sources.T)]
+    from_elsewhere = sources != np.arange(len(sources))[:, None]
     return (
         events.append_column("found", pa.StructArray.from_arrays(values, fields=list(given.type)))
         .append_column("target_taken", pa.array(target_taken))
-        .append_column("written", pa.array(written, pa.int64()))
+        .append_column("written", pa.array(from_elsewhere @ (1 << np.arange(len(cells)))))
     )
+
+
+def _walk(events: pa.Table, since: Mapping[int, list]) -> tuple[np.ndarray, list[bool]]:
+    """For each event in order, the sources of the row that it finds, and if its target is taken.
+
+    A row is held as its sources, the positions of the events that set its cells, and its faults,
+    which are ``None`` if there is no row.
+    """
+    names = ("kind", "key", "target", "column", "sound", "faults")
+    columns = [events["seq"].fill_null(0), *[events[name] for name in names]]
+    no_row = ((-1,) * len(_SET_BY), None)
+    rows, found, target_taken, guessed = {}, [], [], {}
+    for at, event in enumerate(zip(*(column.to_numpy().tolist() for column in columns))):
+        seq, kind, key, target, column, sound, given_faults = event
+        sources, faults = rows.get(key, no_row)
+        found.append(sources)
+        target_taken.append(rows.get(target, no_row)[1] is not None)
+        if kind == _GUESS:
+            guessed[key] = at
+            rows[key] = ((at,) * len(sources), given_faults)
+        elif not sound:
+            continue
+        elif kind == "insert" and faults is None:
+            rows[key] = ((at,) * len(sources), "")
+        elif kind == "update" and faults in ("", column) and not target_taken[at]:
+            updated = [at if by == column else source for source, by in zip(sources, _SET_BY)]
+            rows[key] = no_row
+            rows[target or key] = (tuple(updated), "")
+        elif kind == "delete" and faults is not None:
+            parents_since = [since[cell][sources[cell]] for cell in _PARENT_CELLS]
+            if None not in parents_since and max(parents_since) <= seq:
+                rows[key] = no_row
+    for key, at in guessed.items():
+        found[at] = rows[key][0]
+    return np.array(found, dtype=np.int32), target_taken

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,49 +40,49 @@ def _delivery(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "staged_invoices")
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the invoice files that haven't been imported yet."""
     form = FileFormat(args.header, args.date_pattern)
-    return importing.import_folder(spark, args.files, args.store, form=form)
+    importing.import_folder(spark, args.files, args.store, form=form)
 
 
-def _adopt(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the star of a data folder as it is, without copying it."""
-    return loading.adopt_star(spark, args.data, args.store)
+    loading.adopt_star(spark, args.data, args.store)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the star with one built from a delivery."""
-    return loading.load_star(_delivery(spark, args.delivery), args.store, lay_out=True)
+    loading.load_star(_delivery(spark, args.delivery), args.store, lay_out=True)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to the star, replacing the invoices that it sends again."""
-    return loading.merge_delivery(None, _delivery(spark, args.delivery), args.store)
+    loading.merge_delivery(None, _delivery(spark, args.delivery), args.store)
 
 
-def _apply(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the change requests of a data folder to the star."""
     requests = read_requests(spark, args.data, *args.kinds)
-    return maintenance.apply_requests(
+    maintenance.apply_requests(
         None, requests, args.store, batch=args.batch, all_or_nothing=args.all_or_nothing
     )
 
 
-def _rollback(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo the changes after a savepoint."""
-    return maintenance.roll_back(spark, args.store, args.savepoint)
+    maintenance.roll_back(spark, args.store, args.savepoint)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables that many changes have left in pieces."""
-    return loading.compact(spark, args.store)
+    loading.compact(spark, args.store)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from invoice files to the twelve reports, continuing any unfinished run."""
     form = FileFormat(args.header, args.date_pattern)
-    return end_to_end.files_to_reports(spark, args.files, args.store, form)
+    end_to_end.files_to_reports(spark, args.files, args.store, form)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,5 +145,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    if published := args.job(build_session(), args):
-        print(f"{published.root} is at version {published.version}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    args.job(build_session(), args)

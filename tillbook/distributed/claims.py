@@ -41,7 +41,10 @@ def losing_turns(claims: DataFrame) -> DataFrame:
     contested = _contested(claims)
     n_claims, stalled = contested.count(), False
     while n_claims > limit:
-        beaten = _walk_chain_heads(contested, n_claims) if stalled else _rivals_of_leaders(contested)
+        if stalled:
+            beaten = _walk_chain_heads(contested, n_claims)
+        else:
+            beaten = _rivals_of_leaders(contested)
         losers.append(materialize(beaten, "losers"))
         contested = _contested(lookup(contested, losers[-1], "turn", "left_anti"))
         n_before, n_claims = n_claims, contested.count()

@@ -1,4 +1,4 @@
-"""Exact counts of the owners that two items have in common, such as the buyers of two categories."""
+"""Exact counts of the owners that two items share, such as the buyers of two categories."""
 
 from __future__ import annotations
 

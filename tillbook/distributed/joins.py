@@ -20,7 +20,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which starts from file sizes and assumes that filters remove nothing."""
+    """Spark's estimate, which starts from file sizes and assumes that filters remove nothing."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

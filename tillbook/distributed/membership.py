@@ -9,10 +9,12 @@ Both sides must have the same key types, and null is a key like any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import is_small, join_groups
+from tillbook.distributed.joins import is_small, join_groups, union_all
 
 # The filter has at most this many rows of two longs, however many keys there are.
 _FILTER_WORDS = 2**20
@@ -29,10 +31,21 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``keep_matching`` leaves out."""
+    return _join_suspects(rows, keys.distinct(), keys.columns, "left_anti")
+
+
+def annotate_matching(rows: DataFrame, notes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows, with the other columns of ``notes`` for the few that have one: a left join."""
+    return _join_suspects(rows, notes, on, "left")
+
+
+def _join_suspects(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join that keeps unmatched rows. Those that the filter turns away go around it."""
+    keys = table.select(*on)
     if not _suits_filter(keys):
-        return join_groups(rows, keys.distinct(), keys.columns, "left_anti")
-    cleared = join_groups(_screen(rows, keys, "left_semi"), keys.distinct(), keys.columns, "left_anti")
-    return _screen(rows, keys, "left_anti").union(cleared)
+        return join_groups(rows, table, on, how)
+    joined = join_groups(_screen(rows, keys, "left_semi"), table, on, how)
+    return union_all([joined, _screen(rows, keys, "left_anti")])
 
 
 def _suits_filter(keys: DataFrame) -> bool:

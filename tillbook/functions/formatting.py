@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -39,25 +40,25 @@ def value_text(value: Column, field: Field) -> Column:
 
 @dataclass(frozen=True)
 class Mask:
-    """A number format with two decimals: ``Mask(9, commas=True)`` is ``999,999,999.99``."""
+    """A number format with two decimals, such as ``99999.99`` or ``999,999,999.99``."""
 
-    digits: int
-    commas: bool = False
-
-    @property
-    def length(self) -> int:
-        return self.digits + ((self.digits - 1) // 3 if self.commas else 0) + len(".99")
+    pattern: str
 
     def render(self, value: Column) -> Column:
         """Round half away from zero and print; a number with too many digits prints as hashes."""
         rounded = value.cast(MONEY)
         size = F.abs(rounded)
-        digits = F.format_number(size, 2) if self.commas else size.cast("string")
-        overflows = F.length(size.cast("string")) > self.digits + len(".99")
-        return F.when(overflows, "#" * (self.length + 1)).otherwise(
+        digits = F.format_number(size, 2) if "," in self.pattern else size.cast("string")
+        overflows = F.length(size.cast("string")) > len(self.pattern.replace(",", ""))
+        return F.when(overflows, "#" * (len(self.pattern) + 1)).otherwise(
             _signed(rounded, F.ltrim(digits, F.lit("0")))
         )
 
+    def widened(self, extra_digits: int) -> Mask:
+        whole, _, decimals = self.pattern.partition(".")
+        largest = 10 ** (whole.count("9") + extra_digits) - 1
+        return Mask(f"{largest:,}.{decimals}" if "," in whole else f"{largest}.{decimals}")
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -75,8 +76,6 @@ class Cell:
 
     def render(self, value: Column) -> Column:
         text = self.mask.render(value) if self.mask else value.cast("string")
-        for line_end in "\r\n":
-            text = F.replace(text, F.lit(line_end), F.lit(" "))
         padded = (F.lpad if self.right else F.rpad)(F.coalesce(text, F.lit("")), self.width, " ")
         return F.concat(padded, F.lit(self.suffix)) if self.suffix else padded
 
@@ -84,5 +83,24 @@ class Cell:
         """This cell with room for more digits, if it has a mask."""
         if self.mask is None:
             return self
-        mask = replace(self.mask, digits=self.mask.digits + extra_digits)
-        return replace(self, mask=mask, width=self.width + mask.length - self.mask.length)
+        mask = self.mask.widened(extra_digits)
+        extra_width = len(mask.pattern) - len(self.mask.pattern)
+        return replace(self, mask=mask, width=self.width + extra_width)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A fixed-width line of cells, without separators. Line ends in text print as spaces."""
+
+    cells: tuple[Cell, ...]
+
+    @property
+    def header(self) -> str:
+        return "".join(cell.heading() for cell in self.cells)
+
+    def line(self, values: Sequence[Column]) -> Column:
+        cells = zip(self.cells, values, strict=True)
+        line = F.concat(*[cell.render(value) for cell, value in cells])
+        for line_end in "\r\n":
+            line = F.replace(line, F.lit(line_end), F.lit(" "))
+        return line

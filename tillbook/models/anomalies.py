@@ -37,23 +37,23 @@ def unusual_sales(sales: DataFrame) -> DataFrame:
     The score is the root of the summed squares of the surprises, so that one glaring value outranks
     several mild ones. ``main_reason`` names the aspect with the largest.
     """
-    rows = sales.withColumns({"age_band": age_band(), "amount_band": log_band("quantity * price", 1)})
+    bands = {"age_band": age_band(), "amount_band": log_band("quantity * price", 1)}
+    rows = sales.withColumns(bands)
     fits = [partial(_usual_range, rows, name) for name in _MEASURES]
     fits += [partial(_rarities, rows, name) for name in _CHOICES]
     for table in concurrently(sales.sparkSession, fits):
         rows = lookup(rows, table, table.columns[:-1], "inner", null_is_key=True)
-    distances = [
-        f"coalesce(abs({value} - {name}_range.centre) / {name}_range.scale, {name}_range.if_missing) "
-        f"AS {name}_surprise"
-        for name, (value, _) in _MEASURES.items()
-    ]
+    for name, (value, _) in _MEASURES.items():
+        distance = F.expr(f"abs({value} - {name}_range.centre) / {name}_range.scale")
+        rows = rows.withColumn(f"{name}_surprise", F.coalesce(distance, f"{name}_range.if_missing"))
     aspects = [*_MEASURES, *_CHOICES]
-    squares = " + ".join(f"pow({aspect}_surprise, 2)" for aspect in aspects)
-    named = ", ".join(f"struct({aspect}_surprise AS size, '{aspect}' AS aspect)" for aspect in aspects)
-    scored = rows.selectExpr("*", *distances).selectExpr(
+    squares = " + ".join(f"pow({name}_surprise, 2)" for name in aspects)
+    named = ", ".join(f"struct({name}_surprise AS size, '{name}' AS aspect)" for name in aspects)
+    scored = rows.selectExpr(
         "invoice_id", f"sqrt({squares}) AS score", f"greatest({named}).aspect AS main_reason"
     )
-    ranked = number_rows(materialize(scored, "scores"), [F.desc("score"), "invoice_id"], "review_rank")
+    scored = materialize(scored, "scores")
+    ranked = number_rows(scored, [F.desc("score"), "invoice_id"], "review_rank")
     return ranked.select("review_rank", *scored.columns)
 
 

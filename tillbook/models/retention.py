@@ -66,5 +66,7 @@ def _learn(examples: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(came_back) AS label")
     )
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(labelled)
-    weighted = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    # The last digits depend on the order of partial sums. Without them, a fit can be repeated.
+    intercept, *weights = (round(float(w), 4) for w in (model.intercept, *model.coefficients))
+    log_odds = sum((value * weight for value, weight in zip(features, weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))

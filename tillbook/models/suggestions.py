@@ -25,7 +25,7 @@ MAX_LABELS = 10_000
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``priors`` gives each label's share; ``weights`` has an array in that order for each value."""
+    """``priors`` gives each label's share; ``weights`` has an array in that order per value."""
 
     features: Mapping[str, Column]
     priors: Mapping[str, float]
@@ -75,7 +75,9 @@ class NaiveBayes:
         return scored.withColumn("_s", scores).select(*rows.columns, best.alias(output))
 
 
-def _suggest(sales: DataFrame, label: str, features: Mapping[str, Column], cutoff: date) -> DataFrame:
+def _suggest(
+    sales: DataFrame, label: str, features: Mapping[str, Column], cutoff: date
+) -> DataFrame:
     is_training = dated_before(cutoff) & F.col(label).isNotNull()
     model = NaiveBayes.fit(sales.where(is_training), label, features)
     return model.predict(sales.where(~is_training), "predicted_id").select(

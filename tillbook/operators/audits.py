@@ -75,7 +75,7 @@ def double_entries(sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
-    """Sales priced more than ``spreads`` interquartile ranges outside their category's quartiles."""
+    """Sales priced over ``spreads`` interquartile ranges outside their category's quartiles."""
     priced = sales.where("category_id IS NOT NULL AND price IS NOT NULL")
     quartiles = exact_quantiles(priced, ["category_id"], "price", 4).selectExpr(
         "category_id", "cuts[0] AS lower_quartile", "cuts[2] AS upper_quartile"
@@ -88,14 +88,16 @@ def price_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     )
 
 
-def audit_sample(sales: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 8.0) -> DataFrame:
+def audit_sample(
+    sales: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 8.0
+) -> DataFrame:
     """Draw exactly one in ``one_in`` sales, rounded up, from each mall and year.
 
     Each invoice gets a ticket from a hash of its ID, and the lowest tickets win, so a draw repeats
     on the same rows. Only tickets under a threshold are ranked. It lies ``margin`` standard
     deviations above the quota, and is raised in the unlikely case that a group comes up short.
     """
-    stratum = ["shopping_mall", "year"]
+    stratum, draw_order = ["shopping_mall", "year"], ["ticket", "invoice_id"]
     ticketed = sales.withColumns(
         {"year": F.year("invoice_date"), "ticket": F.xxhash64(F.lit(seed), "invoice_id")}
     )
@@ -106,8 +108,9 @@ def audit_sample(sales: DataFrame, one_in: int = 100, seed: int = 0, margin: flo
     entrants = lookup(ticketed, quotas, stratum, "inner", null_is_key=True)
     while True:
         share = f"(quota + {margin}D * sqrt(quota) + {margin**2}D) / group_size"
-        shortlist = materialize(entrants.where(f"ticket / pow(2, 64) + 0.5 <= {share}"), "shortlist")
-        ranked = with_running(shortlist, stratum, ["ticket", "invoice_id"], totals={"place": F.lit(1)})
+        shortlist = entrants.where(f"ticket / pow(2, 64) + 0.5 <= {share}")
+        shortlist = materialize(shortlist, "shortlist")
+        ranked = with_running(shortlist, stratum, draw_order, totals={"place": F.lit(1)})
         drawn = ranked.where("place <= quota").select(*SALE_COLUMNS, "group_size")
         if drawn.count() == wanted:
             return drawn

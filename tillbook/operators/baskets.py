@@ -17,9 +17,10 @@ from tillbook.sources.scratch import materialize
 
 
 def patronage(sales: DataFrame, item: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``(owner, item)`` of customers and an ``item`` column, and ``(item, n_owners)``."""
+    """Customers and ``item`` values as distinct ``(owner, item)``, and ``(item, n_owners)``."""
     owned = sales.selectExpr("customer_id AS owner", f"{item} AS item")
-    owned = materialize(owned.where("owner IS NOT NULL AND item IS NOT NULL").distinct(), "patronage")
+    owned = owned.where("owner IS NOT NULL AND item IS NOT NULL")
+    owned = materialize(owned.distinct(), "patronage")
     return owned, materialize(owned.groupBy("item").agg(F.count("*").alias("n_owners")), "items")
 
 

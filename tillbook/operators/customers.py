@@ -28,7 +28,8 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
 
 def reach_by_gender_category(star: Star) -> DataFrame:
     """Distinct customers per gender and category, and their share of that gender's customers."""
-    named = lookup(star.sales.where("customer_id IS NOT NULL"), star.category, "category_id", "inner")
+    known = star.sales.where("customer_id IS NOT NULL")
+    named = lookup(known, star.category, "category_id", "inner")
     counts = (
         named.select("gender", "category_name", "customer_id")
         .groupingSets([["gender", "category_name"], ["gender"]], "gender", "category_name")
@@ -87,8 +88,9 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 def purchase_history(sales: DataFrame) -> DataFrame:
     """Number each customer's purchases, with the days since the last and the spend so far."""
+    needed = ["customer_id", "invoice_date", "invoice_id", "quantity", "price"]
     history = with_running(
-        dated_purchases(sales).select("customer_id", "invoice_date", "invoice_id", "quantity", "price"),
+        dated_purchases(sales).select(*needed),
         ["customer_id"],
         ["invoice_date", "invoice_id"],
         totals={"purchase_no": F.lit(1), "spend_so_far": F.expr("coalesce(quantity * price, 0)")},

@@ -76,6 +76,7 @@ def to_flat(star: Star) -> DataFrame:
     sales = star.sales
     others = [name for name in sales.columns if name not in SALE_COLUMNS]
     for dimension in DIMENSIONS:
-        named = star.members(dimension).withColumnRenamed(dimension.name_column, dimension.staged_column)
+        members = star.members(dimension)
+        named = members.withColumnRenamed(dimension.name_column, dimension.staged_column)
         sales = lookup(sales, named, dimension.id_column)
     return sales.select(*STAGED_COLUMNS, *others)

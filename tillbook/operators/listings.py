@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.formatting import Cell, Mask, value_text
+from tillbook.functions.formatting import Cell, Layout, Mask, value_text
 from tillbook.operators.reports import REPORTS
 from tillbook.schema import SALE_FIELDS, Star
 
 
-@dataclass(frozen=True)
-class Layout:
-    cells: tuple[Cell, ...]
-
-    @property
-    def header(self) -> str:
-        return "".join(cell.heading() for cell in self.cells)
-
-    def line(self, values: Sequence[Column]) -> Column:
-        return F.concat(*[cell.render(value) for cell, value in zip(self.cells, values, strict=True)])
-
-
 class Listing(NamedTuple):
     """A header and, kept apart from it so that they can stay partitioned, the rows of ``line``."""
 
@@ -38,7 +25,6 @@ def _right(title: str, width: int, mask: Mask | None = None, suffix: str = "") -
 
 
 # The printed forms: titles, widths, alignment, number masks and the currency label.
-_CURRENCY = " TL"
 _SALE_CELLS = (
     Cell("Invoice ID", 8),
     Cell("Customer ID", 9),
@@ -55,25 +41,26 @@ _FIGURES = ("Age", "Category ID", "Quantity", "Price")
 _REPORT_CELLS = {
     1: (Cell("Age Group", 10), Cell("Payment Method", 15), _right("Frequency", 10)),
     2: (Cell("Gender", 10), Cell("Age Group", 10), _right("Frequency", 10)),
-    3: (Cell("Gender", 10), _right("Average age", 15, Mask(5)), _right("Frequency", 15)),
+    3: (Cell("Gender", 10), _right("Average age", 15, Mask("99999.99")), _right("Frequency", 15)),
     4: (Cell("Age Group", 10), _right("Average Quantity Sold", 25)),
     5: (Cell("Gender", 10), Cell("Category", 18), _right("Frequency", 10)),
     6: (
         Cell("Year", 6),
         Cell("Shopping Mall", 25),
-        _right("Revenue (TL)", 19, Mask(12, commas=True)),
+        _right("Revenue (TL)", 19, Mask("999,999,999,999.99")),
     ),
-    7: (Cell("Shopping Mall", 25), _right("Total Revenue", 17, Mask(9, commas=True), _CURRENCY)),
+    7: (Cell("Shopping Mall", 25), _right("Total Revenue", 17, Mask("999,999,999.99"), " TL")),
     8: (Cell("Shopping Mall", 25), _right("Sales", 10)),
     9: (Cell("Customer ID", 15), _right("Purchases", 10)),
     10: (Cell("Payment Method", 20), _right("Frequency", 10)),
     11: (
         Cell("Category", 16),
-        _right("AVG Price", 15, Mask(6), _CURRENCY),
-        _right("AVG Quantity", 15, Mask(6)),
+        _right("AVG Price", 15, Mask("999999.99"), " TL"),
+        _right("AVG Quantity", 15, Mask("999999.99")),
     ),
-    12: (Cell("Category", 20), _right("Total Sales Amount", 16, Mask(9, commas=True), _CURRENCY)),
+    12: (Cell("Category", 20), _right("Total Sales Amount", 16, Mask("999,999,999.99"), " TL")),
 }
+_HEADER_ENDINGS = {12: " "}
 
 AMOUNT_REPORTS = tuple(n for n, cells in _REPORT_CELLS.items() if any(c.mask for c in cells))
 COUNT_REPORTS = tuple(n for n in _REPORT_CELLS if n not in AMOUNT_REPORTS)
@@ -82,7 +69,8 @@ _REPORTS_OF_MEANS = (3, 11)
 
 def sale_layout(figures_right: bool = False) -> Layout:
     """The 109-character sales listing, all left-aligned unless ``figures_right`` is set."""
-    return Layout(tuple(replace(c, right=figures_right and c.title in _FIGURES) for c in _SALE_CELLS))
+    to_right = _FIGURES if figures_right else ()
+    return Layout(tuple(replace(cell, right=cell.title in to_right) for cell in _SALE_CELLS))
 
 
 def sale_line(layout: Layout) -> Column:
@@ -100,4 +88,5 @@ def report_listing(star: Star, number: int, extra_digits: int = 0) -> Listing:
     report = REPORTS[number](star, **exact_means)
     layout = Layout(tuple(cell.widened(extra_digits) for cell in _REPORT_CELLS[number]))
     line = layout.line([F.col(name) for name in report.columns])
-    return Listing(layout.header, report.select(line.alias("line")))
+    header = layout.header + _HEADER_ENDINGS.get(number, "")
+    return Listing(header, report.select(line.alias("line")))

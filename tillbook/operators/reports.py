@@ -50,7 +50,9 @@ def sales_by_gender_age_group(star: Star) -> DataFrame:
 
 def age_by_gender(star: Star, decimals: int | None = None) -> DataFrame:
     """The mean age per gender, weighted by sale, and the number of sales."""
-    totals = totals_by(star, ["gender"], years=F.sum("age"), n=F.count("age"), frequency=F.count("*"))
+    totals = totals_by(
+        star, ["gender"], years=F.sum("age"), n=F.count("age"), frequency=F.count("*")
+    )
     return totals.select("gender", mean("years", "n", decimals).alias("average_age"), "frequency")
 
 
@@ -63,7 +65,9 @@ def avg_quantity_by_age_group(star: Star) -> DataFrame:
 def units_by_gender_category(star: Star) -> DataFrame:
     """The units sold per gender and category; ``frequency`` is a sum of quantities."""
     return totals_by(star, ["gender", "category_name"], frequency=F.sum("quantity")).orderBy(
-        F.asc_nulls_last("gender"), F.desc_nulls_first("frequency"), F.asc_nulls_last("category_name")
+        F.asc_nulls_last("gender"),
+        F.desc_nulls_first("frequency"),
+        F.asc_nulls_last("category_name"),
     )
 
 
@@ -74,7 +78,9 @@ def annual_revenue_by_mall(star: Star) -> DataFrame:
         .agg(price_sum().alias("revenue"))
         .withColumn("year", year_label(F.col("year")))
         .orderBy(
-            F.asc_nulls_last("year"), F.desc_nulls_first("revenue"), F.asc_nulls_last("shopping_mall")
+            F.asc_nulls_last("year"),
+            F.desc_nulls_first("revenue"),
+            F.asc_nulls_last("shopping_mall"),
         )
     )
 

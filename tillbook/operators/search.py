@@ -109,7 +109,9 @@ def find_sales(sales: DataFrame, column: str, comparison: str, value: str) -> Da
     return matches.select(*SALE_COLUMNS)
 
 
-def run_searches(sales: DataFrame, searches: DataFrame, max_filters: int = MAX_FILTERS) -> DataFrame:
+def run_searches(
+    sales: DataFrame, searches: DataFrame, max_filters: int = MAX_FILTERS
+) -> DataFrame:
     """One row per usable search and sale that it matches: ``search_id`` and the ten columns.
 
     Up to ``max_filters`` searches become conditions in a single scan. More are joined to the fact.
@@ -125,7 +127,7 @@ def run_searches(sales: DataFrame, searches: DataFrame, max_filters: int = MAX_F
 
 
 def summarise_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every search with the ``reason`` if it is refused, and the number and amount of its matches."""
+    """Each search's ``reason`` for refusal, if any, and the number and amount of its matches."""
     totals = run_searches(sales, searches).groupBy("search_id")
     totals = totals.agg(F.count("*").alias("n_matches"), amount_sum().alias("amount"))
     outcomes = check_searches(searches).select("search_id", "reason")
@@ -168,7 +170,8 @@ def _join(sales: DataFrame, searches: DataFrame) -> DataFrame:
         "search_id", "column", "bound_text AS text", "bound_number AS number"
     )
     value, bound = F.struct("number", "text"), F.struct("bound_number", "bound_text")
-    holds = [(F.col("comparison") == sign) & test(value, bound) for sign, test in COMPARISONS.items()]
+    comparison = F.col("comparison")
+    holds = [(comparison == sign) & test(value, bound) for sign, test in COMPARISONS.items()]
     ranged = lookup(cells, searches.where("comparison != '='"), "column", "inner")
     return union_all(
         [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.functions.measures import MONEY, PRICE_CENTS
+from tillbook.operators.customers import dated_purchases
 from tillbook.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of about 0.8%.
@@ -21,7 +22,8 @@ _BUCKETS_PER_HEAVY_CUSTOMER = 64
 def customer_sketches(sales: DataFrame) -> DataFrame:
     """Per mall and month, the number of sales and a HyperLogLog ``sketch`` of the customers."""
     return (
-        sales.where("customer_id IS NOT NULL AND shopping_mall IS NOT NULL AND invoice_date IS NOT NULL")
+        dated_purchases(sales)
+        .where("shopping_mall IS NOT NULL")
         .groupBy("shopping_mall", F.trunc("invoice_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("num_sales"),
@@ -60,7 +62,9 @@ def amount_quantiles(sales: DataFrame, percents: Sequence[int] = (25, 50, 75, 90
             F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
         )
         .selectExpr("*", "explode(estimates) AS (pct, cents)")
-        .selectExpr("category_id", "pct", "num_sales", f"CAST(cents * 0.01 AS {MONEY}) AS est_amount")
+        .selectExpr(
+            "category_id", "pct", "num_sales", f"CAST(cents * 0.01 AS {MONEY}) AS est_amount"
+        )
     )
 
 

@@ -74,7 +74,8 @@ def payment_share_by_year(star: Star) -> DataFrame:
     That earlier share is 0 if the method went unused then, and null if nothing was sold at all.
     """
     dated = star.sales.where("invoice_date IS NOT NULL").withColumn("year", F.year("invoice_date"))
-    counts = totals_by(replace(star, sales=dated), ["year", "payment_method"], num_sales=F.count("*"))
+    star = replace(star, sales=dated)
+    counts = totals_by(star, ["year", "payment_method"], num_sales=F.count("*"))
     counts = materialize(counts, "payment-years")
     years = (
         counts.selectExpr("stack(2, year, num_sales, NULL, year + 1, NULL, num_sales)")

@@ -42,7 +42,8 @@ def files_to_reports(
     """
     listing = "count(*) || ' files, digest ' || bit_xor(xxhash64(file_name, n_bytes, modified_at))"
     source = list_files(spark, folder).selectExpr(listing).first()[0] or "no files"
-    return lines_to_reports(read_lines(spark, folder), output, form, source=f"{source}, read as {form}")
+    lines = read_lines(spark, folder)
+    return lines_to_reports(lines, output, form, source=f"{source}, read as {form}")
 
 
 def lines_to_reports(
@@ -80,10 +81,14 @@ def stage_reports(draft: Draft) -> None:
 
 def read_reports(snapshot: Snapshot) -> DataFrame:
     """All twelve published reports as one table."""
-    return union_all(in_common_form(n, snapshot.read(report.__name__)) for n, report in REPORTS.items())
+    return union_all(
+        in_common_form(n, snapshot.read(report.__name__)) for n, report in REPORTS.items()
+    )
 
 
-def run_session(staged: DataFrame, requests: Requests, searches: DataFrame, output: str) -> Snapshot:
+def run_session(
+    staged: DataFrame, requests: Requests, searches: DataFrame, output: str
+) -> Snapshot:
     """Load a new star, apply the requests, then run the searches and reports on the result.
 
     Everything that an operator would see is published as the table ``transcript``. Its rows are

@@ -31,7 +31,7 @@ def export_listing(listing: Listing, folder: str) -> DataFrame:
 def export_reports(
     star: Star, folder: str, numbers: Iterable[int] = tuple(REPORTS), extra_digits: int = 0
 ) -> DataFrame:
-    """Write each report to ``<folder>/<report name>``, and return ``(report, line)`` as read back."""
+    """Write each report to ``<folder>/<its name>``; return ``(report, line)`` as read back."""
 
     def export(number: int) -> DataFrame:
         listing = report_listing(star, number, extra_digits)

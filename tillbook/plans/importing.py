@@ -119,7 +119,9 @@ def _file_record(files: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.count("outcome").alias("n_lines"),
-            *[F.expr(f"count_if(outcome = '{o}') AS n_{o}") for o in ("skipped", "loaded", "rejected")],
+            F.expr("count_if(outcome = 'skipped')").alias("n_skipped"),
+            F.expr("count_if(outcome = 'loaded')").alias("n_loaded"),
+            F.expr("count_if(outcome = 'rejected')").alias("n_rejected"),
             money_or_zero(amount_sum()).alias("loaded_amount"),
         )
     )

@@ -89,7 +89,8 @@ def offer_star(candidate: Star, output: str) -> Offer:
 
 def offer_delivery(staged: DataFrame, output: str) -> tuple[Offer, Offer]:
     """Offer a delivery as it came, and then without the sales whose key is null or repeated."""
-    members = concurrently(staged.sparkSession, [partial(build_dimension, staged, d) for d in DIMENSIONS])
+    builds = [partial(build_dimension, staged, dimension) for dimension in DIMENSIONS]
+    members = concurrently(staged.sparkSession, builds)
     first = offer_star(Star(to_fact(staged, dict(zip(DIMENSIONS, members))), *members), output)
     sales = first.candidate.sales.where("invoice_id IS NOT NULL")
     repeated = primary_key_violations({"sales": sales.select("invoice_id")})
@@ -180,8 +181,10 @@ def current_star(draft: Draft, initial: Star | None) -> Star:
     if initial is None:
         return draft.star()
     tables = initial.tables()
-    held = {name: draft.read(name).select(*tables[name].columns) for name in tables if name in draft}
-    return replace(initial, **held)
+    for name, table in tables.items():
+        if name in draft:
+            tables[name] = draft.read(name).select(*table.columns)
+    return Star(**tables)
 
 
 def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:
@@ -207,4 +210,5 @@ def _sort_out(
     draft.forget(into, "set_aside")
     destination = F.when(F.col("fate") == LOADED, into).otherwise("set_aside")
     tables = {into: SALE_COLUMNS, "set_aside": [*STAGED_COLUMNS, "copies", "fate"]}
-    return draft.append_split(with_ids(assign_fates(staged), members, "left"), destination, tables)[into]
+    rows = with_ids(assign_fates(staged), members, "left")
+    return draft.append_split(rows, destination, tables)[into]

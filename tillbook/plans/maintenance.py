@@ -19,6 +19,7 @@ from tillbook.changes.effects import added_members, backward_patch, forward_patc
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.changes.logs import change_log, reject_table
 from tillbook.distributed.joins import union_all
+from tillbook.distributed.membership import keep_matching
 from tillbook.plans.loading import BATCHES, MERGED_AFTER, current_star, patch_sales
 from tillbook.schema import DIMENSIONS, Requests, Star
 from tillbook.session import concurrently
@@ -64,9 +65,10 @@ def apply_requests(
 ) -> Snapshot:
     """Run requests of any kinds in one call order, and publish the result under ``output``.
 
-    ``star`` supplies the tables that ``output`` doesn't hold yet. ``batch`` names these requests, so
-    that running the job again applies nothing twice. By default the refused requests are set aside
-    and the rest applied. With ``all_or_nothing``, one refusal leaves the star and log unchanged.
+    ``star`` supplies the tables that ``output`` doesn't hold yet. ``batch`` names these requests,
+    so that running the job again applies nothing twice; corrected requests need a new name. By
+    default the refused requests are set aside and the rest applied. With ``all_or_nothing``, one
+    refusal leaves the star and its log unchanged.
     """
 
     def stage(draft: Draft) -> None:
@@ -79,23 +81,25 @@ def apply_requests(
     return publish_once(requests.spark, output, batch, stage)
 
 
-def apply_insert_batches(star: Star | None, inserts: DataFrame, output: str, *, batch: str) -> Snapshot:
+def apply_insert_batches(
+    star: Star | None, inserts: DataFrame, output: str, *, batch: str
+) -> Snapshot:
     """Like ``apply_requests`` for inserts that commit or roll back by ``batch_id``.
 
-    The table ``insert_batches`` records the outcome of each.
+    The table ``insert_batches`` records the outcome of each, and ``batch_invoices`` what it added.
     """
 
     def stage(draft: Draft) -> None:
         before = current_star(draft, star)
         batches, journal = decide_batches(before, inserts)
+        requests = Requests(insert=inserts)
+        invoices = accepted(journal).select("first_seq", "after.invoice_id")
         concurrently(
             draft.spark,
             [
-                lambda: stage_journal(draft, before, Requests(insert=inserts), journal.drop("first_seq")),
+                lambda: stage_journal(draft, before, requests, journal.drop("first_seq")),
                 lambda: draft.append("insert_batches", batches),
-                lambda: draft.append(
-                    "batch_invoices", accepted(journal).select("first_seq", "after.invoice_id")
-                ),
+                lambda: draft.append("batch_invoices", invoices),
             ],
         )
 
@@ -104,9 +108,11 @@ def apply_insert_batches(star: Star | None, inserts: DataFrame, output: str, *,
 
 def read_insert_batches(snapshot: Snapshot) -> DataFrame:
     """Each insert batch with ``rows_added``, the number of its invoices that the fact holds."""
-    held = snapshot.read("sales").select("invoice_id").join(snapshot.read("batch_invoices"), "invoice_id")
-    added = held.groupBy("first_seq").agg(F.count("*").alias("rows_added"))
-    return snapshot.read("insert_batches").join(added, "first_seq", "left").fillna({"rows_added": 0})
+    invoices, batches = snapshot.read("batch_invoices"), snapshot.read("insert_batches")
+    held = keep_matching(snapshot.read("sales"), invoices.select("invoice_id"))
+    added = invoices.join(held, "invoice_id", "left_semi").groupBy("first_seq")
+    added = added.agg(F.count("*").alias("rows_added"))
+    return batches.join(added, "first_seq", "left").fillna({"rows_added": 0})
 
 
 def savepoint_before(requests: Requests, moment: datetime) -> int | None:

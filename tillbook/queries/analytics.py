@@ -190,7 +190,7 @@ FROM reached GROUP BY ALL"""
 
 
 def approx_customers_by_mall_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per mall and month, per mall and in all, from stored sketches."""
+    """Distinct customers per mall and month, per mall and in all, from stored sketches."""
     stored = materialize(sketches.customer_sketches(_sales(spark, data_dir)), "customer-sketches")
     return sketches.estimate_customers(stored)
 
@@ -201,7 +201,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with at least a thousandth of all sales, found without counting every customer."""
+    """The accounts with a thousandth or more of all sales, found without counting them all."""
     return sketches.frequent_customers(_sales(spark, data_dir))
 
 

@@ -93,7 +93,10 @@ def update_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log message of each accepted update, with the row's key before and after it."""
     return _log(spark, data_dir, "update").selectExpr(
-        "seq", "before.invoice_id AS old_invoice_id", "after.invoice_id AS new_invoice_id", "message"
+        "seq",
+        "before.invoice_id AS old_invoice_id",
+        "after.invoice_id AS new_invoice_id",
+        "message",
     )
 
 

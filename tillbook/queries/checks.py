@@ -100,7 +100,9 @@ def validate_sales_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_NEW_VALUES = ", ".join(f"if(target = '{name}', new_value, NULL) AS {name}" for name in SALE_COLUMNS)
+_NEW_VALUES = ", ".join(
+    f"if(target = '{name}', new_value, NULL) AS {name}" for name in SALE_COLUMNS
+)
 _PROPOSED = ", ".join(
     f"if(u.sent.target = '{name}', u.{name}, i.{name}) AS {name}"
     for name in ("gender", "age", "quantity", "price")
@@ -124,8 +126,8 @@ def validate_sales_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_SALES_DELETE_SQL = f"""
 SELECT invoice_id, -20001 AS error_code,
-    'Cannot delete: ' || if({HAS_CATEGORY}, 'Payment method', 'Category') || ' does not exist'
-    AS error_message
+    CASE WHEN NOT {HAS_CATEGORY} THEN 'Cannot delete: Category does not exist'
+         ELSE 'Cannot delete: Payment method does not exist' END AS error_message
 FROM invoices WHERE NOT ({HAS_CATEGORY} AND {HAS_PAYMENT})"""
 
 
@@ -174,7 +176,8 @@ def frozen_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FROZEN_SALES_SQL = """
 SELECT invoice_id, concat_ws(',',
-    if(gender NOT IN ('Male', 'Female'), 'gender', NULL), if(age NOT BETWEEN 0 AND 100, 'age', NULL),
+    if(gender NOT IN ('Male', 'Female'), 'gender', NULL),
+    if(age NOT BETWEEN 0 AND 100, 'age', NULL),
     if(quantity <= 0, 'quantity', NULL), if(price <= 0, 'price', NULL)) AS broken_columns
 FROM invoices WHERE contains(broken_columns, ',')"""
 

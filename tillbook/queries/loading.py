@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.joins import union_all
+from tillbook.distributed.membership import annotate_matching
 from tillbook.operators import deliveries
 from tillbook.operators.dimensions import build_dimension, to_fact, to_flat
 from tillbook.plans import end_to_end, importing, loading
@@ -115,7 +116,7 @@ LOAD_STAR_SCHEMA_SQL = loadable("staged_invoices")
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see when the delivery is offered in place of the stored star, raw and cleaned."""
+    """What readers see as the delivery is offered in place of the star: raw, then cleaned."""
     output = scratch_path(spark, "star")
     loading.adopt_star(spark, data_dir, output)
     offers = loading.offer_delivery(_staged(spark, data_dir), output)
@@ -158,8 +159,8 @@ def merge_staged_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
         read_star(spark, data_dir), _staged(spark, data_dir), scratch_path(spark, "star")
     )
     star = merged.star()
-    sales = star.sales.join(merged.read("merged"), "invoice_id", "left").fillna({"action": "kept"})
-    return to_flat(replace(star, sales=sales))
+    sales = annotate_matching(star.sales, merged.read("merged"), ["invoice_id"])
+    return to_flat(replace(star, sales=sales)).fillna({"action": "kept"})
 
 
 MERGE_STAGED_INTO_STAR_SQL = f"""
@@ -239,7 +240,8 @@ def staged_vs_stored_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CHANGED = ", ".join(
-    f"if(bool_or(s.{name} IS DISTINCT FROM i.{name}), '{name}', NULL)" for name in STAGED_COLUMNS[1:]
+    f"if(bool_or(s.{name} IS DISTINCT FROM i.{name}), '{name}', NULL)"
+    for name in STAGED_COLUMNS[1:]
 )
 STAGED_VS_STORED_DIFF_SQL = f"""
 SELECT invoice_id, count(*) AS n_staged, nullif(concat_ws(',', {_CHANGED}), '') AS changed_columns

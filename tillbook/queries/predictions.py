@@ -28,7 +28,9 @@ def predict_payment_method(spark: SparkSession, data_dir: str, cutoff: date = CU
     return suggestions.suggest_payment_methods(_sales(spark, data_dir), cutoff)
 
 
-def suggest_missing_category(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def suggest_missing_category(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """The likeliest category of each sale that is later, undated or without one."""
     return suggestions.suggest_categories(_sales(spark, data_dir), cutoff)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,10 @@ def sales_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the age group that the reports give it, and with its true decade."""
     age = F.col("age")
     return read_table(spark, data_dir, "invoices").select(
-        "invoice_id", age, age_group(age).alias("age_group"), decade_group(age).alias("decade_group")
+        "invoice_id",
+        age,
+        age_group(age).alias("age_group"),
+        decade_group(age).alias("decade_group"),
     )
 
 
@@ -146,7 +151,9 @@ FROM (SELECT *, floor(age / 10)::BIGINT * 10 AS decade FROM invoices)"""
 def retrieve_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that match each saved search. Refused searches are written out with a reason."""
     searches = read_table(spark, data_dir, "search_requests")
-    search.refused_searches(searches).write.parquet(scratch_path(spark, "refused-searches"))
+    refusals = scratch_path(spark, "refused-searches")
+    search.refused_searches(searches).write.parquet(refusals)
+    logging.getLogger(__name__).info("refused searches are listed in %s", refusals)
     return search.run_searches(read_table(spark, data_dir, "invoices"), searches)
 
 
@@ -226,7 +233,9 @@ def _lines(number: int, report: str, *cells: str) -> str:
 EXPORT_COUNT_REPORTS_SQL = " UNION ALL ".join(
     [
         _lines(1, PAYMENT_BY_AGE_GROUP_SQL, _left("#1", 10), _left("#2", 15), _right("#3", 10)),
-        _lines(2, SALES_BY_GENDER_AGE_GROUP_SQL, _left("#1", 10), _left("#2", 10), _right("#3", 10)),
+        _lines(
+            2, SALES_BY_GENDER_AGE_GROUP_SQL, _left("#1", 10), _left("#2", 10), _right("#3", 10)
+        ),
         _lines(4, AVG_QUANTITY_BY_AGE_GROUP_SQL, _left("#1", 10), _right("#2", 25)),
         _lines(5, UNITS_BY_GENDER_CATEGORY_SQL, _left("#1", 10), _left("#2", 18), _right("#3", 10)),
         _lines(8, SALES_COUNT_BY_MALL_SQL, _left("#1", 25), _right("#2", 10)),
@@ -238,7 +247,8 @@ EXPORT_COUNT_REPORTS_SQL = " UNION ALL ".join(
 
 def export_amount_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reports of money and means, written as fixed-width text and read back."""
-    return export_reports(read_star(spark, data_dir), scratch_path(spark, "reports"), AMOUNT_REPORTS)
+    folder = scratch_path(spark, "reports")
+    return export_reports(read_star(spark, data_dir), folder, AMOUNT_REPORTS)
 
 
 def _masked(value: str, width: int, mask: str) -> str:
@@ -254,7 +264,9 @@ def _masked(value: str, width: int, mask: str) -> str:
 
 EXPORT_AMOUNT_REPORTS_SQL = " UNION ALL ".join(
     [
-        _lines(3, AGE_BY_GENDER_SQL, _left("#1", 10), _masked("#2", 15, "99999.99"), _right("#3", 15)),
+        _lines(
+            3, AGE_BY_GENDER_SQL, _left("#1", 10), _masked("#2", 15, "99999.99"), _right("#3", 15)
+        ),
         _lines(
             6,
             ANNUAL_REVENUE_BY_MALL_SQL,
@@ -263,7 +275,11 @@ EXPORT_AMOUNT_REPORTS_SQL = " UNION ALL ".join(
             _masked("#3", 19, "999,999,999,999.99"),
         ),
         _lines(
-            7, TOTAL_REVENUE_BY_MALL_SQL, _left("#1", 25), _masked("#2", 17, "999,999,999.99"), "' TL'"
+            7,
+            TOTAL_REVENUE_BY_MALL_SQL,
+            _left("#1", 25),
+            _masked("#2", 17, "999,999,999.99"),
+            "' TL'",
         ),
         _lines(
             11,

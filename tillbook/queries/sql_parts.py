@@ -14,14 +14,16 @@ AMOUNT = "quantity * price::DECIMAL(24,2)"
 YEAR = "strftime(invoice_date, '%Y')"
 AGE_GROUP = "concat(left(age::VARCHAR, 1), '0 - ', left(age::VARCHAR, 1), '9')"
 
-BROKEN_RULE = """'Invalid data: ' || CASE
-    WHEN gender <> 'Male' AND gender <> 'Female' THEN 'Gender must be either Male or Female'
-    WHEN age NOT BETWEEN 0 AND 100 THEN 'Age must be in the range of 0 - 100'
-    WHEN quantity <= 0 THEN 'Quantity must be greater than 0'
-    WHEN price <= 0 THEN 'Price must be greater than 0' END"""
+BROKEN_RULE = """CASE
+    WHEN gender NOT IN ('Male', 'Female') THEN 'Invalid data: Gender must be either Male or Female'
+    WHEN age NOT BETWEEN 0 AND 100 THEN 'Invalid data: Age must be in the range of 0 - 100'
+    WHEN quantity <= 0 THEN 'Invalid data: Quantity must be greater than 0'
+    WHEN price <= 0 THEN 'Invalid data: Price must be greater than 0' END"""
 
 HAS_CATEGORY = "coalesce(category_id IN (SELECT category_id FROM categories), false)"
-HAS_PAYMENT = "coalesce(payment_method_id IN (SELECT payment_method_id FROM payment_methods), false)"
+HAS_PAYMENT = (
+    "coalesce(payment_method_id IN (SELECT payment_method_id FROM payment_methods), false)"
+)
 
 NAMED_INVOICES = f"""
 SELECT {FLAT_COLUMNS} FROM (
@@ -67,7 +69,9 @@ def typed(table: str, category: str = "category_id", payment: str = "payment_met
         "shopping_mall": as_text("sent.shopping_mall", 25),
     }
     columns = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    unfit = ", ".join(f"if(sent.{name} <> '' AND {name} IS NULL, '{name}', NULL)" for name in values)
+    unfit = ", ".join(
+        f"if(sent.{name} <> '' AND {name} IS NULL, '{name}', NULL)" for name in values
+    )
     return f"""SELECT *, nullif(concat_ws(',', {unfit}), '') AS bad_columns
         FROM (SELECT sent, {columns} FROM {table} AS sent)"""
 
@@ -98,7 +102,8 @@ _UNQUOTED = ", ".join(
 )
 _SPLIT_LINES = f"""(
     SELECT line_id, file_name, line_text, {_UNQUOTED}
-    FROM (SELECT *, regexp_extract(line_text, '^{_LINE}$', {_FIELD_NAMES}) AS f FROM import_lines))"""
+    FROM (SELECT *, regexp_extract(line_text, '^{_LINE}$', {_FIELD_NAMES}) AS f
+          FROM import_lines))"""
 
 # Every line with its typed values and its outcome: skipped, loaded or the reason to refuse it.
 PARSED_LINES = f"""

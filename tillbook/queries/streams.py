@@ -104,7 +104,8 @@ FROM ({TYPED_INSERTS}) WHERE sent.requested_at IS NOT NULL GROUP BY ALL"""
 def stream_quick_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delete calls that follow an insert call for the same invoice within 24 hours."""
     inputs = _inputs(spark, data_dir, "insert_requests", "delete_requests")
-    return backfill(request_feed.start_quick_reversals, *inputs).read("reversals").drop("inserted_at")
+    published = backfill(request_feed.start_quick_reversals, *inputs)
+    return published.read("reversals").drop("inserted_at")
 
 
 STREAM_QUICK_REVERSALS_SQL = """

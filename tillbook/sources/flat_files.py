@@ -22,6 +22,7 @@ HEADER = ",".join(STAGED_COLUMNS)
 # quantifiers keep matching linear on lines of any length.
 _FIELD = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^,"\r\n]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGED_COLUMNS) - 1}}}\z"
+_CONTENT_AND_COMMA = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^,]*+)),'
 
 # Text that a file would not give back unchanged: line ends, and a leading byte order mark.
 _ALTERED_BY_FILES = r"[\r\n]|\A\x{FEFF}"
@@ -36,7 +37,10 @@ class FileFormat:
 
     @property
     def fields(self) -> list[Field]:
-        return [Date(f.name, self.date_pattern) if isinstance(f, Date) else f for f in STAGED_FIELDS]
+        return [
+            Date(field.name, self.date_pattern) if isinstance(field, Date) else field
+            for field in STAGED_FIELDS
+        ]
 
 
 STANDARD_FORMAT = FileFormat()
@@ -68,11 +72,17 @@ def restore_files(archive: DataFrame, folder: str) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """The ten fields of a well-formed line, else null. Lines without quotes take the short way."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(quoted, lambda text: F.regexp_replace(text, r'\A"|"\z|"(")', "$1"))
-    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
-    return F.when(line.rlike(_LINE), fields)
+    """The fields of a well-formed line, else null.
+
+    Most lines have no quotes, and only need their commas counted. In the others, each field loses
+    its outer quotes and is ended by a line feed, which no field can contain.
+    """
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    n_fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    unwrapped = F.regexp_replace(F.concat(line, F.lit(",")), _CONTENT_AND_COMMA, "$1$2\n")
+    unescaped = F.replace(unwrapped, F.lit('""'), F.lit('"'))
+    plain = F.when(is_plain & (n_fields == len(STAGED_COLUMNS)), F.split(line, ","))
+    return plain.when(line.rlike(_LINE), F.split(unescaped, "\n"))
 
 
 def parse_lines(lines: DataFrame, form: FileFormat = STANDARD_FORMAT) -> DataFrame:
@@ -82,7 +92,9 @@ def parse_lines(lines: DataFrame, form: FileFormat = STANDARD_FORMAT) -> DataFra
     ``reason``, and ``column_name`` is their first field that doesn't fit, if they can be split.
     """
     line = F.col("line_text")
-    split = lines.withColumns({"skipped": line.isin("", form.header), "_fields": _split_fields(line)})
+    split = lines.withColumns(
+        {"skipped": line.isin("", form.header), "_fields": _split_fields(line)}
+    )
     fields = [f"_fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS)]
     typed = coerce(split.selectExpr("*", *fields), form.fields)
     malformed, unfit = F.col("_fields").isNull(), F.col("bad_columns").isNotNull()

@@ -9,6 +9,7 @@ writer at a time; a second writer that started from the same version fails to pu
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from tillbook.sources.filesystem import FileSystem
 REMOVED = "_removed"
 MAX_PATCHES = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -196,6 +199,7 @@ class Draft(Snapshot):
             "marks": {**self.marks, **(marks or {})},
         }
         self._files.create_text(self._version_path(self.version + 1), json.dumps(listing, indent=1))
+        _log.info("published version %d of %s", self.version + 1, self.root)
         return Snapshot(self.spark, self.root, self.version + 1)
 
     def _write(self, name: str, rows: DataFrame, **options: object) -> str:

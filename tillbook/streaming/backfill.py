@@ -35,7 +35,8 @@ def backfill(
     """
     spark = tables[0].sparkSession
     files, first_version = FileSystem(spark, root), Snapshot(spark, root).version
-    needed = max(spark.sparkContext.defaultParallelism, sum(map(estimated_bytes, tables)) // _PARTITION_BYTES)
+    by_size = sum(map(estimated_bytes, tables)) // _PARTITION_BYTES
+    needed = max(by_size, spark.sparkContext.defaultParallelism)
     sink = Sink(root, partitions=min(needed, shuffle_partitions(spark)))
 
     def cut(place: int, table: DataFrame) -> DataFrame:

@@ -138,10 +138,12 @@ def start_quick_reversals(inserts: DataFrame, deletes: DataFrame, sink: Sink) ->
         first, last = arrived.selectExpr("min(day) - 1", "max(day) + 1").first()
         near = arrived.selectExpr("invoice_id", "explode(array(day - 1, day, day + 1)) AS day")
         in_reach = draft.read("calls").where(F.col("day").between(F.lit(first), F.lit(last)))
-        matches = _latest_inserts(lookup(in_reach, near.distinct(), ["invoice_id", "day"], "left_semi"))
-        draft.upsert("reversals", matches, ["delete_seq"], keep_highest=["inserted_at", "insert_seq"])
+        nearby = lookup(in_reach, near.distinct(), ["invoice_id", "day"], "left_semi")
+        best = ["inserted_at", "insert_seq"]
+        draft.upsert("reversals", _latest_inserts(nearby), ["delete_seq"], keep_highest=best)
 
-    return publish_batches(calls.where("invoice_id != '' AND requested_at IS NOT NULL"), sink, stage)
+    usable = calls.where("invoice_id != '' AND requested_at IS NOT NULL")
+    return publish_batches(usable, sink, stage)
 
 
 def _latest_inserts(calls: DataFrame) -> DataFrame:

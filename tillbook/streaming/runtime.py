@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a file source, and a sink that publishes each batch exactly once."""
+"""What all streaming jobs share: a file source, and a sink that publishes each batch once."""
 
 from __future__ import annotations
 
@@ -30,8 +30,8 @@ class Sink:
     """Where a job publishes and saves its progress, and how often it looks for input.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes what has arrived and then stops.
-    Each job needs a root of its own. ``partitions`` replaces the session's shuffle partitions, which
-    for a job with state are fixed by its first run.
+    Each job needs a root of its own. ``partitions`` replaces the session's shuffle partitions,
+    which for a job with state are fixed by its first run.
     """
 
     root: str

@@ -26,7 +26,8 @@ def start_import(lines: DataFrame, sink: Sink) -> StreamingQuery:
     Lines that can't be read or have no invoice ID go to ``quarantine``.
     """
     keyless = F.when(F.col("invoice_id").isNull(), PRIMARY_KEY)
-    parsed = parse_lines(lines).where("NOT skipped").withColumn("reason", F.coalesce("reason", keyless))
+    parsed = parse_lines(lines).where("NOT skipped")
+    parsed = parsed.withColumn("reason", F.coalesce("reason", keyless))
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch, "lines")
