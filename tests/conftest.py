@@ -62,7 +62,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["small", "odd"])
+@pytest.fixture(scope="session", params=[pytest.param("small", marks=pytest.mark.thorough), "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 

@@ -70,12 +70,26 @@ def test_searches_reach_folders_and_files(spark, odd_dir, store):
         assert_same_rows(found, find_sales(sales, *search))
 
 
+def test_lookups_read_a_fraction_of_the_rows(spark, medium_dir, store):
+    laid_out = lay_out_sales(read_table(spark, medium_dir, "invoices"), store).read("sales")
+    for search, share in {
+        ("invoice_date", "=", "15-MAR-2024"): 0.05,
+        ("payment_method_id", "=", "5"): 0.2,
+        ("category_id", "=", "20"): 0.6,
+    }.items():
+        found = find_sales(laid_out, *search)
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= share * laid_out.count()
+
+
 def test_a_busy_month_spreads_over_files_with_narrow_ranges(spark, medium_dir, store):
     sales = read_table(spark, medium_dir, "invoices")
     one_month = sales.selectExpr("* EXCEPT (invoice_date)", "DATE '2024-03-01' AS invoice_date")
     many_files = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "60",
+        "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1000",
     }
     with settings(spark, many_files):
         lay_out_sales(one_month, store)

@@ -50,6 +50,7 @@ def test_query_matches_sql(spark, data_dir, name):
         assert operator not in plan
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)

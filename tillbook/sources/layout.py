@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import estimated_bytes, lookup
+from tillbook.distributed.ordering import number_rows
 from tillbook.schema import SALE_COLUMNS
+from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft
 
 MONTH = "invoice_month"
 
-# Ending on the unique invoice ID lets a busy month, method or category spread over many files.
-_ORDER = (MONTH, "payment_method_id", "category_id", "invoice_date", "invoice_id")
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+# A page is the least that a lookup can skip. A fact too small to fill many gets smaller ones.
+_FEWEST_PAGE_ROWS = 64
+_MOST_PAGE_ROWS = 20_000
+_FACT_BYTES_PER_PAGE_ROW = 100_000
 
 
 def month_of(day: Column) -> Column:
@@ -27,6 +31,35 @@ def month_of(day: Column) -> Column:
 
 def write_laid_out(draft: Draft, sales: DataFrame) -> DataFrame:
     """Make ``sales`` the draft's fact. The written table has the extra column ``MONTH``."""
-    dated = sales.select(*SALE_COLUMNS, month_of(F.col("invoice_date")).alias(MONTH))
-    clustered = dated.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    return draft.replace("sales", clustered, partitionBy=MONTH, **_SMALL_PAGES)
+    by_size = estimated_bytes(sales) // _FACT_BYTES_PER_PAGE_ROW
+    pages = {
+        "parquet.page.row.count.limit": min(max(by_size, _FEWEST_PAGE_ROWS), _MOST_PAGE_ROWS),
+        "parquet.page.size.row.check.min": _FEWEST_PAGE_ROWS,
+    }
+    with temporary_scratch(draft.spark):
+        return draft.replace("sales", _clustered(sales), partitionBy=MONTH, **pages)
+
+
+def _clustered(sales: DataFrame) -> DataFrame:
+    """Categories run up under one payment method and down under the next.
+
+    A file that spans two methods then has neighbouring categories, not the first and the last.
+    Ending on the unique invoice ID lets a busy month, method or category spread over many files.
+    """
+    method = "payment_method_id"
+    places = number_rows(sales.select(method).distinct(), [method], "place")
+    order = [
+        MONTH,
+        method,
+        F.expr("if(place % 2 = 0, category_id, NULL)").asc(),
+        F.col("category_id").desc(),
+        "invoice_date",
+        "invoice_id",
+    ]
+    return (
+        lookup(sales, places, method, "inner", null_is_key=True)
+        .withColumn(MONTH, month_of(F.col("invoice_date")))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*SALE_COLUMNS, MONTH)
+    )
