@@ -9,11 +9,15 @@ import pytest
 
 from tests.support.odd_tables import CATEGORIES, PAYMENT_METHODS, odd_tables
 from tests.support.one_at_a_time import SlowStar
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.shop import request_table
+from tests.support.tables import assert_same_rows, physical_plan, write_tables
 from tillbook.changes import replay
+from tillbook.changes.calls import known_parents, prepare_calls
 from tillbook.changes.effects import apply_changes, undo_changes
+from tillbook.changes.findings import find
 from tillbook.changes.journal import accepted, decide
 from tillbook.session import TASK_ROWS_SETTING, settings
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_requests, read_star
 
 
@@ -72,6 +76,15 @@ def test_nothing_fits_a_task_or_a_broadcast(spark, odd_dir, tiny_tasks):
     check_journal(spark, odd_dir)
 
 
+def test_plain_updates_need_one_shuffle_and_no_python(spark, shop_star):
+    updates = request_table(spark, "update", ("I000001", "age", "1"), (None, "age", "2"))
+    parents = known_parents(shop_star)
+    calls = materialize(prepare_calls({"update": updates}, parents), "test")
+    plan = physical_plan(find(calls, shop_star.sales, parents, ["update"]))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort ")) == (1, 1)
+    assert "Arrow" not in plan
+
+
 def test_hot_invoice_needs_few_passes(spark, tmp_path, passes):
     updates = [("gender", "Female"), ("age", "40"), ("shopping_mall", None)]
     updates += [("price", str(n % 7)) for n in range(2000)]

@@ -122,7 +122,7 @@ def _find_in_one_life(calls: DataFrame, stored: DataFrame) -> DataFrame:
     """
     # Calls without a key find nothing, and must not gather in one group to learn that.
     apart = F.expr("if(key IS NULL, seq, NULL)")
-    timeline = Window.partitionBy("key", apart).orderBy(F.asc_nulls_first("seq"), "step")
+    timeline = Window.partitionBy("key", "apart").orderBy(F.asc_nulls_first("seq"), "step")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -139,6 +139,7 @@ def _find_in_one_life(calls: DataFrame, stored: DataFrame) -> DataFrame:
     deleted = F.max(F.expr("sound AND kind = 'delete'") & _deletable("row")).over(earlier)
     return (
         union_all([calls, stored.withColumn("kind", F.lit("stored"))])
+        .withColumn("apart", apart)
         .withColumn("birth_faults", birth_faults)
         .withColumn("born", creates & F.col("birth_faults").isNull())
         .withColumn("set_column", F.when(updates & repaired, F.col("column")))
