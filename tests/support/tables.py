@@ -72,3 +72,10 @@ def assert_same_rows(
 def physical_plan(rows: DataFrame) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """Run a query that has one scan and no shuffle, and return a metric of the scan."""
+    assert rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()

@@ -9,11 +9,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import shop
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, scan_metric, tuples
 from tillbook.operators.integrity import count_bad_keys
 from tillbook.plans import end_to_end, loading
 from tillbook.plans.importing import import_folder
-from tillbook.sources.flat_files import FileFormat
+from tillbook.sources.flat_files import FileFormat, list_files, read_lines
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import read_star, read_table
 
@@ -47,6 +47,12 @@ def test_stopped_import_resumes_without_loss_or_repeats(spark, files, store, sto
     assert import_folder(spark, str(files), store).version == done.version == 3
 
 
+def test_choosing_a_file_by_name_opens_no_other(spark, files):
+    name = max(row.file_name for row in list_files(spark, str(files)).collect())
+    lines = read_lines(spark, str(files))
+    assert scan_metric(lines.where(lines.file_name.isin([name])), "numFiles") == 1
+
+
 def test_files_with_another_header_and_date_pattern(spark, tmp_path, store):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_text("title\nI1,,,,,,,,5/8/2022,\nI2,,,,,,,,31/4/2022,\n")

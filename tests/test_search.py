@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.tables import assert_same_rows, physical_plan
+from tests.support.tables import assert_same_rows, physical_plan, scan_metric
 from tillbook.operators.search import find_sales, refused_searches, run_searches
 from tillbook.plans.loading import lay_out_sales
 from tillbook.session import settings
@@ -78,9 +78,7 @@ def test_lookups_read_a_fraction_of_the_rows(spark, medium_dir, store):
         ("category_id", "=", "20"): 0.6,
     }.items():
         found = find_sales(laid_out, *search)
-        assert found.collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() <= share * laid_out.count()
+        assert scan_metric(found, "numOutputRows") <= share * laid_out.count()
 
 
 def test_a_busy_month_spreads_over_files_with_narrow_ranges(spark, medium_dir, store):

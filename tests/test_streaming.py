@@ -57,6 +57,26 @@ def test_stop_in_a_batch(spark, odd_dir, store, stop_once, start, source, table,
     assert_same_rows(published.read(table), run_sql(odd_dir, statement))
 
 
+def test_stopped_backfill_continues(spark, odd_dir, store, stop_once):
+    inputs = [read_table(spark, odd_dir, "staged_invoices")]
+    stop_once(2)
+    with pytest.raises(StreamingQueryException):
+        backfill(sales_feed.start_customer_purchases, inputs, store)
+    for _ in range(2):
+        published = backfill(sales_feed.start_customer_purchases, inputs, store)
+        assert published.version == 3
+    expected = run_sql(odd_dir, streams.STREAM_REPEAT_CUSTOMERS_SQL)
+    assert_same_rows(sales_feed.read_repeat_customers(published), expected)
+
+
+def test_insert_calls_may_come_twice(spark, odd_dir, store):
+    inserts = read_table(spark, odd_dir, "insert_requests")
+    thrice = inserts.selectExpr("*", "explode(array(1, 2, 3)) AS copy").drop("copy")
+    start = partial(request_feed.start_inserting, read_star(spark, odd_dir))
+    added = backfill(start, [thrice], store, deliveries=2).read("added_sales")
+    assert_same_rows(added, run_sql(odd_dir, streams.STREAM_INSERT_SALES_SQL))
+
+
 def test_category_ids_never_change(spark, data_dir, store):
     staged = read_table(spark, data_dir, "staged_invoices")
     staged = staged.selectExpr("*", "hash(category) AS turn")

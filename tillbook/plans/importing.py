@@ -15,7 +15,7 @@ from tillbook.sources.flat_files import (
     parse_lines,
     read_lines,
 )
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot
 
 MAX_FILES_PER_RUN = 10_000
@@ -66,12 +66,13 @@ def import_next_files(
     waiting = files.select("file_name").distinct()
     if "files" in draft:
         waiting = waiting.join(draft.read("files"), "file_name", "left_anti")
-    chosen = materialize(waiting.orderBy("file_name").limit(max_files), "files")
-    names = [row.file_name for row in chosen.collect()]
-    if names:
-        added = stage_lines(draft, lines.where(F.col("file_name").isin(names)), form)
-        draft.append("files", _file_record(chosen, added))
-        draft.publish()
+    with temporary_scratch(draft.spark):
+        chosen = materialize(waiting.orderBy("file_name").limit(max_files), "files")
+        names = [row.file_name for row in chosen.collect()]
+        if names:
+            added = stage_lines(draft, lines.where(F.col("file_name").isin(names)), form)
+            draft.append("files", _file_record(chosen, added))
+            draft.publish()
     return len(names)
 
 

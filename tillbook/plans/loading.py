@@ -90,8 +90,9 @@ def offer_star(candidate: Star, output: str) -> Offer:
 def offer_delivery(staged: DataFrame, output: str) -> tuple[Offer, Offer]:
     """Offer a delivery as it came, and then without the sales whose key is null or repeated."""
     builds = [partial(build_dimension, staged, dimension) for dimension in DIMENSIONS]
-    members = concurrently(staged.sparkSession, builds)
-    first = offer_star(Star(to_fact(staged, dict(zip(DIMENSIONS, members))), *members), output)
+    with temporary_scratch(staged.sparkSession):
+        members = concurrently(staged.sparkSession, builds)
+        first = offer_star(Star(to_fact(staged, dict(zip(DIMENSIONS, members))), *members), output)
     sales = first.candidate.sales.where("invoice_id IS NOT NULL")
     repeated = primary_key_violations({"sales": sales.select("invoice_id")})
     sound = lookup(sales, repeated.selectExpr("key_value AS invoice_id"), "invoice_id", "left_anti")

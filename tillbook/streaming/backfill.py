@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillbook.distributed.joins import estimated_bytes
 from tillbook.session import concurrently, shuffle_partitions
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.snapshots import Snapshot
-from tillbook.streaming.runtime import Sink, read_inbox
+from tillbook.streaming.runtime import LAST_BATCH, Sink, read_inbox
 
 # Every state partition costs time in every batch, so their number follows the size of the input.
 _PARTITION_BYTES = 32 * 2**20
@@ -32,16 +33,20 @@ def backfill(
     Each table is cut into deliveries, which are moved one after another into its inbox,
     ``<root>/inbox/<place of the table>``. The job runs and stops after each, so every later one
     resumes from saved progress. Rows are dealt out evenly unless ``in_order_of`` names a column.
+    Calling this again with the same arguments continues a backfill that was stopped.
     """
     spark = tables[0].sparkSession
-    files, first_version = FileSystem(spark, root), Snapshot(spark, root).version
+    files = FileSystem(spark, root)
     by_size = sum(map(estimated_bytes, tables)) // _PARTITION_BYTES
     needed = max(by_size, spark.sparkContext.defaultParallelism)
     sink = Sink(root, partitions=min(needed, shuffle_partitions(spark)))
 
     def cut(place: int, table: DataFrame) -> DataFrame:
-        dealt = table.withColumn("delivery", _delivery(table, deliveries, in_order_of))
-        dealt.write.partitionBy("delivery").parquet(f"{root}/waiting/{place}")
+        if not files.exists(f"{root}/waiting/{place}"):
+            unfinished = f"{root}/waiting/{place}-{uuid4().hex}"
+            dealt = table.withColumn("delivery", _delivery(table, deliveries, in_order_of))
+            dealt.write.partitionBy("delivery").parquet(unfinished)
+            files.rename(unfinished, f"{root}/waiting/{place}")
         files.make_folder(f"{root}/inbox/{place}")
         return read_inbox(spark, f"{root}/inbox/{place}", table.schema.toDDL())
 
@@ -53,7 +58,7 @@ def backfill(
                 files.rename(waiting, f"{root}/inbox/{place}/{delivery}")
         start(*streams, sink).awaitTermination()
 
-    if Snapshot(spark, root).version == first_version:
+    if LAST_BATCH not in Snapshot(spark, root).marks:
         # Without any row there was no batch. An empty file makes the job create its tables.
         tables[0].write.parquet(f"{root}/inbox/0/empty")
         start(*streams, sink).awaitTermination()

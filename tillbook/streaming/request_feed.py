@@ -47,16 +47,11 @@ def start_applying(star: Star | None, feed: DataFrame, sink: Sink) -> StreamingQ
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        spans = batch.where(F.col("kind").isin(*REQUEST_KINDS)).groupBy("kind")
-        spans = spans.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).collect()
-        if spans:
-            first = min([span.first, REQUEST_KINDS.index(span.kind)] for span in spans)
-            if _LAST_CALL in draft.marks and first <= draft.marks[_LAST_CALL]:
-                raise OutOfOrder(f"seq {first[0]} arrived after seq {draft.marks[_LAST_CALL][0]}")
-            draft.marks[_LAST_CALL] = max([s.last, REQUEST_KINDS.index(s.kind)] for s in spans)
-        kinds = [span.kind for span in spans] or ["delete"]
         requests = Requests(
-            **{k: batch.where(F.col("kind") == k).select(*_request_columns(k)) for k in kinds}
+            **{
+                kind: batch.where(F.col("kind") == kind).select(*_request_columns(kind))
+                for kind in _advance(draft, batch) or REQUEST_KINDS
+            }
         )
         before = current_star(draft, star)
         stage_journal(draft, before, requests, decide(before, requests))
@@ -64,6 +59,21 @@ def start_applying(star: Star | None, feed: DataFrame, sink: Sink) -> StreamingQ
     return publish_batches(feed, sink, stage)
 
 
+def _advance(draft: Draft, batch: DataFrame) -> list[str]:
+    """Check that a batch follows the last call applied, note its own last, and list its kinds."""
+    kind = F.when(F.col("kind").isin(*REQUEST_KINDS), F.col("kind"))
+    spans = dict(batch.groupBy(kind).agg(F.array(F.min("seq"), F.max("seq"))).collect())
+    if None in spans:
+        raise ValueError(f"the request with seq {spans[None][0]} is of no known kind")
+    ends = sorted([seq, REQUEST_KINDS.index(name)] for name, span in spans.items() for seq in span)
+    if ends:
+        last_applied = draft.marks.get(_LAST_CALL)
+        if last_applied and ends[0] <= last_applied:
+            raise OutOfOrder(f"seq {ends[0][0]} arrived after seq {last_applied[0]}")
+        draft.marks[_LAST_CALL] = ends[-1]
+    return list(spans)
+
+
 def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep in ``added_sales`` the valid request with the lowest ``seq`` for each new invoice.
 
@@ -72,28 +82,18 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         journal = decide(star, Requests(insert=batch))
-        winners = accepted(journal).select("after.*", "seq")
+        # A call that is delivered twice ties with itself, and both copies are accepted.
+        winners = accepted(journal).select("after.*", "seq").distinct()
         refused = rejected(journal).selectExpr(
             "seq", "sent_id AS invoice_id", "error_code", "error_message"
         )
         if "added_sales" in draft:
-            earlier = keep_matching(draft.read("added_sales"), winners.select("invoice_id"))
-            duels = winners.select("invoice_id", "seq").join(
-                earlier.selectExpr("invoice_id", "seq AS earlier_seq"), "invoice_id"
-            )
-            duels = materialize(duels, "duels")
-            winners = winners.join(duels.where("earlier_seq <= seq"), "invoice_id", "left_anti")
-            losers = duels.where("earlier_seq != seq").select(
-                F.greatest("seq", "earlier_seq"),
-                "invoice_id",
-                F.lit(rules.REFUSED),
-                F.lit(rules.INVOICE_EXISTS),
-            )
-            refused = refused.union(losers)
+            winners, displaced = _against_earlier(winners, draft.read("added_sales"))
+            refused = refused.unionByName(displaced)
         concurrently(
             draft.spark,
             [
-                lambda: draft.upsert("added_sales", winners.distinct(), ["invoice_id"]),
+                lambda: draft.upsert("added_sales", winners, ["invoice_id"]),
                 lambda: draft.append("rejects", refused),
             ],
         )
@@ -101,6 +101,20 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
     return publish_batches(inserts, sink, stage)
 
 
+def _against_earlier(winners: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's winners that no added sale precedes, and rejects for the losers on both sides."""
+    rivals = keep_matching(added, winners.select("invoice_id"))
+    rivals = rivals.selectExpr("invoice_id", "seq AS rival_seq")
+    duels = materialize(winners.select("invoice_id", "seq").join(rivals, "invoice_id"), "duels")
+    losers = duels.where("rival_seq != seq").select(
+        F.greatest("seq", "rival_seq").alias("seq"),
+        "invoice_id",
+        F.lit(rules.REFUSED).alias("error_code"),
+        F.lit(rules.INVOICE_EXISTS).alias("error_message"),
+    )
+    return winners.join(duels.where("rival_seq <= seq"), "invoice_id", "left_anti"), losers
+
+
 def start_input_quality(inserts: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``input_quality``: per hour, the requests that are unreadable or break a value rule."""
     # Built from its parts, because truncating a timestamp would involve the session's time zone.

@@ -13,7 +13,7 @@ from tillbook.session import settings
 from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft
 
-_LAST_BATCH = "last micro-batch"
+LAST_BATCH = "last micro-batch"
 
 # No job may drop late rows, so state has no watermark and must live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -43,7 +43,8 @@ def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, Spark would ignore a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
@@ -61,11 +62,11 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = Draft(spark, sink.root)
-        last = draft.marks.get(_LAST_BATCH, -1)
+        last = draft.marks.get(LAST_BATCH, -1)
         if number > last:
             with temporary_scratch(spark):
                 stage(draft, batch)
-            draft.publish({_LAST_BATCH: number})
+            draft.publish({LAST_BATCH: number})
         elif number == last:
             # Stateful steps only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
