@@ -40,6 +40,11 @@ def test_rows_and_order(shop_star, number):
     assert (rows if number in SORTED_REPORTS else sorted(rows)) == EXPECTED[number].split("; ")
 
 
+def test_true_decades(shop_star):
+    groups = [row.age_group for row in REPORTS[2](shop_star, true_decades=True).collect()]
+    assert groups == ["0 - 9", "20 - 29", "50 - 59", "100 - 109", "30 - 39", "60 - 69", None]
+
+
 @pytest.mark.parametrize(
     ("number", "header", "line"),
     [

@@ -30,6 +30,7 @@ def test_readers_see_nothing_until_everything(spark, store):
     for version, snapshot in ((5, Snapshot(spark, store)), (2, Snapshot(spark, store, 2))):
         assert snapshot.read("replaced").count() == snapshot.read("appended").count() == version
         assert len(snapshot.marks) == version
+        assert len(snapshot.folders()) == 1 + version
 
 
 def test_second_writer_of_a_version_fails(spark, store):

@@ -147,4 +147,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    args.job(build_session(), args)
+    try:
+        args.job(build_session(), args)
+    except (ValueError, loading.BadKeys) as refusal:
+        parser.exit(1, f"tillbook: {refusal}\n")

@@ -31,10 +31,11 @@ def build_dimension(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return _as_members(_numbered(_names(staged, dimension), dimension), dimension)
 
 
-def next_members(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+def continue_dimension(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Continue a dimension numbered ``'1'`` to n with the names that it lacks, null included."""
     lacking = join_groups(_names(staged, dimension), members, [dimension.name_column], "left_anti")
-    return _as_members(_numbered(lacking, dimension), dimension, after=members.count())
+    added = _as_members(_numbered(lacking, dimension), dimension, after=members.count())
+    return members.unionByName(added)
 
 
 def extend_dimension(star: Star, staged: DataFrame, dimension: Dimension) -> DataFrame:

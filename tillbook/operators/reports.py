@@ -12,17 +12,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import age_group, amount_sum, mean, price_sum, year_label
+from tillbook.functions.measures import (
+    age_group,
+    amount_sum,
+    decade_group,
+    mean,
+    price_sum,
+    year_label,
+)
 from tillbook.schema import DIMENSIONS, Star
 
 _DIMENSION_NAMING = {dimension.name_column: dimension for dimension in DIMENSIONS}
 _SOURCE_OF_LABEL = {"age_group": "age", **{d.name_column: d.id_column for d in DIMENSIONS}}
 
 
-def totals_by(star: Star, groups: Sequence[str], **sums: Column) -> DataFrame:
+def totals_by(
+    star: Star, groups: Sequence[str], true_decades: bool = False, **sums: Column
+) -> DataFrame:
     """Sums and counts by fact columns, ``age_group``, ``category_name`` or ``payment_method``.
 
     Grouping by a dimension's name leaves out the sales whose ID is null or has no parent there.
+    Ages are grouped by their first character, or with ``true_decades`` by their decade.
     """
     sources = [_SOURCE_OF_LABEL.get(group, group) for group in groups]
     partial = star.sales.groupBy(*sources).agg(*[total.alias(name) for name, total in sums.items()])
@@ -30,22 +40,25 @@ def totals_by(star: Star, groups: Sequence[str], **sums: Column) -> DataFrame:
         return partial
     for group in groups:
         if group == "age_group":
-            partial = partial.withColumn(group, age_group(F.col("age")))
+            label = decade_group if true_decades else age_group
+            partial = partial.withColumn(group, label(F.col("age")))
         elif dimension := _DIMENSION_NAMING.get(group):
             partial = partial.join(star.members(dimension), dimension.id_column)
     return partial.groupBy(*groups).agg(*[F.sum(name).alias(name) for name in sums])
 
 
-def payment_by_age_group(star: Star) -> DataFrame:
+def payment_by_age_group(star: Star, true_decades: bool = False) -> DataFrame:
     """How often each age group uses each payment method."""
-    counts = totals_by(star, ["age_group", "payment_method"], frequency=F.count("*"))
-    return counts.orderBy("age_group", F.desc("frequency"), F.asc_nulls_last("payment_method"))
+    counts = totals_by(star, ["age_group", "payment_method"], true_decades, frequency=F.count("*"))
+    return counts.orderBy(
+        F.asc_nulls_last("age_group"), F.desc("frequency"), F.asc_nulls_last("payment_method")
+    )
 
 
-def sales_by_gender_age_group(star: Star) -> DataFrame:
+def sales_by_gender_age_group(star: Star, true_decades: bool = False) -> DataFrame:
     """The number of sales per gender and age group."""
-    counts = totals_by(star, ["gender", "age_group"], frequency=F.count("*"))
-    return counts.orderBy(F.asc_nulls_last("gender"), "age_group")
+    counts = totals_by(star, ["gender", "age_group"], true_decades, frequency=F.count("*"))
+    return counts.orderBy(F.asc_nulls_last("gender"), F.asc_nulls_last("age_group"))
 
 
 def age_by_gender(star: Star, decimals: int | None = None) -> DataFrame:
@@ -56,9 +69,11 @@ def age_by_gender(star: Star, decimals: int | None = None) -> DataFrame:
     return totals.select("gender", mean("years", "n", decimals).alias("average_age"), "frequency")
 
 
-def avg_quantity_by_age_group(star: Star) -> DataFrame:
+def avg_quantity_by_age_group(star: Star, true_decades: bool = False) -> DataFrame:
     """The mean quantity per age group, rounded half away from zero to a whole number."""
-    totals = totals_by(star, ["age_group"], units=F.sum("quantity"), n=F.count("quantity"))
+    totals = totals_by(
+        star, ["age_group"], true_decades, units=F.sum("quantity"), n=F.count("quantity")
+    )
     return totals.select("age_group", mean("units", "n", 0).cast("int").alias("avg_quantity"))
 
 

@@ -95,12 +95,21 @@ class Snapshot:
         """The tables that have been added to or patched since they were last written whole."""
         return [name for name, t in self._tables.items() if len(t.folders) > 1 or t.patches]
 
+    def folders(self) -> set[str]:
+        """All folders that this version needs, to be spared when old data is expired."""
+        tables = self._tables.values()
+        return {self._path(folder) for table in tables for folder in table.folders + table.patches}
+
+    def _path(self, folder: str) -> str:
+        """Own folders are listed relative to the root, so that it can be moved; links are not."""
+        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
+
     def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls)
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        paths = [f"{self.root}/{name}" if name.startswith("data/") else name for name in folders]
+        paths = [self._path(folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
 
     def _patches(self, table: _Table) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from tillbook.distributed.joins import join_groups
 from tillbook.functions.measures import amount_sum, revenue_measures
 from tillbook.functions.rules import PRIMARY_KEY
 from tillbook.operators.deliveries import HAS_BOTH_NAMES
-from tillbook.operators.dimensions import build_dimension, next_members
+from tillbook.operators.dimensions import build_dimension, continue_dimension
 from tillbook.plans.totals import accumulate
 from tillbook.schema import CATEGORY, STAGED_COLUMNS
 from tillbook.session import concurrently
@@ -52,10 +52,10 @@ def start_import(lines: DataFrame, sink: Sink) -> StreamingQuery:
 def start_category_totals(staged: DataFrame, sink: Sink) -> StreamingQuery:
     """Grow the ``category`` dimension as names appear, and keep ``category_totals`` current."""
 
-    def new_members(draft: Draft, batch: DataFrame) -> DataFrame:
-        if "category" in draft:
-            return next_members(draft.read("category"), batch, CATEGORY)
-        return build_dimension(batch, CATEGORY)
+    def grown(draft: Draft, batch: DataFrame) -> DataFrame:
+        if "category" not in draft:
+            return build_dimension(batch, CATEGORY)
+        return continue_dimension(draft.read("category"), batch, CATEGORY)
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         delta = batch.groupBy("category").agg(
@@ -65,7 +65,7 @@ def start_category_totals(staged: DataFrame, sink: Sink) -> StreamingQuery:
         concurrently(
             draft.spark,
             [
-                lambda: draft.append("category", new_members(draft, batch)),
+                lambda: draft.replace("category", grown(draft, batch)),
                 lambda: accumulate(draft, "category_totals", delta, ["category"]),
             ],
         )
