@@ -30,6 +30,9 @@ def test_import_load_change_search_and_export(spark, tmp_path, store):
     run("search", store, "age", ">=", "52", tmp_path / "found")
     assert sorted(line[:7] for line in lines(tmp_path / "found")) == ["I000007", "I000010"]
 
+    with pytest.raises(SystemExit, match="1"):
+        run("search", store, "colour", "=", "red", tmp_path / "refused")
+
     run("rollback", store, 6)
     run("compact", store)
     run("export", store, tmp_path / "reports")

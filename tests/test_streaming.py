@@ -126,6 +126,13 @@ def test_feed_out_of_order_stops_the_job(spark, shop_star, store):
     assert Snapshot(spark, store).read("sales").count() == 9
 
 
+def test_request_of_unknown_kind_stops_the_job(spark, odd_dir, shop_star, store):
+    feed = request_feed.as_feed(read_requests(spark, odd_dir, "delete")).replace("delete", "drop")
+    with pytest.raises(StreamingQueryException, match="of no known kind"):
+        backfill(partial(request_feed.start_applying, shop_star), [feed], store)
+    assert Snapshot(spark, store).version == 0
+
+
 def test_running_job_picks_up_new_files(spark, odd_dir, tmp_path, store):
     inbox, inserts = str(tmp_path / "inbox"), read_table(spark, odd_dir, "insert_requests")
     inserts.where("seq > 0").write.parquet(f"{inbox}/first")

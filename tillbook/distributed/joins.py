@@ -73,12 +73,15 @@ def lookup(
     or anti join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    join = join_groups if null_is_key else lambda left, right, by, how: left.join(right, by, how)
+
+    def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        return join_groups(left, right, by, how) if null_is_key else left.join(right, by, how)
+
     if is_small(table):
-        return join(rows, F.broadcast(table), keys, how)
+        return join(rows, F.broadcast(table), keys)
     hot = hot_keys(rows, keys)
     if not hot:
-        return join(rows, table, keys, how)
+        return join(rows, table, keys)
 
     # The input partition is a salt that separates identical rows and repeats when a task reruns.
     salts = shuffle_partitions(rows.sparkSession)
@@ -86,4 +89,4 @@ def lookup(
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copied, [*keys, "_salt"]).drop("_salt")

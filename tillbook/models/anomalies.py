@@ -42,7 +42,8 @@ def unusual_sales(sales: DataFrame) -> DataFrame:
     fits = [partial(_usual_range, rows, name) for name in _MEASURES]
     fits += [partial(_rarities, rows, name) for name in _CHOICES]
     for table in concurrently(sales.sparkSession, fits):
-        rows = lookup(rows, table, table.columns[:-1], "inner", null_is_key=True)
+        *keys, _fitted = table.columns
+        rows = lookup(rows, table, keys, "inner", null_is_key=True)
     for name, (value, _) in _MEASURES.items():
         distance = F.expr(f"abs({value} - {name}_range.centre) / {name}_range.scale")
         rows = rows.withColumn(f"{name}_surprise", F.coalesce(distance, f"{name}_range.if_missing"))

@@ -28,13 +28,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``settings`` adds to and overrides them."""
+    """A session with the recommended settings and any ``overrides``."""
     builder = SparkSession.builder.appName("tillbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 @contextmanager

@@ -8,11 +8,12 @@ writer at a time; a second writer that started from the same version fails to pu
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -85,7 +86,8 @@ class Snapshot:
         touched = union_all(patches).select(*table.keys)
         if table.keep_highest:
             patches.insert(0, keep_matching(rows, touched))
-        return drop_matching(rows, touched).unionByName(_surviving(_last_words(patches, table)))
+        patched = _surviving(_winning_rows(patches, table))
+        return drop_matching(rows, touched).unionByName(patched)
 
     def star(self) -> Star:
         sales = self.read("sales").select(*SALE_COLUMNS)
@@ -130,7 +132,7 @@ class Snapshot:
         return bisect_left(range(1, beyond), True, key=missing)
 
 
-def _last_words(patches: Sequence[DataFrame], table: _Table) -> DataFrame:
+def _winning_rows(patches: Sequence[DataFrame], table: _Table) -> DataFrame:
     """The one row that counts for each key in a series of patches."""
     if len(patches) == 1:
         return patches[0]
@@ -143,6 +145,7 @@ class Draft(Snapshot):
     """The next version of ``root``. It reads its own writes; others see them after ``publish``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        """A draft always starts from the latest version."""
         super().__init__(spark, root)
 
     def replace(self, name: str, rows: DataFrame, **write_options: object) -> DataFrame:
@@ -192,8 +195,8 @@ class Draft(Snapshot):
         columns = dict(rows.drop(REMOVED).dtypes)
         table = _Table(columns, old.folders, patches, list(keys), list(keep_highest))
         if len(patches) > MAX_PATCHES:
-            merged = self._write(name, _last_words(self._patches(table), table))
-            table = replace(table, patches=[merged])
+            merged = self._write(name, _winning_rows(self._patches(table), table))
+            table = dataclasses.replace(table, patches=[merged])
         self._tables[name] = table
 
     def forget(self, *names: str) -> None:
@@ -218,5 +221,5 @@ class Draft(Snapshot):
 
     def _add(self, name: str, columns: dict[str, str], folders: list[str]) -> DataFrame:
         table = self._tables.get(name, _Table(columns, []))
-        self._tables[name] = replace(table, folders=[*table.folders, *folders])
+        self._tables[name] = dataclasses.replace(table, folders=[*table.folders, *folders])
         return self._scan(columns, folders)
