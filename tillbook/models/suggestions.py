@@ -22,6 +22,9 @@ from tillbook.sources.scratch import materialize
 
 MAX_LABELS = 10_000
 
+# Weights are mostly zeros. Compressed, a table too large to broadcast could pass the size check.
+_FULL_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -52,8 +55,8 @@ class NaiveBayes:
         def learn(name: str) -> DataFrame:
             seen = F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("seen")
             values = rows.groupBy(features[name].alias(f"_{name}"), label).count()
-            weights = values.groupBy(f"_{name}").agg(seen).withColumn("seen", evidence)
-            return materialize(weights.withColumnRenamed("seen", f"_{name}_weights"), "weights")
+            weights = values.groupBy(f"_{name}").agg(seen).withColumn(f"_{name}_weights", evidence)
+            return materialize(weights.drop("seen"), "weights", **_FULL_SIZE)
 
         learned = concurrently(rows.sparkSession, [partial(learn, name) for name in features])
         return cls(features, priors, dict(zip(features, learned)))
