@@ -16,13 +16,15 @@ from tillbook.sources.scratch import materialize
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Node = str | int
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``, giving ``(node, component)``.
 
-    Nodes are non-null text, and a component's label is one of its nodes. Loops are ignored. Each
-    pass merges nodes into neighbours and shrinks the graph by a constant factor, however long its
-    paths are. What is left once the edges fit one task is finished there.
+    Nodes are non-null text or numbers, and a component's label is one of its nodes. Loops are
+    ignored. Each pass merges nodes into neighbours and shrinks the graph by a constant factor,
+    however long its paths are. What is left once the edges fit one task is finished there.
     """
     edges = _tidy(edges)
     merges: list[DataFrame] = []
@@ -33,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = lookup(edges, parents, end, "inner").drop(end).withColumnRenamed("parent", end)
         edges = _tidy(edges)
 
-    labels = edges.groupBy().applyInArrow(_label_remainder, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = edges.groupBy().applyInArrow(_label_remainder, f"node {kind}, component {kind}")
     for parents in reversed(merges):
         of_parents = materialize(labels.withColumnRenamed("node", "parent"), "components")
         labelled = lookup(parents, of_parents, "parent")
@@ -55,9 +58,9 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
