@@ -24,9 +24,12 @@ _FILTER_REACH = 30
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
-    if _suits_filter(keys):
-        rows = _screen(rows, keys, "left_semi")
-    return join_groups(rows, keys.distinct(), keys.columns, "left_semi")
+    return join_groups(thin_out(rows, keys), keys.distinct(), keys.columns, "left_semi")
+
+
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keep_matching`` and perhaps others, ahead of a join that picks them exactly."""
+    return _screen(rows, keys, "left_semi") if _suits_filter(keys) else rows
 
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
