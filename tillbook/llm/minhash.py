@@ -31,6 +31,7 @@ from tillbook.llm.words import (
 )
 
 SKETCH_SCHEMA = "n_shingles bigint, set_digest binary, buckets array<bigint>, signature binary"
+SURVIVOR_COLUMNS = ["tile", "node", "component", "doc_id", "text_hash"]
 
 BAND_HASHES = 4
 BATCH_HASHES = 32
@@ -139,7 +140,7 @@ def screen_tile(tile: pa.Table, scheme: Scheme) -> pa.Table:
         signatures.reshape(len(node), -1), probes[rows, 0], others[columns], scheme
     )
     partners = list_array(offsets(np.bincount(a, minlength=len(node))), node[b])
-    screened = tile.select(["tile", "node", "component"]).append_column("partners", partners)
+    screened = tile.select(SURVIVOR_COLUMNS).append_column("partners", partners)
     return screened.take(tally(np.concatenate([a, b]))[0])
 
 

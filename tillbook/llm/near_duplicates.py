@@ -14,16 +14,19 @@ texts of surviving pairs are fetched.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.joins import lookup
-from tillbook.distributed.membership import keep_matching
+from tillbook.distributed.membership import thin_out
 from tillbook.llm.batches import map_texts
 from tillbook.llm.documents import ROW_KEY, among, row_key, without
 from tillbook.llm.minhash import (
     SKETCH_SCHEMA,
+    SURVIVOR_COLUMNS,
     Scheme,
     confirm_tile,
     design_scheme,
@@ -34,7 +37,6 @@ from tillbook.sources.scratch import materialize
 
 # A document weighs its shingles plus this many, which bounds the rows of a tile as well.
 _ROW_WEIGHT = 400
-_SCREENED_SCHEMA = "tile bigint, node bigint, component bigint, partners array<bigint>"
 
 
 def find_near_duplicates(
@@ -62,22 +64,19 @@ def find_near_duplicates(
     """
     scheme = design_scheme(shingle_words, threshold, miss_probability)
     sketches = map_texts(docs, row_key(), lambda texts: sketch(texts, scheme), SKETCH_SCHEMA)
-    sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = linkable.groupBy("set_digest").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("first_id")
-    )
-    classes = materialize(classes, "classes")
-
-    members = _shared_buckets(sketches.join(classes, "node", "left_semi"))
-    comparer = _Comparer(docs, sketches, scheme, block_shingles)
-    components = materialize(connected_components(comparer.links(_stars(members))), "components")
-    unsettled = materialize(_unsettled(members, components), "unsettled")
-    if not unsettled.isEmpty():
-        links = components.toDF("a", "b").union(comparer.links(unsettled))
+    sketches = materialize(sketches, "sketches")
+    nodes = _distinct_sets(sketches)
+
+    members = _shared_buckets(nodes)
+    comparer = _Comparer(docs, thin_out(nodes, members.select("node")), scheme, block_shingles)
+    links = comparer.confirm(comparer.screen(_stars(members)))
+    components = materialize(connected_components(links), "components")
+    survivors = comparer.screen(_outsiders(members, components))
+    if not survivors.isEmpty():
+        links = components.toDF("a", "b").union(comparer.confirm(survivors))
         components = materialize(connected_components(links), "components")
 
-    named = lookup(sketches, _name_components(classes, components), "set_digest")
+    named = lookup(sketches, _name_components(nodes, components), "set_digest")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return named.select(
         "doc_id",
@@ -101,18 +100,26 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return rest.union(among(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One ``node`` for each non-empty set, with the sketch and row key of its first document."""
+    first = F.min(F.struct(*ROW_KEY, "n_shingles", "buckets", "signature")).alias("first")
+    sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest").agg(first)
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(sets.select(node, "set_digest", "first.*"), "nodes")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket``, ``band``, ``node``, ``n_shingles`` and ``hub``, for buckets of two or more.
 
     The hub is the member whose buckets are fullest, as those of a copied original are.
     """
     members = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
+    sizes = members.groupBy("bucket").count().where("count > 1")
     reach = F.sum("count").over(Window.partitionBy("node"))
     shared = lookup(members, sizes, "bucket", "inner").withColumn("reach", reach)
-    shared = materialize(shared, "shared-buckets")
+    shared = materialize(shared.drop("count"), "shared-buckets")
     hubs = shared.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
-    return materialize(lookup(shared.drop("count", "reach"), hubs, "bucket", "inner"), "members")
+    return materialize(lookup(shared.drop("reach"), hubs, "bucket", "inner"), "members")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -129,10 +136,10 @@ def _stars(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One group for each bucket in which members outside the hub's component have others to meet."""
-    spokes = lookup(members.where("node != hub"), components, "node")
-    spokes = lookup(spokes, components.toDF("hub", "hub_component"), "hub").selectExpr(
+def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
+    """One group for each bucket, in which the members outside the hub's component probe the rest."""
+    spokes = lookup(members.where("node != hub"), components.toDF("hub", "hub_component"), "hub")
+    spokes = spokes.join(components, "node", "left").selectExpr(
         "bucket AS group",
         "band",
         "node",
@@ -140,62 +147,55 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         "coalesce(component, node) AS component",
         "coalesce(component != hub_component, true) AS mutual",
     )
-    divided = spokes.groupBy("group").agg(F.expr("min(component) != max(component) AS divided"))
     roles = F.expr("if(mutual, array(true, false), array(false))")
-    unsettled = lookup(spokes, divided.where("divided"), "group", "left_semi")
-    return unsettled.withColumn("is_probe", F.explode(roles))
+    return spokes.withColumn("is_probe", F.explode(roles))
 
 
-class _Comparer:
+class _Comparer(NamedTuple):
     """Finds the links between the probes of each group and its other rows."""
 
-    def __init__(
-        self, docs: DataFrame, sketches: DataFrame, scheme: Scheme, block_shingles: int
-    ) -> None:
-        self._docs, self._sketches = docs, sketches
-        self._scheme, self._block_shingles = scheme, block_shingles
-
-    def links(self, groups: DataFrame) -> DataFrame:
-        scheme = self._scheme
-        signatures = self._sketches.select("node", "buckets", "signature")
-        screened = (
-            self._tiles(groups)
-            .join(signatures, "node")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: screen_tile(tile, scheme), _SCREENED_SCHEMA)
-        )
-        survivors = materialize(screened, "survivors")
-        return (
-            survivors.join(self._texts(survivors), "node")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
-        )
+    docs: DataFrame
+    nodes: DataFrame
+    scheme: Scheme
+    block_shingles: int
+
+    def screen(self, groups: DataFrame) -> DataFrame:
+        """The rows of each tile whose signatures leave them ``partners``, and those partners."""
+        scheme = self.scheme
+        tiles = self._tiles(groups).join(self.nodes.drop("set_digest", "n_shingles"), "node")
+        schema = f"{tiles.select(SURVIVOR_COLUMNS).schema.toDDL()}, partners array<bigint>"
+        screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, scheme), schema)
+        return materialize(screened, "survivors")
+
+    def confirm(self, survivors: DataFrame) -> DataFrame:
+        """The links ``(a, b)`` that hold on full sets. Other texts stay out of the shuffle."""
+        scheme, key = self.scheme, list(ROW_KEY)
+        texts = thin_out(self.docs.select(*row_key(), "text"), survivors.select(key))
+        tiles = survivors.join(texts.dropDuplicates(key), key).drop(*key).groupBy("tile")
+        return tiles.applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
 
     def _tiles(self, groups: DataFrame) -> DataFrame:
-        """Cut both sides of each group into blocks, and copy each row to the tiles of its block."""
-        share = (F.col("n_shingles") + _ROW_WEIGHT) / self._block_shingles
+        """Cut both sides of each open group into blocks, and copy each row to its block's tiles."""
+        size = self.block_shingles
+        weight = f"sum(least(n_shingles + {_ROW_WEIGHT}, {size}))"
         blocks = groups.groupBy("group").agg(
-            F.ceil(F.sum(F.when(F.col("is_probe"), F.least(share, F.lit(1))))).alias("rows"),
-            F.ceil(F.sum(F.when(~F.col("is_probe"), F.least(share, F.lit(1))))).alias("columns"),
+            F.expr(f"ceil({weight} FILTER (WHERE is_probe) / {size}) AS rows"),
+            F.expr(f"ceil({weight} FILTER (WHERE NOT is_probe) / {size}) AS columns"),
+            F.expr("min(component) != max(component) AS is_divided"),
         )
+        blocks = materialize(blocks.where("is_divided AND rows * columns > 0"), "blocks")
         own = "pmod(xxhash64(node), if(is_probe, rows, columns))"
         facing = F.explode(F.expr("sequence(0, if(is_probe, columns, rows) - 1)"))
         tile = f"xxhash64(group, if(is_probe, {own}, facing), if(is_probe, facing, {own}))"
-        copies = lookup(groups, blocks, "group", "inner").withColumn("facing", facing)
-        return copies.withColumn("tile", F.expr(tile)).drop("group", "rows", "columns", "facing")
-
-    def _texts(self, survivors: DataFrame) -> DataFrame:
-        """``node`` and ``text`` of the survivors. Other texts stay out of the shuffle."""
-        wanted = self._sketches.join(survivors.select("node").distinct(), "node")
-        wanted = materialize(wanted.select("node", *ROW_KEY), "wanted")
-        texts = keep_matching(self._docs.select(*row_key(), "text"), wanted.select(*ROW_KEY))
-        return texts.join(wanted, list(ROW_KEY)).select("node", "text").dropDuplicates(["node"])
+        copies = lookup(groups, blocks.drop("is_divided"), "group", "inner")
+        copies = copies.withColumn("facing", facing).withColumn("tile", F.expr(tile))
+        return copies.drop("group", "rows", "columns", "facing")
 
 
-def _name_components(classes: DataFrame, components: DataFrame) -> DataFrame:
+def _name_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``set_digest``, the smallest document ID of its component."""
-    labelled = classes.join(components, "node", "left").select(
-        "set_digest", "first_id", F.coalesce("component", "node").alias("component")
+    labelled = nodes.join(components, "node", "left").select(
+        "set_digest", "doc_id", F.coalesce("component", "node").alias("component")
     )
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return lookup(labelled, names, "component", "inner").select("set_digest", "component_id")
