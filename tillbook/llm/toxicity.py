@@ -27,7 +27,7 @@ from tillbook.llm.words import (
 )
 from tillbook.sources.scratch import materialize
 
-# A word is a feature only if its grades differ from the mean by this many standard errors.
+# A word is a feature only if the grades of its texts differ from the rest by this many standard errors.
 _MIN_EVIDENCE = 3.0
 
 
@@ -48,7 +48,7 @@ def train_severity_model(
     max_terms: int = 5_000,
     penalty: float = 10.0,
 ) -> SeverityModel:
-    """Learn from the documents that ``labels (doc_id, grade)`` grades; higher is more severe.
+    """Learn from the documents that ``labels (doc_id, grade)`` grades, from 0 for harmless upwards.
 
     The model is fitted on at most ``sample_rows`` labelled documents, chosen by hash, and on the
     ``max_terms`` words whose presence says most about the grade. Each weight bears an L1 penalty
@@ -63,7 +63,8 @@ def train_severity_model(
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = map_texts(texts, ["doc_id", "grade"], _distinct_words, "terms array<bigint>")
-    sample = sample.where("size(terms) > 0").groupBy("doc_id", "grade").agg(F.max("terms").alias("terms"))
+    by_id = sample.where("size(terms) > 0").groupBy("doc_id", "grade")
+    sample = by_id.agg(F.max("terms").alias("terms"))
     sample = materialize(sample.groupBy("terms").agg(F.max("grade").alias("grade")), "graded")
 
     terms, evidence = _telling_terms(sample, max_terms)
@@ -79,7 +80,7 @@ def train_severity_model(
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``doc_id``, ``toxic``, ``expected_severity``, the median ``grade`` and ``grade_chances``.
 
-    A document is toxic if a grade above the lowest is more likely than not; a tie counts as not.
+    A document is toxic if a grade above 0 is more likely than not; a tie counts as not.
     A null or empty text scores like any other without a telling word. Each input row gives one
     row, other columns are ignored, and nothing is shuffled.
     """
@@ -90,8 +91,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         rows, features = _present(owners(words.bounds), hashes, model.terms)
         scores = np.bincount(rows, model.weights[features], len(texts))
         chances = grade_chances(scores, model.thresholds)
-        median = (np.cumsum(chances, axis=1) < 0.5).sum(axis=1)
-        return [median > 0, chances @ model.grades, model.grades[median], matrix_rows(chances)]
+        median = model.grades[(np.cumsum(chances, axis=1) < 0.5).sum(axis=1)]
+        return [median > 0, chances @ model.grades, median, matrix_rows(chances)]
 
     added = "toxic boolean, expected_severity double, grade int, grade_chances array<double>"
     return map_texts(docs, ["doc_id"], predict, added)
@@ -113,16 +114,19 @@ def _present(owner: np.ndarray, hashes: np.ndarray, terms: np.ndarray) -> tuple[
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted word hashes, and the score statistic of each against having no effect on the grade."""
-    n, mean, variance = sample.select(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    if not variance:
+    """Sorted word hashes, and the root of each one's chi-square statistic against the grades."""
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return np.zeros(0, np.int64), np.zeros(0)
-    excess = F.sum("grade") - F.count("*") * mean
-    spread = F.sqrt(F.count("*") * (1 - F.count("*") / n) * variance)
+    n, texts = sum(sizes.values()), F.count("*")
+    misfit = sum(
+        (F.count_if(F.col("grade") == grade) - texts * size / n) ** 2 / (texts * size / n)
+        for grade, size in sorted(sizes.items())
+    )
     telling = (
         sample.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.abs(F.try_divide(excess, spread)).alias("evidence"), F.count("*").alias("texts"))
+        .agg(F.sqrt(F.try_divide(misfit, 1 - texts / n)).alias("evidence"), texts.alias("texts"))
         .where(f"texts > 1 AND evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
