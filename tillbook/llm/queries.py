@@ -36,6 +36,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_documents(spark, data_dir)).drop("text_hash")
 
 
+BASE_QUALITY_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(whole, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]'))
+            AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
+        unnest(list_transform(range(1, len(words) - 6), lambda i: words[i:i + 7])) AS run
+    FROM split),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_repeated
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) steps(step)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n_repeated, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, named after the one that stays."""
     return find_near_duplicates(_documents(spark, data_dir)).drop("text_hash")
@@ -78,6 +102,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BASE_SECRETS_SQL = r"""
+SELECT doc_id,
+    len(list_filter(regexp_extract_all(whole,
+        '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2),
+        lambda found: length(found) >= 12)) AS n_assign,
+    len(list_filter(regexp_extract_all(whole, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 18))
+        AS n_access,
+    len(list_filter(regexp_extract_all(whole, '[0-9a-f]+'), lambda found: length(found) >= 16))
+        AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity, on the scale of the labels' ``toxic`` column."""
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
@@ -102,3 +138,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)),
+widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND width > 0),
+windows AS (
+    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest(list_transform(range(1, len(words) - width + 2),
+            lambda i: array_to_string(words[i:i + width - 1], ' '))) AS run
+    FROM texts, widths WHERE NOT is_item OR width = least(len(words), 10)),
+hits AS (
+    SELECT d.id, len(list_distinct(flatten(list(range(d.place, d.place + d.width))))) AS n_covered,
+        list_sort(list(DISTINCT i.id::VARCHAR)) AS items
+    FROM windows d JOIN windows i USING (run) WHERE i.is_item AND NOT d.is_item GROUP BY d.id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_covered, 0) AS n_hit,
+    coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item"""
