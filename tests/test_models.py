@@ -51,6 +51,17 @@ def test_suggestions_cover_odd_rows_and_ignore_their_labels(spark, odd_dir, tmp_
     assert {row.predicted_id for row in query(spark, odd_dir, date.min).collect()} == {None}
 
 
+@pytest.mark.parametrize("query", [case[0] for case in SUGGESTIONS])
+def test_suggestions_choose_among_twenty_thousand_labels(spark, tmp_path, query):
+    def sale(name, n, day):
+        return (f"{name}{n}", f"C{n}", None, 30, str(n), 1, Decimal(n + 1), str(n), day, "North")
+
+    sales = [sale("A", n, date(2023, 1, 1)) for n in range(20_000)]
+    sales += [sale("B", n, CUTOFF) for n in range(0, 20_000, 1_000)]
+    rows = query(spark, write_tables(tmp_path, invoices=sales)).collect()
+    assert [row.predicted_id == row.actual_id for row in rows] == [True] * 20
+
+
 def test_segments_are_tight(spark, medium_dir):
     customers = predictions.customer_segments(spark, medium_dir).toPandas()
     points = np.log1p(customers[["recency_days", "num_purchases", "spend"]].astype(float))
@@ -81,6 +92,17 @@ def test_forecast_beats_the_recent_mean(spark, medium_dir):
     assert model_error <= 0.9 * baseline_error
 
 
+def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    days = [date(2019, 1, 1) + timedelta(days=n) for n in range(730)]
+    sales = [
+        (f"I{place}-{n}", *[None] * 7, day, "North")
+        for place, day in enumerate(days)
+        for n in range(30 if day.weekday() == 5 else 10)
+    ]
+    for row in predictions.forecast_mall_sales(spark, write_tables(tmp_path, invoices=sales)).collect():
+        assert row.forecast_sales == pytest.approx(30 if row.sale_date.weekday() == 5 else 10, rel=0.03)
+
+
 def check_recommendations(spark, folder):
     """Check the suggestions' form; per tested customer, return their hit and popularity's."""
     past, later = defaultdict(set), defaultdict(set)

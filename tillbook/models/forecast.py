@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
 
-_SEASON_DAYS = 3 * 365
 _HALF_LIFE_DAYS = 90
 _PRIOR_SALES = 20
 
@@ -19,49 +17,60 @@ _PRIOR_SALES = 20
 def forecast_sales(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     """``forecast_sales`` beside ``actual_sales`` for each mall that sold anything before ``start``.
 
-    One mall sells too little to reveal weekday and season, so both are learned from the chain's
-    last three years. A mall's level is its past sales relative to that rhythm, with recent days
-    weighing most.
+    One mall sells too little to reveal weekday and season, so both are learned from all the
+    chain's history. A mall's level is its past sales relative to that rhythm, with recent days
+    weighing most. A month in which the whole chain has no sale is a gap in the records, not a slump.
     """
-    day = F.expr(f"datediff(invoice_date, DATE '{start}') AS day")
-    daily = sales.where("shopping_mall IS NOT NULL").groupBy("shopping_mall", day)
-    daily = materialize(daily.count().where(F.col("day") < days), "daily-sales")
-    past = daily.where("day < 0")
-    chain = past.where(F.col("day") >= -_SEASON_DAYS).groupBy("day").agg(F.sum("count"))
-    chain_sales = dict(chain.collect())
-    rhythm = _learn_rhythm(chain_sales, start)
+    daily = sales.where("shopping_mall IS NOT NULL AND invoice_date IS NOT NULL")
+    daily = daily.groupBy("shopping_mall", F.col("invoice_date").alias("sale_date")).count()
+    daily = materialize(daily, "daily-sales")
+    past = daily.where(F.col("sale_date") < start)
+    day = F.unix_date("sale_date")
+    first, last = (end or 0 for end in past.agg(F.min(day), F.max(day)).first())
+    recency = F.pow(2, (day - last) / _HALF_LIFE_DAYS)
 
-    known_days = range(min(chain_sales, default=-1), 0)
-    exposure = sum(2 ** (day / _HALF_LIFE_DAYS) * rhythm(day) for day in known_days)
-    level = F.expr(f"sum(count * pow(2, day / {_HALF_LIFE_DAYS}))") / exposure
-    ahead = F.posexplode(F.lit([rhythm(day) for day in range(days)])).alias("day", "rhythm")
+    sold, n_days, recent_days = _by_weekday_and_month(past, day.between(first, last), recency)
+    rhythm = _learn_rhythm(sold, n_days)
+    level = F.sum(F.col("count") * recency) / (float((recent_days * rhythm).sum()) or 1.0)
+    ahead = [start + timedelta(days=n) for n in range(days)]
+    factors = F.lit([float(rhythm[moment.weekday(), moment.month - 1]) for moment in ahead])
     return (
         past.groupBy("shopping_mall")
         .agg(level.alias("level"))
-        .select("*", ahead)
-        .join(daily.where("day >= 0"), ["shopping_mall", "day"], "left")
-        .select(
+        .select("*", F.posexplode(factors).alias("days_ahead", "rhythm"))
+        .withColumn("sale_date", F.date_add(F.lit(start), "days_ahead"))
+        .join(daily.where(F.col("sale_date") >= start), ["shopping_mall", "sale_date"], "left")
+        .selectExpr(
             "shopping_mall",
-            F.date_add(F.lit(start), "day").alias("sale_date"),
-            F.expr("coalesce(count, 0) AS actual_sales"),
-            F.expr("level * rhythm AS forecast_sales"),
+            "sale_date",
+            "coalesce(count, 0) AS actual_sales",
+            "level * rhythm AS forecast_sales",
         )
     )
 
 
-def _learn_rhythm(chain_sales: Mapping[int, int], start: date) -> Callable[[int], float]:
-    """A day's weekday factor times its month factor. Thin evidence keeps a factor near 1."""
+def _by_weekday_and_month(past: DataFrame, is_recorded: Column, recency: Column) -> np.ndarray:
+    """Three tables of 7 by 12: the chain's sales, its recorded days, and those days by recency."""
+    months = past.select(F.trunc("sale_date", "month").alias("month")).distinct()
+    calendar = months.selectExpr("month", "explode(sequence(0, day(last_day(month)) - 1)) AS n")
+    calendar = calendar.selectExpr("date_add(month, n) AS sale_date", "0 AS count", "1 AS days")
+    cells = (
+        past.selectExpr("sale_date", "count", "0 AS days")
+        .union(calendar.where(is_recorded))
+        .groupBy(F.weekday("sale_date"), F.month("sale_date") - 1)
+        .agg(F.sum("count"), F.sum("days"), F.sum(F.col("days") * recency))
+    )
+    tables = np.zeros((3, 7, 12))
+    for weekday, month, *totals in cells.collect():
+        tables[:, weekday, month] = totals
+    return tables
 
-    def calendar(day: int) -> tuple[int, int]:
-        moment = start + timedelta(days=day)
-        return moment.weekday(), moment.month - 1
 
-    days = range(min(chain_sales, default=-1), 0)
-    sold = np.array([chain_sales.get(day, 0) for day in days], dtype=float)
-    expected = np.full(len(days), sold.mean())
-    factors = []
-    for slots, n_slots in zip(np.array([calendar(day) for day in days]).T, (7, 12)):
-        totals = [np.bincount(slots, values, n_slots) + _PRIOR_SALES for values in (sold, expected)]
-        factors.append(totals[0] / totals[1])
-        expected = expected * factors[-1][slots]
-    return lambda day: float(np.prod([f[slot] for f, slot in zip(factors, calendar(day))]))
+def _learn_rhythm(sold: np.ndarray, n_days: np.ndarray) -> np.ndarray:
+    """A weekday factor times a month factor. Thin evidence keeps a factor near 1."""
+    even = n_days * sold.sum() / max(n_days.sum(), 1)
+    rhythm = np.ones_like(sold)
+    for across in (1, 0):
+        seen, expected = (t.sum(axis=across, keepdims=True) for t in (sold, even * rhythm))
+        rhythm *= (seen + _PRIOR_SALES) / (expected + _PRIOR_SALES)
+    return rhythm

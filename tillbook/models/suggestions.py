@@ -1,7 +1,7 @@
 """Suggesting a sale's payment method or category from its other values, with naive Bayes.
 
-The model is one table of weights per feature, learned by counting and applied by joining. It can
-therefore use features with billions of values, such as the customer, without hashing them.
+The model is one table of sparse weights per feature, learned by counting and applied by joining.
+Neither the labels nor the values of a feature, such as the customer, are limited in number.
 """
 
 from __future__ import annotations
@@ -10,28 +10,25 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, union_all
 from tillbook.models.features import age_band, dated_before, log_band
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
-MAX_LABELS = 10_000
-
-# Weights are mostly zeros. Compressed, a table too large to broadcast could pass the size check.
-_FULL_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Scores are whole millionths, so that they add up alike in any order.
+_SCORE_UNITS = 10**6
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``priors`` gives each label's share; ``weights`` has an array in that order per value."""
+    """``priors`` has a row for each label, and ``weights`` for each value and label seen together."""
 
     features: Mapping[str, Column]
-    priors: Mapping[str, float]
+    priors: DataFrame
     weights: Mapping[str, DataFrame]
 
     @classmethod
@@ -39,43 +36,48 @@ class NaiveBayes:
         cls, rows: DataFrame, label: str, features: Mapping[str, Column], smoothing: float = 5.0
     ) -> NaiveBayes:
         """Learn from labelled rows. Each value starts with ``smoothing`` rows of average labels."""
-        counts = dict(rows.groupBy(label).count().orderBy(label).limit(MAX_LABELS + 1).collect())
-        if len(counts) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to be classes")
-        total = sum(counts.values())
-        priors = {name: count / total for name, count in counts.items()}
-        if not priors:
-            return cls(features, priors, {})
-        evidence = F.zip_with(
-            F.lit(list(priors)),
-            F.lit([smoothing * prior for prior in priors.values()]),
-            lambda name, expected: F.log1p(F.coalesce(F.col("seen")[name], F.lit(0)) / expected),
-        )
+        features = {f"_{name}": value for name, value in features.items()}
+        sizes = materialize(rows.groupBy(F.col(label).alias("label")).count(), "labels")
+        share = F.col("count") / (sizes.agg(F.sum("count")).first()[0] or 1)
+        priors = sizes.select("label", share.alias("share"), _units(F.log(share)).alias("prior"))
+        evidence = _units(F.log1p(F.col("count") / (smoothing * F.col("share"))))
 
         def learn(name: str) -> DataFrame:
-            seen = F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("seen")
-            values = rows.groupBy(features[name].alias(f"_{name}"), label).count()
-            weights = values.groupBy(f"_{name}").agg(seen).withColumn(f"_{name}_weights", evidence)
-            return materialize(weights.drop("seen"), "weights", **_FULL_SIZE)
+            seen = rows.groupBy(features[name].alias(name), F.col(label).alias("label")).count()
+            weights = lookup(seen, priors, "label").withColumn("evidence", evidence)
+            return materialize(weights.select(name, "label", "prior", "evidence"), "weights")
 
         learned = concurrently(rows.sparkSession, [partial(learn, name) for name in features])
         return cls(features, priors, dict(zip(features, learned)))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the likeliest label. A value that training never saw gives no evidence."""
-        if not self.priors:
-            return rows.withColumn(output, F.lit(None).cast("string"))
-        scored = rows.withColumns({f"_{name}": value for name, value in self.features.items()})
-        for name, weights in self.weights.items():
-            scored = lookup(scored, weights, f"_{name}", null_is_key=True)
-
-        def score(log_prior: Column, place: Column) -> Column:
-            evidence = [F.coalesce(F.get(f"_{n}_weights", place), F.lit(0.0)) for n in self.weights]
-            return sum(evidence, log_prior)
-
-        scores = F.transform(F.lit([log(prior) for prior in self.priors.values()]), score)
-        best = F.get(F.lit(list(self.priors)), F.expr("int(array_position(_s, array_max(_s))) - 1"))
-        return scored.withColumn("_s", scores).select(*rows.columns, best.alias(output))
+        """Add the likeliest label, or the first of equally likely ones; null if none was learned.
+
+        Each distinct combination of features is scored once. A value that training never saw gives
+        no evidence, and of the labels without any, only the commonest can win.
+        """
+        names, described = list(self.features), rows.withColumns(dict(self.features))
+        cases = described.select(*names).distinct()
+        cases = materialize(cases.withColumn("case_id", F.monotonically_increasing_id()), "cases")
+        scored = [lookup(cases, self.weights[n], n, "inner", null_is_key=True) for n in names]
+        commonest = self.priors.orderBy(F.desc("prior"), "label").first()
+        if commonest is None:
+            return rows.withColumn(output, F.lit(None).cast(self.priors.schema["label"].dataType))
+        fallback = {"label": commonest.label, "prior": commonest.prior, "evidence": 0}
+        scored.append(cases.withColumns({name: F.lit(value) for name, value in fallback.items()}))
+        best = (
+            union_all(scored)
+            .groupBy("case_id", "label")
+            .agg((F.max("prior") + F.sum("evidence")).alias("score"))
+            .groupBy("case_id")
+            .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias(output))
+        )
+        answers = materialize(cases.join(best, "case_id").drop("case_id"), "predictions")
+        return lookup(described, answers, names, null_is_key=True).select(*rows.columns, output)
+
+
+def _units(score: Column) -> Column:
+    return F.floor(score * _SCORE_UNITS)
 
 
 def _suggest(
