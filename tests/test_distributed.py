@@ -16,7 +16,7 @@ from tillbook.distributed import groups, membership
 from tillbook.distributed.claims import losing_turns
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.cooccurrence import shared_owners
-from tillbook.distributed.joins import join_groups, lookup
+from tillbook.distributed.joins import hot_keys, is_small, join_groups, lookup
 from tillbook.distributed.ordering import exact_quantiles, number_rows, with_running
 from tillbook.session import settings
 from tillbook.sources.scratch import materialize
@@ -60,6 +60,11 @@ def test_hot_keys_are_spread(spark, skewed, fixed_partitions):
     assert largest_share(lookup(skewed, table, "key")) < 0.3
 
 
+def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
+    copies = materialize(spark.range(200_000).selectExpr("'same' AS key"), "test")
+    assert is_small(copies, share=0.01) and len(hot_keys(copies, ["key"])) == 1
+
+
 def test_only_small_tables_are_broadcast(spark, skewed):
     assert "Broadcast" in physical_plan(lookup(skewed, spark.range(10**3).toDF("key"), "key"))
     assert "Broadcast" not in physical_plan(lookup(skewed, spark.range(10**9).toDF("key"), "key"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions, task_rows
+from tillbook.sources.filesystem import FileSystem
 
 _PROBES_PER_HOT_KEY = 200
 
@@ -29,6 +30,19 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() * share
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether the inputs have few rows. Bytes can't tell, since copies compress to nearly nothing."""
+    if not is_small(rows, share=0.25):
+        return False
+    spark, files = rows.sparkSession, rows.inputFiles()
+    return sum(_file_rows(spark, f) for f in files if f.endswith(".parquet")) <= task_rows(spark)
+
+
+@lru_cache(maxsize=4096)
+def _file_rows(spark: SparkSession, uri: str) -> int:
+    return FileSystem(spark, uri).parquet_rows(uri)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would overload a task, with their estimated row counts.
 
@@ -36,7 +50,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     there are at most two per partition. The estimate comes from a light probe of the key columns.
     It only steers how rows are spread over tasks, so no result depends on it.
     """
-    if is_small(rows, share=0.25):
+    if _fits_one_task(rows):
         return {}
     limit, max_hot = task_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,6 +15,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,6 +25,27 @@ class FileSystem:
         """The path with its scheme, so that it means the same to every reader."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all those under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def parquet_rows(self, uri: str) -> int:
+        """The number of rows of a Parquet file, from its footer."""
+        parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
+        reader = parquet.ParquetFileReader.open(self._hadoop.getConf(), path)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
+    def find(self, folder: str, name_pattern: str) -> Iterator[str]:
+        """The full names of the entries, at any depth, whose own name matches a glob pattern."""
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/"))
+        while len(self._hadoop.globStatus(self._path(f"{level}/*"))):
+            for entry in self._hadoop.globStatus(self._path(f"{level}/{name_pattern}")):
+                yield entry.getPath().toString()
+            level += "/*"
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
