@@ -37,9 +37,9 @@ def check_journal(spark, folder, *kinds):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """A list that grows by one with each pass of a replay."""
+    """A list of the number of calls in each pass of a replay."""
     counted, run = [], replay._run
-    monkeypatch.setattr(replay, "_run", lambda *events: counted.append(1) or run(*events))
+    monkeypatch.setattr(replay, "_run", lambda *at: counted.append(at[0].count()) or run(*at))
     return counted
 
 
@@ -95,7 +95,7 @@ def test_hot_invoice_needs_few_passes(spark, tmp_path, passes):
     )
     with settings(spark, {TASK_ROWS_SETTING: "5"}):
         check_journal(spark, folder, "update")
-    assert len(passes) <= 3
+    assert len([n_calls for n_calls in passes if n_calls]) <= 3
 
 
 def test_long_chain_of_key_changes(spark, tmp_path):
@@ -110,3 +110,20 @@ def test_long_chain_of_key_changes(spark, tmp_path):
     with settings(spark, {TASK_ROWS_SETTING: "200"}):
         _, slow = check_journal(spark, folder, "update", "delete")
     assert list(slow.sales) == ["I300"]
+
+
+@pytest.mark.parametrize("length", [800, pytest.param(3_200, marks=pytest.mark.thorough)])
+def test_the_calls_replayed_grow_with_a_chain_and_no_faster(spark, tmp_path, passes, length):
+    moves = [(n, f"I{n}", "invoice_id", f"I{n + 1}", None) for n in range(length)]
+    folder = write_tables(tmp_path, invoices=[sale("I0")], update_requests=moves)
+    with settings(spark, {TASK_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "32"}):
+        check_journal(spark, folder, "update")
+    assert sum(passes) <= 4 * length
+
+
+def test_small_families_take_one_pass_together(spark, tmp_path, passes):
+    moves = [(n, f"I{n}", "invoice_id", f"I{n + 40}", None) for n in range(200)]
+    folder = write_tables(tmp_path, invoices=[sale(f"I{n}") for n in range(40)], update_requests=moves)
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        check_journal(spark, folder, "update")
+    assert passes == [200]

@@ -1,18 +1,18 @@
 """Replaying calls that depend on each other in ways that no window can express.
 
-The calls are sorted by family and call order and cut into slices of bounded size, which all run at
-once. A slice starts from a guess at the row under each ID that it mentions: at first, the stored
-row. What the slices wrote then gives better guesses, and a family runs again from its first slice
-that guessed wrong. When all guesses hold, the result is exactly that of one unbroken run.
-
-A family within one slice needs one pass. A hot invoice spread over many slices typically needs a
-few, because writes are passed on cell by cell, straight to the slices that see them. The worst case
-is one pass per slice, as each pass settles at least one more.
+A family that fits a task is replayed whole, in one pass. A larger one is cut into slices in call
+order, which first all run at once. A slice starts from a guess at the row under each ID that it
+mentions: at first, the stored row. What the slices wrote then gives better guesses, and a family
+runs again from its first slice that guessed wrong. That settles a hot invoice in a few passes,
+because writes are passed on cell by cell, straight to the slices that see them.
+
+Where guessing doesn't settle a family, as on a long chain of key changes, its remaining slices run
+one after another. So no call is replayed more than a fixed number of times, and the result is
+always that of one unbroken run.
 """
 
 from __future__ import annotations
 
-import logging
 import sys
 from collections.abc import Mapping
 
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tillbook.changes.calls import CELLS, mentioned_keys, since_column
 from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.ordering import SLICE, by_slice, slice_count, slice_in_order
+from tillbook.distributed.ordering import SLICE, by_slice
+from tillbook.distributed.relay import relay, slice_families
 from tillbook.functions.rules import broken_columns
 from tillbook.schema import DIMENSIONS
 from tillbook.sources.scratch import materialize
@@ -32,8 +33,7 @@ from tillbook.sources.scratch import materialize
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_log = logging.getLogger(__name__)
-
+_GUESSING_PASSES = 3
 _GUESS = "guess"
 _SET_BY = tuple(CELLS.values())
 _PARENT_CELLS = tuple(list(CELLS).index(since_column(dimension)) for dimension in DIMENSIONS)
@@ -42,30 +42,37 @@ _PARENT_CELLS = tuple(list(CELLS).index(since_column(dimension)) for dimension i
 def replay_in_order(calls: DataFrame, stored: DataFrame, n_calls: int) -> DataFrame:
     """Add ``found`` and ``target_taken`` to about ``n_calls`` calls that each have a ``family``."""
     result = [name for name in calls.columns if name != "family"] + ["found", "target_taken"]
-    n_slices = slice_count(calls.sparkSession, n_calls)
-    is_guess = F.col("kind") == _GUESS
-    if n_slices == 1:
-        calls = calls.withColumn(SLICE, F.lit(0))
-        ran = _run(calls, _first_guesses(calls, stored), n_slices)
-        return ran.where(~is_guess).select(*result)
-
-    calls = slice_in_order(calls, ["family", "seq", "step"], n_slices)
-    pending, guesses = calls, _first_guesses(calls, stored)
-    settled = []
-    while True:
-        _log.info("replay pass %d of at most %d", len(settled) + 1, n_slices)
+    whole, cut = slice_families(calls, ["seq", "step"], n_calls)
+    ran = [_run(whole.events, _first_guesses(whole.events, stored), whole.n_slices)]
+    if cut:
+        ran += _replay_slices(cut.events, stored, cut.n_slices)
+    return union_all(events.where(F.col("kind") != _GUESS).select(*result) for events in ran)
+
+
+def _replay_slices(calls: DataFrame, stored: DataFrame, n_slices: int) -> list[DataFrame]:
+    is_guess, is_stale = F.col("kind") == _GUESS, F.expr(f"({SLICE} >= stale_from) IS TRUE")
+    pending, guesses, settled = calls, _first_guesses(calls, stored), []
+    for _ in range(_GUESSING_PASSES):
         ran = materialize(_run(pending, guesses, n_slices), "replayed")
         guesses = materialize(_better_guesses(ran.where(is_guess)), "guesses")
         stale = guesses.where("was_wrong").groupBy("family").agg(F.min(SLICE).alias("stale_from"))
         stale = materialize(stale, "stale")
         findings = lookup(ran.where(~is_guess), stale, "family")
-        is_stale = F.expr(f"({SLICE} >= stale_from) IS TRUE")
-        settled.append(findings.where(~is_stale).select(*result))
+        settled.append(findings.where(~is_stale))
         if stale.isEmpty():
-            return union_all(settled)
+            return settled
         pending = findings.where(is_stale).select(*calls.columns)
         guesses = lookup(guesses, stale, "family", "inner").where(is_stale)
 
+    def run_leg(leg: DataFrame, openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ran = _run(leg, openings.withColumnRenamed("state", "given"), n_slices)
+        ran = materialize(ran, "replayed")
+        closing = "if(found.invoice_id IS NULL, NULL, found) AS state"
+        return ran, ran.where(is_guess).selectExpr("family", SLICE, "key", closing)
+
+    openings = guesses.selectExpr("family", SLICE, "key", "given AS state")
+    return settled + relay(pending, openings, run_leg)
+
 
 def _first_guesses(calls: DataFrame, stored: DataFrame) -> DataFrame:
     return calls.select("family", SLICE, mentioned_keys()).distinct().join(stored, "key", "left")
