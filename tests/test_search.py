@@ -23,6 +23,8 @@ from tillbook.sources.tables import SCHEMAS, read_table
         (("gender", "^=", "Male"), [1, 2, 5, 7, 10]),
         (("invoice_date", "<", "1-jan-2022"), [1, 2, 10]),
         (("category_id", "<", "10"), [1, 3, 7, 10]),
+        (("gender", "!=", ""), []),
+        (("price", "<>", None), []),
         # Text made up to look like an SQL injection.
         (("shopping_mall", "=", "x' OR 'a'='a"), []),
     ],
@@ -38,12 +40,12 @@ def test_refusals(spark, shop_star):
         ("age", "==", "3"): "UNKNOWN_COMPARISON",
         ("age", None, "3"): "UNKNOWN_COMPARISON",
         ("age", "=", "three"): "INVALID_VALUE",
-        ("gender", "!=", ""): "INVALID_VALUE",
+        ("age", "=", " "): "INVALID_VALUE",
     }
     for search, reason in refusals.items():
         with pytest.raises(ValueError, match=reason):
             find_sales(shop_star.sales, *search)
-    saved = [(0, *search) for search in [*refusals, ("age", "=", "3")]]
+    saved = [(0, *search) for search in [*refusals, ("age", "=", "3"), ("gender", "!=", "")]]
     refused = refused_searches(spark.createDataFrame(saved, SCHEMAS["search_requests"]))
     assert_same_rows(refused, [(0, *search, reason) for search, reason in refusals.items()])
 
@@ -52,7 +54,18 @@ def test_many_searches_are_joined_with_the_same_result(spark, data_dir, tiny_tas
     sales, searches = (
         read_table(spark, data_dir, name) for name in ("invoices", "search_requests")
     )
-    assert_same_rows(run_searches(sales, searches, max_filters=5), run_searches(sales, searches))
+    assert_same_rows(run_searches(sales, searches, max_in_plan=5), run_searches(sales, searches))
+
+
+def test_a_thousand_searches_are_one_scan_without_a_join(spark, shop_star):
+    searches = spark.range(1_000).selectExpr(
+        "id AS search_id", "'price' AS column_name", "'>' AS comparison", "string(500 + id) AS search_value"
+    )
+    found = run_searches(shop_star.sales, searches)
+    plan = physical_plan(found)
+    assert "GreaterThanOrEqual(price,500.00)" in plan and "Join" not in plan and "Exchange" not in plan
+    expected = [(n, "I000002") for n in range(100)] + [(n, "I000006") for n in range(701)]
+    assert_same_rows(found.select("search_id", "invoice_id"), expected)
 
 
 def test_searches_reach_folders_and_files(spark, odd_dir, store):

@@ -2,11 +2,17 @@
 
 Columns and comparisons are looked up in fixed lists, and the value is parsed as data, so no search
 text ever becomes code. Text compares by bytes, numbers unrounded, and null matches nothing.
+
+Many searches are never tried one by one. Their values, the bounds, are sorted per column, and a
+sale's place among the bounds tells which searches it matches. Cost therefore follows the matches.
 """
 
 from __future__ import annotations
 
+import json
 import operator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
@@ -14,9 +20,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.ordering import with_running
 from tillbook.functions import rules
-from tillbook.functions.measures import amount_sum
+from tillbook.functions.measures import MONEY, amount_sum, money_or_zero
 from tillbook.functions.parsing import (
     COMPARABLE_NUMBER,
     blank_to_null,
@@ -24,7 +32,8 @@ from tillbook.functions.parsing import (
     parse_date,
     sale_column,
 )
-from tillbook.schema import SALE_COLUMNS, SALE_FIELDS, Date, Field, Number, Text
+from tillbook.schema import SALE_COLUMNS, SALE_FIELDS, Date, Number, Text
+from tillbook.session import shuffle_partitions
 from tillbook.sources.layout import MONTH, month_of
 from tillbook.sources.scratch import materialize
 
@@ -38,17 +47,22 @@ COMPARISONS = {
     ">": operator.gt,
     ">=": operator.ge,
 }
+# The comparisons that hold for a value below, at and above the bound.
+_BELOW, _AT, _ABOVE = (
+    [sign for sign, holds in COMPARISONS.items() if holds(side, 0)] for side in (-1, 0, 1)
+)
 _MONTH_COMPARISONS = {"=": "=", "<": "<=", "<=": "<=", ">": ">=", ">=": ">="}
 _FIELDS = {field.name: field for field in SALE_FIELDS}
+_POINT = ["column", "number", "text"]
 
-MAX_FILTERS = 200
+MAX_SEARCHES_IN_PLAN = 10_000
 
 
 def check_searches(searches: DataFrame) -> DataFrame:
-    """Add ``column``, the ``reason`` why a search is refused, if it is, and its value.
+    """Add ``column``, the ``reason`` why a search is refused, if it is, and its bound.
 
-    The value is ``bound_text`` for a text column. For the others it is the whole number
-    ``bound_number``: a count of thousandths or of days.
+    The bound is ``text`` for a text column. For the others it is the whole ``number`` of
+    thousandths or of days. A blank value is no reason to refuse a search, but gives no bound.
     """
     column, value = F.col("column"), F.col("search_value")
 
@@ -59,36 +73,22 @@ def check_searches(searches: DataFrame) -> DataFrame:
     reason = (
         F.when(column.isNull(), rules.UNKNOWN_COLUMN)
         .when(~F.col("comparison").isin(*COMPARISONS).eqNullSafe(True), rules.UNKNOWN_COMPARISON)
-        .when(F.expr("bound_text IS NULL AND bound_number IS NULL"), rules.INVALID_VALUE)
+        .when(F.expr("search_value != '' AND text IS NULL AND number IS NULL"), rules.INVALID_VALUE)
     )
     return (
         searches.withColumn("column", sale_column(F.col("column_name")))
-        .withColumn("bound_text", F.when(holds(Text), blank_to_null(value)))
-        .withColumn("bound_number", number.when(holds(Date), F.unix_date(parse_date(value))))
+        .withColumn("text", F.when(holds(Text), blank_to_null(value)))
+        .withColumn("number", number.when(holds(Date), F.unix_date(parse_date(value))))
         .withColumn("reason", reason)
     )
 
 
 def refused_searches(searches: DataFrame) -> DataFrame:
-    """The searches that can't match anything as written, each with its ``reason``."""
+    """The searches that can't be run as written, each with its ``reason``."""
     return check_searches(searches).where("reason IS NOT NULL").select(*searches.columns, "reason")
 
 
-def _bound(search: Row) -> Column:
-    """A usable search's value as a literal that its column can be compared with."""
-    field = _FIELDS[search.column]
-    if isinstance(field, Date):
-        return F.date_from_unix_date(F.lit(search.bound_number))
-    if isinstance(field, Number):
-        return F.lit(Decimal(search.bound_number).scaleb(-3)).cast(COMPARABLE_NUMBER)
-    return F.lit(search.bound_text)
-
-
-def _condition(search: Row) -> Column:
-    return COMPARISONS[search.comparison](F.col(search.column), _bound(search))
-
-
-def find_sales(sales: DataFrame, column: str, comparison: str, value: str) -> DataFrame:
+def find_sales(sales: DataFrame, column: str, comparison: str, value: str | None) -> DataFrame:
     """Run one search as a filter that reaches the files; raise ``ValueError`` if it is refused.
 
     On a fact that is laid out by month, a search by date also skips the other months' folders.
@@ -100,82 +100,207 @@ def find_sales(sales: DataFrame, column: str, comparison: str, value: str) -> Da
     checked = check_searches(search).first()
     if checked.reason:
         raise ValueError(f"{checked.reason}: {column!r} {comparison!r} {value!r}")
+    if not value:
+        return sales.where(F.lit(False)).select(*SALE_COLUMNS)
 
-    matches = sales.where(_condition(checked))
+    bound = _literal(checked.column, _bound(checked))
+    matches = sales.where(COMPARISONS[comparison](F.col(checked.column), bound))
     by_month = checked.column == "invoice_date" and MONTH in sales.columns
     if by_month and comparison in _MONTH_COMPARISONS:
         in_reach = COMPARISONS[_MONTH_COMPARISONS[comparison]]
-        matches = matches.where(in_reach(F.col(MONTH), month_of(_bound(checked))))
+        matches = matches.where(in_reach(F.col(MONTH), month_of(bound)))
     return matches.select(*SALE_COLUMNS)
 
 
 def run_searches(
-    sales: DataFrame, searches: DataFrame, max_filters: int = MAX_FILTERS
+    sales: DataFrame, searches: DataFrame, max_in_plan: int = MAX_SEARCHES_IN_PLAN
 ) -> DataFrame:
     """One row per usable search and sale that it matches: ``search_id`` and the ten columns.
 
-    Up to ``max_filters`` searches become conditions in a single scan. More are joined to the fact.
+    The bounds of up to ``max_in_plan`` searches travel with one scan, which shuffles nothing. More
+    are sorted together with the fact's values.
     """
-    usable = (
-        check_searches(searches)
-        .where("reason IS NULL")
-        .select("search_id", "column", "comparison", "bound_text", "bound_number")
-    )
-    first = usable.limit(max_filters + 1).collect()
-    matches = _filter(sales, first) if 0 < len(first) <= max_filters else _join(sales, usable)
+    usable = _usable(searches)
+    first = usable.limit(max_in_plan + 1).collect()
+    matches = _scan(sales, first) if 0 < len(first) <= max_in_plan else _join(sales, usable)
     return matches.select("search_id", *SALE_COLUMNS)
 
 
 def summarise_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each search's ``reason`` for refusal, if any, and the number and amount of its matches."""
-    totals = run_searches(sales, searches).groupBy("search_id")
-    totals = totals.agg(F.count("*").alias("n_matches"), amount_sum().alias("amount"))
+    """Each search's ``reason`` for refusal, if any, and the number and amount of its matches.
+
+    Both come from running totals over each column's distinct values, so no match is produced.
+    """
+    usable = _usable(searches)
+    measures = {
+        "sales": F.count("is_sale"),
+        "priced": F.count_if(F.expr("quantity IS NOT NULL AND price IS NOT NULL")),
+        "amount": money_or_zero(amount_sum()),
+    }
+    totals = lookup(usable, _points(sales, usable, measures), _POINT, "inner").select(
+        "search_id",
+        _matched("sales").alias("n_matches"),
+        F.when(_matched("priced") > 0, _matched("amount").cast(MONEY)).alias("amount"),
+    )
     outcomes = check_searches(searches).select("search_id", "reason")
     return outcomes.join(totals, "search_id", "left").fillna({"n_matches": 0})
 
 
-def _filter(sales: DataFrame, searches: Sequence[Row]) -> DataFrame:
-    """One filter, which reaches the files, keeps the sales that match any search at all."""
-    conditions = [_condition(search) for search in searches]
-    found = [F.when(holds, search.search_id) for holds, search in zip(conditions, searches)]
-    return (
-        sales.where(reduce(operator.or_, conditions))
-        .withColumn("search_id", F.explode(F.array(*found)))
-        .where("search_id IS NOT NULL")
-        .withColumn("search_id", F.col("search_id").cast("bigint"))
-    )
+def _usable(searches: DataFrame) -> DataFrame:
+    """The searches that may match. Of ``number`` and ``text``, the unused one is a constant."""
+    usable = check_searches(searches).where("reason IS NULL AND search_value != ''")
+    return usable.select("search_id", "comparison", *_POINT).fillna({"text": "", "number": 0})
+
+
+def _bound(search: Row) -> str | int:
+    return search.text if isinstance(_FIELDS[search.column], Text) else search.number
 
 
-def _cell(field: Field) -> str:
-    """A column's name and value as ``column, text, number``; the unused part is a constant."""
+def _literal(column: str, bound: str | int) -> Column:
+    """A bound as a literal that its column can be compared with."""
+    if isinstance(_FIELDS[column], Date):
+        return F.date_from_unix_date(F.lit(bound))
+    if isinstance(_FIELDS[column], Number):
+        return F.lit(Decimal(bound).scaleb(-3)).cast(COMPARABLE_NUMBER)
+    return F.lit(bound)
+
+
+def _value(column: str) -> str:
+    """SQL for a column's value in the terms of its bounds."""
+    field = _FIELDS[column]
     if isinstance(field, Text):
-        return f"'{field.name}', {field.name}, 0L"
+        return column
     if isinstance(field, Date):
-        return f"'{field.name}', '', bigint(unix_date({field.name}))"
-    thousandths = f"bigint({field.name} * 1000)" if field.decimals else f"{field.name} * 1000L"
-    return f"'{field.name}', '', {thousandths}"
+        return f"bigint(unix_date({column}))"
+    return f"bigint({column} * 1000)" if field.decimals else f"{column} * 1000L"
+
+
+def _array(values: Sequence[str] | Sequence[int]) -> Column:
+    """A constant array, handed over as one piece of text however long it is."""
+    kind = "string" if isinstance(values[0], str) else "bigint"
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _scan(sales: DataFrame, searches: Sequence[Row]) -> DataFrame:
+    """Find each value's place among its column's bounds by bisection, one projection per step."""
+    by_column = defaultdict(list)
+    for search in searches:
+        by_column[search.column].append(search)
+    bounds = {column: sorted(set(map(_bound, own))) for column, own in by_column.items()}
+    arrays = {column: _array(values) for column, values in bounds.items()}
+
+    rows = sales.where(reduce(operator.or_, [_envelope(*group) for group in by_column.items()]))
+    rows = rows.withColumns({f"_below_{column}": F.lit(0) for column in bounds})
+    for power in reversed(range(max(map(len, bounds.values())).bit_length())):
+        stepped = {}
+        for column in (column for column in bounds if len(bounds[column]) >= 2**power):
+            below = F.col(f"_below_{column}")
+            passes = F.get(arrays[column], below + (2**power - 1)) < F.expr(_value(column))
+            stepped[f"_below_{column}"] = F.when(passes, below + 2**power).otherwise(below)
+        rows = rows.withColumns(stepped)
+
+    places, matched = {}, []
+    for column, own in by_column.items():
+        below, value = F.col(f"_below_{column}"), F.expr(_value(column))
+        is_at = F.get(arrays[column], below).eqNullSafe(value).cast("int")
+        places[f"_place_{column}"] = F.when(value.isNotNull(), 2 * below + is_at)
+        matched += _matching_ids(own, bounds[column], F.col(f"_place_{column}"))
+    return rows.withColumns(places).withColumn("search_id", F.explode(F.concat(*matched)))
+
+
+def _envelope(column: str, searches: Sequence[Row]) -> Column:
+    """A condition that reaches the files and holds wherever any of a column's searches does."""
+    value, conditions = F.col(column), []
+    if lower := [_bound(search) for search in searches if search.comparison in _ABOVE]:
+        conditions.append(value >= _literal(column, min(lower)))
+    if upper := [_bound(search) for search in searches if search.comparison in _BELOW]:
+        conditions.append(value <= _literal(column, max(upper)))
+    if exact := [_bound(search) for search in searches if search.comparison == "="]:
+        conditions.append(value.between(_literal(column, min(exact)), _literal(column, max(exact))))
+    return reduce(operator.or_, conditions)
+
+
+def _matching_ids(searches: Sequence[Row], bounds: Sequence, place: Column) -> list[Column]:
+    """Arrays of the IDs of the searches that match at a ``place``: 2i + 1 is at bound i.
+
+    Searches that match from a place on, up to a place or at one place are each sorted by it, so
+    that the matching ones are a slice.
+    """
+    place_of = {bound: 2 * i + 1 for i, bound in enumerate(bounds)}
+    from_place, up_to_place, at_place = [], [], []
+    for search in searches:
+        own, strict = place_of[_bound(search)], search.comparison not in _AT
+        if search.comparison in _ABOVE:
+            from_place.append((own + strict, search.search_id))
+        if search.comparison in _BELOW:
+            up_to_place.append((own - strict, search.search_id))
+        if search.comparison == "=":
+            at_place.append((own, search.search_id))
+
+    slices, places = [], range(2 * len(bounds) + 1)
+    for entries in filter(None, (from_place, up_to_place, at_place)):
+        keys, ids = zip(*sorted(entries))
+        starts = [0 if entries is from_place else bisect_left(keys, at) for at in places]
+        ends = [len(keys) if entries is up_to_place else bisect_right(keys, at) for at in places]
+        start, end = (F.coalesce(F.get(_array(edges), place), F.lit(0)) for edges in (starts, ends))
+        slices.append(F.slice(_array(ids), (start + 1).cast("int"), (end - start).cast("int")))
+    return slices
+
+
+def _cells(sales: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each sale once for every searched column in which it has a value, with that ``_POINT``."""
+    columns = sorted(row.column for row in searches.select("column").distinct().collect())
+    cells = [
+        f"'{name}', 0L, {name}" if isinstance(_FIELDS[name], Text) else f"'{name}', {_value(name)}, ''"
+        for name in columns
+    ] or ["'', bigint(NULL), ''"]
+    stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column, number, text)"
+    return sales.selectExpr("*", "true AS is_sale", stack).dropna(subset=_POINT)
+
+
+def _points(sales: DataFrame, searches: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Each distinct value or bound with its measures, their sums ``_so_far`` and ``_in_all``."""
+    points = union_all([_cells(sales, searches), searches.select(*_POINT)]).groupBy(*_POINT)
+    points = materialize(points.agg(*[m.alias(name) for name, m in measures.items()]), "points")
+    in_all = {f"{name}_in_all": F.sum(name) for name in measures}
+    so_far = {f"{name}_so_far": F.col(name) for name in measures}
+    points = with_group_totals(points, _POINT[:1], in_all)
+    return with_running(points, _POINT[:1], _POINT[1:], totals=so_far)
+
+
+def _stretches(measure: str) -> list[tuple[Column, Column, Column]]:
+    """Below, at and above a search's bound: whether it matches, and the running sum at both ends."""
+    so_far = F.col(f"{measure}_so_far")
+    edges = [F.lit(0), so_far - F.col(measure), so_far, F.col(f"{measure}_in_all")]
+    sides = [F.col("comparison").isin(signs) for signs in (_BELOW, _AT, _ABOVE)]
+    return list(zip(sides, edges, edges[1:]))
+
+
+def _matched(measure: str) -> Column:
+    return sum(F.when(holds, end - start).otherwise(0) for holds, start, end in _stretches(measure))
 
 
 def _join(sales: DataFrame, searches: DataFrame) -> DataFrame:
-    """Equality searches are a hash join on column and value, so their number hardly matters.
+    """Rank the fact's distinct values, and join each search to the ranks that it matches.
 
-    The others are joined by column and then compared.
+    Every rank has a sale, so there are no more such pairs than matches. Long stretches of ranks
+    are cut into pieces and spread over the tasks before they are spelled out.
     """
-    searches = materialize(searches.fillna({"bound_text": "", "bound_number": 0}), "searches")
-    stack = f"stack({len(SALE_FIELDS)}, {', '.join(map(_cell, SALE_FIELDS))})"
-    cells = sales.selectExpr("*", f"{stack} AS (column, text, number)")
-    cells = cells.where("text IS NOT NULL AND number IS NOT NULL")
-
-    exact = searches.where("comparison = '='").selectExpr(
-        "search_id", "column", "bound_text AS text", "bound_number AS number"
-    )
-    value, bound = F.struct("number", "text"), F.struct("bound_number", "bound_text")
-    comparison = F.col("comparison")
-    holds = [(comparison == sign) & test(value, bound) for sign, test in COMPARISONS.items()]
-    ranged = lookup(cells, searches.where("comparison != '='"), "column", "inner")
-    return union_all(
-        [
-            lookup(cells, exact, ["column", "text", "number"], "inner"),
-            ranged.where(reduce(operator.or_, holds)),
-        ]
+    piece = 10_000
+    ranks = materialize(_points(sales, searches, {"n": F.least(F.count("is_sale"), F.lit(1))}), "ranks")
+    stretches = [
+        F.when(holds, F.struct((start + 1).cast("bigint").alias("first"), end.alias("last")))
+        for holds, start, end in _stretches("n")
+    ]
+    wanted = (
+        lookup(searches, ranks, _POINT, "inner")
+        .select("search_id", "column", F.inline(F.array(*stretches)))
+        .where("first <= last")
+        .withColumn("start", F.explode(F.expr(f"sequence(first, last, {piece})")))
+        .repartition(shuffle_partitions(sales.sparkSession), "search_id", "start")
+        .withColumn("rank", F.explode(F.expr(f"sequence(start, least(last, start + {piece - 1}))")))
     )
+    ranked = ranks.where("n > 0").selectExpr(*_POINT, "n_so_far AS rank")
+    cells = lookup(_cells(sales, searches), ranked, _POINT, "inner")
+    wanted = materialize(wanted.select("search_id", "column", "rank"), "wanted-ranks")
+    return lookup(cells, wanted, ["column", "rank"], "inner")
