@@ -1,4 +1,9 @@
-"""Insert requests that stand or fall together, in batches."""
+"""Requests that stand or fall together, in batches.
+
+Requests with the same ``batch_id`` form a batch, and one without is a batch alone. Batches run
+whole, in order of ``first_seq``, their lowest ``seq``. One that is rolled back blocks nothing, so a
+corrected copy of it can commit later.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +14,19 @@ from pyspark.sql import functions as F
 
 from tillbook.changes.calls import known_parents, prepare_calls
 from tillbook.changes.findings import as_findings, stored_keys
-from tillbook.changes.journal import sale_journal
+from tillbook.changes.journal import as_journal, decide, sale_journal
+from tillbook.changes.trials import first_failures
 from tillbook.distributed.claims import losing_turns
 from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup
-from tillbook.schema import Star
+from tillbook.distributed.ordering import number_rows
+from tillbook.functions.measures import amount_sum, money_or_zero
+from tillbook.schema import DIMENSIONS, Requests, Star
 from tillbook.sources.scratch import materialize
 
 
 class BatchDecision(NamedTuple):
-    """``batches`` is ``(first_seq, batch_id, n_requests, committed)``.
+    """``batches`` starts with ``first_seq``, ``batch_id``, ``n_requests`` and ``committed``.
 
     ``journal`` has the requests of committed batches and the failing requests of the others, each
     with its ``first_seq``. Requests that were only pulled down by their batch leave no row.
@@ -28,12 +36,70 @@ class BatchDecision(NamedTuple):
     journal: DataFrame
 
 
-def decide_batches(star: Star, inserts: DataFrame) -> BatchDecision:
-    """Run the batches in order of their lowest ``seq``, committing those without any failure.
+def with_first_seq(requests: DataFrame) -> DataFrame:
+    lone = requests.withColumn("lone_seq", F.expr("if(batch_id IS NULL, seq, NULL)"))
+    placed = with_group_totals(lone, ["batch_id", "lone_seq"], {"first_seq": F.min("seq")})
+    return placed.drop("lone_seq")
+
+
+def decide_mixed_batches(star: Star, requests: DataFrame) -> BatchDecision:
+    """Decide batches of any ``kind`` of request, each of which sees the earlier ones of its batch.
 
-    Requests with the same ``batch_id`` form a batch, and one without is a batch alone. A batch that
-    is rolled back blocks no invoice ID, so a corrected copy of it can commit later.
+    The requests must have their ``first_seq``. ``batches`` also has ``failed_seq`` and
+    ``error_message`` for a batch's first failure, which alone is in the journal, and the batch's
+    net ``rows_change`` and ``amount_change``.
     """
+    requests = materialize(requests, "batched")
+    failures = materialize(first_failures(star, requests), "failures")
+    changes = _run_committed(star, lookup(requests, failures, "first_seq", "left_anti"))
+
+    images = changes.selectExpr("first_seq", "stack(2, before, -1, after, 1) AS (row, sign)")
+    effects = (
+        images.where("row IS NOT NULL")
+        .select("first_seq", "row.*", "sign")
+        .groupBy("first_seq")
+        .agg(F.sum("sign").alias("rows"), amount_sum("sign").alias("amount"))
+    )
+    batches = (
+        requests.groupBy("first_seq", "batch_id")
+        .agg(F.count("*").alias("n_requests"))
+        .join(failures, "first_seq", "left")
+        .join(effects, "first_seq", "left")
+        .select(
+            "first_seq",
+            "batch_id",
+            "n_requests",
+            F.col("seq").isNull().alias("committed"),
+            F.col("seq").alias("failed_seq"),
+            "error_message",
+            F.coalesce("rows", F.lit(0)).alias("rows_change"),
+            money_or_zero(F.col("amount")).alias("amount_change"),
+        )
+    )
+    return BatchDecision(batches, changes.unionByName(_refusals(requests, failures)))
+
+
+def _run_committed(star: Star, requests: DataFrame) -> DataFrame:
+    """The journal of requests that all succeed, from running them under numbers in batch order."""
+    numbered = number_rows(requests, ["first_seq", "seq"], "turn")
+    journal = decide(star, Requests.from_feed(numbered.withColumn("seq", F.col("turn"))))
+    turns = numbered.select("turn", "seq", "first_seq")
+    return materialize(journal.withColumnRenamed("seq", "turn").join(turns, "turn").drop("turn"), "journal")
+
+
+def _refusals(requests: DataFrame, failures: DataFrame) -> DataFrame:
+    sent_id, sent_name = F.col("invoice_id"), F.lit(None)
+    for dimension in DIMENSIONS:
+        is_member = F.col("kind") == dimension.kind
+        sent_id = F.when(is_member, F.col(dimension.id_column)).otherwise(sent_id)
+        sent_name = F.when(is_member, F.col(dimension.name_column)).otherwise(sent_name)
+    refused = requests.join(failures.drop("first_seq"), "seq")
+    sent = refused.withColumns({"sent_id": sent_id, "sent_name": sent_name})
+    return as_journal(sent, keep=["first_seq"])
+
+
+def decide_insert_batches(star: Star, inserts: DataFrame) -> BatchDecision:
+    """Decide batches of inserts, which must have their ``first_seq``. Every failure is journalled."""
     calls = _batch_calls(star, inserts)
     viable = F.expr("every(sound AND stored IS NULL AND uses = 1)")
     batches = calls.groupBy("first_seq", "batch_id").agg(
@@ -59,11 +125,8 @@ def decide_batches(star: Star, inserts: DataFrame) -> BatchDecision:
 
 
 def _batch_calls(star: Star, inserts: DataFrame) -> DataFrame:
-    """The calls with their batch's ``first_seq``, its ``uses`` of their key, and ``stored``."""
-    calls = prepare_calls({"insert": inserts}, known_parents(star), keep=["batch_id"])
+    """The calls with their batch's ``uses`` of their key, and whether it is ``stored``."""
+    calls = prepare_calls({"insert": inserts}, known_parents(star), keep=["batch_id", "first_seq"])
     calls = materialize(calls, "calls")
-    batch = ["batch_id", "lone_seq"]
-    placed = calls.withColumn("lone_seq", F.expr("if(batch_id IS NULL, seq, NULL)"))
-    placed = with_group_totals(placed, batch, {"first_seq": F.min("seq")})
-    placed = with_group_totals(placed, [*batch, "key"], {"uses": F.count("*")})
-    return materialize(lookup(placed, stored_keys(calls, star.sales), "key"), "calls")
+    counted = with_group_totals(calls, ["first_seq", "key"], {"uses": F.count("*")})
+    return materialize(lookup(counted, stored_keys(calls, star.sales), "key"), "calls")

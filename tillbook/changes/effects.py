@@ -1,6 +1,7 @@
 """What accepted changes do to a star: applying them, undoing them and tracing their history.
 
 ``changes`` is the accepted part of a journal, or a change log that any number of batches added to.
+Changes took effect in order of ``seq``, except that a batch ran as one at its ``first_seq``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tillbook.schema import CATEGORY, PAYMENT, REQUEST_KINDS, SALE_COLUMNS, Dime
 from tillbook.sources.snapshots import REMOVED, overlay
 
 _VALUE_COLUMNS = SALE_COLUMNS[1:]
-_STEP = f"find_in_set(kind, '{','.join(REQUEST_KINDS)}')"
+STEP = f"find_in_set(kind, '{','.join(REQUEST_KINDS)}')"
 
 
 def _touches(changes: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def _touches(changes: DataFrame) -> DataFrame:
         .selectExpr(
             "invoice_id",
             "kind",
+            "first_seq" if "first_seq" in changes.columns else "seq AS first_seq",
             "seq",
-            f"{_STEP} AS step",
+            f"{STEP} AS step",
             "if(before.invoice_id = invoice_id, before, NULL) AS before",
             "if(after.invoice_id = invoice_id, after, NULL) AS after",
         )
@@ -50,12 +52,12 @@ def _patch(changes: DataFrame, pick: str) -> DataFrame:
 
 def forward_patch(changes: DataFrame) -> DataFrame:
     """Each affected invoice ID as the last change left it: its row, or marked ``REMOVED``."""
-    return _patch(changes, "max_by(after, struct(seq, step))")
+    return _patch(changes, "max_by(after, struct(first_seq, seq, step))")
 
 
 def backward_patch(changes: DataFrame) -> DataFrame:
     """Each affected invoice ID as the first change found it: its row, or marked ``REMOVED``."""
-    return _patch(changes, "min_by(before, struct(seq, step))")
+    return _patch(changes, "min_by(before, struct(first_seq, seq, step))")
 
 
 def added_members(changes: DataFrame, dimension: Dimension) -> DataFrame:

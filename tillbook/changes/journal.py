@@ -72,14 +72,15 @@ def rejected(journal: DataFrame) -> DataFrame:
     return journal.where("error_message IS NOT NULL").drop("before", "after", "origin_id")
 
 
-def _as_journal(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def as_journal(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Outcomes with their error codes, in the journal's columns and those in ``keep``."""
     code = rules.error_code(F.col("kind"), F.col("error_message"))
     return conform(outcomes.withColumn("error_code", code), _JOURNAL_TYPES, keep)
 
 
 def _member_journal(star: Star, requests: DataFrame, dimension: Dimension) -> DataFrame:
     outcomes = decide_members(star.members(dimension), requests, dimension)
-    return materialize(_as_journal(outcomes), "journal")
+    return materialize(as_journal(outcomes), "journal")
 
 
 def sale_journal(findings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -113,4 +114,4 @@ def sale_journal(findings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "if(error_message IS NULL, found.origin_id, NULL) AS origin_id",
         )
     )
-    return _as_journal(outcomes, keep)
+    return as_journal(outcomes, keep)

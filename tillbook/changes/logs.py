@@ -86,7 +86,7 @@ def reject_table(journal: DataFrame, requests: Requests) -> DataFrame:
     for kind, table in requests.tables().items():
         pairs = ", ".join(f"'{field.name}', {field.name}" for field in REQUEST_FIELDS[kind])
         sent.append(table.selectExpr(f"'{kind}' AS kind", "seq", f"map({pairs}) AS arguments"))
-    return rejected(journal).join(union_all(sent), ["kind", "seq"])
+    return rejected(journal).join(union_all(sent), ["kind", "seq"], "left")
 
 
 def outcome_summary(journal: DataFrame) -> DataFrame:

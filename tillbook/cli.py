@@ -69,6 +69,23 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _apply_batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Commit or roll back each mixed batch of a data folder as one unit."""
+    feed = read_table(spark, args.data, "batch_requests")
+    maintenance.apply_mixed_batches(None, feed, args.store, batch=args.batch)
+
+
+def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a copy of the star without the sales that fail an audit."""
+    loading.cleanse_star(Snapshot(spark, args.store).star(), args.output)
+
+
+def _unload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the star as invoice files, and print their folder."""
+    exported = exports.export_invoice_files(Snapshot(spark, args.store).star(), args.output)
+    print(*exported.folders("invoice_files"))
+
+
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo the changes after a savepoint."""
     maintenance.roll_back(spark, args.store, args.savepoint)
@@ -95,7 +112,7 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the listing of the sales that match one comparison."""
     sales = Snapshot(spark, args.store).read("sales")
     matches = find_sales(sales, args.column, args.comparison, args.value)
-    exports.export_listing(sales_listing(matches), args.output)
+    exports.export_listing(sales_listing(matches, args.figures_right), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,6 +136,7 @@ _ARGUMENTS = {
     "--batch": {"required": True, "help": "name under which these requests are applied only once"},
     "--kinds": {"nargs": "+", "choices": REQUEST_KINDS, "default": REQUEST_KINDS},
     "--all-or-nothing": {"action": "store_true", "help": "change nothing if any request fails"},
+    "--figures-right": {"action": "store_true", "help": "right-align the figures"},
     "--extra-digits": {"type": int, "default": 0, "help": "widen the number masks"},
 }
 _COMMANDS = {
@@ -127,11 +145,14 @@ _COMMANDS = {
     "load": (_load, "delivery", "store"),
     "merge": (_merge, "delivery", "store"),
     "apply": (_apply, "data", "store", "--batch", "--kinds", "--all-or-nothing"),
+    "apply-batches": (_apply_batches, "data", "store", "--batch"),
+    "cleanse": (_cleanse, "store", "output"),
+    "unload": (_unload, "store", "output"),
     "rollback": (_rollback, "store", "savepoint"),
     "compact": (_compact, "store"),
     "run": (_run, "files", "store", "--header", "--date-pattern"),
     "export": (_export, "store", "output", "--extra-digits"),
-    "search": (_search, "store", "column", "comparison", "value", "output"),
+    "search": (_search, "store", "column", "comparison", "value", "output", "--figures-right"),
     "query": (_query, "name", "data", "output"),
 }
 

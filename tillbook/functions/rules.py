@@ -37,6 +37,8 @@ NAME_TAKEN = {
 
 # Failures of form, type or key. These carry no code.
 MALFORMED = "MALFORMED"
+INVALID_ENCODING = "INVALID_ENCODING"
+UNKNOWN_KIND = "UNKNOWN_KIND"
 INVALID_VALUE = "INVALID_VALUE"
 UNKNOWN_COLUMN = "UNKNOWN_COLUMN"
 UNKNOWN_COMPARISON = "UNKNOWN_COMPARISON"
@@ -75,6 +77,6 @@ def broken_columns(row: str | None = None) -> Column:
 
 def error_code(kind: Column, message: Column) -> Column:
     """The code that goes with refusing a request of this kind with this message."""
-    coded = ~message.isin(INVALID_VALUE, UNKNOWN_COLUMN, PRIMARY_KEY, FOREIGN_KEY)
+    coded = ~message.isin(UNKNOWN_KIND, INVALID_VALUE, UNKNOWN_COLUMN, PRIMARY_KEY, FOREIGN_KEY)
     update_breaks_rule = (kind == "update") & message.isin(*RULE_MESSAGES.values())
     return F.when(update_breaks_rule, UPDATE_BREAKS_RULE).when(coded, REFUSED)

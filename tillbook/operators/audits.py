@@ -9,9 +9,11 @@ from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordering import exact_quantiles, with_running
 from tillbook.functions.rules import breaches, broken_columns, first_broken_rule
-from tillbook.schema import SALE_COLUMNS
+from tillbook.schema import DIMENSIONS, SALE_COLUMNS, Star
 from tillbook.sources.scratch import materialize
 
+KEPT = "kept"
+
 
 def rule_audit(sales: DataFrame) -> DataFrame:
     """Per mall, the sales that break each value rule and those that break any."""
@@ -35,11 +37,13 @@ def name_variants(sales: DataFrame, column: str) -> DataFrame:
     """The names that differ from a commoner one only in case, outer spaces or Unicode form.
 
     Reports compare text exactly, so each such ``variant`` splits a group off its ``usual_name``.
+    The dotted and dotless i count as one letter, since Turkish pairs their cases differently.
     """
     names = sales.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("variant"))
     names = materialize(names.agg(F.count("*").alias("num_sales")), "names")
     usual = {"usual_name": F.expr("min_by(variant, struct(-num_sales, variant))")}
-    folded = names.withColumn("folded", F.collate(F.trim("variant"), "UNICODE_CI"))
+    one_i = F.regexp_replace(F.trim("variant"), "[Iiıİ]\N{COMBINING DOT ABOVE}?", "i")
+    folded = names.withColumn("folded", F.collate(one_i, "UNICODE_CI"))
     return (
         with_group_totals(folded, ["folded"], usual)
         .where("variant != usual_name")
@@ -74,6 +78,24 @@ def double_entries(sales: DataFrame) -> DataFrame:
     )
 
 
+def assign_audit_fates(star: Star) -> DataFrame:
+    """The fact with each sale's ``fate``: the first audit that it fails, or else ``KEPT``.
+
+    The audits are ``no_parent``, then ``bad_<column>`` for each value rule, then ``double_entry``,
+    which spares the entry with the lowest invoice ID. A null breaks no key or rule.
+    """
+    first_entry = {"first_invoice_id": F.min("invoice_id")}
+    sales, fates = with_group_totals(star.sales, SALE_COLUMNS[1:], first_entry), []
+    for dimension in DIMENSIONS:
+        column, known = dimension.id_column, f"known_{dimension.kind}"
+        sales = lookup(sales, star.members(dimension).selectExpr(column, f"true {known}"), column)
+        fates.append(F.when(F.col(column).isNotNull() & F.col(known).isNull(), "no_parent"))
+    fates += [F.when(broken, f"bad_{column}") for column, broken in breaches().items()]
+    repeats = "customer_id IS NOT NULL AND invoice_date IS NOT NULL AND first_invoice_id < invoice_id"
+    fates.append(F.when(F.expr(repeats), "double_entry").otherwise(KEPT))
+    return sales.select(*SALE_COLUMNS, F.coalesce(*fates).alias("fate"))
+
+
 def price_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     """Sales priced over ``spreads`` interquartile ranges outside their category's quartiles."""
     priced = sales.where("category_id IS NOT NULL AND price IS NOT NULL")

@@ -1,4 +1,4 @@
-"""The fixed-width text forms of the fact and of the twelve reports."""
+"""The fixed-width text forms of the fact, of searches and of the twelve reports."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.formatting import Cell, Layout, Mask, value_text
 from tillbook.operators.reports import REPORTS
+from tillbook.operators.search import check_searches, run_searches
 from tillbook.schema import SALE_FIELDS, Star
 
 
@@ -82,6 +83,17 @@ def sales_listing(sales: DataFrame, figures_right: bool = False) -> Listing:
     return Listing(layout.header, sales.select(sale_line(layout).alias("line")))
 
 
+def search_answers(sales: DataFrame, searches: DataFrame, figures_right: bool = False) -> Listing:
+    """``(search_id, invoice_id, line)`` for every match, or one line that says why there is none."""
+    layout, matches = sale_layout(figures_right), run_searches(sales, searches)
+    answered = matches.select("search_id").distinct()
+    excuses = check_searches(searches).join(answered, "search_id", "left_anti").selectExpr(
+        "search_id", "string(NULL)", "coalesce('Error: ' || reason, 'No records found.')"
+    )
+    lines = matches.select("search_id", "invoice_id", sale_line(layout).alias("line"))
+    return Listing(layout.header, lines.union(excuses))
+
+
 def report_listing(star: Star, number: int, extra_digits: int = 0) -> Listing:
     """A report as text, in its own order. ``extra_digits`` widens its masks for larger sums."""
     exact_means = {"decimals": 2} if number in _REPORTS_OF_MEANS else {}

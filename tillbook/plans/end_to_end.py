@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
 from tillbook.distributed.ordering import number_rows
-from tillbook.operators.listings import report_listing, sale_layout, sale_line
+from tillbook.operators.listings import report_listing, search_answers
 from tillbook.operators.reports import REPORTS, SORTED_REPORTS, in_common_form
-from tillbook.operators.search import check_searches, run_searches
-from tillbook.plans.importing import restage_lines
+from tillbook.plans.importing import report_hidden_files, restage_lines
 from tillbook.plans.loading import load_star, stage_star
 from tillbook.plans.maintenance import apply_requests
 from tillbook.schema import REQUEST_KINDS, Requests, Star
@@ -40,6 +39,7 @@ def files_to_reports(
 
     A second run continues after the last finished stage, or starts over if the files have changed.
     """
+    report_hidden_files(spark, folder, output)
     listing = "count(*) || ' files, digest ' || bit_xor(xxhash64(file_name, n_bytes, modified_at))"
     source = list_files(spark, folder).selectExpr(listing).first()[0] or "no files"
     lines = read_lines(spark, folder)
@@ -152,19 +152,10 @@ def _request_entries(changed: Snapshot) -> DataFrame:
 
 
 def _search_entries(star: Star, searches: DataFrame) -> DataFrame:
-    layout, checked = sale_layout(), check_searches(searches)
+    header, answers = search_answers(star.sales, searches)
     entries = partial(_entries, section="search", item="search_id")
-    matches = entries(run_searches(star.sales, searches), place="1", text=sale_line(layout))
-    matches = materialize(matches, "entries")
-    answered = matches.selectExpr("item AS search_id").distinct()
-    excuse = F.expr("coalesce('Error: ' || reason, 'No records found.')")
-    return union_all(
-        [
-            entries(checked, place="0", text=F.lit(layout.header)),
-            entries(checked.join(answered, "search_id", "left_anti"), place="1", text=excuse),
-            matches,
-        ]
-    )
+    titles = entries(searches, place="0", text=F.lit(header))
+    return titles.union(entries(answers, place="1", text=F.col("line")))
 
 
 def _report_entries(star: Star, number: int) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Writing listings as UTF-8 text: ``header.txt`` beside a folder ``lines`` of part files.
+"""Writing UTF-8 text: fixed-width listings, and invoice files that the import can read.
 
-Reading the parts in name order gives a sorted listing in its order. An export never replaces an
-earlier one, and the header is written last, so its presence shows that the lines are complete.
+A listing is ``header.txt`` beside a folder ``lines`` of part files. Reading the parts in name order
+gives a sorted listing in its order. A listing never replaces an earlier one, and the header is
+written last, so its presence shows that the lines are complete.
 """
 
 from __future__ import annotations
@@ -13,11 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
-from tillbook.operators.listings import Listing, report_listing
+from tillbook.operators.dimensions import to_flat
+from tillbook.operators.listings import Listing, report_listing, search_answers
 from tillbook.operators.reports import REPORTS
-from tillbook.schema import Star
+from tillbook.schema import STAGED_COLUMNS, Star
 from tillbook.session import concurrently
 from tillbook.sources.filesystem import FileSystem
+from tillbook.sources.flat_files import parse_lines, read_lines, why_unwritable, write_files
+from tillbook.sources.scratch import materialize
+from tillbook.sources.snapshots import Draft, Snapshot
 
 
 def export_listing(listing: Listing, folder: str) -> DataFrame:
@@ -39,3 +44,39 @@ def export_reports(
         return lines.select(F.lit(number).alias("report"), "line")
 
     return union_all(concurrently(star.sales.sparkSession, [partial(export, n) for n in numbers]))
+
+
+def export_searches(sales: DataFrame, searches: DataFrame, folder: str) -> DataFrame:
+    """Write each search's answer, figures right-aligned, and return ``search_answers``' rows.
+
+    Its lines go to ``<folder>/lines/search_id=<id>``, and its header likewise under ``headers``.
+    """
+    header, answers = search_answers(sales, searches, figures_right=True)
+    answers = materialize(answers, "answers")
+    answers.drop("invoice_id").write.partitionBy("search_id").text(f"{folder}/lines")
+    headers = searches.select("search_id", F.lit(header).alias("line"))
+    headers.write.partitionBy("search_id").text(f"{folder}/headers")
+    return answers
+
+
+def export_invoice_files(star: Star, output: str) -> Snapshot:
+    """Publish the fact, with names for its IDs, as the folder ``invoice_files``.
+
+    Invoices that the import wouldn't give back unchanged go whole to the table ``unexported``, with
+    a ``reason``. Both replace those of any earlier export under ``output``.
+    """
+    draft = Draft(star.sales.sparkSession, output)
+    flat = to_flat(star).withColumn("reason", why_unwritable())
+    steps = [
+        lambda: write_files(flat.where("reason IS NULL"), draft.new_folder("invoice_files")),
+        lambda: draft.replace("unexported", flat.where("reason IS NOT NULL")),
+    ]
+    concurrently(draft.spark, steps)
+    return draft.publish()
+
+
+def read_invoice_files(snapshot: Snapshot) -> DataFrame:
+    """The exported invoices as the import reads them."""
+    (folder,) = snapshot.folders("invoice_files")
+    parsed = parse_lines(read_lines(snapshot.spark, folder))
+    return parsed.where("NOT skipped").select(*STAGED_COLUMNS)

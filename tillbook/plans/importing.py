@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from hashlib import sha256
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import union_all
+from tillbook.distributed.joins import lookup, union_all
+from tillbook.distributed.ordering import number_rows
 from tillbook.functions.measures import amount_sum, money_or_zero
 from tillbook.schema import STAGED_COLUMNS
 from tillbook.sources.flat_files import (
     STANDARD_FORMAT,
     FileFormat,
+    hidden_files,
     list_files,
     parse_lines,
     read_lines,
@@ -20,6 +27,9 @@ from tillbook.sources.snapshots import Draft, Snapshot
 
 MAX_FILES_PER_RUN = 10_000
 
+_HIDDEN_FILES = "hidden files"
+_log = logging.getLogger(__name__)
+
 
 def stage_lines(draft: Draft, lines: DataFrame, form: FileFormat) -> dict[str, DataFrame]:
     """Add each of the ``(file_name, line_text, ...)`` lines to one of the three tables.
@@ -50,49 +60,24 @@ def import_lines(lines: DataFrame, output: str, form: FileFormat = STANDARD_FORM
     return draft.publish()
 
 
-def import_next_files(
+def import_archive(
     lines: DataFrame,
-    files: DataFrame,
     output: str,
     max_files: int = MAX_FILES_PER_RUN,
     form: FileFormat = STANDARD_FORMAT,
-) -> int:
-    """Import up to ``max_files`` of the ``files`` that aren't done yet, and return how many.
+    max_runs: int | None = None,
+) -> Snapshot:
+    """Import the files in a table of lines that no earlier run has, ``max_files`` to a run.
 
-    The table ``files`` records each finished file. It is published together with the file's rows,
-    so a run that stops at any point has either loaded a file and recorded it, or done neither.
+    The lines are dealt out to the runs once, so the table is scanned twice however many there are.
+    With ``max_runs``, the job stops early and leaves the other files to the next call.
     """
-    draft = Draft(lines.sparkSession, output)
-    waiting = files.select("file_name").distinct()
-    if "files" in draft:
-        waiting = waiting.join(draft.read("files"), "file_name", "left_anti")
-    with temporary_scratch(draft.spark):
-        chosen = materialize(waiting.orderBy("file_name").limit(max_files), "files")
-        names = [row.file_name for row in chosen.collect()]
-        if names:
-            added = stage_lines(draft, lines.where(F.col("file_name").isin(names)), form)
-            draft.append("files", _file_record(chosen, added))
-            draft.publish()
-    return len(names)
-
-
-def import_new_files(
-    lines: DataFrame,
-    files: DataFrame,
-    output: str,
-    max_files: int = MAX_FILES_PER_RUN,
-    form: FileFormat = STANDARD_FORMAT,
-) -> Snapshot:
-    """Repeat ``import_next_files`` until a run finds nothing new."""
-    while import_next_files(lines, files, output, max_files, form):
-        pass
-    draft = Draft(lines.sparkSession, output)
-    if "files" in draft:
-        return Snapshot(draft.spark, output, draft.version)
-    # There has never been a file. Readers still get the tables, empty.
-    empty = stage_lines(draft, lines.where(F.lit(False)), form)
-    draft.append("files", _file_record(empty["skipped"], empty))
-    return draft.publish()
+
+    def deal(runs: DataFrame) -> Callable[[int], DataFrame]:
+        dealt = materialize(lookup(lines, runs, "file_name", "inner"), "lines", partition_by="run")
+        return lambda run: dealt.where(F.col("run") == run).select(*lines.columns)
+
+    return _import_in_runs(lines.select("file_name"), deal, output, max_files, form, max_runs)
 
 
 def import_folder(
@@ -103,14 +88,64 @@ def import_folder(
     form: FileFormat = STANDARD_FORMAT,
 ) -> Snapshot:
     """Import the files of a folder that no earlier run has. Finished files aren't even opened."""
-    lines, files = read_lines(spark, folder), list_files(spark, folder)
-    return import_new_files(lines, files, output, max_files, form)
+    report_hidden_files(spark, folder, output)
+    files, lines = list_files(spark, folder), read_lines(spark, folder)
+
+    def deal(runs: DataFrame) -> Callable[[int], DataFrame]:
+        def lines_of(run: int) -> DataFrame:
+            names = [row.file_name for row in runs.where(F.col("run") == run).collect()]
+            return lines.where(F.col("file_name").isin(names))
+
+        return lines_of
+
+    return _import_in_runs(files.select("file_name"), deal, output, max_files, form, None)
+
+
+def report_hidden_files(spark: SparkSession, folder: str, output: str) -> None:
+    """Keep in ``unread_files`` the files that can't be imported until they are renamed."""
+    names, draft = hidden_files(spark, folder), Draft(spark, output)
+    digest = sha256("\n".join(names).encode()).hexdigest() if names else None
+    if names:
+        _log.warning("%d hidden files, such as %s, are listed in unread_files", len(names), names[0])
+    if digest != draft.marks.get(_HIDDEN_FILES):
+        rows = [(name, "HIDDEN_NAME") for name in names]
+        draft.replace("unread_files", spark.createDataFrame(rows, "file_name string, reason string"))
+        draft.publish({_HIDDEN_FILES: digest})
 
 
-def _file_record(files: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+def _import_in_runs(
+    files: DataFrame,
+    deal: Callable[[DataFrame], Callable[[int], DataFrame]],
+    output: str,
+    max_files: int,
+    form: FileFormat,
+    max_runs: int | None,
+) -> Snapshot:
+    """Give each waiting file a ``run``, and import the lines that ``deal`` finds for each run.
+
+    The table ``files`` records each finished file. It is published together with the file's rows,
+    so a job that stops at any point has either loaded a file and recorded it, or done neither.
+    """
+    spark = files.sparkSession
+    latest, waiting = Snapshot(spark, output), files.distinct()
+    if "files" in latest:
+        waiting = waiting.join(latest.read("files"), "file_name", "left_anti")
+    with temporary_scratch(spark):
+        numbered = number_rows(waiting, ["file_name"], "place")
+        # Even if there has never been a file, readers get the tables, empty.
+        n_runs = max(ceil(numbered.count() / max_files), "files" not in latest)
+        if n_runs:
+            lines_of = deal(numbered.selectExpr("file_name", f"(place - 1) DIV {max_files} AS run"))
+            for run in range(n_runs)[:max_runs]:
+                draft = Draft(spark, output)
+                draft.append("files", _file_record(stage_lines(draft, lines_of(run), form)))
+                latest = draft.publish()
+    return latest
+
+
+def _file_record(written: dict[str, DataFrame]) -> DataFrame:
     """Per file, what the written tables hold of it."""
     rows = [
-        files,
         written["skipped"].selectExpr("file_name", "'skipped' AS outcome"),
         written["quarantine"].selectExpr("file_name", "'rejected' AS outcome"),
         written["staging"].selectExpr("file_name", "'loaded' AS outcome", "quantity", "price"),

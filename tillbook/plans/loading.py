@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.distributed.membership import keep_matching
+from tillbook.operators.audits import KEPT, assign_audit_fates
 from tillbook.operators.deliveries import LOADED, assign_fates
 from tillbook.operators.dimensions import build_dimension, extend_dimension, to_fact, with_ids
 from tillbook.operators.integrity import count_bad_keys, primary_key_violations
 from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension, Star
 from tillbook.session import concurrently
-from tillbook.sources.layout import write_laid_out
+from tillbook.sources.layout import MONTH, month_of, write_laid_out
 from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot, overlay
 from tillbook.sources.tables import STAR_TABLES, read_star, table_path
 
-# Marks: the versions that applied named batches, and the last logged ``seq`` before a merge.
+# Marks: the named batches that were applied, the last logged change, a stream's last call, and the
+# last logged ``seq`` before a merge.
 BATCHES = "batches"
+LAST_CHANGE = "last change"
+LAST_CALL = "last call"
 MERGED_AFTER = "merged after"
 
+# The tables that record what became of requests. Each has the column ``first_seq``.
+HISTORY_TABLES = ("change_log", "rejects", "insert_batches", "batch_invoices", "mixed_batches")
+
 
 class BadKeys(Exception):
     """A star has null, repeated or parentless keys and was not published."""
@@ -134,8 +141,8 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
     draft = Draft(staged.sparkSession, output)
     with temporary_scratch(draft.spark):
         _stage_merge(draft, current_star(draft, star), staged)
-    if "change_log" in draft:
-        draft.marks[MERGED_AFTER] = draft.read("change_log").agg(F.max("seq")).first()[0]
+    if last_change := draft.marks.get(LAST_CHANGE):
+        draft.marks[MERGED_AFTER] = last_change[0]
     return draft.publish()
 
 
@@ -160,6 +167,24 @@ def _stage_merge(draft: Draft, star: Star, staged: DataFrame) -> None:
     )
 
 
+def cleanse_star(star: Star, output: str) -> Snapshot:
+    """Publish the star without the sales that fail an audit, or raise ``BadKeys``.
+
+    Those go whole, with their ``fate``, to ``quarantined_sales``. No value is repaired.
+    """
+    draft = Draft(star.sales.sparkSession, output)
+    _start_afresh(draft)
+    draft.forget("sales")
+    destination = F.when(F.col("fate") == KEPT, "sales").otherwise("quarantined_sales")
+    tables = {"sales": SALE_COLUMNS, "quarantined_sales": [*SALE_COLUMNS, "fate"]}
+    with temporary_scratch(draft.spark):
+        draft.append_split(assign_audit_fates(star), destination, tables)
+    draft.replace_all({dimension.kind: star.members(dimension) for dimension in DIMENSIONS})
+    if bad_keys := count_bad_keys(draft.star()):
+        raise BadKeys(bad_keys)
+    return draft.publish()
+
+
 def lay_out_sales(sales: DataFrame, output: str) -> Snapshot:
     """Publish a fact in the layout for lookups, in place of the one under ``output``."""
     draft = Draft(sales.sparkSession, output)
@@ -188,19 +213,33 @@ def current_star(draft: Draft, initial: Star | None) -> Star:
     return Star(**tables)
 
 
+def add_sales(draft: Draft, star: Star, new_sales: DataFrame) -> None:
+    """Add sales whose invoice IDs are known to be new to the current star's fact, without a join."""
+    if "sales" in draft:
+        draft.append("sales", _like_fact(draft, new_sales))
+    else:
+        draft.replace("sales", star.sales.unionByName(new_sales))
+
+
 def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:
-    """Apply a patch to the current star's fact, which is written whole only the first time."""
+    """Apply a patch to the current star's fact. One that is laid out for lookups stays so."""
     if "sales" in draft:
-        draft.upsert("sales", patch, ["invoice_id"])
+        rewrite = partial(write_laid_out, draft) if MONTH in draft.columns("sales") else None
+        draft.upsert("sales", _like_fact(draft, patch), ["invoice_id"], rewrite=rewrite)
     else:
         draft.replace("sales", overlay(star.sales, patch, ["invoice_id"]))
 
 
+def _like_fact(draft: Draft, sales: DataFrame) -> DataFrame:
+    if MONTH in draft.columns("sales"):
+        return sales.withColumn(MONTH, month_of(F.col("invoice_date")))
+    return sales
+
+
 def _start_afresh(draft: Draft) -> None:
     """A new star has no past: no batch has been applied to it, and nothing can be undone."""
-    draft.forget("change_log", "rejects", "insert_batches", "batch_invoices")
-    draft.forget("set_aside", "delivered", "merged")
-    for mark in (BATCHES, MERGED_AFTER):
+    draft.forget(*HISTORY_TABLES, "set_aside", "delivered", "merged", "quarantined_sales")
+    for mark in (BATCHES, LAST_CHANGE, LAST_CALL, MERGED_AFTER):
         draft.marks.pop(mark, None)
 
 

@@ -1,7 +1,8 @@
 """Applying change requests to a published star, and taking them back.
 
 Next to the star, these jobs keep the tables ``change_log`` and ``rejects``. All five are published
-together, so the logs always describe exactly the star that readers see.
+together, so the logs always describe exactly the star that readers see. In both logs, ``first_seq``
+says when a request ran: at its own ``seq``, or at the lowest of the batch that it ran with.
 """
 
 from __future__ import annotations
@@ -10,54 +11,108 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.changes.batches import decide_batches
+from tillbook.changes.batches import decide_insert_batches, decide_mixed_batches, with_first_seq
 from tillbook.changes.calls import SALE_KINDS
-from tillbook.changes.effects import added_members, backward_patch, forward_patch, undo_changes
+from tillbook.changes.effects import (
+    STEP,
+    added_members,
+    backward_patch,
+    forward_patch,
+    undo_changes,
+)
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.changes.logs import change_log, reject_table
 from tillbook.distributed.joins import union_all
 from tillbook.distributed.membership import keep_matching
-from tillbook.plans.loading import BATCHES, MERGED_AFTER, current_star, patch_sales
-from tillbook.schema import DIMENSIONS, Requests, Star
+from tillbook.plans.loading import (
+    BATCHES,
+    HISTORY_TABLES,
+    LAST_CALL,
+    LAST_CHANGE,
+    MERGED_AFTER,
+    add_sales,
+    current_star,
+    patch_sales,
+)
+from tillbook.schema import DIMENSIONS, REQUEST_KINDS, Requests, Star
 from tillbook.session import concurrently
 from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot
 
+# The lowest and highest ``first_seq`` of some requests, or nothing if there were none.
+Span = list[int]
 
-def stage_journal(draft: Draft, star: Star, requests: Requests, journal: DataFrame) -> None:
+
+class OutOfOrder(ValueError):
+    """Requests arrived that belong before some that were already applied."""
+
+
+def stage_journal(draft: Draft, star: Star, requests: Requests, journal: DataFrame) -> Span:
     """Write to the draft the tables that the journal changes, its log entries and its rejects.
 
     Requests for a dimension never touch the fact. A fact is never published without its dimensions.
+    The log must stay in call order to be undone, so earlier changes raise ``OutOfOrder``.
     """
+    if "first_seq" not in journal.columns:
+        journal = journal.withColumn("first_seq", F.col("seq"))
     changes, kinds = accepted(journal), requests.tables()
-    changes_fact = any(kind in kinds for kind in SALE_KINDS)
-    writes = [
+    sale_kinds = [kind for kind in SALE_KINDS if kind in kinds]
+    steps = [
+        lambda: _follow_last_change(draft, journal),
         lambda: draft.append("change_log", change_log(journal, kinds)),
         lambda: draft.append("rejects", reject_table(journal, requests)),
     ]
-    if changes_fact:
-        writes.append(lambda: patch_sales(draft, star, forward_patch(changes)))
+    if sale_kinds == ["insert"]:
+        inserted = changes.where("kind = 'insert'").select("after.*")
+        steps.append(lambda: add_sales(draft, star, inserted))
+    elif sale_kinds:
+        steps.append(lambda: patch_sales(draft, star, forward_patch(changes)))
     for dimension in DIMENSIONS:
-        if dimension.kind in kinds or (changes_fact and dimension.kind not in draft):
+        if dimension.kind in kinds or (sale_kinds and dimension.kind not in draft):
             members = star.members(dimension).unionByName(added_members(changes, dimension))
-            writes.append(partial(draft.replace, dimension.kind, members))
-    concurrently(draft.spark, writes)
+            steps.append(partial(draft.replace, dimension.kind, members))
+    return concurrently(draft.spark, steps)[0]
+
+
+def _follow_last_change(draft: Draft, journal: DataFrame) -> Span:
+    change = f"if(error_message IS NULL, array(first_seq, {STEP}), NULL)"
+    *span, first, last = journal.selectExpr(
+        "min(first_seq)", "max(first_seq)", f"min({change})", f"max({change})"
+    ).first()
+    if first:
+        logged = draft.marks.get(LAST_CHANGE)
+        if logged and first <= logged:
+            raise OutOfOrder(f"seq {first[0]} can't be applied after seq {logged[0]}")
+        draft.marks[LAST_CHANGE] = last
+    return [] if None in span else span
 
 
 def publish_once(
-    spark: SparkSession, output: str, batch: str, stage: Callable[[Draft], None]
+    spark: SparkSession,
+    output: str,
+    batch: str,
+    stage: Callable[[Draft, int | None], Span | None],
 ) -> Snapshot:
-    """Stage and publish a named batch, unless ``output`` records that this was done before."""
+    """Stage and publish a named batch, unless ``output`` records that this was done before.
+
+    If a rollback undid only part of the batch, ``stage`` also gets the savepoint to go on from.
+    """
     draft = Draft(spark, output)
-    done = draft.marks.get(BATCHES, {})
-    if batch in done:
+    batches = draft.marks.get(BATCHES, {})
+    earlier = batches.get(batch, {"span": [], "is_whole": False})
+    if earlier["is_whole"]:
         return Snapshot(spark, output, draft.version)
     with temporary_scratch(spark):
-        stage(draft)
-    return draft.publish({BATCHES: {**done, batch: draft.version + 1}})
+        ends = earlier["span"] + (stage(draft, max(earlier["span"], default=None)) or [])
+    record = {"span": ends[:1] + ends[-1:], "is_whole": True}
+    return draft.publish({BATCHES: {**batches, batch: record}})
+
+
+def _is_after(column: str, savepoint: int | None) -> Column:
+    return F.lit(True) if savepoint is None else F.col(column) > savepoint
 
 
 def apply_requests(
@@ -71,12 +126,14 @@ def apply_requests(
     refusal leaves the star and its log unchanged.
     """
 
-    def stage(draft: Draft) -> None:
+    def stage(draft: Draft, savepoint: int | None) -> Span:
+        is_due = _is_after("seq", savepoint)
+        due = Requests(**{kind: rows.where(is_due) for kind, rows in requests.tables().items()})
         before = current_star(draft, star)
-        journal = decide(before, requests)
+        journal = decide(before, due)
         if all_or_nothing and not rejected(journal).isEmpty():
             journal = journal.where("error_message IS NOT NULL")
-        stage_journal(draft, before, requests, journal)
+        return stage_journal(draft, before, due, journal)
 
     return publish_once(requests.spark, output, batch, stage)
 
@@ -89,23 +146,40 @@ def apply_insert_batches(
     The table ``insert_batches`` records the outcome of each, and ``batch_invoices`` what it added.
     """
 
-    def stage(draft: Draft) -> None:
+    def stage(draft: Draft, savepoint: int | None) -> Span:
         before = current_star(draft, star)
-        batches, journal = decide_batches(before, inserts)
-        requests = Requests(insert=inserts)
+        due = with_first_seq(inserts).where(_is_after("first_seq", savepoint))
+        batches, journal = decide_insert_batches(before, due)
         invoices = accepted(journal).select("first_seq", "after.invoice_id")
-        concurrently(
-            draft.spark,
-            [
-                lambda: stage_journal(draft, before, requests, journal.drop("first_seq")),
-                lambda: draft.append("insert_batches", batches),
-                lambda: draft.append("batch_invoices", invoices),
-            ],
-        )
+        steps = [
+            lambda: stage_journal(draft, before, Requests(insert=inserts), journal),
+            lambda: draft.append("insert_batches", batches),
+            lambda: draft.append("batch_invoices", invoices),
+        ]
+        return concurrently(draft.spark, steps)[0]
 
     return publish_once(inserts.sparkSession, output, batch, stage)
 
 
+def apply_mixed_batches(star: Star | None, feed: DataFrame, output: str, *, batch: str) -> Snapshot:
+    """Like ``apply_requests`` for a feed of any ``kind`` that commits or rolls back by ``batch_id``.
+
+    The table ``mixed_batches`` records the outcome of each, and ``rejects`` its first failure.
+    """
+
+    def stage(draft: Draft, savepoint: int | None) -> Span:
+        before = current_star(draft, star)
+        due = with_first_seq(feed).where(_is_after("first_seq", savepoint))
+        batches, journal = decide_mixed_batches(before, due)
+        steps = [
+            lambda: stage_journal(draft, before, Requests.from_feed(feed), journal),
+            lambda: draft.append("mixed_batches", batches),
+        ]
+        return concurrently(draft.spark, steps)[0]
+
+    return publish_once(feed.sparkSession, output, batch, stage)
+
+
 def read_insert_batches(snapshot: Snapshot) -> DataFrame:
     """Each insert batch with ``rows_added``, the number of its invoices that the fact holds."""
     invoices, batches = snapshot.read("batch_invoices"), snapshot.read("insert_batches")
@@ -123,27 +197,42 @@ def savepoint_before(requests: Requests, moment: datetime) -> int | None:
 
 
 def roll_back(spark: SparkSession, output: str, savepoint: int | None) -> Snapshot:
-    """Undo every logged change with a ``seq`` above the savepoint, or all of them for ``None``.
+    """Undo every request that ran after the savepoint, a ``seq``, or all of them for ``None``.
 
     The log's images of earlier rows are all that this needs, so no request is run again, and only
-    the restored rows are written. Undone changes leave the log; a second rollback finds none.
-    ``seq`` must have grown from batch to batch. A merge isn't logged, so nothing before one can be
-    undone.
+    the restored rows are written. A batch that committed as one stays or goes as one. Undone
+    requests leave the logs and can be applied again; a second rollback finds none. A merge isn't
+    logged, so nothing before one can be undone.
     """
     draft = Draft(spark, output)
     sealed = draft.marks.get(MERGED_AFTER)
     if sealed is not None and (savepoint is None or savepoint < sealed):
         raise ValueError(f"a delivery was merged after seq {sealed}; earlier changes must stay")
-    log = draft.read("change_log")
-    is_later = F.lit(True) if savepoint is None else F.col("seq") > savepoint
-    undone, star = log.where(is_later), draft.star()
+    is_later = _is_after("first_seq", savepoint)
+    undone, star = draft.read("change_log").where(is_later), draft.star()
     restored = undo_changes(star, undone)
-    concurrently(
-        spark,
-        [
-            lambda: patch_sales(draft, star, backward_patch(undone)),
-            lambda: draft.replace("change_log", log.where(~is_later)),
-            *[partial(draft.replace, d.kind, restored.members(d)) for d in DIMENSIONS],
-        ],
-    )
-    return draft.publish()
+    tables = {name: draft.read(name).where(~is_later) for name in HISTORY_TABLES if name in draft}
+    tables |= {dimension.kind: restored.members(dimension) for dimension in DIMENSIONS}
+    last_change = tables["change_log"].selectExpr(f"max(array(first_seq, {STEP}))")
+    steps = [
+        lambda: patch_sales(draft, star, backward_patch(undone)),
+        lambda: draft.replace_all(tables),
+        lambda: draft.marks.update({LAST_CHANGE: last_change.first()[0]}),
+    ]
+    concurrently(spark, steps)
+    return draft.publish(_rewound(draft.marks, savepoint))
+
+
+def _rewound(marks: dict, savepoint: int | None) -> dict:
+    """The record of named batches, and a stream's last call, as of the savepoint."""
+    batches = {}
+    for name, record in marks.get(BATCHES, {}).items():
+        ends_kept = [end for end in record["span"] if savepoint is not None and end <= savepoint]
+        if ends_kept == record["span"]:
+            batches[name] = record
+        elif ends_kept:
+            batches[name] = {"span": [ends_kept[0], savepoint], "is_whole": False}
+    last_call = marks.get(LAST_CALL)
+    if last_call:
+        last_call = None if savepoint is None else min(last_call, [savepoint, len(REQUEST_KINDS)])
+    return {BATCHES: batches, LAST_CALL: last_call}

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.membership import keep_matching
 from tillbook.functions.measures import amount_sum, price_sum, year_label
 from tillbook.plans.maintenance import publish_once
-from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
 
 _MALL_YEAR = ["year", "shopping_mall"]
@@ -21,22 +19,14 @@ def accumulate(
     table: str,
     delta: DataFrame,
     keys: Sequence[str],
-    merge: Mapping[str, Callable[[str], Column]] | None = None,
+    merge: Mapping[str, str] | None = None,
 ) -> None:
-    """Fold partial totals, one row per key, into a table. Only those keys are written.
+    """Add partial totals, one row per key, to a table without reading it.
 
-    Columns are summed, except those for which ``merge`` names another aggregate.
+    Columns are summed, except those for which ``merge`` names another SQL aggregate.
     """
-    if table in draft:
-        delta = materialize(delta, "delta")
-        measures = [name for name in delta.columns if name not in keys]
-        delta = (
-            keep_matching(draft.read(table), delta.select(*keys))
-            .unionByName(delta)
-            .groupBy(*keys)
-            .agg(*[(merge or {}).get(name, F.sum)(name).alias(name) for name in measures])
-        )
-    draft.upsert(table, delta, keys)
+    sums = {name: "sum" for name in delta.columns if name not in keys}
+    draft.upsert(table, delta, keys, totals={**sums, **(merge or {})})
 
 
 def _signed_totals(sales: DataFrame) -> DataFrame:
@@ -69,7 +59,7 @@ def refresh_mall_totals(changes: DataFrame, output: str, *, batch: str) -> Snaps
         changes.sparkSession,
         output,
         f"{batch} in mall totals",
-        lambda draft: accumulate(draft, "mall_totals", delta, _MALL_YEAR),
+        lambda draft, _: accumulate(draft, "mall_totals", delta, _MALL_YEAR),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import baskets, customers, sketches, trends
 from tillbook.queries.sql_parts import AMOUNT, YEAR
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import scratch_path
+from tillbook.sources.snapshots import publish_table
 from tillbook.sources.tables import read_star, read_table
 
 
@@ -189,9 +190,12 @@ SELECT shopping_mall, n_customers, min(other) AS area, count(*) AS area_size
 FROM reached GROUP BY ALL"""
 
 
-def approx_customers_by_mall_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per mall and month, per mall and in all, from stored sketches."""
-    stored = materialize(sketches.customer_sketches(_sales(spark, data_dir)), "customer-sketches")
+def approx_customers_by_mall_month(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Distinct customers per mall and month, per mall and in all, from ``customer_sketches``."""
+    summaries = sketches.customer_sketches(_sales(spark, data_dir))
+    stored = publish_table(summaries, output or scratch_path(spark, "sketches"), "customer_sketches")
     return sketches.estimate_customers(stored)
 
 

@@ -18,7 +18,7 @@ from tillbook.queries.sql_parts import DECIDED_INSERTS, FACT_COLUMNS, printed
 from tillbook.schema import CATEGORY, PAYMENT, Dimension
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, scratch_path
-from tillbook.sources.snapshots import Snapshot
+from tillbook.sources.snapshots import Snapshot, publish_table
 from tillbook.sources.tables import read_requests, read_star, read_table
 
 SAVEPOINT_TIME = datetime(2025, 1, 15)
@@ -178,6 +178,19 @@ def apply_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.read_insert_batches(published)
 
 
+def all_or_nothing_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """For each batch of mixed requests, whether it committed, and its first failure or its effect."""
+    published = maintenance.apply_mixed_batches(
+        read_star(spark, data_dir),
+        read_table(spark, data_dir, "batch_requests"),
+        output or scratch_path(spark, "star"),
+        batch=data_dir,
+    )
+    return published.read("mixed_batches")
+
+
 def replay_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after all five kinds of request have run in one call order."""
     return _applied(spark, data_dir).read("sales")
@@ -194,10 +207,13 @@ def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_summary(_journal(spark, data_dir))
 
 
-def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every sale under all requests, written as a table and read back."""
+def invoice_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every version of every sale under all requests, published as ``version_history``."""
     sales, changes = read_table(spark, data_dir, "invoices"), accepted(_journal(spark, data_dir))
-    return materialize(effects.version_history(sales, changes), "history")
+    history = effects.version_history(sales, changes)
+    return publish_table(history, output or scratch_path(spark, "history"), "version_history")
 
 
 def invoice_key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

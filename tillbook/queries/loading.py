@@ -6,17 +6,20 @@ from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
 from tillbook.distributed.membership import annotate_matching
-from tillbook.operators import deliveries
+from tillbook.operators import audits, deliveries
 from tillbook.operators.dimensions import build_dimension, to_fact, to_flat
-from tillbook.plans import end_to_end, importing, loading
+from tillbook.plans import end_to_end, exports, importing, loading
 from tillbook.queries import reports
 from tillbook.queries.sql_parts import (
     AMOUNT,
     FACT_COLUMNS,
     FLAT_COLUMNS,
+    HAS_CATEGORY,
+    HAS_PAYMENT,
     NAMED_INVOICES,
     PARSED_LINES,
     loadable,
@@ -57,12 +60,12 @@ FROM ({PARSED_LINES}) WHERE outcome NOT IN ('skipped', 'loaded')"""
 
 
 def resume_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of files after importing them in runs of at most half, until none is new."""
-    lines = read_table(spark, data_dir, "import_lines")
-    files = lines.select("file_name").distinct()
-    per_run = min(ceil(files.count() / 2), importing.MAX_FILES_PER_RUN)
-    imported = importing.import_new_files(lines, files, scratch_path(spark, "import"), per_run)
-    return imported.read("files")
+    """The record of files after an import that stops early, one that finishes and an idle one."""
+    lines, output = read_table(spark, data_dir, "import_lines"), scratch_path(spark, "import")
+    half = ceil(lines.select("file_name").distinct().count() / 2)
+    importing.import_archive(lines, output, min(half, importing.MAX_FILES_PER_RUN) or 1, max_runs=1)
+    importing.import_archive(lines, output)
+    return importing.import_archive(lines, output).read("files")
 
 
 RESUME_IMPORT_SQL = f"""
@@ -170,6 +173,47 @@ FROM incoming
 UNION ALL SELECT *, 'kept' FROM ({NAMED_INVOICES}) ANTI JOIN incoming USING (invoice_id)"""
 
 
+def cleanse_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every stored sale with its fate, after publishing a star without those that fail an audit."""
+    star = read_star(spark, data_dir)
+    cleansed = loading.cleanse_star(star, output or scratch_path(spark, "star"))
+    kept = cleansed.read("sales").withColumn("fate", F.lit(audits.KEPT))
+    return kept.union(cleansed.read("quarantined_sales"))
+
+
+CLEANSE_STAR_SQL = f"""
+SELECT {FACT_COLUMNS}, CASE
+    WHEN category_id IS NOT NULL AND NOT {HAS_CATEGORY}
+        OR payment_method_id IS NOT NULL AND NOT {HAS_PAYMENT} THEN 'no_parent'
+    WHEN gender NOT IN ('Male', 'Female') THEN 'bad_gender'
+    WHEN age NOT BETWEEN 0 AND 100 THEN 'bad_age'
+    WHEN quantity <= 0 THEN 'bad_quantity'
+    WHEN price <= 0 THEN 'bad_price'
+    WHEN customer_id IS NOT NULL AND invoice_date IS NOT NULL
+        AND row_number() OVER (PARTITION BY {", ".join(SALE_COLUMNS[1:])} ORDER BY invoice_id) > 1
+        THEN 'double_entry'
+    ELSE 'kept' END AS fate
+FROM invoices"""
+
+
+def export_flat_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The star, written as comma-separated invoice files and read back as the import would."""
+    output = output or scratch_path(spark, "export")
+    return exports.read_invoice_files(exports.export_invoice_files(read_star(spark, data_dir), output))
+
+
+EXPORT_FLAT_FILE_SQL = rf"""
+SELECT invoice_id, nullif(customer_id, '') AS customer_id, nullif(gender, '') AS gender, age,
+    nullif(category, '') AS category, quantity, price, nullif(payment_method, '') AS payment_method,
+    invoice_date, nullif(shopping_mall, '') AS shopping_mall
+FROM ({NAMED_INVOICES})
+WHERE (strlen(invoice_id) NOT BETWEEN 1 AND 7 OR strlen(customer_id) > 7 OR strlen(gender) > 6
+    OR strlen(category) > 15 OR strlen(payment_method) > 11 OR strlen(shopping_mall) > 25
+    OR age NOT BETWEEN -999 AND 999 OR quantity NOT BETWEEN -9999 AND 9999
+    OR year(invoice_date) NOT BETWEEN 1 AND 9999
+    OR regexp_matches(concat({FLAT_COLUMNS}), '[\r\n]')) IS NOT TRUE"""
+
+
 def file_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve reports on a star that is imported and loaded from the invoice files."""
     published = end_to_end.lines_to_reports(

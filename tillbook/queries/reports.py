@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import age_group, decade_group
 from tillbook.operators import reports, search
 from tillbook.operators.listings import AMOUNT_REPORTS, COUNT_REPORTS, sales_listing
-from tillbook.plans.exports import export_listing, export_reports
+from tillbook.plans.exports import export_listing, export_reports, export_searches
 from tillbook.queries import sql_parts
 from tillbook.queries.sql_parts import AGE_GROUP, AMOUNT, FACT_COLUMNS, YEAR
 from tillbook.schema import SALE_COLUMNS
@@ -148,10 +148,10 @@ SELECT invoice_id, age, {AGE_GROUP} AS age_group, decade || ' - ' || (decade + 9
 FROM (SELECT *, floor(age / 10)::BIGINT * 10 AS decade FROM invoices)"""
 
 
-def retrieve_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that match each saved search. Refused searches are written out with a reason."""
+def retrieve_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The sales that match each saved search. Refused ones go to ``output`` with a reason."""
     searches = read_table(spark, data_dir, "search_requests")
-    refusals = scratch_path(spark, "refused-searches")
+    refusals = output or scratch_path(spark, "refused-searches")
     search.refused_searches(searches).write.parquet(refusals)
     logging.getLogger(__name__).info("refused searches are listed in %s", refusals)
     return search.run_searches(read_table(spark, data_dir, "invoices"), searches)
@@ -192,7 +192,8 @@ SEARCH_SUMMARY_SQL = f"""
 SELECT search_id,
     CASE WHEN readable IS NULL THEN 'UNKNOWN_COLUMN'
          WHEN coalesce(comparison, '') NOT IN ('=', '!=', '<>', '^=', '<', '<=', '>', '>=')
-         THEN 'UNKNOWN_COMPARISON' WHEN NOT readable THEN 'INVALID_VALUE' END AS reason,
+         THEN 'UNKNOWN_COMPARISON'
+         WHEN search_value <> '' AND NOT readable THEN 'INVALID_VALUE' END AS reason,
     count(invoice_id) AS n_matches, sum({AMOUNT}) AS amount
 FROM (SELECT *, CASE {sql_parts.ascii_lower("column_name")} {_READABLE} END AS readable
       FROM search_requests)
@@ -214,11 +215,29 @@ def _right(value: str, width: int) -> str:
     return _left(value, width, "lpad")
 
 
-_SALE_LINE = " || ".join(
-    _left(sql_parts.printed(column), width)
-    for column, width in zip(SALE_COLUMNS, (8, 9, 7, 4, 9, 9, 10, 15, 13, 25))
-)
-EXPORT_SALES_LINES_SQL = f"SELECT {_SALE_LINE} AS line FROM invoices"
+def _sale_line(*to_right: str) -> str:
+    return " || ".join(
+        (_right if column in to_right else _left)(sql_parts.printed(column), width)
+        for column, width in zip(SALE_COLUMNS, (8, 9, 7, 4, 9, 9, 10, 15, 13, 25))
+    )
+
+
+EXPORT_SALES_LINES_SQL = f"SELECT {_sale_line()} AS line FROM invoices"
+
+
+def export_search_listings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each saved search's listing with right-aligned figures, or the reason why it has none."""
+    sales, searches = (read_table(spark, data_dir, t) for t in ("invoices", "search_requests"))
+    return export_searches(sales, searches, output or scratch_path(spark, "search-listings"))
+
+
+EXPORT_SEARCH_LISTINGS_SQL = f"""
+SELECT search_id, invoice_id, {_sale_line("age", "category_id", "quantity", "price")} AS line
+FROM ({RETRIEVE_SALES_SQL})
+UNION ALL SELECT search_id, NULL, coalesce('Error: ' || reason, 'No records found.')
+FROM ({SEARCH_SUMMARY_SQL}) WHERE n_matches = 0"""
 
 
 def export_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,10 @@ REQUEST_FIELDS: dict[str, tuple[Field, ...]] = {
 REQUEST_KINDS = tuple(REQUEST_FIELDS)
 
 
+def request_columns(kind: str) -> list[str]:
+    return ["seq", *[field.name for field in REQUEST_FIELDS[kind]], "requested_at"]
+
+
 def typed_schema(fields: Iterable[Field]) -> str:
     """The schema of rows that hold the fields in their declared types."""
     return ", ".join(f"{field.name} {field.spark_type}" for field in fields)
@@ -157,6 +161,16 @@ class Requests:
         if not self.tables():
             raise ValueError("at least one kind of request is needed")
 
+    @classmethod
+    def from_feed(cls, feed: DataFrame, kinds: Iterable[str] = REQUEST_KINDS) -> Requests:
+        """Split one table of requests by its column ``kind``."""
+        return cls(
+            **{
+                kind: feed.where(feed["kind"] == kind).select(*request_columns(kind))
+                for kind in kinds
+            }
+        )
+
     @property
     def spark(self) -> SparkSession:
         return next(iter(self.tables().values())).sparkSession

@@ -7,14 +7,17 @@ fields are given their declared types.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.formatting import date_text
 from tillbook.functions.parsing import coerce
-from tillbook.functions.rules import INVALID_VALUE, MALFORMED
-from tillbook.schema import STAGED_COLUMNS, STAGED_FIELDS, Date, Field
+from tillbook.functions.rules import INVALID_ENCODING, INVALID_VALUE, MALFORMED, PRIMARY_KEY
+from tillbook.schema import STAGED_COLUMNS, STAGED_FIELDS, Date, Field, Number, Text
+from tillbook.sources.filesystem import FileSystem
 
 HEADER = ",".join(STAGED_COLUMNS)
 
@@ -24,8 +27,12 @@ _FIELD = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^,"\r\n]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGED_COLUMNS) - 1}}}\z"
 _CONTENT_AND_COMMA = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^,]*+)),'
 
-# Text that a file would not give back unchanged: line ends, and a leading byte order mark.
-_ALTERED_BY_FILES = r"[\r\n]|\A\x{FEFF}"
+# Text that a file would not give back unchanged: a line feed, and a leading byte order mark.
+_ALTERED_BY_FILES = r"\n|\A\x{FEFF}"
+# What writers leave beside their data, and the partition folders that Spark reads after all.
+_NOT_HIDDEN_DATA = re.compile(
+    r"_SUCCESS|_temporary|_(started|committed)_.*|_(common_|spark_)?metadata|\..*\.crc|_.*=.*"
+)
 
 
 @dataclass(frozen=True)
@@ -47,12 +54,31 @@ STANDARD_FORMAT = FileFormat()
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_text)`` for every line. A filter on the name skips whole files."""
-    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "value AS line_text"
+    """``(file_name, line_text, raw_bytes)`` for every line. A filter on the name skips whole files.
+
+    Lines end in LF or CRLF; a lone CR is part of its line. ``raw_bytes`` is filled only for a line
+    that isn't UTF-8, whose text then has replacement characters.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    without_cr = "string(substring(binary(value), 1, octet_length(value) - 1))"
+    return lines.selectExpr(
+        "_metadata.file_path AS file_name", rf"if(endswith(value, '\r'), {without_cr}, value) AS line"
+    ).selectExpr(
+        "file_name",
+        "make_valid_utf8(line) AS line_text",
+        "if(is_valid_utf8(line), NULL, binary(line)) AS raw_bytes",
     )
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders that Spark won't open because their names start with ``_`` or ``.``.
+
+    Markers such as ``_SUCCESS`` and checksums don't count.
+    """
+    found = FileSystem(spark, folder).find(folder, "[_.]*")
+    return sorted(path for path in found if not _NOT_HIDDEN_DATA.fullmatch(path.rpartition("/")[2]))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, n_bytes, modified_at)`` for every file with content, without opening any."""
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
@@ -66,9 +92,42 @@ def restore_files(archive: DataFrame, folder: str) -> DataFrame:
     The rare lines that a text file can't hold are passed on directly, so none is lost or changed.
     """
     fragile = F.col("line_text").rlike(_ALTERED_BY_FILES)
-    archive.where(~fragile).select("line_text").write.text(folder)
-    lines = read_lines(archive.sparkSession, folder)
-    return lines.unionByName(archive.where(fragile).select(*lines.columns))
+    archive.where(~fragile).select("line_text").write.text(folder, lineSep="\r\n")
+    direct = archive.where(fragile).selectExpr("file_name", "line_text", "binary(NULL) AS raw_bytes")
+    return read_lines(archive.sparkSession, folder).unionByName(direct)
+
+
+def why_unwritable() -> Column:
+    """Why no line can hold a typed flat row as it is, or null if one can."""
+    texts = F.concat_ws("", *[field.name for field in STAGED_FIELDS if isinstance(field, Text)])
+    return F.coalesce(
+        F.when(texts.contains("\r") | texts.contains("\n"), MALFORMED),
+        *[F.when(_overflows(field), INVALID_VALUE) for field in STAGED_FIELDS],
+        F.when(F.col("invoice_id") == "", PRIMARY_KEY),
+    )
+
+
+def _overflows(field: Field) -> Column:
+    value = F.col(field.name)
+    if isinstance(field, Text):
+        return F.octet_length(value) > field.max_bytes
+    if isinstance(field, Number):
+        return value.isNotNull() & value.try_cast(field.decimal_type).isNull()
+    return ~F.year(value).between(1, 9999)
+
+
+def write_files(flat: DataFrame, folder: str) -> None:
+    """Write typed flat rows to a new folder, as files that each begin with the header line."""
+    dated = flat.withColumn("invoice_date", date_text(F.col("invoice_date")))
+    dated.select(*STAGED_COLUMNS).write.csv(
+        folder,
+        header=True,
+        escape='"',
+        emptyValue="",
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def _split_fields(line: Column) -> Column:
@@ -99,9 +158,11 @@ def parse_lines(lines: DataFrame, form: FileFormat = STANDARD_FORMAT) -> DataFra
     typed = coerce(split.selectExpr("*", *fields), form.fields)
     malformed, unfit = F.col("_fields").isNull(), F.col("bad_columns").isNotNull()
     counts = ~F.col("skipped")
+    garbled = F.col("raw_bytes").isNotNull() if "raw_bytes" in lines.columns else F.lit(False)
+    reason = F.when(garbled, INVALID_ENCODING).when(malformed, MALFORMED).when(unfit, INVALID_VALUE)
     return typed.withColumns(
         {
-            "reason": F.when(counts & malformed, MALFORMED).when(counts & unfit, INVALID_VALUE),
-            "column_name": F.when(counts, F.substring_index("bad_columns", ",", 1)),
+            "reason": F.when(counts, reason),
+            "column_name": F.when(counts & ~garbled, F.substring_index("bad_columns", ",", 1)),
         }
     ).drop("_fields", "bad_columns")

@@ -37,7 +37,7 @@ def write_laid_out(draft: Draft, sales: DataFrame) -> DataFrame:
         "parquet.page.size.row.check.min": _FEWEST_PAGE_ROWS,
     }
     with temporary_scratch(draft.spark):
-        return draft.replace("sales", _clustered(sales), partitionBy=MONTH, **pages)
+        return draft.replace("sales", _clustered(sales), MONTH, **pages)
 
 
 def _clustered(sales: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Jobs write to new folders under ``<root>/data`` and then create ``<root>/version
 lists the folders of each table. Readers follow the highest version. Nothing is ever overwritten or
 deleted, so a job that stops early leaves only folders that no version lists. A root takes one
 writer at a time; a second writer that started from the same version fails to publish.
+
+A table that many batches add to stays in few pieces: small ones are merged, and patches are folded
+into the table once they reach a share of it. A batch's cost therefore doesn't grow with their number.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import dataclasses
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -28,8 +31,11 @@ from tillbook.session import concurrently
 from tillbook.sources.filesystem import FileSystem
 
 REMOVED = "_removed"
-MAX_PATCHES = 16
+MAX_PIECES = 8
+FOLDING_SHARE = 0.25
 
+# A folder of this size gains nothing from being merged with others.
+_FULL_FOLDER_BYTES = 2**30
 _log = logging.getLogger(__name__)
 
 
@@ -39,9 +45,11 @@ class _Table:
 
     columns: dict[str, str]
     folders: list[str]
+    partition_by: str | None = None
     patches: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     keep_highest: list[str] = field(default_factory=list)
+    totals: dict[str, str] = field(default_factory=dict)
 
 
 def overlay(rows: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,43 +87,49 @@ class Snapshot:
         if name not in self:
             raise KeyError(f"version {self.version} of {self.root} has no table {name!r}")
         table = self._tables[name]
-        rows = self._scan(table.columns, table.folders)
+        rows = self._scan(table, table.folders)
         if not table.patches:
             return rows
-        patches = self._patches(table)
+        patches = self._patches(table, table.patches)
         touched = union_all(patches).select(*table.keys)
-        if table.keep_highest:
+        if table.keep_highest or table.totals:
             patches.insert(0, keep_matching(rows, touched))
-        patched = _surviving(_winning_rows(patches, table))
-        return drop_matching(rows, touched).unionByName(patched)
+        return drop_matching(rows, touched).unionByName(_surviving(_combined(patches, table)))
 
     def star(self) -> Star:
         sales = self.read("sales").select(*SALE_COLUMNS)
         return Star(sales, self.read("category"), self.read("payment"))
 
+    def columns(self, name: str) -> list[str]:
+        return list(self._tables[name].columns)
+
     def fragmented(self) -> list[str]:
         """The tables that have been added to or patched since they were last written whole."""
         return [name for name, t in self._tables.items() if len(t.folders) > 1 or t.patches]
 
-    def folders(self) -> set[str]:
-        """All folders that this version needs, to be spared when old data is expired."""
-        tables = self._tables.values()
+    def folders(self, *names: str) -> set[str]:
+        """The folders of the named tables, or all that must be spared when old data is expired."""
+        tables = [self._tables[name] for name in names or self._tables]
         return {self._path(folder) for table in tables for folder in table.folders + table.patches}
 
     def _path(self, folder: str) -> str:
         """Own folders are listed relative to the root, so that it can be moved; links are not."""
         return f"{self.root}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
             return self.spark.range(0).selectExpr(*nulls)
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        schema = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
         paths = [self._path(folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
+        # Spark finds partitions under one root at a time.
+        roots = [[path] for path in paths] if table.partition_by else [paths]
+        scans = (self.spark.read.schema(schema).parquet(*own) for own in roots)
+        return union_all(scans).selectExpr(*table.columns)
 
-    def _patches(self, table: _Table) -> list[DataFrame]:
-        return [self._scan({**table.columns, REMOVED: "boolean"}, [p]) for p in table.patches]
+    def _patches(self, table: _Table, folders: Sequence[str]) -> list[DataFrame]:
+        patch = _Table({**table.columns, REMOVED: "boolean"}, [])
+        return [self._scan(patch, [folder]) for folder in folders]
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -132,13 +146,17 @@ class Snapshot:
         return bisect_left(range(1, beyond), True, key=missing)
 
 
-def _winning_rows(patches: Sequence[DataFrame], table: _Table) -> DataFrame:
-    """The one row that counts for each key in a series of patches."""
+def _combined(patches: Sequence[DataFrame], table: _Table) -> DataFrame:
+    """The one row that a series of patches leaves for each key."""
     if len(patches) == 1:
         return patches[0]
     stacked = union_all(patch.withColumn("_place", F.lit(i)) for i, patch in enumerate(patches))
-    winner = F.max_by(F.struct(*table.columns, REMOVED), F.struct(*table.keep_highest, "_place"))
-    return stacked.groupBy(*table.keys).agg(winner.alias("row")).select("row.*")
+    by_key = stacked.groupBy(*table.keys)
+    if table.totals:
+        totals = [F.expr(f"{total}({name}) AS {name}") for name, total in table.totals.items()]
+        return by_key.agg(*totals)
+    rank = F.struct(*map(F.expr, table.keep_highest), "_place")
+    return by_key.agg(F.max_by(F.struct(*table.columns, REMOVED), rank).alias("row")).select("row.*")
 
 
 class Draft(Snapshot):
@@ -148,21 +166,34 @@ class Draft(Snapshot):
         """A draft always starts from the latest version."""
         super().__init__(spark, root)
 
-    def replace(self, name: str, rows: DataFrame, **write_options: object) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self._tables[name] = _Table(dict(rows.dtypes), [self._write(name, rows, **write_options)])
+        folder = self._write(name, rows, partition_by, **options)
+        self._tables[name] = _Table(dict(rows.dtypes), [folder], partition_by)
         return self.read(name)
 
     def link(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Make existing Parquet data the whole table, without copying it. It must never change."""
         self._tables[name] = _Table(dict(columns), [FileSystem(self.spark, path).full_name(path)])
 
+    def new_folder(self, name: str) -> str:
+        """A path for files in another format, to be published in place of the earlier ones."""
+        self._tables[name] = _Table({}, [f"data/{name}-{uuid4().hex}"])
+        return self.folders(name).pop()
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        return self._add(name, dict(rows.dtypes), [self._write(name, rows)])
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add ``rows`` to the table. If it has keys, theirs must be new and distinct."""
+        table = self._tables.get(name, _Table(dict(rows.dtypes), [], partition_by))
+        if table.patches:
+            # A patch may have removed one of these keys, so the rows must come after it.
+            self.upsert(name, rows, table.keys)
+        else:
+            self._add(name, table, [self._write_piece(name, table, rows)])
 
     def append_split(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
@@ -171,33 +202,51 @@ class Draft(Snapshot):
 
         ``tables`` gives the columns that each table keeps. Returns the added rows by table.
         """
-        folder = self._write("split", rows.withColumn("part", destination), partitionBy="part")
+        folder = self._write("split", rows.withColumn("part", destination), "part")
         types, added = dict(rows.dtypes), {}
         for name, columns in tables.items():
             part = f"{folder}/part={name}"
             parts = [part] if self._files.exists(f"{self.root}/{part}") else []
-            added[name] = self._add(name, {column: types[column] for column in columns}, parts)
+            new = _Table({column: types[column] for column in columns}, [])
+            self._add(name, self._tables.get(name, new), parts)
+            added[name] = self._scan(new, parts)
         return added
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], keep_highest: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        keep_highest: Sequence[str] = (),
+        totals: Mapping[str, str] | None = None,
+        rewrite: Callable[[DataFrame], object] | None = None,
     ) -> None:
         """Set one row per key, writing only those rows. A true ``REMOVED`` column deletes the key.
 
-        The latest row of a key counts, or else the one with the highest ``keep_highest`` columns.
-        Readers apply such patches on the fly; replacing the table with itself folds them in.
+        A key's latest row counts, or the one that is highest in the ``keep_highest`` expressions.
+        With ``totals``, its rows are combined instead, by the SQL aggregate named for each column.
+        Readers apply such patches on the fly until they are folded in, by ``rewrite`` if given.
         """
         if name not in self:
             self.replace(name, _surviving(rows))
             return
         old = self._tables[name]
-        patches = [*old.patches, self._write(name, rows)]
-        columns = dict(rows.drop(REMOVED).dtypes)
-        table = _Table(columns, old.folders, patches, list(keys), list(keep_highest))
-        if len(patches) > MAX_PATCHES:
-            merged = self._write(name, _winning_rows(self._patches(table), table))
-            table = dataclasses.replace(table, patches=[merged])
-        self._tables[name] = table
+        self._tables[name] = table = dataclasses.replace(
+            old,
+            patches=[*old.patches, self._write(name, rows)],
+            keys=list(keys),
+            keep_highest=list(keep_highest),
+            totals=dict(totals or {}),
+        )
+        if len(table.patches) == 1:
+            return
+        sizes = self._sizes(table.patches)
+        if sum(sizes) >= FOLDING_SHARE * sum(self._sizes(table.folders)):
+            (rewrite or partial(self._rewrite, name))(self.read(name))
+        elif len(sizes) > MAX_PIECES:
+            start = _start_of_merge(sizes)
+            merged = self._write(name, _combined(self._patches(table, table.patches[start:]), table))
+            self._tables[name] = dataclasses.replace(table, patches=[*table.patches[:start], merged])
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version. Earlier versions keep them."""
@@ -214,12 +263,44 @@ class Draft(Snapshot):
         _log.info("published version %d of %s", self.version + 1, self.root)
         return Snapshot(self.spark, self.root, self.version + 1)
 
-    def _write(self, name: str, rows: DataFrame, **options: object) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object
+    ) -> str:
         folder = f"data/{name}-{uuid4().hex}"
-        rows.write.save(f"{self.root}/{folder}", format="parquet", **options)
+        rows.write.save(f"{self.root}/{folder}", "parquet", partitionBy=partition_by, **options)
         return folder
 
-    def _add(self, name: str, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        table = self._tables.get(name, _Table(columns, []))
-        self._tables[name] = dataclasses.replace(table, folders=[*table.folders, *folders])
-        return self._scan(columns, folders)
+    def _write_piece(self, name: str, table: _Table, rows: DataFrame) -> str:
+        gathered = rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+        return self._write(name, gathered, table.partition_by)
+
+    def _rewrite(self, name: str, rows: DataFrame) -> None:
+        table = self._tables[name]
+        folder = self._write_piece(name, table, rows)
+        self._tables[name] = _Table(table.columns, [folder], table.partition_by)
+
+    def _add(self, name: str, table: _Table, new_folders: list[str]) -> None:
+        folders = [*table.folders, *new_folders]
+        newest = folders[-MAX_PIECES - 1 :]
+        if len(newest) > MAX_PIECES and max(sizes := self._sizes(newest)) < _FULL_FOLDER_BYTES:
+            small = newest[_start_of_merge(sizes) :]
+            folders[-len(small) :] = [self._write_piece(name, table, self._scan(table, small))]
+        self._tables[name] = dataclasses.replace(table, folders=folders)
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [self._files.size(self._path(folder)) for folder in folders]
+
+
+def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish one table in place of any of that name, and return it as written."""
+    draft = Draft(rows.sparkSession, root)
+    draft.replace(name, rows)
+    return draft.publish().read(name)
+
+
+def _start_of_merge(sizes: Sequence[int]) -> int:
+    """Merge the newest two pieces, and each older one that they have outgrown together."""
+    start = len(sizes) - 2
+    while start and sizes[start - 1] <= sum(sizes[start:]):
+        start -= 1
+    return start

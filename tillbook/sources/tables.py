@@ -33,6 +33,11 @@ SCHEMAS = {
         "search_id bigint, column_name string, comparison string, search_value string"
     ),
     **{f"{kind}_requests": _request_schema(kind) for kind in REQUEST_KINDS},
+    "batch_requests": (
+        f"seq bigint, kind string, {text_schema(SALE_FIELDS)}, column_name string, "
+        "new_value string, category_name string, payment_method string, batch_id bigint, "
+        "requested_at timestamp_ntz"
+    ),
 }
 STAR_TABLES = {"sales": "invoices", "category": "categories", "payment": "payment_methods"}
 

@@ -8,33 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.membership import keep_matching
 from tillbook.distributed.ordering import with_running
 from tillbook.functions import rules
 from tillbook.functions.parsing import coerce
-from tillbook.plans.loading import current_star
-from tillbook.plans.maintenance import stage_journal
-from tillbook.schema import REQUEST_FIELDS, REQUEST_KINDS, SALE_FIELDS, Requests, Star
+from tillbook.plans.loading import LAST_CALL, current_star
+from tillbook.plans.maintenance import OutOfOrder, stage_journal
+from tillbook.schema import REQUEST_KINDS, SALE_FIELDS, Requests, Star, request_columns
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
-from tillbook.sources.snapshots import Draft
+from tillbook.sources.snapshots import Draft, Snapshot
 from tillbook.streaming.runtime import Sink, publish_batches
 
-_LAST_CALL = "last call"
-
-
-class OutOfOrder(Exception):
-    """A feed delivered a request that belongs before one that was already applied."""
-
-
-def _request_columns(kind: str) -> list[str]:
-    return ["seq", *[field.name for field in REQUEST_FIELDS[kind]], "requested_at"]
-
 
 def as_feed(requests: Requests) -> DataFrame:
     """Requests of all kinds as one table: ``kind`` and the columns of any kind, null if unused."""
     return union_all(
-        table.select(F.lit(kind).alias("kind"), *_request_columns(kind))
+        table.select(F.lit(kind).alias("kind"), *request_columns(kind))
         for kind, table in requests.tables().items()
     )
 
@@ -47,12 +36,7 @@ def start_applying(star: Star | None, feed: DataFrame, sink: Sink) -> StreamingQ
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        requests = Requests(
-            **{
-                kind: batch.where(F.col("kind") == kind).select(*_request_columns(kind))
-                for kind in _advance(draft, batch) or REQUEST_KINDS
-            }
-        )
+        requests = Requests.from_feed(batch, _advance(draft, batch) or REQUEST_KINDS)
         before = current_star(draft, star)
         stage_journal(draft, before, requests, decide(before, requests))
 
@@ -67,33 +51,33 @@ def _advance(draft: Draft, batch: DataFrame) -> list[str]:
         raise ValueError(f"the request with seq {spans[None][0]} is of no known kind")
     ends = sorted([seq, REQUEST_KINDS.index(name)] for name, span in spans.items() for seq in span)
     if ends:
-        last_applied = draft.marks.get(_LAST_CALL)
+        last_applied = draft.marks.get(LAST_CALL)
         if last_applied and ends[0] <= last_applied:
             raise OutOfOrder(f"seq {ends[0][0]} arrived after seq {last_applied[0]}")
-        draft.marks[_LAST_CALL] = ends[-1]
+        draft.marks[LAST_CALL] = ends[-1]
     return list(spans)
 
 
 def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep in ``added_sales`` the valid request with the lowest ``seq`` for each new invoice.
 
-    Every other request ends up in ``rejects``, also one that is displaced by a late arrival.
+    A batch never reads the earlier ones. It offers its own best request for each invoice, notes it
+    in ``offers``, and writes the others to ``rejects``. ``read_insert_rejects`` lists those together
+    with the offers that another batch has beaten.
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         journal = decide(star, Requests(insert=batch))
         # A call that is delivered twice ties with itself, and both copies are accepted.
-        winners = accepted(journal).select("after.*", "seq").distinct()
+        offers = accepted(journal).select("after.*", "seq").distinct()
         refused = rejected(journal).selectExpr(
             "seq", "sent_id AS invoice_id", "error_code", "error_message"
         )
-        if "added_sales" in draft:
-            winners, displaced = _against_earlier(winners, draft.read("added_sales"))
-            refused = refused.unionByName(displaced)
         concurrently(
             draft.spark,
             [
-                lambda: draft.upsert("added_sales", winners, ["invoice_id"]),
+                lambda: draft.upsert("added_sales", offers, ["invoice_id"], keep_highest=["~seq"]),
+                lambda: draft.append("offers", offers.select("seq", "invoice_id")),
                 lambda: draft.append("rejects", refused),
             ],
         )
@@ -101,18 +85,11 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
     return publish_batches(inserts, sink, stage)
 
 
-def _against_earlier(winners: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch's winners that no added sale precedes, and rejects for the losers on both sides."""
-    rivals = keep_matching(added, winners.select("invoice_id"))
-    rivals = rivals.selectExpr("invoice_id", "seq AS rival_seq")
-    duels = materialize(winners.select("invoice_id", "seq").join(rivals, "invoice_id"), "duels")
-    losers = duels.where("rival_seq != seq").select(
-        F.greatest("seq", "rival_seq").alias("seq"),
-        "invoice_id",
-        F.lit(rules.REFUSED).alias("error_code"),
-        F.lit(rules.INVOICE_EXISTS).alias("error_message"),
-    )
-    return winners.join(duels.where("rival_seq <= seq"), "invoice_id", "left_anti"), losers
+def read_insert_rejects(snapshot: Snapshot) -> DataFrame:
+    """Every request that ``start_inserting`` has seen and that isn't among the added sales."""
+    beaten = snapshot.read("offers").distinct().join(snapshot.read("added_sales"), "seq", "left_anti")
+    refusal = {"error_code": F.lit(rules.REFUSED), "error_message": F.lit(rules.INVOICE_EXISTS)}
+    return snapshot.read("rejects").unionByName(beaten.withColumns(refusal))
 
 
 def start_input_quality(inserts: DataFrame, sink: Sink) -> StreamingQuery:
@@ -139,8 +116,8 @@ def start_quick_reversals(inserts: DataFrame, deletes: DataFrame, sink: Sink) ->
     """Keep ``reversals``: each delete call with the latest insert call of the 24 hours before it.
 
     A stream-to-stream join would pair every insert of an invoice with every delete. Instead, calls
-    are kept in ``calls``, and each batch looks back in time order through those that lie near its
-    own. A late call can only improve a match, so the best one found so far is kept.
+    are kept by day in ``calls``, and each batch looks back in time order through the days next to
+    its own. A late call can only improve a match, so the best one found so far is kept.
     """
     columns = ["invoice_id", "requested_at", "seq", "unix_date(date(requested_at)) AS day"]
     calls = inserts.selectExpr(*columns, "false AS is_delete").union(
@@ -148,10 +125,11 @@ def start_quick_reversals(inserts: DataFrame, deletes: DataFrame, sink: Sink) ->
     )
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append("calls", batch)
-        first, last = arrived.selectExpr("min(day) - 1", "max(day) + 1").first()
+        arrived = materialize(batch, "calls")
+        draft.append("calls", arrived, partition_by="day")
         near = arrived.selectExpr("invoice_id", "explode(array(day - 1, day, day + 1)) AS day")
-        in_reach = draft.read("calls").where(F.col("day").between(F.lit(first), F.lit(last)))
+        days = [row.day for row in near.select("day").distinct().collect()]
+        in_reach = draft.read("calls").where(F.col("day").isin(days))
         nearby = lookup(in_reach, near.distinct(), ["invoice_id", "day"], "left_semi")
         best = ["inserted_at", "insert_seq"]
         draft.upsert("reversals", _latest_inserts(nearby), ["delete_seq"], keep_highest=best)

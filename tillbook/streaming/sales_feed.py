@@ -92,19 +92,19 @@ def start_daily_revenue(staged: DataFrame, sink: Sink) -> StreamingQuery:
 
 def start_customer_purchases(staged: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``customers`` current: each one's distinct invoices, and first and last purchase."""
-    span = {"first_purchase": F.min, "last_purchase": F.max}
+    span = {"first_purchase": "min", "last_purchase": "max"}
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         delta = batch.groupBy("customer_id").agg(
             F.count_if("is_new").alias("num_purchases"),
-            *[extreme(name).alias(name) for name, extreme in span.items()],
+            *[F.expr(f"{extreme}({name}) AS {name}") for name, extreme in span.items()],
         )
         accumulate(draft, "customers", delta, ["customer_id"], merge=span)
 
     invoices = sightings(
         staged.where("invoice_id IS NOT NULL"),
         ["customer_id", "invoice_id"],
-        *[extreme("invoice_date").alias(name) for name, extreme in span.items()],
+        *[F.expr(f"{extreme}(invoice_date) AS {name}") for name, extreme in span.items()],
     )
     return publish_batches(invoices, sink, stage)
 
