@@ -133,6 +133,17 @@ class _Maker(Random):
             ),
         ]
 
+    def mixed_call(self) -> list:
+        """Mostly sound, so that batches commit, with left-over text in the other kinds' fields."""
+        kinds = ["category", "payment", *["insert", "delete"] * 2, *["update"] * 4]
+        kind = self.either(kinds, [None, "", "Insert", "delete "], 0.02)
+        sale = {column: self.text(column, 0.01) for column in SALE_COLUMNS}
+        member_id, name = self.member()
+        if kind in ("category", "payment"):
+            sale["category_id"] = sale["payment_method_id"] = member_id
+        batch_id = self.either([self.randrange(500)], [None], 0.2)
+        return [kind, *sale.values(), *self.update()[1:], name, name, batch_id]
+
     def line(self) -> str:
         fields = [self.text(column) or "" for column in _FLAT_COLUMNS]
         quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
@@ -179,4 +190,5 @@ def odd_tables(seed: int, n_ids: int = 300, hot_share: float = 0.1) -> dict[str,
         "category_requests": make.calls(80, make.member),
         "payment_requests": make.calls(80, make.member),
         "search_requests": [(n, *make.search()) for n in range(150)],
+        "batch_requests": make.calls(1000, make.mixed_call),
     }

@@ -105,27 +105,56 @@ class SlowStar:
             if request["seq"] <= up_to
         ]
         for call in sorted(calls, key=lambda call: (call.seq, KINDS.index(call.kind))):
-            try:
-                before, after = getattr(self, f"_{call.kind}")(call.request)
-            except Refused as refusal:
-                call.code, call.message = refusal.args
-            else:
-                if before:
-                    call.before = tuple(self.sales.pop(before["invoice_id"]).values())
-                if after:
-                    call.after = tuple(after.values())
-                    self.sales[after["invoice_id"]] = after
-            self.outcomes.append(call)
+            self.outcomes.append(self._call(call))
         return self
 
-    def run_batches(self) -> list[tuple]:
-        """``(first_seq, batch_id, n_requests, committed, rows_added)`` for each insert batch."""
+    def _call(self, call: Outcome) -> Outcome:
+        try:
+            _require(call.kind in KINDS, "UNKNOWN_KIND")
+            before, after = getattr(self, f"_{call.kind}")(call.request)
+        except Refused as refusal:
+            call.code, call.message = refusal.args
+        else:
+            if before:
+                call.before = tuple(self.sales.pop(before["invoice_id"]).values())
+            if after:
+                call.after = tuple(after.values())
+                self.sales[after["invoice_id"]] = after
+        return call
+
+    def _batches(self, table: str) -> list[list[dict]]:
         batches = defaultdict(list)
-        for request in sorted(load(self.data_dir, "insert_requests"), key=lambda r: r["seq"]):
+        for request in sorted(load(self.data_dir, table), key=lambda r: r["seq"]):
             alone = request["seq"] if request["batch_id"] is None else None
             batches[request["batch_id"], alone].append(request)
+        return list(batches.values())
+
+    def run_mixed_batches(self) -> list[tuple]:
+        """Each batch's start, ID, size, success, first failure, and change in rows and money."""
+
+        def amount(row: tuple | None) -> Decimal:
+            return row[5] * row[6] if row and None not in row[5:7] else Decimal(0)
+
+        results = []
+        for requests in self._batches("batch_requests"):
+            saved = dict(self.sales), dict(self.categories), dict(self.payments)
+            calls = [self._call(Outcome(request["kind"], request)) for request in requests]
+            batch = requests[0]["seq"], requests[0]["batch_id"], len(requests)
+            if failure := next((call for call in calls if call.message), None):
+                self.sales, self.categories, self.payments = saved
+                self.outcomes.append(failure)
+                results.append((*batch, False, failure.seq, failure.message, 0, 0))
+            else:
+                self.outcomes += calls
+                money = sum(amount(call.after) - amount(call.before) for call in calls)
+                results.append((*batch, True, None, None, len(self.sales) - len(saved[0]), money))
+        return results
+
+    def run_batches(self) -> list[tuple]:
+        """``(first_seq, batch_id, n_requests, committed, rows_added)`` for each insert batch."""
         results = []
-        for (batch_id, _), requests in batches.items():
+        for requests in self._batches("insert_requests"):
+            batch_id = requests[0]["batch_id"]
             try:
                 rows = [self._insert(request)[1] for request in requests]
                 _require(max(Counter(row["invoice_id"] for row in rows).values()) == 1, "repeated")

@@ -191,6 +191,7 @@ def test_streamed_requests(spark, data_dir):
     "query",
     [
         changes.apply_all_or_nothing,
+        changes.all_or_nothing_changes,
         changes.invoice_version_history,
         changes.rollback_to_savepoint,
         changes.refresh_mall_totals,

@@ -5,15 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import shop
 from tests.support.tables import assert_same_rows, scan_metric, tuples
 from tillbook.operators.integrity import count_bad_keys
 from tillbook.plans import end_to_end, loading
-from tillbook.plans.importing import import_folder
-from tillbook.sources.flat_files import FileFormat, list_files, read_lines
+from tillbook.plans.exports import export_invoice_files, read_invoice_files
+from tillbook.plans.importing import import_archive, import_folder
+from tillbook.sources.flat_files import HEADER, FileFormat, list_files, read_lines, restore_files
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import read_star, read_table
 
@@ -47,6 +50,76 @@ def test_stopped_import_resumes_without_loss_or_repeats(spark, files, store, sto
     assert import_folder(spark, str(files), store).version == done.version == 3
 
 
+def test_damaged_lines_are_quarantined_whole_and_hidden_files_reported(spark, tmp_path, store):
+    folder = tmp_path / "files"
+    (folder / "sub").mkdir(parents=True)
+    # Lines that are damaged on purpose for the test.
+    lines = [b"I1,,,,,,,,,North\rMall", "I2,,,,,,,,,Kadıköy".encode("cp1254"), b"I3,,,,,,,,,East\r\r"]
+    (folder / "a.csv").write_bytes(b"\n".join([*lines, "I4,,,,,,,,,Kadıköy\r\n".encode()]))
+    for name in ("_b.csv", "sub/.c.csv", "_SUCCESS", "sub/.d.csv.crc"):
+        (folder / name).write_text(shop.FILE)
+
+    done = import_folder(spark, str(folder), store)
+    assert tuples(done.read("staging").select("invoice_id", "shopping_mall")) == [("I4", "Kadıköy")]
+    assert_same_rows(
+        done.read("quarantine").select("line_text", "raw_bytes", "reason"),
+        [
+            ("I1,,,,,,,,,North\rMall", None, "MALFORMED"),
+            (lines[1].decode(errors="replace"), lines[1], "INVALID_ENCODING"),
+            ("I3,,,,,,,,,East\r", None, "MALFORMED"),
+        ],
+    )
+    unread = [row.file_name.partition("/files/")[2] for row in done.read("unread_files").collect()]
+    assert sorted(unread) == ["_b.csv", "sub/.c.csv"]
+    assert import_folder(spark, str(folder), store).version == done.version
+
+
+def test_carriage_returns_go_through_restored_files(spark, tmp_path):
+    texts = [("a\rb",), ("c\r",), ("\r",), ("",)]
+    archive = spark.createDataFrame(texts, "line_text string").selectExpr("'x' AS file_name", "*")
+    restore_files(archive, str(tmp_path / "files"))
+    assert_same_rows(read_lines(spark, str(tmp_path / "files")).select("line_text"), texts)
+
+
+def test_an_archive_is_scanned_twice_however_many_runs_it_takes(spark, store):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    lines = spark.range(0, 4, 1, 1).selectExpr("string(id) AS file_name", "'I1,,,,,,,,,' line_text")
+    done = import_archive(lines.mapInArrow(counted, lines.schema), store, max_files=1)
+    assert (done.version, done.read("staging").count(), scans.value) == (4, 4, 2)
+
+
+def test_an_export_replaces_the_last_and_imports_without_refusals(spark, odd_dir, shop_star, store):
+    export_invoice_files(shop_star, store)
+    star = read_star(spark, odd_dir)
+    exported = export_invoice_files(replace(star, sales=star.sales.repartition(3)), store)
+    (folder,) = exported.folders("invoice_files")
+    assert [file.read_text().split("\n")[0] for file in Path(folder).glob("part-*")] == [HEADER] * 3
+    imported = import_folder(spark, folder, store)
+    assert imported.read("quarantine").isEmpty()
+    both = [imported.read(name).select("invoice_id") for name in ("staging", "unexported")]
+    assert_same_rows(both[0].union(both[1]), star.sales.select("invoice_id"))
+
+
+def test_odd_text_survives_an_export(spark, shop_star, store):
+    malls = ['"', '""', 'a"b', "a,b", "\\", '\\"', " a ", " ", "#a", "\t", "\0", '"\0"', "\ufeffa", "null"]
+    sales = shop_star.sales.limit(1).withColumn("shopping_mall", F.explode(F.lit(malls)))
+    sales = sales.withColumn("invoice_id", F.col("shopping_mall"))
+    read_back = read_invoice_files(export_invoice_files(replace(shop_star, sales=sales), store))
+    assert_same_rows(read_back.select("invoice_id", "shopping_mall"), zip(malls, malls))
+
+
+def test_cleansing_twice_removes_nothing_more(spark, odd_dir, store):
+    clean = loading.cleanse_star(read_star(spark, odd_dir), store).star()
+    again = loading.cleanse_star(clean, store)
+    assert again.read("quarantined_sales").isEmpty()
+    assert_same_rows(again.star().sales, clean.sales)
+
+
 def test_choosing_a_file_by_name_opens_no_other(spark, files):
     name = max(row.file_name for row in list_files(spark, str(files)).collect())
     lines = read_lines(spark, str(files))

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from tests.support.shop import new_sale, request_table
-from tests.support.tables import assert_same_rows, load, tuples
+from tests.support.tables import assert_same_rows, load, physical_plan, tuples
 from tillbook.changes.journal import accepted, decide
 from tillbook.operators.listings import report_listing, sale_layout
+from tillbook.operators.search import find_sales
 from tillbook.plans import maintenance, totals
 from tillbook.plans.end_to_end import run_session
 from tillbook.plans.loading import load_star, merge_delivery, offer_star
 from tillbook.queries.changes import full_script_run
 from tillbook.schema import REQUEST_KINDS, Requests
-from tillbook.sources.snapshots import Snapshot
+from tillbook.sources.snapshots import Draft, Snapshot
 from tillbook.sources.tables import SCHEMAS
 
 ACCEPTED = (None, None)
@@ -121,6 +123,58 @@ def test_batches_build_on_each_other_and_roll_back(spark, shop_star, store):
     assert_same_star(maintenance.roll_back(spark, store, None).star(), shop_star)
 
 
+def ages(spark, first_seq, *values):
+    calls = [("I000001", "age", value) for value in values]
+    return Requests(update=request_table(spark, "update", *calls, first_seq=first_seq))
+
+
+def age_in(snapshot):
+    return snapshot.read("sales").where("invoice_id = 'I000001'").first().age
+
+
+def test_changes_from_before_the_last_are_refused(spark, shop_star, store):
+    maintenance.apply_requests(shop_star, ages(spark, 10, "40"), store, batch="a")
+    with pytest.raises(maintenance.OutOfOrder, match="seq 1 can't be applied after seq 10"):
+        maintenance.apply_requests(None, ages(spark, 1, "50"), store, batch="b")
+    assert age_in(maintenance.roll_back(spark, store, None)) == 25
+    assert age_in(maintenance.apply_requests(None, ages(spark, 10, "40"), store, batch="a")) == 40
+
+
+def test_a_partly_undone_batch_goes_on_from_the_savepoint(spark, shop_star, store):
+    requests = ages(spark, 1, "30", "101", "40", "102")
+    maintenance.apply_requests(shop_star, requests, store, batch="a")
+    assert age_in(maintenance.roll_back(spark, store, 2)) == 30
+    again = maintenance.apply_requests(None, requests, store, batch="a")
+    assert age_in(again) == 40
+    assert_same_rows(again.read("change_log").select("seq"), [(1,), (3,)])
+    assert_same_rows(again.read("rejects").select("seq"), [(2,), (4,)])
+
+
+def test_inserts_reach_the_fact_without_a_join(spark, shop_star, store, tiny_tasks, monkeypatch):
+    plans, write = [], Draft._write
+
+    def noting_plans(draft, name, rows, *options):
+        if name == "sales":
+            plans.append(physical_plan(rows))
+        return write(draft, name, rows, *options)
+
+    monkeypatch.setattr(Draft, "_write", noting_plans)
+    for n in (1, 2):
+        inserts = request_table(spark, "insert", new_sale(invoice_id=f"N{n}"), first_seq=n)
+        added = maintenance.apply_requests(shop_star, Requests(insert=inserts), store, batch=str(n))
+    assert added.read("sales").count() == 12 and len(plans) == 2
+    assert not any("Join" in plan for plan in [*plans, physical_plan(added.read("sales"))])
+
+
+def test_searches_by_date_skip_other_months_after_every_change(spark, shop_delivery, store):
+    load_star(shop_delivery, store, lay_out=True)
+    for kind in ("category", "insert", "update", "delete"):
+        sales = maintenance.apply_requests(None, story(spark, kind), store, batch=kind).read("sales")
+        found = find_sales(sales, "invoice_date", "=", "05-AUG-2022")
+        assert re.search(r"PartitionFilters: \[[^\]]*invoice_month#\d+ = 202208", physical_plan(found))
+        assert found.count() == 1 + (kind != "category")
+
+
 def test_a_merge_seals_the_log_and_a_load_clears_it(spark, shop_star, shop_delivery, store):
     maintenance.apply_requests(shop_star, story(spark, "delete"), store, batch="1")
     merge_delivery(None, shop_delivery, store)
@@ -168,6 +222,12 @@ def test_rolled_back_insert_batch_leaves_only_its_failing_requests(spark, shop_s
     rejects = published.read("rejects").select("seq", "error_message")
     assert_same_rows(rejects, [(1, BAD_AGE), (4, TAKEN[1])])
 
+    # The savepoint 2 lies inside the committed batch, which stays whole.
+    for savepoint, batches in ((2, [(0, 0, 2, False, 0), (2, 1, 2, True, 2)]), (1, [(0, 0, 2, False, 0)])):
+        restored = maintenance.roll_back(spark, store, savepoint)
+        assert_same_rows(maintenance.read_insert_batches(restored), batches)
+        assert restored.read("sales").count() == 10 + sum(batch[-1] for batch in batches)
+
 
 def test_totals_count_a_batch_once_and_drop_emptied_groups(spark, shop_star, store):
     updates = [("I000006", "shopping_mall", "West Mall"), ("I000008", "price", "")]

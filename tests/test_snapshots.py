@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.tables import assert_same_rows, tuples
@@ -17,7 +18,7 @@ from tillbook.sources.scratch import (
     scratch_path,
     temporary_scratch,
 )
-from tillbook.sources.snapshots import REMOVED, Draft, Snapshot
+from tillbook.sources.snapshots import MAX_PIECES, REMOVED, Draft, Snapshot
 
 
 def test_readers_see_nothing_until_everything(spark, store):
@@ -48,8 +49,13 @@ def test_missing_table_is_named(spark, store):
         Snapshot(spark, store).star()
 
 
-def test_patches_add_replace_and_remove(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
+@pytest.fixture(params=[0.25, 99.0], ids=["folded in", "merged with each other"])
+def few_patches(request, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PIECES", 2)
+    monkeypatch.setattr(snapshots, "FOLDING_SHARE", request.param)
+
+
+def test_patches_add_replace_and_remove(spark, store, few_patches):
     draft, expected = Draft(spark, store), {}
     for patch in (
         {"a": 1, "b": 1, None: 1}, {"a": 0, "c": 2}, {None: 3}, {"b": 0, "c": 0}, {"a": 5}
@@ -60,14 +66,39 @@ def test_patches_add_replace_and_remove(spark, store, monkeypatch):
         assert_same_rows(draft.read("t"), expected.items())
 
 
-def test_highest_row_of_a_key_can_outrank_the_latest(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
+def test_highest_row_of_a_key_can_outrank_the_latest(spark, store, few_patches):
     draft = Draft(spark, store)
     for rows in ([("a", 9), ("b", 1)], [("a", 2), ("b", 7)], [("b", 3)], [("c", 1)]):
         draft.upsert("t", spark.createDataFrame(rows, "k string, v int"), ["k"], keep_highest=["v"])
     assert dict(tuples(draft.read("t"))) == {"a": 9, "b": 7, "c": 1}
 
 
+def test_partial_totals_add_up(spark, store, few_patches):
+    draft = Draft(spark, store)
+    for n in range(1, 6):
+        rows = spark.range(0, n, 1, 1).selectExpr("nullif(id, 0) AS k", "1L AS n", f"{n} AS first")
+        draft.upsert("t", rows, ["k"], totals={"n": "sum", "first": "min"})
+    assert_same_rows(draft.read("t"), [(k or None, 5 - k, k + 1) for k in range(5)])
+
+
+def test_forty_batches_leave_few_folders_and_few_patched_rows(spark, store):
+    draft, n_rows = Draft(spark, store), 2_000
+
+    def rows_in(folders):
+        files = (file for folder in folders for file in Path(folder).glob("*.parquet"))
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    for done in range(1, 41):
+        rows = spark.range(0, n_rows, 1, 1).selectExpr(f"xxhash64(id, {done}) AS k")
+        concurrently(spark, [lambda: draft.append("log", rows), lambda: draft.upsert("t", rows, ["k"])])
+        assert len(draft.folders("log")) <= MAX_PIECES and len(draft.folders("t")) <= MAX_PIECES + 1
+        *patched, _ = sorted(rows_in([folder]) for folder in draft.folders("t"))
+        assert sum(patched) <= n_rows * max(1, done / 4)
+    for name in ("log", "t"):
+        assert draft.read(name).distinct().count() == 40 * n_rows
+        assert rows_in(Path(store, "data").glob(f"{name}-*")) <= 6 * 40 * n_rows
+
+
 def test_temporary_scratch_removes_only_its_own_tables(spark):
     def written():
         return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)

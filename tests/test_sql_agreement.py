@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support.tables import assert_same_rows, physical_plan, run_sql
 from tillbook.queries import analytics, changes, checks, loading, reports, streams
@@ -17,6 +19,8 @@ CASES = {
 # The queries that take another way when a key is hot or a table is too large to broadcast.
 SKEW_SENSITIVE = (
     "retrieve_sales",
+    "search_summary",
+    "cleanse_star",
     "sales_fact",
     "load_star_schema",
     "merge_staged_into_star",
@@ -35,10 +39,14 @@ SKEW_SENSITIVE = (
 )
 
 
+def described(column: pa.Field) -> str:
+    return f"{column.name} {column.type}"
+
+
 def check(spark, name, folder):
     module, statement = CASES[name]
     result, expected = getattr(module, name)(spark, folder), run_sql(folder, statement)
-    assert result.columns == expected.column_names
+    assert list(map(described, to_arrow_schema(result.schema))) == list(map(described, expected.schema))
     assert_same_rows(result, expected)
     return result
 

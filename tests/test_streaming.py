@@ -102,8 +102,8 @@ def test_each_insert_request_is_added_or_rejected_once(spark, odd_dir, store):
     published = backfill(
         start, [read_table(spark, odd_dir, "insert_requests")], store, deliveries=4
     )
-    added, refused = (published.read(name).select("seq") for name in ("added_sales", "rejects"))
-    handled = added.union(refused)
+    added, refused = published.read("added_sales"), request_feed.read_insert_rejects(published)
+    handled = added.select("seq").union(refused.select("seq"))
     assert_same_rows(handled, [(request["seq"],) for request in load(odd_dir, "insert_requests")])
 
 
