@@ -26,7 +26,8 @@ CLASHING = (
 
 def prose(random: Random, n_words: int, lang: str = "en") -> str:
     """Invented sentences, in lines of some tens of words."""
-    words = ["".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(n_words)]
+    lengths = (random.randint(1, 4) for _ in range(n_words))
+    words = ["".join(random.choices(SYLLABLES[lang], k=length)) for length in lengths]
     gaps = random.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1], k=n_words)
     return "".join(word + gap for word, gap in zip(words, gaps)).strip()
 

@@ -87,4 +87,5 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     cosine = sum(a[w] * b.get(w, 0) for w in a) / hypot(*a.values()) / hypot(*b.values())
     rows = [(n, f"r/{n}", text) for n, text in enumerate(texts)]
     scanned = scan_licenses(files(spark, rows), [template], min_similarity=0.1).sort("doc_id")
-    assert [row.similarity for row in scanned.collect()] == [pytest.approx(cosine, abs=1e-6), *[None] * 3]
+    first, *others = [row.similarity for row in scanned.collect()]
+    assert first == pytest.approx(cosine, abs=1e-6) and others == [None] * 3

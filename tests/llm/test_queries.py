@@ -41,7 +41,8 @@ def test_results_agree_with_sql(spark, small_dir, query, statement):
             database.read_parquet(table_path(small_dir, name)).create_view(name)
         expected = database.sql(statement).to_arrow_table()
     actual = query(spark, small_dir).toArrow().select(range(expected.num_columns))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -86,7 +87,8 @@ def test_held_out_toxic_documents_are_caught(spark, medium_dir):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder, docs = str(tmp_path), documents(spark, [])
     docs.write.parquet(table_path(folder, "documents"))
-    docs.selectExpr("doc_id", "1 AS quality", "1 AS toxic").write.parquet(table_path(folder, "labels"))
+    labels = docs.selectExpr("doc_id", "1 AS quality", "1 AS toxic")
+    labels.write.parquet(table_path(folder, "labels"))
     docs.selectExpr("doc_id AS item_id", "text").write.parquet(table_path(folder, "benchmark"))
     jobs = [
         queries.document_languages,
@@ -101,5 +103,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         queries.benchmark_overlap,
         corpus_pipeline.run,
     ]
-    results = concurrently(spark, [partial(lambda job: job(spark, folder).collect(), j) for j in jobs])
+
+    def rows_of(job):
+        return job(spark, folder).collect()
+
+    results = concurrently(spark, [partial(rows_of, job) for job in jobs])
     assert results == [[]] * len(jobs)

@@ -130,5 +130,6 @@ PATTERNS = st.recursive(
 def test_a_query_never_turns_a_match_away(pattern, seed):
     query, random = trigram_query(pattern), Random(seed)
     for _ in range(60):
-        if match := re.search(pattern, "".join(random.choices(["a", "b", "ab", "Abc", "bca"], k=6))):
+        text = "".join(random.choices(["a", "b", "ab", "Abc", "bca"], k=6))
+        if match := re.search(pattern, text):
             assert admits(query, match[0])

@@ -179,7 +179,7 @@ def _bit_filter(wanted: DataFrame) -> np.ndarray:
 
 
 def _extend(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``row``, ``item_id`` and the ``span`` of positions, for hits that extend to a whole window."""
+    """``row``, ``item_id`` and the ``span`` of positions, for hits that extend to a window."""
     of_items = wanted.withColumnsRenamed({"before": "item_before", "after": "item_after"})
     hits = lookup(seeds, of_items, ["fingerprint", "width", "gram"], "inner")
     leftwards = _common_words(F.reverse(_words("before")), F.reverse(_words("item_before")))

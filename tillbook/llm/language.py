@@ -7,7 +7,6 @@ Shards train side by side and their states are averaged after each epoch (McDona
 
 from __future__ import annotations
 
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -183,7 +182,8 @@ def _train_shard(shard: pa.Table, model: LanguageModel, ftrl: Ftrl, start: np.nd
     """How one pass changes the state. Each text also lends a snippet, to teach short texts."""
     z, n = state = start.copy()
     classes = {language: number for number, language in enumerate(model.languages)}
-    for chunk in chunks(shard.sort_by([("order", "ascending"), ("lang", "ascending")]).to_batches()):
+    in_order = shard.sort_by([("order", "ascending"), ("lang", "ascending")])
+    for chunk in chunks(in_order.to_batches()):
         for row in chunk.to_pylist():
             text, random = row["text"], np.random.default_rng(abs(row["order"]))
             at = random.integers(len(text))

@@ -163,7 +163,7 @@ def _ranked_match(name: Column, similarity: Column, length: Column) -> Column:
 
 
 def _inherit(files: DataFrame) -> DataFrame:
-    """Join each distinct directory to the licensed ones among its ancestors, and take the deepest."""
+    """Join each distinct directory to its licensed ancestors, and take the deepest."""
     unrecognised = _ranked_match(F.lit(UNRECOGNISED), F.lit(None).cast("double"), F.lit(0))
     match = F.coalesce("match", F.when(F.col("is_license"), unrecognised))
     files = files.withColumns(

@@ -137,7 +137,7 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One group for each bucket, in which the members outside the hub's component probe the rest."""
+    """One group for each bucket, in which members outside the hub's component probe the rest."""
     spokes = lookup(members.where("node != hub"), components.toDF("hub", "hub_component"), "hub")
     spokes = spokes.join(components, "node", "left").selectExpr(
         "bucket AS group",
@@ -164,7 +164,8 @@ class _Comparer(NamedTuple):
         scheme = self.scheme
         tiles = self._tiles(groups).join(self.nodes.drop("set_digest", "n_shingles"), "node")
         schema = f"{tiles.select(SURVIVOR_COLUMNS).schema.toDDL()}, partners array<bigint>"
-        screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, scheme), schema)
+        by_tile = tiles.groupBy("tile")
+        screened = by_tile.applyInArrow(lambda tile: screen_tile(tile, scheme), schema)
         return materialize(screened, "survivors")
 
     def confirm(self, survivors: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ class Decoder:
             surfaces[number] = piece.replace(MARK, " ").encode()
             openings[number] = opening.replace(MARK, " ").encode()
         self._is_visible = np.array([bool(surface) for surface in surfaces])
-        # The second half serves the first piece of a text, which loses the mark that encoding added.
+        # The second half serves a text's first piece, which loses the mark that encoding added.
         self._surfaces = pa.array(surfaces + openings, pa.binary())
 
     def __call__(self, lists: pa.Array) -> pa.Array:

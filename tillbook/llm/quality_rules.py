@@ -139,7 +139,7 @@ def _scopes() -> Column:
 
 
 def _group_models(points: DataFrame, min_group: int, block_rows: int) -> DataFrame:
-    """For each group, the ``centre`` and ``precision`` of its narrowest scope that is large enough."""
+    """For each group, the ``centre`` and ``precision`` of its narrowest scope with enough rows."""
     groups = points.groupBy(*_GROUP).count().withColumn("scope", F.explode(_scopes()))
     sizes = groups.groupBy("scope").agg(F.sum("count").alias("size"))
     chosen = groups.join(sizes.where(F.col("size") >= min_group), "scope").groupBy(*_GROUP)

@@ -64,7 +64,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     spans = F.transform(
         _spans(rules),
-        lambda span: F.struct(*[span[f].alias(f) for f in ("kind", "start", "end", "secret_start")]),
+        lambda span: F.struct(
+            *[span[name].alias(name) for name in ("kind", "start", "end", "secret_start")]
+        ),
     )
     rows = _with_candidates(docs.select("doc_id", "text"), rules)
     return rows.select("row.doc_id", spans.alias("spans"))
@@ -140,7 +142,7 @@ def _posting_id(doc_id: Column) -> Column:
 
 
 def _with_candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each document as the struct ``row``, with the ``numbers`` of the indexed rules it may match."""
+    """Each document as the struct ``row``, with the ``numbers`` of indexed rules it may match."""
     rows = docs.select(_posting_id(F.col("doc_id")), F.struct("*").alias("row"))
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANYTHING}
@@ -217,7 +219,7 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
         F.sort_array(spans["secret_bytes"]),
         lambda secrets: _let(
             _running(secrets["end"], F.greatest),
-            lambda covered: _let(text.cast("binary"), lambda data: assemble(data, secrets, covered)),
+            lambda reach: _let(text.cast("binary"), lambda data: assemble(data, secrets, reach)),
         ),
     )
 

@@ -27,12 +27,12 @@ from tillbook.llm.words import (
 )
 from tillbook.sources.scratch import materialize
 
-# A word is a feature only if the grades of its texts differ from the rest by this many standard errors.
+# A word is a feature only if its texts' grades differ from the rest by this many standard errors.
 _MIN_EVIDENCE = 3.0
 
 
 class SeverityModel(NamedTuple):
-    """The rising ``grades``, the ``thresholds`` between them, and weights for sorted word hashes."""
+    """The rising ``grades``, the ``thresholds`` between them, and weights of sorted word hashes."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -137,7 +137,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
 
 
 def _design(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fetch the sample as rows, features and grades, in an order that partitioning doesn't affect."""
+    """Fetch the sample as rows, features and grades, in an order independent of partitioning."""
 
     @F.arrow_udf("array<int>")
     def features_of(lists: pa.Array) -> pa.Array:
