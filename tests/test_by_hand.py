@@ -72,7 +72,8 @@ def test_insert_dry_run(check):
     ]
     expected = [(*row, -20001, message) for row, message in broken]
     staged = valid + [row for row, _ in broken]
-    check(checks.validate_sales_insert, f"{SALE_TYPES} int string", expected, staged_invoices=staged)
+    types = f"{SALE_TYPES} int string"
+    check(checks.validate_sales_insert, types, expected, staged_invoices=staged)
 
 
 def test_update_dry_run(check):
@@ -102,7 +103,8 @@ def test_update_dry_run(check):
 
 
 def test_delete_dry_run(check):
-    category, payment = (f"Cannot delete: {d} does not exist" for d in ("Category", "Payment method"))
+    category = "Cannot delete: Category does not exist"
+    payment = "Cannot delete: Payment method does not exist"
     check(
         checks.validate_sales_delete,
         "string int string",
@@ -200,17 +202,20 @@ def test_profile(check):
         *[(name, 0, 1, 3, None) for name in ("quantity", "price", "invoice_date")],
     ]
     staged = sales("customer gender age", *rows)
-    check(loading.staging_profile, "string bigint bigint bigint int", expected, staged_invoices=staged)
+    types = "string bigint bigint bigint int"
+    check(loading.staging_profile, types, expected, staged_invoices=staged)
 
 
 def test_difference_from_stored(check):
-    same, other = sale("A", category="Books", payment=None), {"category": "Books", "payment": "Cash"}
+    same = sale("A", category="Books", payment=None)
+    named = {"category": "Books", "payment": "Cash"}
+    amended = [sale("B", mall="north", **named), sale("B", age=None, **named)]
     check(
         loading.staged_vs_stored_diff,
         "string bigint string",
         [("A", 2, None), ("B", 2, "age,shopping_mall")],
         invoices=[sale("A", payment="9"), sale("B"), sale("C")],
-        staged_invoices=[same, same, sale("B", mall="north", **other), sale("B", age=None, **other)],
+        staged_invoices=[same, same, *amended],
     )
 
 
@@ -223,7 +228,8 @@ def test_frequent_customers(check):
 def test_cube(check):
     expected = [(7, None, None, None, 2, 15, 20)]
     for rolled_up in range(7):
-        group = [None if rolled_up & bit else v for bit, v in ((4, "2024"), (2, "North"), (1, "Books"))]
+        by_bit = {4: "2024", 2: "North", 1: "Books"}
+        group = [None if rolled_up & bit else value for bit, value in by_bit.items()]
         expected += [(rolled_up, *group, 1, 10, 20), (rolled_up, None, None, None, 1, 5, None)]
     unknown = sale("B", day=None, mall=None, category="9", quantity=None, price=5)
     types = f"int string string string bigint {MONEY} {MONEY}"
@@ -246,12 +252,14 @@ def test_monthly_trend(check):
 
 
 def test_top_categories(check):
-    rows = [("1", 5, "A"), ("3", 5, "A"), ("2", 9, "A"), ("4", 1, "A"), ("5", 1, "A"), ("9", 99, "A")]
+    rows = [("1", 5, "A"), ("3", 5, "A"), ("2", 9, "A"), ("4", 1, "A"), ("5", 1, "A")]
+    rows += [("9", 99, "A")]
     rows += [("1", 3, None), ("2", 3, None), ("4", 2, None), ("5", -1, None)]
     expected = [("A", "Books", 10, 1), ("A", "Toys", 9, 2), ("A", None, 1, 3), ("A", "Hats", 1, 3)]
     expected += [(None, "Books", 3, 1), (None, "Toys", 3, 1), (None, None, 2, 3)]
     invoices = sales("category price mall", *rows)
-    check(analytics.top_categories_per_mall, f"string string {MONEY} int", expected, invoices=invoices)
+    types = f"string string {MONEY} int"
+    check(analytics.top_categories_per_mall, types, expected, invoices=invoices)
 
 
 def test_payment_shares(check):
@@ -308,7 +316,11 @@ def test_purchase_history(check):
     check(
         analytics.customer_purchase_history,
         f"string string date bigint int {MONEY}",
-        [("I10", "C1", DAY, 1, None, 0), ("I9", "C1", DAY, 2, 0, -3), ("I1", "C1", later, 3, 30, 7)],
+        [
+            ("I10", "C1", DAY, 1, None, 0),
+            ("I9", "C1", DAY, 2, 0, -3),
+            ("I1", "C1", later, 3, 30, 7),
+        ],
         invoices=[*invoices, sale("I2", day=None), sale("I3", customer=None)],
     )
 
@@ -389,7 +401,8 @@ def test_double_entries(check):
 def test_price_outliers(check):
     rows = [("1", price) for price in ("-20.01", 10, 15, 15, 15, 20, 50, "50.01")]
     rows += [("9", price) for price in (5, 5, 5, "5.01", None)]
-    outliers = [("I0", "1", "-20.01", 10, 20), ("I7", "1", "50.01", 10, 20), ("I11", "9", "5.01", 5, 5)]
+    outliers = [("I0", "1", "-20.01", 10, 20), ("I7", "1", "50.01", 10, 20)]
+    outliers += [("I11", "9", "5.01", 5, 5)]
     check(
         checks.price_outliers,
         "string string" + " decimal(8,2)" * 3,

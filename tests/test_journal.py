@@ -123,7 +123,8 @@ def test_the_calls_replayed_grow_with_a_chain_and_no_faster(spark, tmp_path, pas
 
 def test_small_families_take_one_pass_together(spark, tmp_path, passes):
     moves = [(n, f"I{n}", "invoice_id", f"I{n + 40}", None) for n in range(200)]
-    folder = write_tables(tmp_path, invoices=[sale(f"I{n}") for n in range(40)], update_requests=moves)
+    invoices = [sale(f"I{n}") for n in range(40)]
+    folder = write_tables(tmp_path, invoices=invoices, update_requests=moves)
     with settings(spark, {TASK_ROWS_SETTING: "100"}):
         check_journal(spark, folder, "update")
     assert passes == [200]

@@ -54,7 +54,8 @@ def test_damaged_lines_are_quarantined_whole_and_hidden_files_reported(spark, tm
     folder = tmp_path / "files"
     (folder / "sub").mkdir(parents=True)
     # Lines that are damaged on purpose for the test.
-    lines = [b"I1,,,,,,,,,North\rMall", "I2,,,,,,,,,Kadıköy".encode("cp1254"), b"I3,,,,,,,,,East\r\r"]
+    texts = ["I1,,,,,,,,,North\rMall", "I2,,,,,,,,,Kadıköy", "I3,,,,,,,,,East\r\r"]
+    lines = [text.encode("cp1254") for text in texts]
     (folder / "a.csv").write_bytes(b"\n".join([*lines, "I4,,,,,,,,,Kadıköy\r\n".encode()]))
     for name in ("_b.csv", "sub/.c.csv", "_SUCCESS", "sub/.d.csv.crc"):
         (folder / name).write_text(shop.FILE)
@@ -106,7 +107,8 @@ def test_an_export_replaces_the_last_and_imports_without_refusals(spark, odd_dir
 
 
 def test_odd_text_survives_an_export(spark, shop_star, store):
-    malls = ['"', '""', 'a"b', "a,b", "\\", '\\"', " a ", " ", "#a", "\t", "\0", '"\0"', "\ufeffa", "null"]
+    malls = ['"', '""', 'a"b', "a,b", "\\", '\\"', " a ", " ", "#a", "\t", "\0", '"\0"']
+    malls += ["﻿a", "null"]
     sales = shop_star.sales.limit(1).withColumn("shopping_mall", F.explode(F.lit(malls)))
     sales = sales.withColumn("invoice_id", F.col("shopping_mall"))
     read_back = read_invoice_files(export_invoice_files(replace(shop_star, sales=sales), store))

@@ -169,9 +169,11 @@ def test_inserts_reach_the_fact_without_a_join(spark, shop_star, store, tiny_tas
 def test_searches_by_date_skip_other_months_after_every_change(spark, shop_delivery, store):
     load_star(shop_delivery, store, lay_out=True)
     for kind in ("category", "insert", "update", "delete"):
-        sales = maintenance.apply_requests(None, story(spark, kind), store, batch=kind).read("sales")
+        changed = maintenance.apply_requests(None, story(spark, kind), store, batch=kind)
+        sales = changed.read("sales")
         found = find_sales(sales, "invoice_date", "=", "05-AUG-2022")
-        assert re.search(r"PartitionFilters: \[[^\]]*invoice_month#\d+ = 202208", physical_plan(found))
+        plan = physical_plan(found)
+        assert re.search(r"PartitionFilters: \[[^\]]*invoice_month#\d+ = 202208", plan)
         assert found.count() == 1 + (kind != "category")
 
 
@@ -223,7 +225,8 @@ def test_rolled_back_insert_batch_leaves_only_its_failing_requests(spark, shop_s
     assert_same_rows(rejects, [(1, BAD_AGE), (4, TAKEN[1])])
 
     # The savepoint 2 lies inside the committed batch, which stays whole.
-    for savepoint, batches in ((2, [(0, 0, 2, False, 0), (2, 1, 2, True, 2)]), (1, [(0, 0, 2, False, 0)])):
+    failed, committed = (0, 0, 2, False, 0), (2, 1, 2, True, 2)
+    for savepoint, batches in ((2, [failed, committed]), (1, [failed])):
         restored = maintenance.roll_back(spark, store, savepoint)
         assert_same_rows(maintenance.read_insert_batches(restored), batches)
         assert restored.read("sales").count() == 10 + sum(batch[-1] for batch in batches)

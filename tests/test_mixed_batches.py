@@ -83,14 +83,16 @@ def test_alternating_batches_run_whole_once_and_can_be_undone(spark, tmp_path, s
             ],
         )
     for snapshot, price in ((Snapshot(spark, store), 12), (roll_back(spark, store, 1), 13)):
-        assert_same_rows(snapshot.read("sales").select("invoice_id", "price"), [("A", price), ("B", 10)])
+        prices = snapshot.read("sales").select("invoice_id", "price")
+        assert_same_rows(prices, [("A", price), ("B", 10)])
 
 
 def test_batches_may_be_larger_than_a_task(spark, tmp_path):
     def filler(first, batch_id, invoice_id):
         return [update(first + n, batch_id, invoice_id, "age", "40") for n in range(90)]
 
-    calls = [update(0, 1, "B", "invoice_id", "X"), *filler(1, 1, "X"), update(99, 1, "X", "age", "101")]
+    calls = [update(0, 1, "B", "invoice_id", "X"), *filler(1, 1, "X")]
+    calls += [update(99, 1, "X", "age", "101")]
     calls += [call(100, None, "category", category_id="7"), update(101, None, "X", "age", "1")]
     calls += [update(200, 2, "B", "invoice_id", "Y"), *filler(201, 2, "Y")]
     calls += [call(300, None, "delete", invoice_id="Y"), call(301, None, "delete", invoice_id="Y")]

@@ -99,8 +99,10 @@ def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
         for place, day in enumerate(days)
         for n in range(30 if day.weekday() == 5 else 10)
     ]
-    for row in predictions.forecast_mall_sales(spark, write_tables(tmp_path, invoices=sales)).collect():
-        assert row.forecast_sales == pytest.approx(30 if row.sale_date.weekday() == 5 else 10, rel=0.03)
+    folder = write_tables(tmp_path, invoices=sales)
+    for row in predictions.forecast_mall_sales(spark, folder).collect():
+        usual = 30 if row.sale_date.weekday() == 5 else 10
+        assert row.forecast_sales == pytest.approx(usual, rel=0.03)
 
 
 def check_recommendations(spark, folder):

@@ -59,11 +59,12 @@ def test_many_searches_are_joined_with_the_same_result(spark, data_dir, tiny_tas
 
 def test_a_thousand_searches_are_one_scan_without_a_join(spark, shop_star):
     searches = spark.range(1_000).selectExpr(
-        "id AS search_id", "'price' AS column_name", "'>' AS comparison", "string(500 + id) AS search_value"
+        "id search_id", "'price' column_name", "'>' comparison", "string(500 + id) search_value"
     )
     found = run_searches(shop_star.sales, searches)
     plan = physical_plan(found)
-    assert "GreaterThanOrEqual(price,500.00)" in plan and "Join" not in plan and "Exchange" not in plan
+    assert "GreaterThanOrEqual(price,500.00)" in plan
+    assert "Join" not in plan and "Exchange" not in plan
     expected = [(n, "I000002") for n in range(100)] + [(n, "I000006") for n in range(701)]
     assert_same_rows(found.select("search_id", "invoice_id"), expected)
 

@@ -90,7 +90,8 @@ def test_forty_batches_leave_few_folders_and_few_patched_rows(spark, store):
 
     for done in range(1, 41):
         rows = spark.range(0, n_rows, 1, 1).selectExpr(f"xxhash64(id, {done}) AS k")
-        concurrently(spark, [lambda: draft.append("log", rows), lambda: draft.upsert("t", rows, ["k"])])
+        writes = [lambda: draft.append("log", rows), lambda: draft.upsert("t", rows, ["k"])]
+        concurrently(spark, writes)
         assert len(draft.folders("log")) <= MAX_PIECES and len(draft.folders("t")) <= MAX_PIECES + 1
         *patched, _ = sorted(rows_in([folder]) for folder in draft.folders("t"))
         assert sum(patched) <= n_rows * max(1, done / 4)

@@ -46,7 +46,9 @@ def described(column: pa.Field) -> str:
 def check(spark, name, folder):
     module, statement = CASES[name]
     result, expected = getattr(module, name)(spark, folder), run_sql(folder, statement)
-    assert list(map(described, to_arrow_schema(result.schema))) == list(map(described, expected.schema))
+    schemas = to_arrow_schema(result.schema), expected.schema
+    own, stated = (list(map(described, schema)) for schema in schemas)
+    assert own == stated
     assert_same_rows(result, expected)
     return result
 

@@ -84,7 +84,8 @@ def _run_committed(star: Star, requests: DataFrame) -> DataFrame:
     numbered = number_rows(requests, ["first_seq", "seq"], "turn")
     journal = decide(star, Requests.from_feed(numbered.withColumn("seq", F.col("turn"))))
     turns = numbered.select("turn", "seq", "first_seq")
-    return materialize(journal.withColumnRenamed("seq", "turn").join(turns, "turn").drop("turn"), "journal")
+    renumbered = journal.withColumnRenamed("seq", "turn").join(turns, "turn").drop("turn")
+    return materialize(renumbered, "journal")
 
 
 def _refusals(requests: DataFrame, failures: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def _refusals(requests: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def decide_insert_batches(star: Star, inserts: DataFrame) -> BatchDecision:
-    """Decide batches of inserts, which must have their ``first_seq``. Every failure is journalled."""
+    """Decide batches of inserts, which must have their ``first_seq``. All failures are listed."""
     calls = _batch_calls(star, inserts)
     viable = F.expr("every(sound AND stored IS NULL AND uses = 1)")
     batches = calls.groupBy("first_seq", "batch_id").agg(

@@ -156,13 +156,15 @@ def _families(trials: DataFrame, stored: DataFrame) -> DataFrame:
             _orphaned(direct).select("mention", "first_seq"),
         ]
     )
-    firsts = mentions.groupBy("mention").agg(F.min("first_seq").alias("a"), F.expr("any(changes) c"))
-    ties = lookup(mentions, firsts.where("c"), "mention", "inner").selectExpr("a", "first_seq AS b")
-    return connected_components(ties).toDF("first_seq", "family")
+    firsts = mentions.groupBy("mention").agg(
+        F.min("first_seq").alias("a"), F.bool_or("changes").alias("changes")
+    )
+    ties = lookup(mentions, firsts.where("changes"), "mention", "inner")
+    return connected_components(ties.selectExpr("a", "first_seq AS b")).toDF("first_seq", "family")
 
 
 def _openings(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored state of each key that a slice needs. An orphan may move to any of its family's."""
+    """The stored state of each key that a slice needs. Orphans may reach any slice of a family."""
     direct = _mentions(events).select("family", SLICE, "mention")
     orphaned = _orphaned(lookup(direct, stored, "mention")).select("family", "mention").distinct()
     everywhere = events.select("family", SLICE).distinct().join(orphaned, "family")
@@ -174,7 +176,9 @@ def _openings(events: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _run(events: DataFrame, openings: DataFrame, n_slices: int, failed: Collection[int]) -> DataFrame:
+def _run(
+    events: DataFrame, openings: DataFrame, n_slices: int, failed: Collection[int]
+) -> DataFrame:
     """The failures of every slice, and the closing ``state`` of each of its openings."""
     rows = union_all([events, openings]).selectExpr(
         "*", "string(NULL) AS error_message", "boolean(NULL) AS is_at_cut"

@@ -31,7 +31,7 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether the inputs have few rows. Bytes can't tell, since copies compress to nearly nothing."""
+    """Whether the inputs have few rows. Bytes can't tell, as copies compress to almost nothing."""
     if not is_small(rows, share=0.25):
         return False
     spark, files = rows.sparkSession, rows.inputFiles()

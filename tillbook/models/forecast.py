@@ -19,7 +19,7 @@ def forecast_sales(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     One mall sells too little to reveal weekday and season, so both are learned from all the
     chain's history. A mall's level is its past sales relative to that rhythm, with recent days
-    weighing most. A month in which the whole chain has no sale is a gap in the records, not a slump.
+    weighing most. A month without a sale in the whole chain is a gap in the records, not a slump.
     """
     daily = sales.where("shopping_mall IS NOT NULL AND invoice_date IS NOT NULL")
     daily = daily.groupBy("shopping_mall", F.col("invoice_date").alias("sale_date")).count()

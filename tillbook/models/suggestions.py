@@ -25,7 +25,7 @@ _SCORE_UNITS = 10**6
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``priors`` has a row for each label, and ``weights`` for each value and label seen together."""
+    """``priors`` has a row per label, and ``weights`` per value and label seen together."""
 
     features: Mapping[str, Column]
     priors: DataFrame

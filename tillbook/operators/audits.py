@@ -91,7 +91,8 @@ def assign_audit_fates(star: Star) -> DataFrame:
         sales = lookup(sales, star.members(dimension).selectExpr(column, f"true {known}"), column)
         fates.append(F.when(F.col(column).isNotNull() & F.col(known).isNull(), "no_parent"))
     fates += [F.when(broken, f"bad_{column}") for column, broken in breaches().items()]
-    repeats = "customer_id IS NOT NULL AND invoice_date IS NOT NULL AND first_invoice_id < invoice_id"
+    is_known = "customer_id IS NOT NULL AND invoice_date IS NOT NULL"
+    repeats = f"{is_known} AND first_invoice_id < invoice_id"
     fates.append(F.when(F.expr(repeats), "double_entry").otherwise(KEPT))
     return sales.select(*SALE_COLUMNS, F.coalesce(*fates).alias("fate"))
 

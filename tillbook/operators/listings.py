@@ -84,7 +84,7 @@ def sales_listing(sales: DataFrame, figures_right: bool = False) -> Listing:
 
 
 def search_answers(sales: DataFrame, searches: DataFrame, figures_right: bool = False) -> Listing:
-    """``(search_id, invoice_id, line)`` for every match, or one line that says why there is none."""
+    """``(search_id, invoice_id, line)`` for each match, or one line that says why there is none."""
     layout, matches = sale_layout(figures_right), run_searches(sales, searches)
     answered = matches.select("search_id").distinct()
     excuses = check_searches(searches).join(answered, "search_id", "left_anti").selectExpr(

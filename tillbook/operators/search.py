@@ -251,8 +251,8 @@ def _cells(sales: DataFrame, searches: DataFrame) -> DataFrame:
     """Each sale once for every searched column in which it has a value, with that ``_POINT``."""
     columns = sorted(row.column for row in searches.select("column").distinct().collect())
     cells = [
-        f"'{name}', 0L, {name}" if isinstance(_FIELDS[name], Text) else f"'{name}', {_value(name)}, ''"
-        for name in columns
+        f"'{c}', 0L, {c}" if isinstance(_FIELDS[c], Text) else f"'{c}', {_value(c)}, ''"
+        for c in columns
     ] or ["'', bigint(NULL), ''"]
     stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column, number, text)"
     return sales.selectExpr("*", "true AS is_sale", stack).dropna(subset=_POINT)
@@ -269,7 +269,7 @@ def _points(sales: DataFrame, searches: DataFrame, measures: dict[str, Column])
 
 
 def _stretches(measure: str) -> list[tuple[Column, Column, Column]]:
-    """Below, at and above a search's bound: whether it matches, and the running sum at both ends."""
+    """Below, at and above a search's bound: if it matches, and the running sum at both ends."""
     so_far = F.col(f"{measure}_so_far")
     edges = [F.lit(0), so_far - F.col(measure), so_far, F.col(f"{measure}_in_all")]
     sides = [F.col("comparison").isin(signs) for signs in (_BELOW, _AT, _ABOVE)]
@@ -287,7 +287,8 @@ def _join(sales: DataFrame, searches: DataFrame) -> DataFrame:
     are cut into pieces and spread over the tasks before they are spelled out.
     """
     piece = 10_000
-    ranks = materialize(_points(sales, searches, {"n": F.least(F.count("is_sale"), F.lit(1))}), "ranks")
+    has_sales = F.least(F.count("is_sale"), F.lit(1))
+    ranks = materialize(_points(sales, searches, {"n": has_sales}), "ranks")
     stretches = [
         F.when(holds, F.struct((start + 1).cast("bigint").alias("first"), end.alias("last")))
         for holds, start, end in _stretches("n")

@@ -106,10 +106,11 @@ def report_hidden_files(spark: SparkSession, folder: str, output: str) -> None:
     names, draft = hidden_files(spark, folder), Draft(spark, output)
     digest = sha256("\n".join(names).encode()).hexdigest() if names else None
     if names:
-        _log.warning("%d hidden files, such as %s, are listed in unread_files", len(names), names[0])
+        _log.warning("unread_files lists %d hidden files, such as %s", len(names), names[0])
     if digest != draft.marks.get(_HIDDEN_FILES):
         rows = [(name, "HIDDEN_NAME") for name in names]
-        draft.replace("unread_files", spark.createDataFrame(rows, "file_name string, reason string"))
+        unread = spark.createDataFrame(rows, "file_name string, reason string")
+        draft.replace("unread_files", unread)
         draft.publish({_HIDDEN_FILES: digest})
 
 

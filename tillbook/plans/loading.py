@@ -214,7 +214,7 @@ def current_star(draft: Draft, initial: Star | None) -> Star:
 
 
 def add_sales(draft: Draft, star: Star, new_sales: DataFrame) -> None:
-    """Add sales whose invoice IDs are known to be new to the current star's fact, without a join."""
+    """Add sales whose invoice IDs are known to be new to the current star's fact, with no join."""
     if "sales" in draft:
         draft.append("sales", _like_fact(draft, new_sales))
     else:

@@ -162,7 +162,7 @@ def apply_insert_batches(
 
 
 def apply_mixed_batches(star: Star | None, feed: DataFrame, output: str, *, batch: str) -> Snapshot:
-    """Like ``apply_requests`` for a feed of any ``kind`` that commits or rolls back by ``batch_id``.
+    """Like ``apply_requests`` for a feed of any ``kind``, committed or rolled back by ``batch_id``.
 
     The table ``mixed_batches`` records the outcome of each, and ``rejects`` its first failure.
     """

@@ -195,7 +195,8 @@ def approx_customers_by_mall_month(
 ) -> DataFrame:
     """Distinct customers per mall and month, per mall and in all, from ``customer_sketches``."""
     summaries = sketches.customer_sketches(_sales(spark, data_dir))
-    stored = publish_table(summaries, output or scratch_path(spark, "sketches"), "customer_sketches")
+    output = output or scratch_path(spark, "sketches")
+    stored = publish_table(summaries, output, "customer_sketches")
     return sketches.estimate_customers(stored)
 
 

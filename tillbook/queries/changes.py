@@ -181,7 +181,7 @@ def apply_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_or_nothing_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """For each batch of mixed requests, whether it committed, and its first failure or its effect."""
+    """For each batch of mixed requests, whether it committed, and its failure or its effect."""
     published = maintenance.apply_mixed_batches(
         read_star(spark, data_dir),
         read_table(spark, data_dir, "batch_requests"),

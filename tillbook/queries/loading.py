@@ -199,7 +199,8 @@ FROM invoices"""
 def export_flat_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The star, written as comma-separated invoice files and read back as the import would."""
     output = output or scratch_path(spark, "export")
-    return exports.read_invoice_files(exports.export_invoice_files(read_star(spark, data_dir), output))
+    exported = exports.export_invoice_files(read_star(spark, data_dir), output)
+    return exports.read_invoice_files(exported)
 
 
 EXPORT_FLAT_FILE_SQL = rf"""

@@ -62,7 +62,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     without_cr = "string(substring(binary(value), 1, octet_length(value) - 1))"
     return lines.selectExpr(
-        "_metadata.file_path AS file_name", rf"if(endswith(value, '\r'), {without_cr}, value) AS line"
+        "_metadata.file_path AS file_name",
+        rf"if(endswith(value, '\r'), {without_cr}, value) AS line",
     ).selectExpr(
         "file_name",
         "make_valid_utf8(line) AS line_text",
@@ -93,7 +94,7 @@ def restore_files(archive: DataFrame, folder: str) -> DataFrame:
     """
     fragile = F.col("line_text").rlike(_ALTERED_BY_FILES)
     archive.where(~fragile).select("line_text").write.text(folder, lineSep="\r\n")
-    direct = archive.where(fragile).selectExpr("file_name", "line_text", "binary(NULL) AS raw_bytes")
+    direct = archive.where(fragile).selectExpr("file_name", "line_text", "binary(NULL) raw_bytes")
     return read_lines(archive.sparkSession, folder).unionByName(direct)
 
 

@@ -6,7 +6,7 @@ deleted, so a job that stops early leaves only folders that no version lists. A
 writer at a time; a second writer that started from the same version fails to publish.
 
 A table that many batches add to stays in few pieces: small ones are merged, and patches are folded
-into the table once they reach a share of it. A batch's cost therefore doesn't grow with their number.
+into the table once they reach a share of it. So a batch costs no more for coming after many others.
 """
 
 from __future__ import annotations
@@ -156,7 +156,8 @@ def _combined(patches: Sequence[DataFrame], table: _Table) -> DataFrame:
         totals = [F.expr(f"{total}({name}) AS {name}") for name, total in table.totals.items()]
         return by_key.agg(*totals)
     rank = F.struct(*map(F.expr, table.keep_highest), "_place")
-    return by_key.agg(F.max_by(F.struct(*table.columns, REMOVED), rank).alias("row")).select("row.*")
+    winner = F.max_by(F.struct(*table.columns, REMOVED), rank)
+    return by_key.agg(winner.alias("row")).select("row.*")
 
 
 class Draft(Snapshot):
@@ -245,8 +246,9 @@ class Draft(Snapshot):
             (rewrite or partial(self._rewrite, name))(self.read(name))
         elif len(sizes) > MAX_PIECES:
             start = _start_of_merge(sizes)
-            merged = self._write(name, _combined(self._patches(table, table.patches[start:]), table))
-            self._tables[name] = dataclasses.replace(table, patches=[*table.patches[:start], merged])
+            older, newer = table.patches[:start], table.patches[start:]
+            merged = self._write(name, _combined(self._patches(table, newer), table))
+            self._tables[name] = dataclasses.replace(table, patches=[*older, merged])
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version. Earlier versions keep them."""

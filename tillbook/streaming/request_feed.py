@@ -62,7 +62,7 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
     """Keep in ``added_sales`` the valid request with the lowest ``seq`` for each new invoice.
 
     A batch never reads the earlier ones. It offers its own best request for each invoice, notes it
-    in ``offers``, and writes the others to ``rejects``. ``read_insert_rejects`` lists those together
+    in ``offers``, and writes the others to ``rejects``. ``read_insert_rejects`` lists those along
     with the offers that another batch has beaten.
     """
 
@@ -87,7 +87,8 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
 
 def read_insert_rejects(snapshot: Snapshot) -> DataFrame:
     """Every request that ``start_inserting`` has seen and that isn't among the added sales."""
-    beaten = snapshot.read("offers").distinct().join(snapshot.read("added_sales"), "seq", "left_anti")
+    offers = snapshot.read("offers").distinct()
+    beaten = offers.join(snapshot.read("added_sales"), "seq", "left_anti")
     refusal = {"error_code": F.lit(rules.REFUSED), "error_message": F.lit(rules.INVOICE_EXISTS)}
     return snapshot.read("rejects").unionByName(beaten.withColumns(refusal))
 
