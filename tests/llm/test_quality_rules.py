@@ -53,6 +53,7 @@ def test_outliers_are_relative_to_language_and_source(spark):
     good += [(plain(), "en", "rare"), (plain(), None, None)]
     bad = [(table(), "en", "web") for _ in range(30)] + [(table(), "en", "web")] * 300
     bad += [(plain().upper(), "en", "web") for _ in range(20)]
+    bad += [(" ".join(word for word in plain().split() for _ in range(3)), "en", "web")]
     bad += [(plain(), "en", "tables"), (table(), "en", "rare"), (plain().upper(), None, None)]
     rows = [(doc_id, *row) for doc_id, row in enumerate(good + bad)]
     judged = judge_quality(with_clashes(documents(spark, rows)), block_rows=80).collect()

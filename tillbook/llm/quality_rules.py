@@ -15,11 +15,9 @@ from tillbook.llm.documents import row_key, without
 from tillbook.llm.robust import chi_square_quantile, inliers
 from tillbook.llm.words import (
     BY_SPACE,
-    Words,
     ngram_starts,
     number_tuples,
     number_words,
-    offsets,
     owners,
     split_words,
     utf8,
@@ -32,7 +30,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_punctuation")
+_COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_punctuation", "n_stutters")
 _PUNCTUATION = bytes(b for b in range(0x21, 0x7F) if not bytes([b]).isalnum() and b not in SYMBOLS)
 
 # Each statistic, and the smallest difference in it that says something about quality. Shares are
@@ -45,6 +43,7 @@ _STATISTICS = (
     ("asin(sqrt(n_capitals / (word_chars + 100)))", 0.06),
     ("asin(sqrt(n_dup_lines / (n_lines + 5)))", 0.15),
     ("asin(sqrt(n_repeat_words / (n_words + 20)))", 0.15),
+    ("asin(sqrt(n_stutters / (n_words + 20)))", 0.08),
 )
 _P = len(_STATISTICS)
 _GROUP = ["lang", "source"]
@@ -60,7 +59,7 @@ def judge_quality(
     and ``n_repeat_words`` the words inside any run of eight that occurs twice. A document fails
     the base rules with fewer than 20 words, or more than 30% of them repeated.
 
-    The others are described by six statistics. ``distance`` is the Mahalanobis distance from the
+    The others are described by seven statistics. ``distance`` is the Mahalanobis distance from the
     reweighted minimum-covariance-determinant estimate of their ``lang`` and ``source``. It rejects
     a document beyond the chi-square quantile for ``significance``; one exactly on it is kept.
 
@@ -104,6 +103,8 @@ def count_text(texts: pa.Array) -> list[np.ndarray]:
     """The counts behind the rules and statistics, one array for each."""
     encoded = utf8(texts)
     words = split_words(encoded, BY_SPACE)
+    owner, numbers = owners(words.bounds), number_words(words)
+    stutters = (numbers[1:] == numbers[:-1]) & (owner[1:] == owner[:-1])
     by_byte = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in encoded])
     # In UTF-8, the bytes 0x80 to 0xBF continue a code point.
     starts_character = [b for b in range(256) if BY_SPACE[b] != 0x20 and not 0x80 <= b < 0xC0]
@@ -113,23 +114,23 @@ def count_text(texts: pa.Array) -> list[np.ndarray]:
         "word_chars": by_byte[:, starts_character].sum(axis=1),
         "n_symbols": by_byte[:, list(SYMBOLS)].sum(axis=1),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines]),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": np.bincount(owner[_is_repeated(owner, numbers)], minlength=len(texts)),
         "n_lines": np.array([len(own) for own in lines]),
         "n_capitals": by_byte[:, ord("A") : ord("Z") + 1].sum(axis=1),
         "n_punctuation": by_byte[:, list(_PUNCTUATION)].sum(axis=1),
+        "n_stutters": np.bincount(owner[1:][stutters], minlength=len(texts)),
     }
     return [counts[name] for name in _COUNTS]
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    owner, numbers = owners(words.bounds), number_words(words)
+def _is_repeated(owner: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     starts = ngram_starts(owner, REPEAT_WINDOW)
     windows = number_tuples([owner[starts], *(numbers[starts + n] for n in range(REPEAT_WINDOW))])
     repeated = starts[np.bincount(windows)[windows] > 1]
     is_covered = np.zeros(len(owner), bool)
     for step in range(REPEAT_WINDOW):
         is_covered[repeated + step] = True
-    return np.diff(offsets(is_covered)[words.bounds])
+    return is_covered
 
 
 def _scopes() -> Column:
