@@ -19,7 +19,7 @@ from tillbook.llm.documents import read_corpus_table
 from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.pieces import encode
 from tillbook.llm.quality_rules import drop_low_quality
-from tillbook.llm.secret_scan import redact_secrets
+from tillbook.llm.secret_scan import PLACEHOLDER, redact_secrets
 from tillbook.llm.vocabulary import load_vocabulary
 from tillbook.session import build_session
 from tillbook.sources.scratch import materialize
@@ -41,8 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every row, and count ``n_chars`` anew. A null text keeps its count."""
-    n_chars = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    """Replace every secret and count ``n_chars`` anew. Other rows, null texts too, stay as is."""
+    recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.col("text").contains(PLACEHOLDER), recounted).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 

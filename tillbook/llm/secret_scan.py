@@ -13,6 +13,8 @@ from tillbook.distributed.membership import annotate_matching
 from tillbook.llm.trigrams import ANYTHING, Query, trigram_query
 from tillbook.sources.scratch import materialize
 
+PLACEHOLDER = "[SECRET]"
+
 
 class Rule(NamedTuple):
     """A kind of secret: a Java regular expression that can't match empty text.
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[SECRET]"
+    docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """All documents with all their columns, and ``placeholder`` in ``text`` for every secret.
 
