@@ -131,6 +131,9 @@ def test_claims_with_hot_keys_and_long_chains(spark, tiny_tasks):
     random = Random(0)
     wanted = [{f"{chain} {n}", f"{chain} {n + 1}"} for n in range(60) for chain in "abcd"]
     wanted += [{random.choice(["hot", f"x{n}"]), f"y{random.randrange(80)}"} for n in range(200)]
+    # Contenders too large for one slice: the first loses on its last key, and the second wins.
+    many = {f"many {n}" for n in range(150)}
+    wanted += [{"d 60", "z"}, many | {"z"}, many, {"many 0"}, {"many 99"}]
     held, losers = set(), []
     for turn, keys in enumerate(wanted):
         if held & keys:

@@ -7,10 +7,12 @@ loses can therefore hang on a chain of any length: of (1, A), (2, A), (2, B) onl
 from __future__ import annotations
 
 import sys
+from collections.abc import Collection
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.ordering import SLICE, by_slice, slice_count, slice_in_order
+from tillbook.distributed.ordering import SLICE, by_slice
+from tillbook.distributed.relay import relay, slice_families
 from tillbook.session import task_rows
 from tillbook.sources.scratch import materialize
 
@@ -33,24 +36,23 @@ def losing_turns(claims: DataFrame) -> DataFrame:
 
     ``turn`` is a contender's unique place in the queue, and ``key`` is non-null text. Each pass
     removes losers and forgets the keys that are no longer contested. Plain aggregation settles hot
-    keys and short chains. Where that stalls on long chains, their heads are walked side by side,
-    one bounded slice per task, as is the remainder once it fits one task.
+    keys and short chains. Once the rest fits a task, or only long chains are left, it is walked in
+    order, each claim once.
     """
     limit = task_rows(claims.sparkSession)
     losers: list[DataFrame] = []
     contested = _contested(claims)
     n_claims, stalled = contested.count(), False
-    while n_claims > limit:
-        if stalled:
-            beaten = _walk_chain_heads(contested, n_claims)
-        else:
-            beaten = _rivals_of_leaders(contested)
-        losers.append(materialize(beaten, "losers"))
+    while n_claims > limit and not stalled:
+        losers.append(materialize(_rivals_of_leaders(contested), "losers"))
         contested = _contested(lookup(contested, losers[-1], "turn", "left_anti"))
         n_before, n_claims = n_claims, contested.count()
-        stalled = not stalled and n_claims > n_before * _SLOW_PROGRESS
-    remainder = contested.groupBy().applyInArrow(_walk, "turn bigint")
-    return materialize(union_all([*losers, remainder]), "losers")
+        stalled = n_claims > n_before * _SLOW_PROGRESS
+    if n_claims > limit:
+        losers.append(_walk_chains(contested, n_claims))
+    else:
+        losers.append(contested.groupBy().applyInArrow(_losers_among, "turn bigint"))
+    return materialize(union_all(losers), "losers")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -72,26 +74,58 @@ def _rivals_of_leaders(contested: DataFrame) -> DataFrame:
     return rivals.select("turn").distinct()
 
 
-def _walk_chain_heads(contested: DataFrame, n_claims: int) -> DataFrame:
-    """The losers in the earliest slice of each set of linked contenders, which needs no other."""
-    links = contested.selectExpr("string(turn) AS a", "string(first_turn) AS b")
-    chains = connected_components(links).selectExpr("bigint(node) AS turn", "component")
-    n_slices = slice_count(contested.sparkSession, n_claims)
-    chained = lookup(contested, chains, "turn", "inner")
-    sliced = slice_in_order(chained, ["component", "turn", "key"], n_slices)
-    heads = sliced.groupBy("component").agg(F.min(SLICE).alias(SLICE))
-    earliest = lookup(sliced, heads, ["component", SLICE], "left_semi")
-    return by_slice(earliest, n_slices).applyInArrow(_walk, "turn bigint")
+def _walk_chains(contested: DataFrame, n_claims: int) -> DataFrame:
+    """The losers of every set of linked contenders. A key's state is the turn that holds it."""
+    chains = connected_components(contested.selectExpr("turn AS a", "first_turn AS b"))
+    chained = lookup(contested.select("turn", "key"), chains.toDF("turn", "family"), "turn")
+    whole, cut = slice_families(materialize(chained, "chains"), ["turn", "key"], n_claims)
+    losers = [by_slice(whole.events, whole.n_slices).applyInArrow(_losers_among, "turn bigint")]
+
+    # A contender may lose in a later slice than it took keys in. Each slice has at most two such.
+    lost_at_cuts: set[int] = set()
+
+    def run_leg(claims: DataFrame, openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = union_all([claims, openings]).withColumn("is_at_cut", F.lit(None).cast("boolean"))
+        lost, slices = frozenset(lost_at_cuts), by_slice(rows, cut.n_slices)
+        walked = slices.applyInArrow(lambda table: _walk_slice(table, lost), rows.schema)
+        walked = materialize(walked, "walked")
+        lost_at_cuts.update(row.turn for row in walked.where("is_at_cut").collect())
+        closings = walked.where("turn IS NULL").select(*openings.columns)
+        return walked.select("turn").dropna(), closings
 
+    if cut:
+        openings = cut.events.selectExpr("family", SLICE, "key", "bigint(NULL) AS state").distinct()
+        losers += relay(cut.events, openings, run_leg)
+    return union_all(losers).distinct()
 
-def _walk(claims: pa.Table) -> pa.Table:
-    held: set[str] = set()
+
+def _walk(claims: pa.Table, holders: dict[str, int | None], lost: set[int]) -> list[int]:
+    """The turns that lose. Both other arguments are kept current; a holder that lost is none."""
     losers = []
     queue = sorted(zip(claims["turn"].to_pylist(), claims["key"].to_pylist()))
     for turn, wanted in groupby(queue, itemgetter(0)):
         keys = [key for _, key in wanted]
-        if held.isdisjoint(keys):
-            held.update(keys)
-        else:
+        if turn in lost or {holders.get(key) for key in keys} - {None} - lost:
             losers.append(turn)
-    return pa.table({"turn": pa.array(losers, pa.int64())})
+            lost.add(turn)
+        else:
+            holders.update(dict.fromkeys(keys, turn))
+    return losers
+
+
+def _losers_among(claims: pa.Table) -> pa.Table:
+    return pa.table({"turn": pa.array(_walk(claims, {}, set()), pa.int64())})
+
+
+def _walk_slice(rows: pa.Table, lost: Collection[int]) -> pa.Table:
+    is_claim = rows["turn"].is_valid()
+    claims, openings = rows.filter(is_claim), rows.filter(pc.invert(is_claim)).to_pylist()
+    holders = {opening["key"]: opening["state"] for opening in openings}
+    places = list(zip(claims["family"].to_pylist(), claims["turn"].to_pylist()))
+    at_cuts = min(places)[1], max(places)[1]
+    losers = [
+        openings[0] | {"turn": turn, "is_at_cut": turn in at_cuts}
+        for turn in _walk(claims, holders, set(lost))
+    ]
+    closings = [opening | {"state": holders[opening["key"]]} for opening in openings]
+    return pa.Table.from_pylist(losers + closings, rows.schema)
