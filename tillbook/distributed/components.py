@@ -19,14 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Node = str | int
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, many_repeats: bool = True) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``, giving ``(node, component)``.
 
     Nodes are non-null text or numbers, and a component's label is one of its nodes. Loops are
     ignored. Each pass merges nodes into neighbours and shrinks the graph by a constant factor,
     however long its paths are. What is left once the edges fit one task is finished there.
+    Without ``many_repeats``, the edges are not made distinct first, which saves a shuffle.
     """
-    edges = _tidy(edges)
+    edges = _tidy(edges, many_repeats)
     merges: list[DataFrame] = []
     while edges.count() > task_rows(edges.sparkSession):
         merges.append(_choose_parents(edges, seed=len(merges)))
@@ -44,9 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
+def _tidy(edges: DataFrame, many_repeats: bool = True) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
+    return materialize(ordered.distinct() if many_repeats else ordered, "edges")
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
