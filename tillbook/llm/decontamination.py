@@ -67,9 +67,9 @@ def find_contamination(
     items = map_texts(
         benchmark, ["item_id"], lambda texts: _item_seeds(texts, window_words), _SEEDS_SCHEMA
     )
-    wanted = items.select("item_id", F.inline("seeds")).drop("position").distinct()
-    wanted = materialize(wanted, "benchmark-fingerprints")
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    unplaced = F.array_distinct(F.transform("seeds", lambda seed: seed.dropFields("position")))
+    wanted = materialize(items.select("item_id", F.inline(unplaced)), "benchmark-fingerprints")
+    (widths,) = wanted.agg(F.collect_set("width")).first()
     bits = _bit_filter(wanted)
 
     scanned = map_texts(

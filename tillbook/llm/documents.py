@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import estimated_bytes, join_groups, lookup
 from tillbook.distributed.membership import drop_matching, keep_matching
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import table_path
@@ -12,6 +15,46 @@ from tillbook.sources.tables import table_path
 # A row is known by its ID and a hash of its text, so that null and repeated IDs do no harm.
 ROW_KEY = ("doc_id", "text_hash")
 
+_MAX_BROADCAST_ROWS = 500_000
+_MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+class NarrowTable:
+    """A written table with a few numbers to a row, to be joined to much larger ones.
+
+    Its rows are counted, which bounds its size in memory as a compressed size can't. Within the
+    limits above it is broadcast, unless the session forbids broadcasts. Beyond them, joins are
+    shuffled, with their hot keys salted.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str) -> None:
+        self.rows = materialize(rows, purpose)
+        self._is_small = (
+            rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+            and estimated_bytes(self.rows) <= _MAX_BROADCAST_BYTES
+            and self.rows.count() <= _MAX_BROADCAST_ROWS
+        )
+
+    def join_to(
+        self, rows: DataFrame, on: str, how: str = "left", names: Sequence[str] = ()
+    ) -> DataFrame:
+        """``rows`` with this table's columns, under other ``names`` if they are given."""
+        table = self.rows.toDF(*names) if names else self.rows
+        if self._is_small:
+            return rows.join(F.broadcast(table), on, how)
+        return lookup(rows, table, on, how)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with one of this table's in all its columns, nulls included."""
+        if self._is_small:
+            return join_groups(rows, F.broadcast(self.rows), self.rows.columns, "left_semi")
+        return keep_matching(rows, self.rows)
+
+    def not_matching(self, rows: DataFrame) -> DataFrame:
+        if self._is_small:
+            return join_groups(rows, F.broadcast(self.rows), self.rows.columns, "left_anti")
+        return drop_matching(rows, self.rows)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``benchmark`` from a data folder."""
@@ -30,13 +73,13 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not in ``verdicts``."""
-    return drop_matching(packed(docs), _keys(verdicts)).select("row.*")
+    return row_keys(verdicts).not_matching(packed(docs)).select("row.*")
 
 
 def among(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``without`` leaves out."""
-    return keep_matching(packed(docs), _keys(verdicts)).select("row.*")
+    return row_keys(verdicts).matching(packed(docs)).select("row.*")
 
 
-def _keys(verdicts: DataFrame) -> DataFrame:
-    return materialize(verdicts.select(*ROW_KEY), "row-keys")
+def row_keys(verdicts: DataFrame) -> NarrowTable:
+    return NarrowTable(verdicts.select(*ROW_KEY), "row-keys")

@@ -14,16 +14,12 @@ texts of surviving pairs are fetched.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
-from tillbook.distributed.joins import lookup
-from tillbook.distributed.membership import thin_out
 from tillbook.llm.batches import map_texts
-from tillbook.llm.documents import ROW_KEY, among, row_key, without
+from tillbook.llm.documents import ROW_KEY, NarrowTable, among, row_key, row_keys, without
 from tillbook.llm.minhash import (
     SKETCH_SCHEMA,
     SURVIVOR_COLUMNS,
@@ -67,16 +63,14 @@ def find_near_duplicates(
     sketches = materialize(sketches, "sketches")
     nodes = _distinct_sets(sketches)
 
-    members = _shared_buckets(nodes)
-    comparer = _Comparer(docs, thin_out(nodes, members.select("node")), scheme, block_shingles)
-    links = comparer.confirm(comparer.screen(_stars(members)))
-    components = materialize(connected_components(links), "components")
-    survivors = comparer.screen(_outsiders(members, components))
+    members = _shared_buckets(nodes, block_shingles)
+    survivors = _screen(_hub_tiles(members, block_shingles), nodes, scheme)
+    components = _connect(_confirm(survivors, docs, scheme))
+    survivors = _screen(_outsider_tiles(members, components, block_shingles), nodes, scheme)
     if not survivors.isEmpty():
-        links = components.toDF("a", "b").union(comparer.confirm(survivors))
-        components = materialize(connected_components(links), "components")
+        components = _connect(_confirm(survivors, docs, scheme).union(components.rows))
 
-    named = lookup(sketches, _name_components(nodes, components), "set_digest")
+    named = _name_components(nodes, components).join_to(sketches, "set_digest")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return named.select(
         "doc_id",
@@ -101,102 +95,95 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One ``node`` for each non-empty set, with the sketch and row key of its first document."""
+    """One ``node`` for each non-empty set: its ``copies``, and its first document's sketch."""
     first = F.min(F.struct(*ROW_KEY, "n_shingles", "buckets", "signature")).alias("first")
-    sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest").agg(first)
+    by_set = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest")
+    sets = by_set.agg(first, F.count("*").alias("copies"))
     node = F.monotonically_increasing_id().alias("node")
-    return materialize(sets.select(node, "set_digest", "first.*"), "nodes")
+    return materialize(sets.select(node, "set_digest", "copies", "first.*"), "nodes")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``band``, ``node``, ``n_shingles`` and ``hub``, for buckets of two or more.
+def _shared_buckets(nodes: DataFrame, block_shingles: int) -> DataFrame:
+    """``bucket``, ``band``, ``node``, ``weight``, ``hub`` and ``reach``, for buckets of 2 or more.
 
-    The hub is the member whose buckets are fullest, as those of a copied original are.
+    A node's reach is the weight of all its buckets. The hub is the member that reaches furthest,
+    as a copied original does.
     """
-    members = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    reach = F.sum("count").over(Window.partitionBy("node"))
-    shared = lookup(members, sizes, "bucket", "inner").withColumn("reach", reach)
-    shared = materialize(shared.drop("count"), "shared-buckets")
-    hubs = shared.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
-    return materialize(lookup(shared.drop("reach"), hubs, "bucket", "inner"), "members")
-
-
-def _stars(members: DataFrame) -> DataFrame:
-    """One group for each hub, in which it probes the other members of its buckets."""
-    spokes = members.select("hub", "node", "n_shingles").distinct()
-    return spokes.selectExpr(
-        "hub AS group",
-        "0 AS band",
-        "node",
-        "n_shingles",
-        "node AS component",
-        "node = hub AS is_probe",
-        "false AS mutual",
-    )
-
-
-def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One group for each bucket, in which members outside the hub's component probe the rest."""
-    spokes = lookup(members.where("node != hub"), components.toDF("hub", "hub_component"), "hub")
-    spokes = spokes.join(components, "node", "left").selectExpr(
-        "bucket AS group",
+    weight = F.least(F.col("n_shingles") + _ROW_WEIGHT, F.lit(block_shingles)).alias("weight")
+    members = nodes.select("node", weight, F.posexplode("buckets").alias("band", "bucket"))
+    buckets = members.groupBy("bucket").agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
+    buckets = NarrowTable(buckets.where("n > 1").drop("n"), "buckets")
+    reach = F.sum("total").over(Window.partitionBy("node"))
+    shared = buckets.join_to(members, "bucket", "inner").withColumn("reach", reach)
+    shared = materialize(shared.drop("total"), "members")
+    hubs = shared.groupBy("bucket").agg(F.expr("max(struct(reach, node AS hub)) AS best"))
+    hubs = NarrowTable(hubs.select("bucket", "best.*"), "hubs")
+    return hubs.join_to(shared.drop("reach"), "bucket", "inner")
+
+
+def _hub_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which a hub probes a block of its buckets' members. Its reach bounds them all."""
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("reach") / block_shingles))
+    spokes = members.where("node != hub").withColumn("tile", F.xxhash64("hub", block))
+    ends = "stack(2, hub, true, node, false) AS (node, is_probe)"
+    tiles = spokes.selectExpr("tile", ends).distinct()
+    return tiles.selectExpr("*", "node AS component", "0 AS band", "false AS mutual")
+
+
+def _outsider_tiles(members: DataFrame, components: NarrowTable, block_shingles: int) -> DataFrame:
+    """Tiles in which a block of a bucket's outsiders probes a block of all its members.
+
+    An outsider is a member that is not in the hub's component.
+    """
+    spokes = components.join_to(members.where("node != hub"), "hub", names=["hub", "of_hub"])
+    sides = components.join_to(spokes, "node").selectExpr(
+        "bucket",
         "band",
         "node",
-        "n_shingles",
+        "weight",
         "coalesce(component, node) AS component",
-        "coalesce(component != hub_component, true) AS mutual",
+        "coalesce(component != of_hub, true) AS mutual",
     )
-    roles = F.expr("if(mutual, array(true, false), array(false))")
-    return spokes.withColumn("is_probe", F.explode(roles))
-
-
-class _Comparer(NamedTuple):
-    """Finds the links between the probes of each group and its other rows."""
-
-    docs: DataFrame
-    nodes: DataFrame
-    scheme: Scheme
-    block_shingles: int
-
-    def screen(self, groups: DataFrame) -> DataFrame:
-        """The rows of each tile whose signatures leave them ``partners``, and those partners."""
-        scheme = self.scheme
-        tiles = self._tiles(groups).join(self.nodes.drop("set_digest", "n_shingles"), "node")
-        schema = f"{tiles.select(SURVIVOR_COLUMNS).schema.toDDL()}, partners array<bigint>"
-        by_tile = tiles.groupBy("tile")
-        screened = by_tile.applyInArrow(lambda tile: screen_tile(tile, scheme), schema)
-        return materialize(screened, "survivors")
-
-    def confirm(self, survivors: DataFrame) -> DataFrame:
-        """The links ``(a, b)`` that hold on full sets. Other texts stay out of the shuffle."""
-        scheme, key = self.scheme, list(ROW_KEY)
-        texts = thin_out(self.docs.select(*row_key(), "text"), survivors.select(key))
-        tiles = survivors.join(texts.dropDuplicates(key), key).drop(*key).groupBy("tile")
-        return tiles.applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
-
-    def _tiles(self, groups: DataFrame) -> DataFrame:
-        """Cut both sides of each open group into blocks, and copy each row to its block's tiles."""
-        size = self.block_shingles
-        weight = f"sum(least(n_shingles + {_ROW_WEIGHT}, {size}))"
-        blocks = groups.groupBy("group").agg(
-            F.expr(f"ceil({weight} FILTER (WHERE is_probe) / {size}) AS rows"),
-            F.expr(f"ceil({weight} FILTER (WHERE NOT is_probe) / {size}) AS columns"),
-            F.expr("min(component) != max(component) AS is_divided"),
-        )
-        blocks = materialize(blocks.where("is_divided AND rows * columns > 0"), "blocks")
-        own = "pmod(xxhash64(node), if(is_probe, rows, columns))"
-        facing = F.explode(F.expr("sequence(0, if(is_probe, columns, rows) - 1)"))
-        tile = f"xxhash64(group, if(is_probe, {own}, facing), if(is_probe, facing, {own}))"
-        copies = lookup(groups, blocks.drop("is_divided"), "group", "inner")
-        copies = copies.withColumn("facing", facing).withColumn("tile", F.expr(tile))
-        return copies.drop("group", "rows", "columns", "facing")
-
-
-def _name_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """For each ``set_digest``, the smallest document ID of its component."""
-    labelled = nodes.join(components, "node", "left").select(
-        "set_digest", "doc_id", F.coalesce("component", "node").alias("component")
+    sides = sides.selectExpr("*", "explode(if(mutual, array(true, false), array(false))) is_probe")
+    grids = sides.groupBy("bucket").agg(
+        F.expr(f"ceil(sum(weight) FILTER (WHERE is_probe) / {block_shingles}) AS rows"),
+        F.expr(f"ceil(sum(weight) FILTER (WHERE NOT is_probe) / {block_shingles}) AS columns"),
+        F.expr("min(component) != max(component) AS is_divided"),
     )
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(labelled, names, "component", "inner").select("set_digest", "component_id")
+    grids = NarrowTable(grids.where("is_divided").drop("is_divided"), "grids")
+    own = "pmod(xxhash64(node), if(is_probe, rows, columns))"
+    facing = "explode(sequence(0, if(is_probe, columns, rows) - 1)) AS facing"
+    tile = f"xxhash64(bucket, if(is_probe, {own}, facing), if(is_probe, facing, {own})) AS tile"
+    copies = grids.join_to(sides, "bucket", "inner").selectExpr("*", facing)
+    return copies.selectExpr(tile, "node", "is_probe", "component", "band", "mutual")
+
+
+def _screen(tiles: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
+    """The probes of each tile whose signatures leave them ``partners``, and those partners."""
+    sketched = tiles.join(nodes.drop("set_digest", "copies"), "node")
+    kept = [f"{name} {kind}" for name, kind in sketched.select(SURVIVOR_COLUMNS).dtypes]
+    schema = ", ".join([*kept, "partners array<bigint>"])
+    screened = sketched.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, scheme), schema)
+    return materialize(screened, "survivors")
+
+
+def _confirm(survivors: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
+    """The links ``(a, b)`` that hold on full sets."""
+    key = list(ROW_KEY)
+    texts = row_keys(survivors).matching(docs.select(*row_key(), "text")).dropDuplicates(key)
+    tiles = survivors.join(texts, key).drop(*key).groupBy("tile")
+    return tiles.applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
+
+
+def _connect(links: DataFrame) -> NarrowTable:
+    return NarrowTable(connected_components(links, many_repeats=False), "components")
+
+
+def _name_components(nodes: DataFrame, components: NarrowTable) -> NarrowTable:
+    """For each ``set_digest`` with a copy or a link, the smallest document ID of its component."""
+    labelled = components.join_to(nodes.select("node", "set_digest", "copies", "doc_id"), "node")
+    linked = labelled.where("component IS NOT NULL").groupBy("component")
+    names = NarrowTable(linked.agg(F.min("doc_id").alias("name")), "component-names")
+    named = names.join_to(labelled.where("copies > 1 OR component IS NOT NULL"), "component")
+    by_digest = named.select("set_digest", F.coalesce("name", "doc_id").alias("component_id"))
+    return NarrowTable(by_digest, "set-names")

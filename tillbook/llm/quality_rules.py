@@ -152,12 +152,14 @@ def _group_models(points: DataFrame, min_group: int, block_rows: int) -> DataFra
     blocks = lookup(scoped, chosen.select("scope", n_blocks).distinct(), "scope", "inner")
     blocks = blocks.select("scope", F.pmod(F.xxhash64("point"), "n_blocks").alias("block"), "point")
     pooled = F.array(*[F.sum(F.col("moments")[i]) for i in range((_P + 1) ** 2)])
-    models = (
+    moments = (
         blocks.groupBy("scope", "block")
         .applyInArrow(_inlier_moments, "scope string, moments array<double>")
         .groupBy("scope")
         .agg(pooled.alias("moments"))
-        .mapInArrow(_estimates, "scope string, centre array<double>, precision array<double>")
+    )
+    models = materialize(moments, "moments").mapInArrow(
+        _estimates, "scope string, centre array<double>, precision array<double>"
     )
     return materialize(lookup(chosen, models, "scope").drop("scope", "size"), "quality-models")
 

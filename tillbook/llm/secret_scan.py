@@ -125,17 +125,16 @@ def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
 
         return reduce(lambda a, b: a.bitwiseOR(b), map(intersection, sorted(query, key=sorted)))
 
-    answers = [
-        F.struct(F.lit(number).alias("number"), bitmap(query).alias("documents"))
-        for number, query in queries.items()
-    ]
+    answers = {number: f"documents_{number}" for number in queries}
+    numbers = [F.when(F.getbit(name, "bit") == 1, number) for number, name in answers.items()]
     return (
-        blocks.select("block", F.inline(F.array(*answers)))
-        .where("documents != 0")
+        blocks.select("block", *[bitmap(queries[n]).alias(name) for n, name in answers.items()])
         .withColumn("bit", F.explode(F.expr("sequence(0, 63)")))
-        .where("getbit(documents, bit) = 1")
-        .groupBy(F.expr("shiftleft(block, 6) + bit AS posting_id"))
-        .agg(F.collect_set("number").alias("numbers"))
+        .where(f"getbit({' | '.join(answers.values())}, bit) = 1")
+        .select(
+            F.expr("shiftleft(block, 6) + bit AS posting_id"),
+            F.array_compact(F.array(*numbers)).alias("numbers"),
+        )
     )
 
 
