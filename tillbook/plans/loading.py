@@ -19,7 +19,7 @@ from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension,
 from tillbook.session import concurrently
 from tillbook.sources.layout import MONTH, month_of, write_laid_out
 from tillbook.sources.scratch import temporary_scratch
-from tillbook.sources.snapshots import Draft, Snapshot, overlay
+from tillbook.sources.snapshots import Draft, Rewrite, Snapshot, overlay
 from tillbook.sources.tables import STAR_TABLES, read_star, table_path
 
 # Marks: the named batches that were applied, the last logged change, a stream's last call, and the
@@ -198,7 +198,7 @@ def compact(spark: SparkSession, output: str) -> Snapshot:
     tables = {name: draft.read(name) for name in draft.fragmented()}
     if "sales" in tables:
         write_laid_out(draft, tables.pop("sales"))
-    draft.replace_all(tables)
+    concurrently(spark, [partial(draft.rewrite, *table) for table in tables.items()])
     return draft.publish()
 
 
@@ -216,7 +216,8 @@ def current_star(draft: Draft, initial: Star | None) -> Star:
 def add_sales(draft: Draft, star: Star, new_sales: DataFrame) -> None:
     """Add sales whose invoice IDs are known to be new to the current star's fact, with no join."""
     if "sales" in draft:
-        draft.append("sales", _like_fact(draft, new_sales))
+        rows, rewrite = _in_layout(draft, new_sales)
+        draft.append("sales", rows, rewrite=rewrite)
     else:
         draft.replace("sales", star.sales.unionByName(new_sales))
 
@@ -224,16 +225,17 @@ def add_sales(draft: Draft, star: Star, new_sales: DataFrame) -> None:
 def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:
     """Apply a patch to the current star's fact. One that is laid out for lookups stays so."""
     if "sales" in draft:
-        rewrite = partial(write_laid_out, draft) if MONTH in draft.columns("sales") else None
-        draft.upsert("sales", _like_fact(draft, patch), ["invoice_id"], rewrite=rewrite)
+        rows, rewrite = _in_layout(draft, patch)
+        draft.upsert("sales", rows, ["invoice_id"], rewrite=rewrite)
     else:
         draft.replace("sales", overlay(star.sales, patch, ["invoice_id"]))
 
 
-def _like_fact(draft: Draft, sales: DataFrame) -> DataFrame:
-    if MONTH in draft.columns("sales"):
-        return sales.withColumn(MONTH, month_of(F.col("invoice_date")))
-    return sales
+def _in_layout(draft: Draft, sales: DataFrame) -> tuple[DataFrame, Rewrite | None]:
+    """If the fact is laid out, the sales with their month, and the way to lay it out anew."""
+    if MONTH not in draft.columns("sales"):
+        return sales, None
+    return sales.withColumn(MONTH, month_of(F.col("invoice_date"))), partial(write_laid_out, draft)
 
 
 def _start_afresh(draft: Draft) -> None:

@@ -38,6 +38,8 @@ FOLDING_SHARE = 0.25
 _FULL_FOLDER_BYTES = 2**30
 _log = logging.getLogger(__name__)
 
+Rewrite = Callable[[DataFrame], object]
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -187,12 +189,18 @@ class Draft(Snapshot):
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows`` to the table. If it has keys, theirs must be new and distinct."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        rewrite: Rewrite | None = None,
+    ) -> None:
+        """Add ``rows``. If the table has keys, theirs must be new, and ``upsert`` may take over."""
         table = self._tables.get(name, _Table(dict(rows.dtypes), [], partition_by))
         if table.patches:
             # A patch may have removed one of these keys, so the rows must come after it.
-            self.upsert(name, rows, table.keys)
+            self.upsert(name, rows, table.keys, rewrite=rewrite)
         else:
             self._add(name, table, [self._write_piece(name, table, rows)])
 
@@ -220,7 +228,7 @@ class Draft(Snapshot):
         keys: Sequence[str],
         keep_highest: Sequence[str] = (),
         totals: Mapping[str, str] | None = None,
-        rewrite: Callable[[DataFrame], object] | None = None,
+        rewrite: Rewrite | None = None,
     ) -> None:
         """Set one row per key, writing only those rows. A true ``REMOVED`` column deletes the key.
 
@@ -243,13 +251,19 @@ class Draft(Snapshot):
             return
         sizes = self._sizes(table.patches)
         if sum(sizes) >= FOLDING_SHARE * sum(self._sizes(table.folders)):
-            (rewrite or partial(self._rewrite, name))(self.read(name))
+            (rewrite or partial(self.rewrite, name))(self.read(name))
         elif len(sizes) > MAX_PIECES:
             start = _start_of_merge(sizes)
             older, newer = table.patches[:start], table.patches[start:]
             merged = self._write(name, _combined(self._patches(table, newer), table))
             self._tables[name] = dataclasses.replace(table, patches=[*older, merged])
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of an existing table, partitioned as it was."""
+        table = self._tables[name]
+        folder = self._write_piece(name, table, rows)
+        self._tables[name] = _Table(table.columns, [folder], table.partition_by)
+
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version. Earlier versions keep them."""
         for name in names:
@@ -276,11 +290,6 @@ class Draft(Snapshot):
         gathered = rows.hint("rebalance", table.partition_by) if table.partition_by else rows
         return self._write(name, gathered, table.partition_by)
 
-    def _rewrite(self, name: str, rows: DataFrame) -> None:
-        table = self._tables[name]
-        folder = self._write_piece(name, table, rows)
-        self._tables[name] = _Table(table.columns, [folder], table.partition_by)
-
     def _add(self, name: str, table: _Table, new_folders: list[str]) -> None:
         folders = [*table.folders, *new_folders]
         newest = folders[-MAX_PIECES - 1 :]
