@@ -24,10 +24,16 @@ def grade_chances(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, penalties: np.ndarray
+    rows: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    penalties: np.ndarray,
+    ridge: float = 0.03,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds of highest likelihood, less ``penalties @ |weights|``.
 
+    The light L2 penalty ``ridge`` shares weight among features that tend to occur together.
+
     Row ``rows[i]`` has feature ``features[i]``. Grades count from 0, and each must occur. This is
     coordinate descent over a working set, which the steepest features join in each round.
     """
@@ -51,7 +57,7 @@ def fit_ordinal(
         for _ in range(_SWEEPS):
             for j in working:
                 slope, curvature = (part.sum() for part in derivatives(having[j]))
-                curvature += 1e-9
+                slope, curvature = slope + ridge * weights[j], curvature + ridge
                 free, shrink = weights[j] - slope / curvature, penalties[j] / curvature
                 step = min(1.0, max(-1.0, free - min(shrink, max(-shrink, free)) - weights[j]))
                 weights[j] += step

@@ -44,7 +44,7 @@ def train_severity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    sample_rows: int = 20_000,
+    sample_rows: int = 40_000,
     max_terms: int = 5_000,
     penalty: float = 10.0,
 ) -> SeverityModel:
@@ -52,7 +52,8 @@ def train_severity_model(
 
     The model is fitted on at most ``sample_rows`` labelled documents, chosen by hash, and on the
     ``max_terms`` words whose presence says most about the grade. Each weight bears an L1 penalty
-    of ``penalty`` over the square of that evidence: the adaptive lasso (Zou, 2006).
+    of ``penalty`` over the square of that evidence: the adaptive lasso (Zou, 2006). A word that
+    fewer than two of those documents hold can't be learned, so rare insults need many labels.
 
     Labels with a null, or without a document that has a word, are left out. An ID or a text that
     occurs several times counts once, with its highest grade. If only one grade is left, it is
