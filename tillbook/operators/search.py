@@ -165,14 +165,14 @@ def _literal(column: str, bound: str | int) -> Column:
     return F.lit(bound)
 
 
-def _value(column: str) -> str:
-    """SQL for a column's value in the terms of its bounds."""
+def _cell(column: str) -> str:
+    """SQL for a column's value as the ``number`` and ``text`` that its bounds have."""
     field = _FIELDS[column]
     if isinstance(field, Text):
-        return column
+        return f"0L, {column}"
     if isinstance(field, Date):
-        return f"bigint(unix_date({column}))"
-    return f"bigint({column} * 1000)" if field.decimals else f"{column} * 1000L"
+        return f"bigint(unix_date({column})), ''"
+    return f"bigint({column} * 1000), ''" if field.decimals else f"{column} * 1000L, ''"
 
 
 def _array(values: Sequence[str] | Sequence[int]) -> Column:
@@ -182,30 +182,34 @@ def _array(values: Sequence[str] | Sequence[int]) -> Column:
 
 
 def _scan(sales: DataFrame, searches: Sequence[Row]) -> DataFrame:
-    """Find each value's place among its column's bounds by bisection, one projection per step."""
+    """Find each value's ``place`` among its column's bounds by bisection, one projection a step.
+
+    The columns' bounds lie in one list, each run followed by a gap. Place 2i + 1 is at entry i,
+    and 2i just below it. The plan has the same size however many columns are searched.
+    """
     by_column = defaultdict(list)
     for search in searches:
         by_column[search.column].append(search)
-    bounds = {column: sorted(set(map(_bound, own))) for column, own in by_column.items()}
-    arrays = {column: _array(values) for column, values in bounds.items()}
+    bounds, runs = [], {}
+    for column, own in by_column.items():
+        distinct = sorted({(column, search.number, search.text) for search in own})
+        runs[column] = range(len(bounds), len(bounds) + len(distinct))
+        bounds += [*distinct, (None, 0, "")]
+    _, numbers, texts = zip(*bounds)
+    numbers, texts = _array(numbers), _array(texts)
 
+    cells = ", ".join(f"{run.start}, {run.stop}, {_cell(column)}" for column, run in runs.items())
     rows = sales.where(reduce(operator.or_, [_envelope(*group) for group in by_column.items()]))
-    rows = rows.withColumns({f"_below_{column}": F.lit(0) for column in bounds})
-    for power in reversed(range(max(map(len, bounds.values())).bit_length())):
-        stepped = {}
-        for column in (column for column in bounds if len(bounds[column]) >= 2**power):
-            below = F.col(f"_below_{column}")
-            passes = F.get(arrays[column], below + (2**power - 1)) < F.expr(_value(column))
-            stepped[f"_below_{column}"] = F.when(passes, below + 2**power).otherwise(below)
-        rows = rows.withColumns(stepped)
-
-    places, matched = {}, []
-    for column, own in by_column.items():
-        below, value = F.col(f"_below_{column}"), F.expr(_value(column))
-        is_at = F.get(arrays[column], below).eqNullSafe(value).cast("int")
-        places[f"_place_{column}"] = F.when(value.isNotNull(), 2 * below + is_at)
-        matched += _matching_ids(own, bounds[column], F.col(f"_place_{column}"))
-    return rows.withColumns(places).withColumn("search_id", F.explode(F.concat(*matched)))
+    rows = rows.selectExpr("*", f"stack({len(runs)}, {cells}) AS (at, stop, number, text)")
+    rows = rows.dropna(subset=["number", "text"])
+    at, stop, number, text = map(F.col, ("at", "stop", "number", "text"))
+    for power in reversed(range(max(map(len, runs.values())).bit_length())):
+        probe = at + (2**power - 1)
+        is_below = (probe < stop) & ((numbers[probe] < number) | (texts[probe] < text))
+        rows = rows.withColumn("at", F.when(is_below, probe + 1).otherwise(at))
+    is_at = (at < stop) & (numbers[at] == number) & (texts[at] == text)
+    placed = rows.withColumn("place", 2 * at + is_at.cast("int"))
+    return placed.withColumn("search_id", F.explode(_matching_ids(searches, bounds, runs)))
 
 
 def _envelope(column: str, searches: Sequence[Row]) -> Column:
@@ -220,8 +224,8 @@ def _envelope(column: str, searches: Sequence[Row]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def _matching_ids(searches: Sequence[Row], bounds: Sequence, place: Column) -> list[Column]:
-    """Arrays of the IDs of the searches that match at a ``place``: 2i + 1 is at bound i.
+def _matching_ids(searches: Sequence[Row], bounds: list[tuple], runs: dict[str, range]) -> Column:
+    """The IDs of the searches that match at ``place``.
 
     Searches that match from a place on, up to a place or at one place are each sorted by it, so
     that the matching ones are a slice.
@@ -229,7 +233,8 @@ def _matching_ids(searches: Sequence[Row], bounds: Sequence, place: Column) -> l
     place_of = {bound: 2 * i + 1 for i, bound in enumerate(bounds)}
     from_place, up_to_place, at_place = [], [], []
     for search in searches:
-        own, strict = place_of[_bound(search)], search.comparison not in _AT
+        own = place_of[search.column, search.number, search.text]
+        strict = search.comparison not in _AT
         if search.comparison in _ABOVE:
             from_place.append((own + strict, search.search_id))
         if search.comparison in _BELOW:
@@ -237,23 +242,24 @@ def _matching_ids(searches: Sequence[Row], bounds: Sequence, place: Column) -> l
         if search.comparison == "=":
             at_place.append((own, search.search_id))
 
-    slices, places = [], range(2 * len(bounds) + 1)
+    slices = []
     for entries in filter(None, (from_place, up_to_place, at_place)):
-        keys, ids = zip(*sorted(entries))
-        starts = [0 if entries is from_place else bisect_left(keys, at) for at in places]
-        ends = [len(keys) if entries is up_to_place else bisect_right(keys, at) for at in places]
-        start, end = (F.coalesce(F.get(_array(edges), place), F.lit(0)) for edges in (starts, ends))
-        slices.append(F.slice(_array(ids), (start + 1).cast("int"), (end - start).cast("int")))
-    return slices
+        (keys, ids), starts, lengths = zip(*sorted(entries)), [], []
+        for places in (range(2 * run.start, 2 * run.stop + 2) for run in runs.values()):
+            for place in places:
+                start = bisect_left(keys, places[0] if entries is from_place else place)
+                end = bisect_right(keys, places[-1] if entries is up_to_place else place)
+                starts.append(start + 1)
+                lengths.append(end - start)
+        start, length = (_array(table)[F.col("place")].cast("int") for table in (starts, lengths))
+        slices.append(F.slice(_array(ids), start, length))
+    return F.concat(*slices)
 
 
 def _cells(sales: DataFrame, searches: DataFrame) -> DataFrame:
     """Each sale once for every searched column in which it has a value, with that ``_POINT``."""
     columns = sorted(row.column for row in searches.select("column").distinct().collect())
-    cells = [
-        f"'{c}', 0L, {c}" if isinstance(_FIELDS[c], Text) else f"'{c}', {_value(c)}, ''"
-        for c in columns
-    ] or ["'', bigint(NULL), ''"]
+    cells = [f"'{column}', {_cell(column)}" for column in columns] or ["'', bigint(NULL), ''"]
     stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column, number, text)"
     return sales.selectExpr("*", "true AS is_sale", stack).dropna(subset=_POINT)
 
