@@ -18,6 +18,7 @@ from tillbook.llm.words import offsets
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 SPARSE_SCHEMA = "slot bigint, value double"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -40,8 +41,11 @@ def map_texts(
 ) -> DataFrame:
     """Each row's ``carried`` columns, followed by those that ``kernel`` makes of its text.
 
-    The kernel takes an array of texts and returns one array for each column of ``added``.
+    The kernel takes an array of texts and returns one array for each column of ``added``. Both the
+    JVM and Python buffer each Arrow batch, so a session that sets no size for them is given 8 MiB.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
     rows = docs.select(*carried, F.col("text").cast("string").alias("text"))
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(added).fields])
     arrow_schema = to_arrow_schema(schema)

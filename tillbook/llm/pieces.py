@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +72,9 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, numbers, bounds = self._vocabulary.marked_words(texts)
-        ids = self._memory.recall(distinct, self.walk_trie)
-        flat_ids = np.fromiter(chain.from_iterable(ids), np.int32)
-        per_word = list_array(offsets(list(map(len, ids))), flat_ids).take(numbers)
+        packed = self._memory.recall(distinct, self.walk_trie)
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        per_word = list_array(offsets(list(map(len, packed))) // ids.itemsize, ids).take(numbers)
         return list_array(per_word.offsets.to_numpy()[bounds], per_word.values)
 
     @cached_property
@@ -82,8 +83,8 @@ class Encoder:
         pieces = self._vocabulary.scores
         return dict.fromkeys(piece[:n] for piece in pieces for n in range(1, len(piece) + 1))
 
-    def walk_trie(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Each word with its token IDs, taking one Viterbi step for each node of their trie.
+    def walk_trie(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its packed token IDs, taking one Viterbi step per node of their trie.
 
         Sorted order is the trie's depth-first order. Stacks hold the path to the current node, so
         a word starts from the forward scores of the prefix that it shares with the one before.
@@ -116,7 +117,7 @@ class Encoder:
                 position -= len(piece)
                 if count > states[position][2]:
                     backwards += reversed(token_ids(piece))
-            yield word, tuple(reversed(backwards))
+            yield word, array("i", backwards[::-1]).tobytes()
 
 
 class Decoder:
