@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.membership import keep_matching
 from tillbook.llm.decontamination import find_contamination
-from tillbook.llm.documents import read_corpus_table
+from tillbook.llm.documents import NarrowTable, read_corpus_table
 from tillbook.llm.importance import gumbel_top_k, importance_weights
 from tillbook.llm.language import identify_language, train_language_model
 from tillbook.llm.near_duplicates import find_near_duplicates
@@ -77,7 +76,8 @@ def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     good_ids = labels.where("quality = 1").select(F.col("doc_id").cast(dict(docs.dtypes)["doc_id"]))
-    weights = importance_weights(docs, keep_matching(docs.select("doc_id", "text"), good_ids))
+    good = NarrowTable(good_ids, "good-ids").matching(docs.select("doc_id", "text"))
+    weights = importance_weights(docs, good)
     (share,) = labels.select(F.expr("coalesce(avg(int(quality = 1)), 1)")).first()
     drawn = gumbel_top_k(weights, round(share * docs.count()))
     return drawn.select("doc_id", F.col("selected").alias("kept"), "log_weight", "rank")
