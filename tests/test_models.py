@@ -160,7 +160,7 @@ def test_slipped_decimal_points_rank_as_unusual(spark, medium_dir, tmp_path):
     assert list(rows.review_rank) == list(range(1, len(sales) + 1))
     assert rows.score.is_monotonic_decreasing
     planted = rows.loc[[sale["invoice_id"] for sale in slipped]]
-    assert planted.review_rank.median() < len(sales) / 10
+    assert planted.review_rank.max() < len(sales) / 20, list(planted.review_rank)
     assert set(planted.main_reason) == {"price"}
 
 
