@@ -11,6 +11,7 @@ from tillbook.sources.scratch import materialize
 
 def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     random = Random(1)
+    # The key, the benchmark item and the spoiled text are all made up for the test.
     item, made_up_key = prose(random, 30), "0123456789abcdef" * 2
     clean = [*[(n, prose(random, 150)) for n in range(60)], (60, prose(random, 30_000))]
     clean.append((None, prose(random, 150), None, None))

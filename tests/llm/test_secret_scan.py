@@ -55,7 +55,7 @@ def test_spans_equal_those_of_running_every_rule_on_every_text(spark):
     parts = ["token", "PassWd", "apikey", "=", " : ", '"', " ", " 😀é ", "\n", HEX, HEX[1:], "AKIA"]
     texts = [None, "", "ab", *ONE_OF_EACH, " ".join(ONE_OF_EACH), "AKIA" + "Z" * 13]
     texts += ["token=" + "x" * 11, "token=token=" + "x" * 5, "token=secret: " + "x" * 12]
-    texts += ["toKen=" + "x" * 12, "😀 " * 100_000 + HEX, f"é secret={HEX} " * 5_000]
+    texts += ["to\N{KELVIN SIGN}en=" + "x" * 12, "😀 " * 100_000 + HEX, f"é secret={HEX} " * 5_000]
     texts += ["".join(random.choices(parts, k=25)) for _ in range(200)]
     rows = [*enumerate(texts, start=-70), (None, ONE_OF_EACH[0]), (5, HEX), (5, ONE_OF_EACH[1])]
     found = find_secrets(with_clashes(documents(spark, rows)))
