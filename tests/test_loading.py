@@ -108,7 +108,7 @@ def test_an_export_replaces_the_last_and_imports_without_refusals(spark, odd_dir
 
 def test_odd_text_survives_an_export(spark, shop_star, store):
     malls = ['"', '""', 'a"b', "a,b", "\\", '\\"', " a ", " ", "#a", "\t", "\0", '"\0"']
-    malls += ["﻿a", "null"]
+    malls += ["\N{ZERO WIDTH NO-BREAK SPACE}a", "null"]
     sales = shop_star.sales.limit(1).withColumn("shopping_mall", F.explode(F.lit(malls)))
     sales = sales.withColumn("invoice_id", F.col("shopping_mall"))
     read_back = read_invoice_files(export_invoice_files(replace(shop_star, sales=sales), store))
