@@ -43,6 +43,17 @@ def test_a_tiny_alphabet_full_of_ties_changes_nothing(spark):
     assert_like_trying_every_window(spark, rows, items)
 
 
+def test_a_stock_phrase_never_pairs_its_items_with_its_documents(spark, tiny_tasks):
+    # Comparing each of these documents with each item would take 400 million pairs.
+    phrase, n = "which one of the following statements best describes the", 20_000
+    benchmark = spark.range(n).selectExpr("id AS item_id", f"concat('{phrase} case', id) AS text")
+    docs = spark.range(n).selectExpr("id AS doc_id", f"concat('{phrase} case', 5000 * id) AS text")
+    found = find_contamination(docs, benchmark).where("contaminated").collect()
+    assert sorted((row.doc_id, row.n_hit, row.item_ids) for row in found) == [
+        (doc_id, 10, [5000 * doc_id]) for doc_id in range(4)
+    ]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_like_trying_every_window(spark, [(1, "some words"), (2, None)], [])
 

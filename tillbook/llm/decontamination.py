@@ -2,7 +2,10 @@
 
 Of the k-grams inside any window of words, both sides keep the one with the lowest hash. A window
 that a document and an item share therefore gives both the same fingerprint. Fingerprints are
-joined, and each hit is extended word by word in both directions, so the result is exact.
+joined, and each hit is extended to the windows around it, which are then confirmed in full.
+
+The benchmark enters both joins with one row for each key. A stock phrase that many items and many
+documents use therefore costs one row for each use, and never one for each pair.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.llm.batches import list_array, map_texts
-from tillbook.llm.documents import row_key, without
+from tillbook.llm.documents import NarrowTable, row_key, without
 from tillbook.llm.words import (
     BY_PUNCTUATION_FOLDED,
     Words,
@@ -35,8 +38,8 @@ from tillbook.sources.scratch import materialize
 # hopeless fingerprints out of the join, so a crowded filter costs time but changes no result.
 _FILTER_BITS = 2**27
 _SEEDS_SCHEMA = (
-    "n_words bigint, seeds array<struct<fingerprint: bigint, width: int, position: bigint,"
-    " before: string, gram: string, after: string>>"
+    "n_words bigint,"
+    " seeds array<struct<fingerprint: bigint, width: int, position: bigint, context: string>>"
 )
 
 
@@ -67,19 +70,21 @@ def find_contamination(
     items = map_texts(
         benchmark, ["item_id"], lambda texts: _item_seeds(texts, window_words), _SEEDS_SCHEMA
     )
-    unplaced = F.array_distinct(F.transform("seeds", lambda seed: seed.dropFields("position")))
-    wanted = materialize(items.select("item_id", F.inline(unplaced)), "benchmark-fingerprints")
+    wanted = materialize(items.select("item_id", F.inline("seeds")), "benchmark-seeds")
     (widths,) = wanted.agg(F.collect_set("width")).first()
-    bits = _bit_filter(wanted)
+    fingerprints = NarrowTable(wanted.select("fingerprint").distinct(), "benchmark-fingerprints")
+    bits = _bit_filter(fingerprints.rows)
+    holders = F.array_sort(F.collect_set("item_id")).alias("item_ids")
+    windows = materialize(_extend(wanted).groupBy("window").agg(holders), "benchmark-windows")
 
     scanned = map_texts(
         docs, row_key(), lambda texts: _document_seeds(texts, widths, bits), _SEEDS_SCHEMA
     )
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "seeds")
-    spans = _extend(scanned.select("row", F.inline("seeds")), wanted)
-    hits = spans.groupBy("row").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("span")))).alias("hit_words"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+    seeds = fingerprints.join_to(scanned.select("row", F.inline("seeds")), "fingerprint", "inner")
+    shared = lookup(_extend(seeds).select("row", "window", "span"), windows, "window", "inner")
+    hits = shared.groupBy("row").agg(
+        _sorted_union("span").alias("hit_words"), _sorted_union("item_ids").alias("item_ids")
     )
     return scanned.join(hits, "row", "left").selectExpr(
         "doc_id",
@@ -146,30 +151,27 @@ def _seeds(positions: np.ndarray, width: int, fingerprints: np.ndarray) -> list[
 
 
 def _with_context(words: Words, owner: np.ndarray, seeds: list[_Seed]) -> list:
-    """The columns of ``_SEEDS_SCHEMA``: each k-gram with all words that share a window with it."""
-
-    def phrase(first: int, end: int) -> bytes:
-        stretch = words.data[words.starts[first] : words.ends[end - 1]] if first < end else b""
-        return b" ".join(stretch.split())
+    """The columns of ``_SEEDS_SCHEMA``.
 
+    A k-gram's ``context`` has all the words that share a window with it, from ``position`` on.
+    """
     seeds.sort()
     rows = []
     for at, width, fingerprint in seeds:
-        first, end = words.bounds[owner[at] : owner[at] + 2].tolist()
-        gram_end = at + gram_words(width)
-        before = phrase(max(first, gram_end - width), at)
-        after = phrase(gram_end, min(end, at + width))
-        rows.append((fingerprint, width, at - first, before, phrase(at, gram_end), after))
+        text_start, text_end = words.bounds[owner[at] : owner[at] + 2].tolist()
+        first, end = max(text_start, at + gram_words(width) - width), min(text_end, at + width)
+        context = b" ".join(words.data[words.starts[first] : words.ends[end - 1]].split())
+        rows.append((fingerprint, width, first - text_start, context))
     numbers = {"fingerprint": pa.int64(), "width": pa.int32(), "position": pa.int64()}
-    seed_type = pa.struct(numbers | dict.fromkeys(("before", "gram", "after"), pa.string()))
+    seed_type = pa.struct({**numbers, "context": pa.string()})
     bounds = np.searchsorted([seed.word for seed in seeds], words.bounds)
     return [np.diff(words.bounds), list_array(bounds, pa.array(rows, seed_type))]
 
 
-def _bit_filter(wanted: DataFrame) -> np.ndarray:
+def _bit_filter(fingerprints: DataFrame) -> np.ndarray:
     bit = f"(fingerprint & {_FILTER_BITS - 1})"
     filled = (
-        wanted.groupBy(F.expr(f"shiftright({bit}, 6) AS slot"))
+        fingerprints.groupBy(F.expr(f"shiftright({bit}, 6) AS slot"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({bit} & 63))) AS bits"))
         .toArrow()
     )
@@ -178,22 +180,17 @@ def _bit_filter(wanted: DataFrame) -> np.ndarray:
     return bits
 
 
-def _extend(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``row``, ``item_id`` and the ``span`` of positions, for hits that extend to a window."""
-    of_items = wanted.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    hits = lookup(seeds, of_items, ["fingerprint", "width", "gram"], "inner")
-    leftwards = _common_words(F.reverse(_words("before")), F.reverse(_words("item_before")))
-    rightwards = _common_words(_words("after"), _words("item_after"))
-    last = F.col("position") + F.array_size(_words("gram")) + rightwards - 1
-    spans = hits.withColumn("span", F.sequence(F.col("position") - leftwards, last))
-    return spans.where(F.array_size("span") >= F.col("width")).select("row", "item_id", "span")
-
-
-def _words(phrase: str) -> Column:
-    return F.array_remove(F.split(phrase, " "), "")
+def _extend(seeds: DataFrame) -> DataFrame:
+    """A row for each window around a seed: its ``span`` of positions, and its words' SHA-256."""
+    window = "unhex(sha2(array_join(slice(words, shift + 1, width), ' '), 256)) AS window"
+    span = "sequence(position + shift, position + shift + width - 1) AS span"
+    return (
+        seeds.withColumn("words", F.split("context", " "))
+        .selectExpr("*", "explode(sequence(0, array_size(words) - width)) AS shift")
+        .selectExpr(*seeds.columns, window, span)
+    )
 
 
-def _common_words(a: Column, b: Column) -> Column:
-    """How many words two lists have in common before they first differ."""
-    agree = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _sorted_union(lists: str) -> Column:
+    """The distinct elements of a group's lists, in order."""
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(lists))))
