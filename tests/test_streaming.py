@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.shop import request_table
 from tests.support.tables import assert_same_rows, load, run_sql, tuples
 from tillbook.queries import streams
-from tillbook.schema import Requests
+from tillbook.schema import Requests, Star
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import SCHEMAS, read_requests, read_star, read_table
 from tillbook.streaming import request_feed, sales_feed
@@ -77,6 +77,19 @@ def test_insert_calls_may_come_twice(spark, odd_dir, store):
     assert_same_rows(added, run_sql(odd_dir, streams.STREAM_INSERT_SALES_SQL))
 
 
+def test_inserts_read_the_fact_only_on_the_first_run(spark, odd_dir, store):
+    star = read_star(spark, odd_dir)
+    unreadable = star.sales.where("raise_error(concat('read again: ', invoice_id)) IS NULL")
+    stars = iter([star, *[Star(unreadable, star.category, star.payment)] * 2])
+
+    def start(inserts, sink):
+        return request_feed.start_inserting(next(stars), inserts, sink)
+
+    published = backfill(start, [read_table(spark, odd_dir, "insert_requests")], store)
+    expected = run_sql(odd_dir, streams.STREAM_INSERT_SALES_SQL)
+    assert_same_rows(published.read("added_sales"), expected)
+
+
 def test_category_ids_never_change(spark, data_dir, store):
     staged = read_table(spark, data_dir, "staged_invoices")
     staged = staged.selectExpr("*", "hash(category) AS turn")

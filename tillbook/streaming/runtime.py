@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import settings
+from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft
 
@@ -50,6 +52,19 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+def read_once(table: DataFrame, folder: str) -> DataFrame:
+    """A stream that brings all of ``table`` in a job's first batch, to fill the job's state.
+
+    The rows are copied to ``folder``. A restarted job finds them there and doesn't read the table.
+    """
+    files = FileSystem(table.sparkSession, folder)
+    if not files.exists(folder):
+        unfinished = f"{folder}-{uuid4().hex}"
+        table.write.parquet(unfinished)
+        files.rename(unfinished, folder)
+    return read_inbox(table.sparkSession, folder, table.schema.toDDL())
+
+
 def publish_batches(
     stream: DataFrame, sink: Sink, stage: Callable[[Draft, DataFrame], None]
 ) -> StreamingQuery:
