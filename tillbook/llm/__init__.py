@@ -6,6 +6,7 @@ otherwise, all of them treat odd input alike:
 - There is one result row for each input row, so repeated rows repeat and an empty table gives an
   empty result. A null or repeated ``doc_id`` is carried along like any other.
 - A null text counts as an empty one, and a text of any length is read to its end.
+- Bytes of a text that aren't UTF-8 are read as U+FFFD.
 - Columns that an operator doesn't name are never read, whatever they are called.
 """
 

@@ -23,6 +23,11 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
+def valid_text() -> Column:
+    """``text`` with U+FFFD for bytes that aren't UTF-8, which Parquet allows but Python doesn't."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with at most ``size`` bytes of text plus one text."""
     for batch in batches:
@@ -46,7 +51,7 @@ def map_texts(
     """
     if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
-    rows = docs.select(*carried, F.col("text").cast("string").alias("text"))
+    rows = docs.select(*carried, valid_text())
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(added).fields])
     arrow_schema = to_arrow_schema(schema)
 
@@ -83,8 +88,7 @@ def count_slots(
             np.add.at(counts, slots_of(chunk["text"]), 1)
         yield sparse_batch(counts)
 
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    return sum_sparse(texts.mapInArrow(run, SPARSE_SCHEMA), size)
+    return sum_sparse(docs.select(valid_text()).mapInArrow(run, SPARSE_SCHEMA), size)
 
 
 def list_array(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:

@@ -26,6 +26,7 @@ from tillbook.llm.batches import (
     matrix_rows,
     sparse_batch,
     sum_sparse,
+    valid_text,
 )
 from tillbook.llm.words import tally
 from tillbook.sources.scratch import materialize
@@ -77,7 +78,7 @@ def train_language_model(
     eighth of that sample is held back to fit the temperature. With nothing to learn from, the
     model knows no language. Other columns are ignored.
     """
-    labelled = docs.select(*[F.col(name).cast("string") for name in ("lang", "text")])
+    labelled = docs.select(F.col("lang").cast("string"), valid_text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = materialize(labelled.groupBy("lang").count(), "languages")
     counts = dict(sizes.collect())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
-from tillbook.llm.batches import map_texts
+from tillbook.llm.batches import map_texts, valid_text
 from tillbook.llm.documents import ROW_KEY, NarrowTable, among, row_key, row_keys, without
 from tillbook.llm.minhash import (
     SKETCH_SCHEMA,
@@ -170,7 +170,7 @@ def _screen(tiles: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
 def _confirm(survivors: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
     """The links ``(a, b)`` that hold on full sets."""
     key = list(ROW_KEY)
-    texts = row_keys(survivors).matching(docs.select(*row_key(), "text")).dropDuplicates(key)
+    texts = row_keys(survivors).matching(docs.select(*row_key(), valid_text())).dropDuplicates(key)
     tiles = survivors.join(texts, key).drop(*key).groupBy("tile")
     return tiles.applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
 

@@ -86,7 +86,7 @@ def redact_secrets(
     redacted = _let(
         _spans(rules),
         lambda spans: F.when(F.array_size(spans) == 0, text).otherwise(
-            _redacted(text, spans, placeholder)
+            _redacted(F.make_valid_utf8(text), spans, placeholder)
         ),
     )
     rows = _with_candidates(docs, rules)
@@ -162,8 +162,8 @@ def _spans(rules: Sequence[Rule]) -> Column:
             if trigram_query(rule.pattern) == ANYTHING
             else F.coalesce(F.array_contains("numbers", number), F.lit(False))
         )
-        matches = F.when(is_candidate & text.rlike(rule.pattern), _matches(text, rule, number))
-        found.append(matches.otherwise(F.array()))
+        matches = _matches(F.make_valid_utf8(text), rule, number)
+        found.append(F.when(is_candidate & text.rlike(rule.pattern), matches).otherwise(F.array()))
     return F.sort_array(F.concat(*found))
 
 
