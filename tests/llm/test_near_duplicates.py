@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import documents, edited, plain_components, prose, with_clashes
 from tests.support.tables import assert_same_rows
+from tillbook.llm import near_duplicates
 from tillbook.llm.batches import as_matrix
 from tillbook.llm.minhash import BAND_HASHES, BATCH_HASHES, design_scheme, sketch, survive_batches
 from tillbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -49,6 +50,50 @@ def test_components_are_the_same_without_broadcasts(spark, tiny_tasks):
     assert_same_rows(found.drop("text_hash"), plain_components(rows))
 
 
+PASSAGE = numbered("passage", 0, 124)
+
+
+def crowd(size: int) -> list[str]:
+    """Texts that share a passage. Two are linked if their own words add up to 40 or fewer."""
+    return [f"{PASSAGE} {numbered(f'own{n}-', 0, 16 + n % 50)}" for n in range(size)]
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """Notes how many rows each search copies into the tiles of its last round."""
+    counts, tile = [], near_duplicates._outsider_tiles
+
+    def counted(*arguments):
+        counts.append(tile(*arguments).count())
+        return tile(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", counted)
+    return counts
+
+
+def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, tiled_rows):
+    texts = crowd(600)
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[::7]]))
+    found = find_near_duplicates(documents(spark, rows), block_shingles=3_000)
+    assert_same_rows(found.drop("text_hash"), plain_components(rows))
+    assert tiled_rows[0] < 5 * len(rows)
+
+
+@pytest.mark.parametrize("broadcasts", [True, pytest.param(False, marks=pytest.mark.thorough)])
+def test_thinning_keeps_the_links_that_no_hub_has(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("tiny_tasks")
+    texts = crowd(250)
+    # Each pair shares 150 shingles. Of 200 in all that is just a link, and of 201 just not.
+    for pair in range(20):
+        shared = f"{PASSAGE} {numbered(f'pair{pair}-', 0, 30)}"
+        texts.append(f"{shared} {numbered(f'left{pair}-', 0, 25)}")
+        texts.append(f"{shared} {numbered(f'right{pair}-', 0, 25 + pair % 2)}")
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(with_clashes(documents(spark, rows)), block_shingles=6_000)
+    assert_same_rows(found.drop("text_hash"), plain_components(rows))
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     random = Random(2)
     a, b, c = (prose(random, 100) for _ in range(3))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import estimated_bytes, join_groups, lookup
 from tillbook.distributed.membership import drop_matching, keep_matching
+from tillbook.llm.batches import valid_text
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import table_path
 
@@ -81,5 +82,12 @@ def among(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return row_keys(verdicts).matching(packed(docs)).select("row.*")
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with their document's ``text`` in place of its ``ROW_KEY``. No other text moves."""
+    key = list(ROW_KEY)
+    texts = row_keys(rows).matching(docs.select(*row_key(), valid_text())).dropDuplicates(key)
+    return rows.join(texts, key).drop(*key)
+
+
 def row_keys(verdicts: DataFrame) -> NarrowTable:
     return NarrowTable(verdicts.select(*ROW_KEY), "row-keys")

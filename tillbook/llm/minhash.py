@@ -6,6 +6,7 @@ The second is exact, on the shingles themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import accumulate, pairwise
@@ -73,22 +74,27 @@ def fewest_matches(n_hashes: int, threshold: float, risk: float) -> int:
     return next((m for m, mass in enumerate(accumulate(chances)) if mass >= risk), n_hashes)
 
 
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted hashes of its distinct shingles."""
+    words = split_words(utf8(texts), BY_SPACE_FOLDED)
+    hashes = hash_words(words)
+    for first, end in pairwise(words.bounds.tolist()):
+        width = max(1, min(shingle_words, end - first))
+        yield tally(hash_ngrams(hashes[first:end], width))[0]
+
+
 def sketch(texts: pa.Array, scheme: Scheme) -> list:
     """The columns of ``SKETCH_SCHEMA``.
 
     The signature has hashes of its own, so that sharing a bucket doesn't bias the posterior. It
     keeps one byte of each: chance agreements can then spare a pair, but never prune one.
     """
-    words = split_words(utf8(texts), BY_SPACE_FOLDED)
-    hashes = hash_words(words)
     n_banded = scheme.n_bands * BAND_HASHES
     n_hashes = n_banded + N_BATCHES * BATCH_HASHES
     multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     minima = np.full((len(texts), n_hashes), 2**32 - 1, np.uint32)
     sizes, digests = [], []
-    for lowest, (first, end) in zip(minima, pairwise(words.bounds.tolist())):
-        width = max(1, min(scheme.shingle_words, end - first))
-        shingles, _ = tally(hash_ngrams(hashes[first:end], width))
+    for lowest, shingles in zip(minima, shingle_hashes(texts, scheme.shingle_words)):
         sizes.append(len(shingles))
         digests.append(blake2b(shingles, digest_size=16).digest())
         seeds = shingles.astype(np.uint32)[:, None] | 1

@@ -5,10 +5,12 @@ Only the connected components are wanted, so a pair is never compared once it is
 1. Documents with equal shingle sets become one node.
 2. Each bucket's members are compared with one hub, its most central member. That connects a crowd
    of near copies, however large, with a few comparisons for each.
-3. The members that did not end up in their hub's component are compared with the whole bucket.
-   This covers every candidate pair that could still join two components.
+3. A bucket with many members outside its hub's component is thinned by counting shingles (see
+   ``crowds``), and what is left of it is compared with a second hub.
+4. The remaining outsiders are compared with their whole bucket. This covers every candidate pair
+   that could still join two components.
 
-Both rounds run in tiles of bounded size. A tile is screened by signatures first, and only the
+All rounds run in tiles of bounded size. A tile is screened by signatures first, and only the
 texts of surviving pairs are fetched.
 """
 
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
-from tillbook.llm.batches import map_texts, valid_text
-from tillbook.llm.documents import ROW_KEY, NarrowTable, among, row_key, row_keys, without
+from tillbook.llm.batches import map_texts
+from tillbook.llm.crowds import thin_crowds
+from tillbook.llm.documents import ROW_KEY, NarrowTable, among, row_key, with_texts, without
 from tillbook.llm.minhash import (
     SKETCH_SCHEMA,
     SURVIVOR_COLUMNS,
@@ -33,6 +36,8 @@ from tillbook.sources.scratch import materialize
 
 # A document weighs its shingles plus this many, which bounds the rows of a tile as well.
 _ROW_WEIGHT = 400
+# A bucket is copied once for each block of its outsiders. Beyond this many, it is thinned first.
+_CROWD_BLOCKS = 4
 
 
 def find_near_duplicates(
@@ -63,12 +68,26 @@ def find_near_duplicates(
     sketches = materialize(sketches, "sketches")
     nodes = _distinct_sets(sketches)
 
+    def extended(known: NarrowTable, tiles: DataFrame) -> NarrowTable:
+        pairs = _screen(tiles, nodes, scheme)
+        if pairs.isEmpty():
+            return known
+        return _connect(_confirm(pairs, docs, scheme).union(known.rows))
+
     members = _shared_buckets(nodes, block_shingles)
     survivors = _screen(_hub_tiles(members, block_shingles), nodes, scheme)
     components = _connect(_confirm(survivors, docs, scheme))
-    survivors = _screen(_outsider_tiles(members, components, block_shingles), nodes, scheme)
-    if not survivors.isEmpty():
-        components = _connect(_confirm(survivors, docs, scheme).union(components.rows))
+    placed = _place(members.where("node != hub"), components)
+    grids, is_crowd = _grids(placed, block_shingles), F.col("rows") > _CROWD_BLOCKS
+    if not grids.rows.where(is_crowd).isEmpty():
+        divided = grids.join_to(placed, "bucket", "inner")
+        crowds = thin_crowds(divided.where(is_crowd), nodes, docs, scheme)
+        components = extended(components, _hub_tiles(crowds, block_shingles))
+        thinned = _place_around_heaviest(crowds.where("node != hub"), components)
+        others = divided.where(~is_crowd).select(thinned.columns)
+        placed = materialize(others.union(thinned), "members")
+        grids = _grids(placed, block_shingles)
+    components = extended(components, _outsider_tiles(placed, grids))
 
     named = _name_components(nodes, components).join_to(sketches, "set_digest")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -130,13 +149,10 @@ def _hub_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return tiles.selectExpr("*", "node AS component", "0 AS band", "false AS mutual")
 
 
-def _outsider_tiles(members: DataFrame, components: NarrowTable, block_shingles: int) -> DataFrame:
-    """Tiles in which a block of a bucket's outsiders probes a block of all its members.
-
-    An outsider is a member that is not in the hub's component.
-    """
-    spokes = components.join_to(members.where("node != hub"), "hub", names=["hub", "of_hub"])
-    sides = components.join_to(spokes, "node").selectExpr(
+def _place(spokes: DataFrame, components: NarrowTable) -> DataFrame:
+    """Each member with its ``component``, and ``mutual`` if it is outside that of its hub."""
+    spokes = components.join_to(spokes, "hub", names=["hub", "of_hub"])
+    return components.join_to(spokes, "node").selectExpr(
         "bucket",
         "band",
         "node",
@@ -144,17 +160,39 @@ def _outsider_tiles(members: DataFrame, components: NarrowTable, block_shingles:
         "coalesce(component, node) AS component",
         "coalesce(component != of_hub, true) AS mutual",
     )
-    sides = sides.selectExpr("*", "explode(if(mutual, array(true, false), array(false))) is_probe")
-    grids = sides.groupBy("bucket").agg(
+
+
+def _place_around_heaviest(spokes: DataFrame, components: NarrowTable) -> DataFrame:
+    """As ``_place``, but the outsiders are those beyond the bucket's heaviest component."""
+    placed = _place(spokes, components)
+    shares = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("share"))
+    cores = shares.groupBy("bucket").agg(F.expr("max(struct(share, component)).component AS core"))
+    around = NarrowTable(cores, "cores").join_to(placed, "bucket", "inner")
+    return around.withColumn("mutual", F.expr("component != core")).drop("core")
+
+
+def _sides(placed: DataFrame) -> DataFrame:
+    """Every member as one to be probed, and every outsider once more, as a probe."""
+    return placed.selectExpr("*", "explode(if(mutual, array(true, false), array(false))) is_probe")
+
+
+def _grids(placed: DataFrame, block_shingles: int) -> NarrowTable:
+    """For each bucket of several components, its ``rows`` and ``columns`` of blocks."""
+    by_bucket = _sides(placed).groupBy("bucket")
+    grids = by_bucket.agg(
         F.expr(f"ceil(sum(weight) FILTER (WHERE is_probe) / {block_shingles}) AS rows"),
         F.expr(f"ceil(sum(weight) FILTER (WHERE NOT is_probe) / {block_shingles}) AS columns"),
         F.expr("min(component) != max(component) AS is_divided"),
     )
-    grids = NarrowTable(grids.where("is_divided").drop("is_divided"), "grids")
+    return NarrowTable(grids.where("is_divided").drop("is_divided"), "grids")
+
+
+def _outsider_tiles(placed: DataFrame, grids: NarrowTable) -> DataFrame:
+    """Tiles in which a block of a bucket's outsiders probes a block of all its members."""
     own = "pmod(xxhash64(node), if(is_probe, rows, columns))"
     facing = "explode(sequence(0, if(is_probe, columns, rows) - 1)) AS facing"
     tile = f"xxhash64(bucket, if(is_probe, {own}, facing), if(is_probe, facing, {own})) AS tile"
-    copies = grids.join_to(sides, "bucket", "inner").selectExpr("*", facing)
+    copies = grids.join_to(_sides(placed), "bucket", "inner").selectExpr("*", facing)
     return copies.selectExpr(tile, "node", "is_probe", "component", "band", "mutual")
 
 
@@ -169,9 +207,7 @@ def _screen(tiles: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
 
 def _confirm(survivors: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
     """The links ``(a, b)`` that hold on full sets."""
-    key = list(ROW_KEY)
-    texts = row_keys(survivors).matching(docs.select(*row_key(), valid_text())).dropDuplicates(key)
-    tiles = survivors.join(texts, key).drop(*key).groupBy("tile")
+    tiles = with_texts(survivors, docs).groupBy("tile")
     return tiles.applyInArrow(lambda tile: confirm_tile(tile, scheme), "a bigint, b bigint")
 
 
