@@ -7,10 +7,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.shop import request_table
+from tests.support.shop import new_sale, request_table
 from tests.support.tables import assert_same_rows, load, run_sql, tuples
+from tillbook.plans.maintenance import roll_back
 from tillbook.queries import streams
 from tillbook.schema import Requests, Star
+from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import SCHEMAS, read_requests, read_star, read_table
 from tillbook.streaming import request_feed, sales_feed
@@ -130,6 +132,54 @@ def test_each_request_of_a_feed_is_handled_once_despite_a_stop(spark, odd_dir, s
     assert_same_rows(logs[0].union(logs[1]), feed.select("kind", "seq"))
 
 
+def test_a_feed_reads_the_fact_only_at_first_and_after_a_rollback(
+    spark, shop_star, tmp_path, store, stop_once, monkeypatch
+):
+    reads, read, stops = [], request_feed.current_star, []
+    monkeypatch.setattr(request_feed, "current_star", lambda *of: reads.append(1) or read(*of))
+    calls = [
+        ("insert", new_sale(invoice_id="I000020")),
+        ("delete", ("I000002",)),
+        ("update", ("I000001", "INVOICE_ID", "I000003")),
+        ("update", ("I000001", "invoice_id", "I000002")),
+        ("update", ("I000002", "age", "26")),
+        ("delete", ("I000001",)),
+        ("delete", ("I000001",)),
+        ("delete", ("I000020",)),
+        ("update", ("I000002", "age", "27")),
+    ]
+    tables = {}
+    for seq, (kind, call) in enumerate(calls, 1):
+        table = request_table(spark, kind, call, first_seq=seq)
+        table = table.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS requested_at")
+        tables[kind] = tables[kind].union(table) if kind in tables else table
+    feed = materialize(request_feed.as_feed(Requests(**tables)), "feed")
+    inbox, sink = str(tmp_path / "inbox"), Sink(store, partitions=1)
+    start = restarting(partial(request_feed.start_applying, shop_star), stops)
+
+    def deliver(*seqs):
+        feed.where(feed.seq.isin(*seqs)).coalesce(1).write.parquet(f"{inbox}/{seqs[0]}")
+        start(read_inbox(spark, inbox, feed.schema.toDDL()), sink).awaitTermination()
+
+    def outcome():
+        published = Snapshot(spark, store)
+        sales = published.read("sales").where("invoice_id IN ('I000001', 'I000002', 'I000020')")
+        refused = sorted(row.seq for row in published.read("rejects").collect())
+        return sorted(tuples(sales.select("invoice_id", "age", "quantity"))), refused, len(reads)
+
+    deliver(1, 2)
+    stop_once()
+    deliver(3, 4)
+    deliver(5, 6)
+    assert len(stops) == 1
+    assert outcome() == ([("I000002", 26, 2), ("I000020", 30, 1)], [3, 6], 1)
+
+    roll_back(spark, store, None)
+    deliver(7)
+    deliver(8, 9)
+    assert outcome() == ([("I000002", 27, 3)], [8], 2)
+
+
 def test_feed_out_of_order_stops_the_job(spark, shop_star, store):
     deletes = request_table(spark, "delete", ("I000001",), ("I000002",))
     deletes = deletes.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS requested_at")

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.changes.calls import SALE_KINDS, conform
+from tillbook.changes.effects import forward_patch
 from tillbook.changes.journal import accepted, decide, rejected
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.distributed.ordering import with_running
 from tillbook.functions import rules
-from tillbook.functions.parsing import coerce
+from tillbook.functions.parsing import coerce, sale_column
 from tillbook.plans.loading import LAST_CALL, current_star
 from tillbook.plans.maintenance import OutOfOrder, stage_journal
 from tillbook.schema import REQUEST_KINDS, SALE_FIELDS, Requests, Star, request_columns
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
+from tillbook.streaming import mirror
 from tillbook.streaming.runtime import Sink, publish_batches, read_once
 
 
@@ -33,14 +36,33 @@ def start_applying(star: Star | None, feed: DataFrame, sink: Sink) -> StreamingQ
 
     ``star`` is where to start while the sink holds none. The feed must arrive in call order, cut
     into batches anywhere. The job stops with ``OutOfOrder`` rather than publish a wrong star.
+
+    The first batch reads the fact. Later ones find their invoices in its ``mirror``.
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        requests = Requests.from_feed(batch, _advance(draft, batch) or REQUEST_KINDS)
-        before = current_star(draft, star)
-        stage_journal(draft, before, requests, decide(before, requests))
-
-    return publish_batches(feed, sink, stage)
+        batch = materialize(batch, "arrivals")
+        arrived, found = batch.where("entry IS NULL"), batch.where("entry IS NOT NULL")
+        kinds, in_reach = _advance(draft, arrived), mirror.star_in_reach(draft, found)
+        if not kinds and "change_log" in draft:
+            return
+        requests = Requests.from_feed(arrived, kinds or REQUEST_KINDS)
+        before = in_reach or current_star(draft, star)
+        journal = decide(before, requests)
+        steps = [lambda: stage_journal(draft, before, requests, journal)]
+        if set(kinds) & set(SALE_KINDS):
+            steps.append(lambda: mirror.add_entry(draft, before, forward_patch(accepted(journal))))
+        concurrently(draft.spark, steps)
+
+    stored = mirror.look_up(_mentioned_invoices(feed), sink.root)
+    return publish_batches(union_all([feed.drop(*stored.columns), stored]), sink, stage)
+
+
+def _mentioned_invoices(feed: DataFrame) -> DataFrame:
+    """For each request, the ID that it names and the one to which it would move that invoice."""
+    named = conform(feed, dict.fromkeys(["invoice_id", "column_name", "new_value"], "string"))
+    target = F.when(sale_column(F.col("column_name")) == "invoice_id", F.col("new_value"))
+    return named.select(F.array("invoice_id", target).alias("invoice_ids"))
 
 
 def _advance(draft: Draft, batch: DataFrame) -> list[str]:

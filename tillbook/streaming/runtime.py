@@ -57,12 +57,17 @@ def read_once(table: DataFrame, folder: str) -> DataFrame:
 
     The rows are copied to ``folder``. A restarted job finds them there and doesn't read the table.
     """
+    write_once(table, folder, unfinished_in=folder.rpartition("/")[0])
+    return read_inbox(table.sparkSession, folder, table.schema.toDDL())
+
+
+def write_once(table: DataFrame, folder: str, *, unfinished_in: str) -> None:
+    """Make all of ``table`` appear in ``folder`` at once, unless an earlier attempt has done so."""
     files = FileSystem(table.sparkSession, folder)
     if not files.exists(folder):
-        unfinished = f"{folder}-{uuid4().hex}"
+        unfinished = f"{unfinished_in}/unfinished-{uuid4().hex}"
         table.write.parquet(unfinished)
         files.rename(unfinished, folder)
-    return read_inbox(table.sparkSession, folder, table.schema.toDDL())
 
 
 def publish_batches(
