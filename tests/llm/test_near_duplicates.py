@@ -80,7 +80,7 @@ def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, tiled
 
 
 @pytest.mark.parametrize("broadcasts", [True, pytest.param(False, marks=pytest.mark.thorough)])
-def test_thinning_keeps_the_links_that_no_hub_has(spark, request, broadcasts):
+def test_thinning_keeps_the_links_that_no_hub_has(spark, request, tiled_rows, broadcasts):
     if not broadcasts:
         request.getfixturevalue("tiny_tasks")
     texts = crowd(250)
@@ -92,6 +92,7 @@ def test_thinning_keeps_the_links_that_no_hub_has(spark, request, broadcasts):
     rows = list(enumerate(texts))
     found = find_near_duplicates(with_clashes(documents(spark, rows)), block_shingles=6_000)
     assert_same_rows(found.drop("text_hash"), plain_components(rows))
+    assert tiled_rows[0] < 20 * len(rows)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

@@ -5,8 +5,8 @@ Only the connected components are wanted, so a pair is never compared once it is
 1. Documents with equal shingle sets become one node.
 2. Each bucket's members are compared with one hub, its most central member. That connects a crowd
    of near copies, however large, with a few comparisons for each.
-3. A bucket with many members outside its hub's component is thinned by counting shingles (see
-   ``crowds``), and what is left of it is compared with a second hub.
+3. Buckets with many members outside their hub's component are thinned by counting shingles (see
+   ``crowds``), unless comparing them is cheaper. What is left of them meets a second hub.
 4. The remaining outsiders are compared with their whole bucket. This covers every candidate pair
    that could still join two components.
 
@@ -36,7 +36,7 @@ from tillbook.sources.scratch import materialize
 
 # A document weighs its shingles plus this many, which bounds the rows of a tile as well.
 _ROW_WEIGHT = 400
-# A bucket is copied once for each block of its outsiders. Beyond this many, it is thinned first.
+# A bucket is copied once for each block of its outsiders. Beyond this many, it is a crowd.
 _CROWD_BLOCKS = 4
 
 
@@ -79,7 +79,7 @@ def find_near_duplicates(
     components = _connect(_confirm(survivors, docs, scheme))
     placed = _place(members.where("node != hub"), components)
     grids, is_crowd = _grids(placed, block_shingles), F.col("rows") > _CROWD_BLOCKS
-    if not grids.rows.where(is_crowd).isEmpty():
+    if _repays_thinning(grids.rows.where(is_crowd), nodes, block_shingles):
         divided = grids.join_to(placed, "bucket", "inner")
         crowds = thin_crowds(divided.where(is_crowd), nodes, docs, scheme)
         components = extended(components, _hub_tiles(crowds, block_shingles))
@@ -187,6 +187,13 @@ def _grids(placed: DataFrame, block_shingles: int) -> NarrowTable:
     return NarrowTable(grids.where("is_divided").drop("is_divided"), "grids")
 
 
+def _repays_thinning(grids: DataFrame, nodes: DataFrame, block_shingles: int) -> bool:
+    """Whether the tiles, of two blocks each, outweigh the two corpus scans that thinning takes."""
+    (tiles,) = grids.selectExpr("sum(rows * columns)").first()
+    corpus_weight = nodes.selectExpr(f"sum(n_shingles + {_ROW_WEIGHT})")
+    return tiles is not None and tiles * block_shingles > corpus_weight.first()[0]
+
+
 def _outsider_tiles(placed: DataFrame, grids: NarrowTable) -> DataFrame:
     """Tiles in which a block of a bucket's outsiders probes a block of all its members."""
     own = "pmod(xxhash64(node), if(is_probe, rows, columns))"
