@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from tests.support.tables import assert_same_rows, load, run_sql, tuples
 from tillbook.plans.maintenance import roll_back
 from tillbook.queries import streams
 from tillbook.schema import Requests, Star
+from tillbook.session import TASK_ROWS_SETTING, settings
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import SCHEMAS, read_requests, read_star, read_table
@@ -36,6 +38,18 @@ def restarting(start, stops):
     return run
 
 
+def with_many_sales(star, count):
+    """The star with copies of one sale as its fact, under the IDs I0, I1 and so on."""
+    ids = star.sales.sparkSession.range(count).selectExpr("concat('I', id) AS invoice_id")
+    sales = ids.crossJoin(star.sales.where("invoice_id = 'I000001'").drop("invoice_id"))
+    return Star(materialize(sales, "sales"), star.category, star.payment)
+
+
+def state_rows_written(query):
+    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+    return sum(step.numRowsUpdated for step in steps)
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
 @pytest.mark.parametrize(
     ("start", "source", "table", "statement"),
@@ -180,6 +194,31 @@ def test_a_feed_reads_the_fact_only_at_first_and_after_a_rollback(
     assert outcome() == ([("I000002", 27, 3)], [8], 2)
 
 
+def test_a_large_fact_is_mirrored_only_once_batches_are_small(spark, shop_star, tmp_path, store):
+    star, inbox = with_many_sales(shop_star, 300), str(tmp_path / "inbox")
+    numbers = [*range(10), *range(9, 19), 19, 19, 20]
+    deletes = request_table(spark, "delete", *[(f"I{number}",) for number in numbers])
+    deletes = deletes.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS requested_at")
+    feed = materialize(request_feed.as_feed(Requests(delete=deletes)), "feed")
+
+    def deliver(first, last):
+        feed.where(feed.seq.between(first, last)).coalesce(1).write.parquet(f"{inbox}/{first}")
+        stream = read_inbox(spark, inbox, feed.schema.toDDL())
+        query = request_feed.start_applying(star, stream, Sink(store, partitions=1))
+        query.awaitTermination()
+        return state_rows_written(query)
+
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert [deliver(1, 10), deliver(11, 20)] == [0, 0]
+        assert not list(Path(store, "mirror").iterdir())
+        deliver(21, 21)
+        assert deliver(22, 23) > 280
+    published = Snapshot(spark, store)
+    assert_same_rows(published.read("rejects").select("seq"), [(11,), (22,)])
+    left = [(f"I{number}",) for number in range(21, 300)]
+    assert_same_rows(published.read("sales").select("invoice_id"), left)
+
+
 def test_feed_out_of_order_stops_the_job(spark, shop_star, store):
     deletes = request_table(spark, "delete", ("I000001",), ("I000002",))
     deletes = deletes.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS requested_at")

@@ -105,6 +105,12 @@ class Snapshot:
     def columns(self, name: str) -> list[str]:
         return list(self._tables[name].columns)
 
+    def rows_written(self, name: str) -> int:
+        """How many rows a read of the table goes through, including those that patches replace."""
+        table = self._tables[name]
+        pieces = [self._scan(table, table.folders), *self._patches(table, table.patches)]
+        return union_all(pieces).count()
+
     def fragmented(self) -> list[str]:
         """The tables that have been added to or patched since they were last written whole."""
         return [name for name, t in self._tables.items() if len(t.folders) > 1 or t.patches]

@@ -7,24 +7,47 @@ each invoice and emits those that the batch asks for.
 The first entry is a copy of the whole fact. So is the first after another job has published to the
 store, a rollback for instance. A batch reads the fact itself whenever the state lacks the last
 entry, so the mirror saves work but never decides a result.
+
+A row costs far more to pass through the state than to scan. So the mirror isn't started as long as
+batches are large next to the fact: the scan is then a small part of each batch's work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import union_all
 from tillbook.schema import SALE_COLUMNS, SALE_FIELDS, Star, typed_schema
+from tillbook.session import task_rows
 from tillbook.sources.filesystem import FileSystem
-from tillbook.sources.snapshots import REMOVED, Draft, overlay
-from tillbook.streaming.runtime import read_inbox, write_once
+from tillbook.sources.snapshots import REMOVED, Draft, Snapshot, overlay
+from tillbook.streaming.runtime import Sink, read_inbox, write_once
 
 # The numbers of the latest ``whole`` copy and the ``last`` entry, and the ``version`` of the store
 # whose fact they add up to.
 _MARK = "mirror"
 # A null sale is a removed one. Each entry has a row without an ID, which shows that it has arrived.
 _ENTRY_SCHEMA = f"entry bigint, invoice_id string, sale struct<{typed_schema(SALE_FIELDS)}>"
+# Scanning up to this many sales for each request is no more work than looking them up.
+_SCANNED_PER_REQUEST = 50
+
+
+def pays_off(draft: Draft, star: Star, requests: DataFrame) -> bool:
+    """Whether the mirror is running, costs next to nothing, or spares such batches a long scan."""
+    if _MARK in draft.marks:
+        return True
+    n_sales = draft.rows_written("sales") if "sales" in draft else star.sales.count()
+    return n_sales <= task_rows(draft.spark) or n_sales > _SCANNED_PER_REQUEST * requests.count()
+
+
+def can_answer(spark: SparkSession, sink: Sink) -> bool:
+    """Whether a run that starts now has any use for ``look_up``.
+
+    Without an interval, a run sees only the entries that were written before it started.
+    """
+    published = Snapshot(spark, sink.root)
+    return bool(sink.interval) or published.marks.get(_MARK, {}).get("version") == published.version
 
 
 def look_up(invoice_ids: DataFrame, root: str) -> DataFrame:
@@ -41,16 +64,17 @@ def look_up(invoice_ids: DataFrame, root: str) -> DataFrame:
     return latest.where("was_asked AND entry IS NOT NULL").select("entry", "sale")
 
 
-def star_in_reach(draft: Draft, found: DataFrame) -> Star | None:
+def star_in_reach(draft: Draft, found: DataFrame | None) -> Star | None:
     """The draft's star with only the sales that ``look_up`` found, if those are up to date.
 
     Every batch must call this, as it hands the mirror on to the version that the batch publishes.
+    One that didn't ask for its invoices passes ``None``.
     """
     mark = draft.marks.pop(_MARK, None)
     if mark is None or mark["version"] != draft.version:
         return None
     draft.marks[_MARK] = {**mark, "version": draft.version + 1}
-    if found.agg(F.max("entry")).first()[0] != mark["last"]:
+    if found is None or found.agg(F.max("entry")).first()[0] != mark["last"]:
         return None
     sales = found.where(f"entry >= {mark['whole']} AND sale IS NOT NULL").select("sale.*")
     return Star(sales, draft.read("category"), draft.read("payment"))

@@ -37,24 +37,27 @@ def start_applying(star: Star | None, feed: DataFrame, sink: Sink) -> StreamingQ
     ``star`` is where to start while the sink holds none. The feed must arrive in call order, cut
     into batches anywhere. The job stops with ``OutOfOrder`` rather than publish a wrong star.
 
-    The first batch reads the fact. Later ones find their invoices in its ``mirror``.
+    Batches that are large next to the fact scan it for their invoices. The first small one also
+    starts its ``mirror``, in which later ones find theirs.
     """
+    asks = mirror.can_answer(feed.sparkSession, sink)
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch, "arrivals")
         arrived, found = batch.where("entry IS NULL"), batch.where("entry IS NOT NULL")
-        kinds, in_reach = _advance(draft, arrived), mirror.star_in_reach(draft, found)
+        kinds = _advance(draft, arrived)
+        in_reach = mirror.star_in_reach(draft, found if asks else None)
         if not kinds and "change_log" in draft:
             return
         requests = Requests.from_feed(arrived, kinds or REQUEST_KINDS)
         before = in_reach or current_star(draft, star)
         journal = decide(before, requests)
         steps = [lambda: stage_journal(draft, before, requests, journal)]
-        if set(kinds) & set(SALE_KINDS):
+        if set(kinds) & set(SALE_KINDS) and mirror.pays_off(draft, before, arrived):
             steps.append(lambda: mirror.add_entry(draft, before, forward_patch(accepted(journal))))
         concurrently(draft.spark, steps)
 
-    stored = mirror.look_up(_mentioned_invoices(feed), sink.root)
+    stored = mirror.look_up(_mentioned_invoices(feed).where(F.lit(asks)), sink.root)
     return publish_batches(union_all([feed.drop(*stored.columns), stored]), sink, stage)
 
 
