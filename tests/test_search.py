@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.tables import assert_same_rows, physical_plan, scan_metric
 from tillbook.operators.search import find_sales, refused_searches, run_searches
+from tillbook.plans.exports import export_searches
 from tillbook.plans.loading import lay_out_sales
 from tillbook.session import settings
 from tillbook.sources.tables import SCHEMAS, read_table
@@ -110,3 +112,33 @@ def test_a_busy_month_spreads_over_files_with_narrow_ranges(spark, medium_dir, s
     for column in ("category_id", "payment_method_id"):
         ranges = [[value for value in file[column] if value] or [""] for file in files]
         assert sum(min(values) <= "4" <= max(values) for values in ranges) <= 15
+
+
+def test_search_listings_are_written_unsorted_from_a_packed_copy(
+    spark, shop_star, tmp_path, monkeypatch
+):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", {}
+
+    def text(writer, path, write=DataFrameWriter.text):
+        open_files[Path(path).name] = int(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    # More searches than a task keeps files open for.
+    rows = [(n, "age", ">=", "52") for n in range(300)]
+    rows += [(300, "age", ">", "200"), (301, "height", "=", "1")]
+    searches = spark.createDataFrame(rows, SCHEMAS["search_requests"])
+    answers = export_searches(shop_star.sales, searches, str(tmp_path))
+    written = [
+        (int(part.parent.name.removeprefix("search_id=")), line)
+        for part in tmp_path.glob("lines/*/part-*")
+        for line in part.read_text(encoding="utf-8").splitlines()
+    ]
+    copies = [pq.read_metadata(file) for file in answers.inputFiles()]
+    codecs = {copy.row_group(0).column(2).compression for copy in copies if copy.num_rows}
+    assert codecs == {"ZSTD"}
+    assert (open_files["lines"], spark.conf.get(setting)) == (256, "0")
+    assert len(written) == 3 * 300 + 2
+    assert_same_rows(answers.select("search_id", "line"), written)
+    assert sorted(written)[-2:] == [(300, "No records found."), (301, "Error: UNKNOWN_COLUMN")]
+    assert len(list(tmp_path.glob("headers/*/part-*"))) == len(rows)

@@ -18,12 +18,16 @@ from tillbook.operators.dimensions import to_flat
 from tillbook.operators.listings import Listing, report_listing, search_answers
 from tillbook.operators.reports import REPORTS
 from tillbook.schema import STAGED_COLUMNS, Star
-from tillbook.session import concurrently
+from tillbook.session import concurrently, settings
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.flat_files import parse_lines, read_lines, why_unwritable, write_files
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
 
+# With a file open for each search, a task needn't sort its lines, which would spill them to disk.
+# One that meets more searches than this sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "256"}
+
 
 def export_listing(listing: Listing, folder: str) -> DataFrame:
     """Write a listing to a new folder, and return its lines as read back."""
@@ -52,8 +56,10 @@ def export_searches(sales: DataFrame, searches: DataFrame, folder: str) -> DataF
     Its lines go to ``<folder>/lines/search_id=<id>``, and its header likewise under ``headers``.
     """
     header, answers = search_answers(sales, searches, figures_right=True)
-    answers = materialize(answers, "answers")
-    answers.drop("invoice_id").write.partitionBy("search_id").text(f"{folder}/lines")
+    # The answers can be many times the size of the fact, so their copy is worth packing tightly.
+    answers = materialize(answers, "answers", compression="zstd")
+    with settings(sales.sparkSession, _OPEN_FILES):
+        answers.drop("invoice_id").write.partitionBy("search_id").text(f"{folder}/lines")
     headers = searches.select("search_id", F.lit(header).alias("line"))
     headers.write.partitionBy("search_id").text(f"{folder}/headers")
     return answers

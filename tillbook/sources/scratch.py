@@ -52,7 +52,9 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written copy.
 
     This cuts the lineage as ``checkpoint`` does. Unlike a checkpoint, the copy can be read one
@@ -60,5 +62,5 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
