@@ -106,6 +106,26 @@ def test_inserts_read_the_fact_only_on_the_first_run(spark, odd_dir, store):
     assert_same_rows(published.read("added_sales"), expected)
 
 
+@pytest.mark.parametrize("n_sales", [300, 3000])
+def test_inserts_hold_stored_ids_in_pieces_of_bounded_size(spark, shop_star, store, n_sales):
+    star, queries = with_many_sales(shop_star, n_sales), []
+    ids = [f"I{number}" for number in range(n_sales - 5, n_sales + 2)]
+    inserts = request_table(spark, "insert", *[new_sale(invoice_id=each) for each in ids])
+
+    def start(stream, sink):
+        queries.append(request_feed.start_inserting(star, stream, sink))
+        return queries[-1]
+
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        published = backfill(start, [inserts], store, deliveries=1)
+    assert_same_rows(published.read("added_sales").select("invoice_id"), [(ids[5],), (ids[6],)])
+    assert sum(map(state_rows_written, queries)) == 0
+    buckets = spark.read.parquet(f"{store}/stored-ids").groupBy("bucket").count()
+    sizes = [size for _, size in tuples(buckets)]
+    assert sum(sizes) == n_sales
+    assert max(sizes) < 250
+
+
 def test_category_ids_never_change(spark, data_dir, store):
     staged = read_table(spark, data_dir, "staged_invoices")
     staged = staged.selectExpr("*", "hash(category) AS turn")

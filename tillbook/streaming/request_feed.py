@@ -19,8 +19,8 @@ from tillbook.schema import REQUEST_KINDS, SALE_FIELDS, Requests, Star, request_
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 from tillbook.sources.snapshots import Draft, Snapshot
-from tillbook.streaming import mirror
-from tillbook.streaming.runtime import Sink, publish_batches, read_once
+from tillbook.streaming import mirror, stored_ids
+from tillbook.streaming.runtime import Sink, publish_batches
 
 
 def as_feed(requests: Requests) -> DataFrame:
@@ -90,21 +90,14 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
     in ``offers``, and writes the others to ``rejects``. ``read_insert_rejects`` lists those along
     with the offers that another batch has beaten.
 
-    Nor does a batch read the fact. Its invoice IDs go into Spark's state store on the job's first
-    run, and each batch looks up only its own. So the fact must not change while the job lives.
+    Nor does a batch read the fact. Its invoice IDs are copied into buckets on the job's first run,
+    and a batch reads only its own IDs' buckets. So the fact must not change while the job lives.
     """
-    stored_ids = read_once(star.sales.select("invoice_id"), f"{sink.root}/stored-ids")
-    mentions = stored_ids.selectExpr("invoice_id", "true AS in_fact").union(
-        inserts.selectExpr("invoice_id", "false")
-    )
-    # An aggregation emits just the keys that the batch mentions, with all it knows of them.
-    is_taken = F.expr("any(in_fact) AND any(NOT in_fact) AS is_taken")
-    taken = mentions.groupBy("invoice_id").agg(is_taken).where("is_taken")
+    stored = stored_ids.copy_once(star.sales, sink.root)
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        batch = materialize(batch, "arrivals")
-        in_reach = Star(batch.where("is_taken").select("invoice_id"), star.category, star.payment)
-        calls = batch.where("is_taken IS NULL").drop("is_taken")
+        calls = materialize(batch, "arrivals")
+        in_reach = Star(stored_ids.in_reach(stored, calls), star.category, star.payment)
         journal = decide(in_reach, Requests(insert=calls))
         # A call that is delivered twice ties with itself, and both copies are accepted.
         offers = accepted(journal).select("after.*", "seq").distinct()
@@ -120,7 +113,7 @@ def start_inserting(star: Star, inserts: DataFrame, sink: Sink) -> StreamingQuer
             ],
         )
 
-    return publish_batches(union_all([inserts, taken]), sink, stage)
+    return publish_batches(inserts, sink, stage)
 
 
 def read_insert_rejects(snapshot: Snapshot) -> DataFrame:

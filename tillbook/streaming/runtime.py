@@ -52,21 +52,14 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-def read_once(table: DataFrame, folder: str) -> DataFrame:
-    """A stream that brings all of ``table`` in a job's first batch, to fill the job's state.
-
-    The rows are copied to ``folder``. A restarted job finds them there and doesn't read the table.
-    """
-    write_once(table, folder, unfinished_in=folder.rpartition("/")[0])
-    return read_inbox(table.sparkSession, folder, table.schema.toDDL())
-
-
-def write_once(table: DataFrame, folder: str, *, unfinished_in: str) -> None:
+def write_once(
+    table: DataFrame, folder: str, *, unfinished_in: str, partition_by: str | None = None
+) -> None:
     """Make all of ``table`` appear in ``folder`` at once, unless an earlier attempt has done so."""
     files = FileSystem(table.sparkSession, folder)
     if not files.exists(folder):
         unfinished = f"{unfinished_in}/unfinished-{uuid4().hex}"
-        table.write.parquet(unfinished)
+        table.write.parquet(unfinished, partitionBy=partition_by)
         files.rename(unfinished, folder)
 
 
