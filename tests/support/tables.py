@@ -10,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.session import settings
 from tillbook.sources.tables import SCHEMAS, table_path
@@ -74,6 +76,18 @@ def physical_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all later scans read together."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+    count = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(count()), n_read
+
+
+def quiet_sales(n_sales: int = 20_000) -> list[tuple]:
+    """Made-up sales that no request or delivery mentions, to make a fact the largest table."""
+    return [(f"Q{n}", f"C{n}", "Male", 30, "1", 1, None, "1", None, None) for n in range(n_sales)]
+
+
 def scan_metric(rows: DataFrame, name: str) -> int:
     """Run a query that has one scan and no shuffle, and return a metric of the scan."""
     assert rows.collect()

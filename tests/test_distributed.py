@@ -83,6 +83,18 @@ def test_membership_through_the_bloom_filter(spark, skewed, monkeypatch):
         assert_same_rows(annotated, join_groups(skewed, notes, keys.columns, "left"))
 
 
+@pytest.mark.parametrize("full_filter_bytes", [0, 2**28], ids=["exact", "filter"])
+def test_flagging_keeps_all_rows_and_misses_no_match(skewed, monkeypatch, full_filter_bytes):
+    monkeypatch.setattr(membership, "_FULL_FILTER_BYTES", full_filter_bytes)
+    some = skewed.where("id < 300").select("key", "value")
+    keys = materialize(some.union(some), "test")
+    flagged = membership.flag_suspects(skewed, keys, "suspect")
+    assert ("bit_or" in physical_plan(flagged)) == bool(full_filter_bytes)
+    assert_same_rows(flagged.drop("suspect"), skewed)
+    cleared = flagged.where("NOT suspect")
+    assert not cleared.isEmpty() and join_groups(cleared, keys, keys.columns, "semi").isEmpty()
+
+
 def test_running_values(skewed, fixed_partitions):
     assert_same_rows(groups.split_hot(skewed, ["key"]).hot, skewed.where("key = 0 OR key IS NULL"))
     window = Window.partitionBy("key").orderBy("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -9,10 +10,16 @@ import pytest
 
 from tests.support.odd_tables import odd_tables
 from tests.support.one_at_a_time import SlowStar
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    counting_reads,
+    physical_plan,
+    quiet_sales,
+    write_tables,
+)
 from tillbook.changes import trials
 from tillbook.changes.batches import with_first_seq
-from tillbook.plans.maintenance import roll_back
+from tillbook.plans.maintenance import apply_mixed_batches, roll_back
 from tillbook.queries.changes import all_or_nothing_changes
 from tillbook.session import TASK_ROWS_SETTING, settings
 from tillbook.sources.snapshots import Snapshot
@@ -61,6 +68,67 @@ def test_outcomes_star_and_logs(spark, data_dir, store):
     assert_same_rows(refused, [(o.seq, o.code, o.message) for o in slow.outcomes if o.message])
 
 
+def test_a_new_store_reads_the_fact_once(spark, tmp_path, store):
+    tables = odd_tables(seed=1)
+    tables["invoices"] = [*tables["invoices"], *quiet_sales()]
+    folder = write_tables(tmp_path / "data", **tables)
+    star, slow = read_star(spark, folder), SlowStar(folder)
+    sales, n_read = counting_reads(star.sales)
+    feed = read_table(spark, folder, "batch_requests")
+    published = apply_mixed_batches(replace(star, sales=sales), feed, store, batch="monday")
+    assert_same_rows(published.read("mixed_batches"), slow.run_mixed_batches())
+    assert_same_rows(published.read("sales"), slow.fact)
+    assert n_read.value == len(tables["invoices"])
+    assert_same_rows(roll_back(spark, store, None).read("sales"), star.sales)
+
+
+def test_all_kinds_are_prepared_in_one_scan(spark, odd_dir):
+    requests = read_table(spark, odd_dir, "batch_requests").selectExpr("*", "seq AS first_seq")
+    plan = physical_plan(trials._prepare(read_star(spark, odd_dir), requests))
+    assert plan.count("batch_requests.parquet") == 1
+
+
+def test_null_and_repeated_ids_and_the_arguments_of_rejects(spark, tmp_path, store):
+    quiet = quiet_sales()
+    values = quiet[0][1:]
+    untouched = [*quiet, *[(invoice_id, *values) for invoice_id in (None, None, "", "T", "T")]]
+    calls = [
+        update(1, 1, "A", "INVOICE_ID", "N"),
+        update(2, 2, "N", "Invoice_Id", "T"),
+        call(3, 3, "delete"),
+        call(4, 4, "delete", invoice_id=""),
+        call(5, 5, None, invoice_id="T"),
+        call(6, 6, "category", category_id="12345678", age="unused"),
+        call(7, 7, "payment", payment_method_id="2", invoice_id="unused and too wide"),
+        *[update(8, 8, "X", "age", "1")] * 2,
+    ]
+    invoices = [*untouched, ("A", *values)]
+    folder = write_tables(tmp_path / "data", invoices=invoices, batch_requests=calls)
+    committed = all_or_nothing_changes(spark, folder, store).where("committed")
+    assert_same_rows(committed.select("first_seq"), [(1,), (7,)])
+    published = Snapshot(spark, store)
+    assert_same_rows(published.read("sales"), [*untouched, ("N", *values)])
+    unknown = "Invalid data: Invoice ID does not exists"
+    arguments = "array_join(map_values(arguments), '|', '?')"
+    assert_same_rows(
+        published.read("rejects").selectExpr("seq", "error_message", arguments),
+        [
+            (2, "PRIMARY_KEY", "N|Invoice_Id|T"),
+            (3, unknown, "?"),
+            (4, unknown, ""),
+            (5, "UNKNOWN_KIND", None),
+            (6, "INVALID_VALUE", "12345678|?"),
+            *[(8, unknown, "X|age|1")] * 4,
+        ],
+    )
+
+
+def test_an_empty_feed_publishes_the_whole_fact(spark, tmp_path, store):
+    folder = write_tables(tmp_path / "data", invoices=quiet_sales())
+    assert all_or_nothing_changes(spark, folder, store).isEmpty()
+    assert_same_rows(Snapshot(spark, store).read("sales"), quiet_sales())
+
+
 def test_alternating_batches_run_whole_once_and_can_be_undone(spark, tmp_path, store):
     calls = [
         update(1, 10, "A", "price", "11"),

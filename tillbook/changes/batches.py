all_or_nothing_changes: stop rereading the fact and the requests

Symptom: Applying 300,000 mixed requests to 3 million sales read almost ten times as many rows as both tables hold.
Evidence: The fact was scanned four times, the requests once per kind for trials and again for rejects, and the joins behind batch families and refusals ran again for each use: 31,678,233 rows read, 161 scans and 131 exchanges in the plans, 267 MB shuffled, 73 MB in the largest task.
Fix: One scan copies the fact into a new store and sets the mentioned sales apart for all later steps. Trials of all kinds come from one scan, results that are used repeatedly are written once, and only relayed slices look up keys that aren't stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1591 s, shuffle 1.77 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.57 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 319 -> 273 MB; at 6 GB of input CPU 6528 -> 5040 s, shuffle 20.39 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 26.82 -> 16.91 GB, longest task 48 -> 53 s, peak JVM execution memory of a task 587 -> 386 MB; with hot keys, at 1 GB of input CPU 3764 -> 1640 s, shuffle 1.69 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.89 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 319 -> 273 MB.

@@ -7,6 +7,7 @@ corrected copy of it can commit later.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,7 +52,8 @@ def decide_mixed_batches(star: Star, requests: DataFrame) -> BatchDecision:
     """
     requests = materialize(requests, "batched")
     failures = materialize(first_failures(star, requests), "failures")
-    changes = _run_committed(star, lookup(requests, failures, "first_seq", "left_anti"))
+    committed = lookup(requests, failures.select("first_seq"), "first_seq", "left_anti")
+    changes = _run_committed(star, committed)
 
     images = changes.selectExpr("first_seq", "stack(2, before, -1, after, 1) AS (row, sign)")
     effects = (
@@ -82,7 +84,12 @@ def decide_mixed_batches(star: Star, requests: DataFrame) -> BatchDecision:
 def _run_committed(star: Star, requests: DataFrame) -> DataFrame:
     """The journal of requests that all succeed, from running them under numbers in batch order."""
     numbered = number_rows(requests, ["first_seq", "seq"], "turn")
-    journal = decide(star, Requests.from_feed(numbered.withColumn("seq", F.col("turn"))))
+    feed = numbered.withColumn("seq", F.col("turn"))
+    # Dimension requests take several passes, which must not each go through the sale requests.
+    kinds = [dimension.kind for dimension in DIMENSIONS]
+    members = materialize(feed.where(F.col("kind").isin(kinds)), "member-requests")
+    by_kind = replace(Requests.from_feed(feed), **Requests.from_feed(members, kinds).tables())
+    journal = decide(star, by_kind)
     turns = numbered.select("turn", "seq", "first_seq")
     renumbered = journal.withColumnRenamed("seq", "turn").join(turns, "turn").drop("turn")
     return materialize(renumbered, "journal")
@@ -96,7 +103,7 @@ def _refusals(requests: DataFrame, failures: DataFrame) -> DataFrame:
         sent_name = F.when(is_member, F.col(dimension.name_column)).otherwise(sent_name)
     refused = requests.join(failures.drop("first_seq"), "seq")
     sent = refused.withColumns({"sent_id": sent_id, "sent_name": sent_name})
-    return as_journal(sent, keep=["first_seq"])
+    return materialize(as_journal(sent, keep=["first_seq"]), "journal")
 
 
 def decide_insert_batches(star: Star, inserts: DataFrame) -> BatchDecision:

@@ -113,9 +113,20 @@ def mentioned_keys() -> Column:
     return F.expr("explode(if(target IS NULL, array(key), array(key, target))) AS key")
 
 
-def stored_rows(sales: DataFrame, calls: DataFrame, parents: Parents) -> DataFrame:
+def mentioned_ids(requests: DataFrame) -> DataFrame:
+    """Every ``invoice_id`` that the requests might read or write, sound or not."""
+    ids = [F.col("invoice_id")]
+    if {"column_name", "new_value"} <= set(requests.columns):
+        ids.append(F.when(sale_column(F.col("column_name")) == "invoice_id", F.col("new_value")))
+    return requests.select(F.explode(F.array(*ids)).alias("invoice_id")).dropna()
+
+
+def stored_rows(
+    sales: DataFrame, calls: DataFrame, parents: Parents, *, screen: bool = True
+) -> DataFrame:
     """``(key, given)`` for the stored invoices that the calls mention."""
-    mentioned = keep_matching(sales, calls.select(mentioned_keys()).toDF("invoice_id"))
+    ids = calls.select(mentioned_keys()).toDF("invoice_id")
+    mentioned = keep_matching(sales, ids, screen=screen)
     return _track(mentioned, parents, origin="invoice_id").selectExpr("invoice_id AS key", "given")
 
 

@@ -27,8 +27,18 @@ from tillbook.session import concurrently, task_rows
 from tillbook.sources.scratch import materialize
 
 
-def find(calls: DataFrame, sales: DataFrame, parents: Parents, kinds: Collection[str]) -> DataFrame:
-    """The findings of all calls. ``kinds`` lists every kind of request in the batch."""
+def find(
+    calls: DataFrame,
+    sales: DataFrame,
+    parents: Parents,
+    kinds: Collection[str],
+    *,
+    screen: bool = True,
+) -> DataFrame:
+    """The findings of all calls. ``kinds`` lists every kind of request in the batch.
+
+    Turn ``screen`` off for updates or mixed calls that mention most of the sales.
+    """
     if set(kinds) == {"insert"}:
         return _find_for_inserts(calls, sales)
     if set(kinds) == {"delete"}:
@@ -38,13 +48,15 @@ def find(calls: DataFrame, sales: DataFrame, parents: Parents, kinds: Collection
     stored, (families, n_tangled) = concurrently(
         calls.sparkSession,
         [
-            lambda: materialize(stored_rows(sales, keyed, parents), "stored-rows"),
+            lambda: materialize(stored_rows(sales, keyed, parents, screen=screen), "stored-rows"),
             lambda: _tangled_families(keyed),
         ],
     )
-    findings = [_find_in_one_life(lookup(calls, families, "key", "left_anti"), stored)]
+    plain = lookup(calls, families.select("key"), "key", "left_anti")
+    findings = [_find_in_one_life(plain, stored)]
     if n_tangled:
-        findings.append(replay_in_order(lookup(keyed, families, "key", "inner"), stored, n_tangled))
+        tangled = materialize(lookup(keyed, families, "key", "inner"), "tangled")
+        findings.append(replay_in_order(tangled, stored, n_tangled))
     return union_all(findings).withColumn("present", F.expr("found.invoice_id IS NOT NULL"))
 
 

@@ -59,7 +59,7 @@ def decide(star: Star, requests: Requests) -> DataFrame:
     if sale_requests := {kind: tables[kind] for kind in SALE_KINDS if kind in tables}:
         parents = known_parents(star, dict(zip(extended, parts)))
         calls = materialize(prepare_calls(sale_requests, parents), "calls")
-        findings = find(calls, star.sales, parents, kinds=tables)
+        findings = find(calls, star.sales, parents, kinds=tables, screen=not star.narrowed)
         parts.append(materialize(sale_journal(findings), "journal"))
     return union_all(parts)
 

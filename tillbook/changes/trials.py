@@ -11,7 +11,9 @@ is its key, ``_SETTLED`` if the parent is known to exist, or null for a null ID.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.changes.calls import conform, spread_new_value
 from tillbook.distributed.components import connected_components
+from tillbook.distributed.groups import with_group_totals
 from tillbook.distributed.joins import lookup, union_all
 from tillbook.distributed.membership import keep_matching
 from tillbook.distributed.ordering import SLICE, by_slice
@@ -39,7 +42,7 @@ from tillbook.functions.rules import (
     UNKNOWN_KIND,
     broken_columns,
 )
-from tillbook.schema import DIMENSIONS, REQUEST_FIELDS, REQUEST_KINDS, Star
+from tillbook.schema import DIMENSIONS, REQUEST_FIELDS, SALE_COLUMNS, Star
 from tillbook.sources.scratch import materialize
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -49,6 +52,7 @@ _SETTLED = ""
 _REFERENCES = {dimension.id_column: dimension.kind for dimension in DIMENSIONS}
 _STANDING = "struct<faults: string, category: string, payment: string>"
 _MEMBER = {"faults": "", "category": None, "payment": None}
+_UNUSED = {"before": None, "after": None, "writer": None}
 # ``target`` is the key to which an update moves a row, or that of a new member's name.
 _TRIAL_TYPES = {
     **dict.fromkeys(("key", "target", "column", "early_error", "value_error"), "string"),
@@ -77,14 +81,14 @@ def first_failures(star: Star, requests: DataFrame) -> DataFrame:
         return ran, ran.where("state IS NOT NULL").select(*openings.columns)
 
     if cut:
-        outcomes += relay(cut.events, _openings(cut.events, stored), run_leg)
+        outcomes += relay(cut.events, _openings(cut.events, stored, relayed=True), run_leg)
     failures = union_all(outcomes).where("error_message IS NOT NULL").groupBy("first_seq")
     earliest = F.min(F.struct("seq", "error_message")).alias("failure")
     return failures.agg(earliest).select("first_seq", "failure.*")
 
 
-def _key(column: str) -> Column:
-    return F.concat(F.lit(f"{column} "), column)
+def _key(column: str, prefix: str = "") -> Column:
+    return F.concat(F.lit(f"{column} "), prefix + column)
 
 
 def _with_standing(sales: DataFrame, star: Star) -> DataFrame:
@@ -100,23 +104,31 @@ def _with_standing(sales: DataFrame, star: Star) -> DataFrame:
 
 
 def _prepare(star: Star, requests: DataFrame) -> DataFrame:
-    def typed(kind: str) -> DataFrame:
-        fields = REQUEST_FIELDS[kind]
-        unfit = F.when(F.col("bad_columns").isNotNull(), INVALID_VALUE)
-        own = coerce(requests.where(F.col("kind") == kind), fields)
-        return own.withColumns({"key": _key(fields[0].name), "early_error": unfit})
-
-    is_known = F.col("kind").isin(*REQUEST_KINDS).eqNullSafe(True)
-    parts = [
-        *[typed(d.kind).withColumn("target", _key(d.name_column)) for d in DIMENSIONS],
-        _with_standing(typed("insert"), star),
-        _with_standing(spread_new_value(typed("update")), star).withColumn(
-            "target", _key("invoice_id")
-        ),
-        typed("delete"),
-        requests.where(~is_known).withColumn("early_error", F.lit(UNKNOWN_KIND)),
-    ]
-    return union_all(conform(part, _TRIAL_TYPES, ["kind", "first_seq", "seq"]) for part in parts)
+    """One trial per request, for all kinds in one scan."""
+    kind = F.col("kind")
+    # Kinds share columns but not their widths, so each gets its own, which are null in other rows.
+    fields, arguments = [], {}
+    for own_kind, own_fields in REQUEST_FIELDS.items():
+        for field in own_fields:
+            name = f"{own_kind}_{field.name}"
+            fields.append(replace(field, name=name))
+            arguments[name] = F.when(kind == own_kind, F.col(field.name))
+    typed = coerce(requests.withColumns(arguments), fields)
+
+    update = {name: F.col(f"update_{name}") for name in ("column_name", "new_value")}
+    keys = [_key(own[0].name, f"{own_kind}_") for own_kind, own in REQUEST_FIELDS.items()]
+    names = [_key(dimension.name_column, f"{dimension.kind}_") for dimension in DIMENSIONS]
+    unknown = F.when(~kind.isin(*REQUEST_FIELDS).eqNullSafe(True), UNKNOWN_KIND)
+    trials = spread_new_value(typed.withColumns(update)).withColumns(
+        {
+            "key": F.coalesce(*keys),
+            "target": F.coalesce(_key("invoice_id"), *names),
+            "early_error": unknown.when(F.col("bad_columns").isNotNull(), INVALID_VALUE),
+            "value_error": F.when(kind == "update", F.col("value_error")),
+        }
+    )
+    sales = trials.withColumns({name: F.coalesce(f"insert_{name}", name) for name in SALE_COLUMNS})
+    return conform(_with_standing(sales, star), _TRIAL_TYPES, ["kind", "first_seq", "seq"])
 
 
 def _mentions(rows: DataFrame, *keys: str) -> DataFrame:
@@ -128,7 +140,8 @@ def _mentions(rows: DataFrame, *keys: str) -> DataFrame:
 def _stored_standings(star: Star, trials: DataFrame) -> DataFrame:
     """``(mention, stored)`` for the dimensions' keys and the invoices that the trials mention."""
     sales = star.sales.withColumn("mention", _key("invoice_id"))
-    mentioned = keep_matching(sales, _mentions(trials, "key", "target").select("mention"))
+    mentions = _mentions(trials, "key", "target").select("mention")
+    mentioned = keep_matching(sales, mentions, screen=not star.narrowed)
     standings = [_with_standing(mentioned, star).selectExpr("mention", "given AS stored")]
     member = F.expr(f"CAST(struct('', NULL, NULL) AS {_STANDING})")
     for dimension in DIMENSIONS:
@@ -138,9 +151,9 @@ def _stored_standings(star: Star, trials: DataFrame) -> DataFrame:
     return union_all(standings)
 
 
-def _orphaned(mentions: DataFrame) -> DataFrame:
-    """Mentions of the dimension IDs that the mentioned invoices lack a parent for."""
-    return _mentions(mentions, "stored.category", "stored.payment")
+def _orphaned(mentions: DataFrame, *keys: str) -> DataFrame:
+    """Mentions of ``keys`` and of the dimension IDs that mentioned invoices lack a parent for."""
+    return _mentions(mentions, *keys, "stored.category", "stored.payment")
 
 
 def _families(trials: DataFrame, stored: DataFrame) -> DataFrame:
@@ -150,25 +163,27 @@ def _families(trials: DataFrame, stored: DataFrame) -> DataFrame:
     repairs = "mention = key AND column = stored.faults"
     fills = "mention = target OR mention = key AND kind NOT IN ('update', 'delete')"
     changes = F.expr(f"if(stored IS NULL, {fills}, {empties} OR {repairs}) AS changes")
-    mentions = union_all(
-        [
-            direct.select("mention", "first_seq", changes),
-            _orphaned(direct).select("mention", "first_seq"),
-        ]
-    )
-    firsts = mentions.groupBy("mention").agg(
-        F.min("first_seq").alias("a"), F.bool_or("changes").alias("changes")
+    direct = direct.select(F.col("mention").alias("own"), "stored", "first_seq", changes)
+    mentions = _orphaned(direct, "own").selectExpr(
+        "mention", "first_seq", "changes AND mention = own AS changes"
     )
-    ties = lookup(mentions, firsts.where("changes"), "mention", "inner")
-    return connected_components(ties.selectExpr("a", "first_seq AS b")).toDF("first_seq", "family")
+    totals = {"a": F.min("first_seq"), "may_change": F.bool_or("changes")}
+    ties = with_group_totals(materialize(mentions, "mentions"), ["mention"], totals)
+    edges = ties.where("may_change").selectExpr("a", "first_seq AS b")
+    return connected_components(edges).toDF("first_seq", "family")
 
 
-def _openings(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored state of each key that a slice needs. Orphans may reach any slice of a family."""
-    direct = _mentions(events).select("family", SLICE, "mention")
-    orphaned = _orphaned(lookup(direct, stored, "mention")).select("family", "mention").distinct()
-    everywhere = events.select("family", SLICE).distinct().join(orphaned, "family")
-    return lookup(direct.unionByName(everywhere).distinct(), stored, "mention").selectExpr(
+def _openings(events: DataFrame, stored: DataFrame, *, relayed: bool = False) -> DataFrame:
+    """The state of each stored key that a slice needs.
+
+    Slices that are ``relayed`` must hand on the other keys too, and orphans may reach any of them.
+    """
+    needed = _mentions(events).select("family", SLICE, "mention")
+    if relayed:
+        orphaned = _orphaned(lookup(needed, stored, "mention")).select("family", "mention")
+        everywhere = events.select("family", SLICE).distinct().join(orphaned.distinct(), "family")
+        needed = needed.unionByName(everywhere)
+    return lookup(needed.distinct(), stored, "mention", "left" if relayed else "inner").selectExpr(
         "family",
         SLICE,
         "mention AS key",
@@ -198,36 +213,37 @@ class _Ledger:
 
     def __init__(self, failed: Collection[int]) -> None:
         self._failed = set(failed)
-        self._entries: dict[tuple[int, str], dict] = {}
+        self._states: dict[tuple[int, str], dict] = defaultdict(_UNUSED.copy)
         self._family = self._batch = None
 
     def run(self, rows: pa.Table) -> list[dict]:
-        failures, batches = [], set()
+        failures, openings, batches = [], [], set()
         for row in (row for batch in rows.to_batches(10_000) for row in batch.to_pylist()):
             self._family, self._batch = row["family"], row["first_seq"]
             if row["state"]:
-                self._entries[self._family, row["key"]] = row
+                self._states[self._family, row["key"]] = row["state"]
+                openings.append(row)
                 continue
             batches.add((self._family, self._batch))
             if self._batch not in self._failed and (error := row["early_error"] or self._try(row)):
                 self._failed.add(self._batch)
                 failures.append(row | {"error_message": error})
-        for state in (entry["state"] for entry in self._entries.values()):
+        for state in self._states.values():
             if state["writer"] in self._failed:
                 state["after"] = state["before"]
         at_cuts = {batch for _, batch in (min(batches), max(batches))}
         failures = [row | {"is_at_cut": row["first_seq"] in at_cuts} for row in failures]
-        return [*failures, *self._entries.values()]
+        return [*failures, *openings]
 
     def _read(self, key: str | None) -> dict | None:
         if key is None:
             return None
-        state = self._entries[self._family, key]["state"]
+        state = self._states[self._family, key]
         return state["before"] if state["writer"] in self._failed else state["after"]
 
     def _write(self, key: str | None, standing: dict | None) -> None:
         if key is not None:
-            state = self._entries[self._family, key]["state"]
+            state = self._states[self._family, key]
             if state["writer"] != self._batch:
                 state["before"] = self._read(key)
             state.update(after=standing, writer=self._batch)

@@ -4,7 +4,8 @@ Few keys are simply broadcast. For up to some tens of millions, a blocked Bloom
 is broadcast instead (Putze, Sanders and Singler, 2007), and only the rows that pass it take part in
 the exact join. Beyond that, no filter would help, and the table is joined whole.
 
-Both sides must have the same key types, and null is a key like any other.
+Both sides must have the same key types, and null is a key like any other. Where most rows are known
+to match, ``screen=False`` spares the filter and the scans that it takes.
 """
 
 from __future__ import annotations
@@ -14,35 +15,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import is_small, join_groups, union_all
+from tillbook.distributed.joins import estimated_bytes, is_small, join_groups, union_all
 
 # The filter has at most this many rows of two longs, however many keys there are.
 _FILTER_WORDS = 2**20
 # The largest key table for which to build one, in multiples of the broadcast threshold.
 _FILTER_REACH = 30
+# About this many bytes of keys fill the filter so far that most other rows pass it too.
+_FULL_FILTER_BYTES = 2**28
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, *, screen: bool = True) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
-    if _suits_filter(keys):
+    if screen and _suits_filter(keys):
         rows = _screen(rows, keys, "left_semi")
     return join_groups(rows, keys.distinct(), keys.columns, "left_semi")
 
 
-def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def drop_matching(rows: DataFrame, keys: DataFrame, *, screen: bool = True) -> DataFrame:
     """The rows that ``keep_matching`` leaves out."""
-    return _join_suspects(rows, keys.distinct(), keys.columns, "left_anti")
+    return _join_suspects(rows, keys.distinct(), keys.columns, "left_anti", screen)
 
 
-def annotate_matching(rows: DataFrame, notes: DataFrame, on: Sequence[str]) -> DataFrame:
+def annotate_matching(
+    rows: DataFrame, notes: DataFrame, on: Sequence[str], *, screen: bool = True
+) -> DataFrame:
     """All rows, with the other columns of ``notes`` for the few that have one: a left join."""
-    return _join_suspects(rows, notes, on, "left")
+    return _join_suspects(rows, notes, on, "left", screen)
 
 
-def _join_suspects(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def flag_suspects(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """All rows from one scan, with ``name`` true for every matching row and maybe some others."""
+    if estimated_bytes(keys) < _FULL_FILTER_BYTES:
+        joined = _screen(rows, keys, "left").withColumnRenamed("_word", name)
+    else:
+        flags = keys.distinct().withColumn(name, F.lit(True))
+        joined = join_groups(rows, flags, keys.columns, "left")
+    return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
+
+
+def _join_suspects(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, screen: bool
+) -> DataFrame:
     """A join that keeps unmatched rows. Those that the filter turns away go around it."""
     keys = table.select(*on)
-    if not _suits_filter(keys):
+    if not (screen and _suits_filter(keys)):
         return join_groups(rows, table, on, how)
     joined = join_groups(_screen(rows, keys, "left_semi"), table, on, how)
     return union_all([joined, _screen(rows, keys, "left_anti")])

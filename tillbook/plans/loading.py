@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup, union_all
-from tillbook.distributed.membership import keep_matching
+from tillbook.distributed.joins import estimated_bytes, lookup, union_all
+from tillbook.distributed.membership import flag_suspects, keep_matching
 from tillbook.operators.audits import KEPT, assign_audit_fates
 from tillbook.operators.deliveries import LOADED, assign_fates
 from tillbook.operators.dimensions import build_dimension, extend_dimension, to_fact, with_ids
 from tillbook.operators.integrity import count_bad_keys, primary_key_violations
 from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension, Star
-from tillbook.session import concurrently
+from tillbook.session import concurrently, settings
 from tillbook.sources.layout import MONTH, month_of, write_laid_out
 from tillbook.sources.scratch import temporary_scratch
 from tillbook.sources.snapshots import Draft, Rewrite, Snapshot, overlay
@@ -213,6 +214,29 @@ def current_star(draft: Draft, initial: Star | None) -> Star:
     return Star(**tables)
 
 
+@contextmanager
+def narrowed_star(draft: Draft, star: Star, invoice_ids: DataFrame) -> Iterator[Star]:
+    """The current star for a block that patches its fact and needs no sales but ``invoice_ids``.
+
+    A fact that the draft lacks has to be copied into it. That one scan also sets the mentioned
+    sales apart, so the block works on those alone, and what it writes is the fact's last piece.
+    This gains nothing if there are as many IDs as sales.
+    """
+    stored_ids = star.sales.select("invoice_id")
+    if "sales" in draft or estimated_bytes(invoice_ids) >= estimated_bytes(stored_ids):
+        yield star
+        return
+    sales = flag_suspects(star.sales, invoice_ids, "suspect")
+    destination = F.when(F.col("suspect"), "mentioned").otherwise("untouched")
+    tables = dict.fromkeys(("mentioned", "untouched"), star.sales.columns)
+    # Spark sorts a task's rows by table, unless it may keep more files open than there are tables.
+    with settings(draft.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+        mentioned = draft.append_split(sales, destination, tables)["mentioned"]
+    yield replace(star, sales=mentioned, narrowed=True)
+    draft.forget("mentioned")
+    draft.absorb("sales", "untouched")
+
+
 def add_sales(draft: Draft, star: Star, new_sales: DataFrame) -> None:
     """Add sales whose invoice IDs are known to be new to the current star's fact, with no join."""
     if "sales" in draft:
@@ -228,7 +252,8 @@ def patch_sales(draft: Draft, star: Star, patch: DataFrame) -> None:
         rows, rewrite = _in_layout(draft, patch)
         draft.upsert("sales", rows, ["invoice_id"], rewrite=rewrite)
     else:
-        draft.replace("sales", overlay(star.sales, patch, ["invoice_id"]))
+        patched = overlay(star.sales, patch, ["invoice_id"], screen=not star.narrowed)
+        draft.replace("sales", patched)
 
 
 def _in_layout(draft: Draft, sales: DataFrame) -> tuple[DataFrame, Rewrite | None]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.changes.batches import decide_insert_batches, decide_mixed_batches, with_first_seq
-from tillbook.changes.calls import SALE_KINDS
+from tillbook.changes.calls import SALE_KINDS, mentioned_ids
 from tillbook.changes.effects import (
     STEP,
     added_members,
@@ -35,11 +35,12 @@ from tillbook.plans.loading import (
     MERGED_AFTER,
     add_sales,
     current_star,
+    narrowed_star,
     patch_sales,
 )
 from tillbook.schema import DIMENSIONS, REQUEST_KINDS, Requests, Star
 from tillbook.session import concurrently
-from tillbook.sources.scratch import temporary_scratch
+from tillbook.sources.scratch import materialize, temporary_scratch
 from tillbook.sources.snapshots import Draft, Snapshot
 
 # The lowest and highest ``first_seq`` of some requests, or nothing if there were none.
@@ -168,14 +169,16 @@ def apply_mixed_batches(star: Star | None, feed: DataFrame, output: str, *, batc
     """
 
     def stage(draft: Draft, savepoint: int | None) -> Span:
-        before = current_star(draft, star)
         due = with_first_seq(feed).where(_is_after("first_seq", savepoint))
-        batches, journal = decide_mixed_batches(before, due)
-        steps = [
-            lambda: stage_journal(draft, before, Requests.from_feed(feed), journal),
-            lambda: draft.append("mixed_batches", batches),
-        ]
-        return concurrently(draft.spark, steps)[0]
+        with narrowed_star(draft, current_star(draft, star), mentioned_ids(feed)) as before:
+            batches, journal = decide_mixed_batches(before, due)
+            # The reject table reads the requests once for each kind, and needs only these.
+            refused = materialize(keep_matching(feed, rejected(journal).select("seq")), "refused")
+            steps = [
+                lambda: stage_journal(draft, before, Requests.from_feed(refused), journal),
+                lambda: draft.append("mixed_batches", batches),
+            ]
+            return concurrently(draft.spark, steps)[0]
 
     return publish_once(feed.sparkSession, output, batch, stage)
 

@@ -130,11 +130,15 @@ def text_schema(fields: Iterable[Field]) -> str:
 
 @dataclass(frozen=True)
 class Star:
-    """The fact, with one row per invoice, and its two dimensions."""
+    """The fact, with one row per invoice, and its two dimensions.
+
+    A ``narrowed`` star has little more of the fact than the invoices that the job at hand mentions.
+    """
 
     sales: DataFrame
     category: DataFrame
     payment: DataFrame
+    narrowed: bool = False
 
     def tables(self) -> dict[str, DataFrame]:
         return {"sales": self.sales, "category": self.category, "payment": self.payment}

@@ -54,9 +54,11 @@ class _Table:
     totals: dict[str, str] = field(default_factory=dict)
 
 
-def overlay(rows: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlay(
+    rows: DataFrame, patch: DataFrame, keys: Sequence[str], *, screen: bool = True
+) -> DataFrame:
     """``rows`` with those of ``patch`` added or put in their place, or gone if ``REMOVED``."""
-    return drop_matching(rows, patch.select(*keys)).unionByName(_surviving(patch))
+    return drop_matching(rows, patch.select(*keys), screen=screen).unionByName(_surviving(patch))
 
 
 def _surviving(patch: DataFrame) -> DataFrame:
@@ -270,6 +272,11 @@ class Draft(Snapshot):
         folder = self._write_piece(name, table, rows)
         self._tables[name] = _Table(table.columns, [folder], table.partition_by)
 
+    def absorb(self, name: str, other: str) -> None:
+        """Put the rows of ``other`` before those of ``name``, uncopied. Neither may be patched."""
+        table, folders = self._tables[name], self._tables.pop(other).folders
+        self._tables[name] = dataclasses.replace(table, folders=[*folders, *table.folders])
+
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version. Earlier versions keep them."""
         for name in names:
