@@ -11,11 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import shop
-from tests.support.tables import assert_same_rows, scan_metric, tuples
+from tests.support.odd_tables import odd_tables
+from tests.support.tables import (
+    assert_same_rows,
+    counting_reads,
+    physical_plan,
+    quiet_sales,
+    run_sql,
+    scan_metric,
+    tuples,
+    write_tables,
+)
 from tillbook.operators.integrity import count_bad_keys
 from tillbook.plans import end_to_end, loading
 from tillbook.plans.exports import export_invoice_files, read_invoice_files
 from tillbook.plans.importing import import_archive, import_folder
+from tillbook.queries.loading import MERGE_STAGED_INTO_STAR_SQL, merge_staged_into_star
+from tillbook.session import settings
 from tillbook.sources.flat_files import HEADER, FileFormat, list_files, read_lines, restore_files
 from tillbook.sources.snapshots import Snapshot
 from tillbook.sources.tables import read_star, read_table
@@ -174,6 +186,56 @@ def test_merge_keeps_ids_and_can_run_again(spark, odd_dir, store, stop_once):
     assert_same_rows(loading.compact(spark, store).star().sales, first.sales)
 
 
+@pytest.mark.parametrize(("names", "scans"), [(("Books", "Cash"), 1), (("Toys", "Card"), 2)])
+def test_a_merge_scans_the_fact_again_only_for_new_names(spark, tmp_path, store, names, scans):
+    invoices = quiet_sales()
+    folder = write_tables(
+        tmp_path / "data",
+        invoices=invoices,
+        categories=[("1", "Books")],
+        payment_methods=[("1", "Cash")],
+        staged_invoices=[("Q1", None, None, None, names[0], None, None, names[1], None, None)],
+    )
+    star, staged = read_star(spark, folder), read_table(spark, folder, "staged_invoices")
+    sales, n_read = counting_reads(star.sales)
+    merged = loading.merge_delivery(replace(star, sales=sales), staged, store)
+    assert_same_rows(merged.read("merged"), [("Q1", "replaced")])
+    assert n_read.value == scans * len(invoices)
+    again = loading.merge_delivery(None, staged, store)
+    assert_same_rows(again.read("sales"), merged.read("sales"))
+
+
+def test_a_merged_fact_is_read_back_without_screening_it(spark, tmp_path):
+    tables = odd_tables(seed=1)
+    folder = write_tables(tmp_path, **tables | {"invoices": [*tables["invoices"], *quiet_sales()]})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "300"}):
+        merged = merge_staged_into_star(spark, folder)
+        assert_same_rows(merged, run_sql(folder, MERGE_STAGED_INTO_STAR_SQL))
+        assert "bit_or" not in physical_plan(merged)
+
+
+@pytest.mark.parametrize(
+    ("delivered", "outcomes"),
+    [
+        ([], [("R", "kept"), ("R", "kept"), ("", "kept")]),
+        (
+            ["R", "", None, "N", "N"],
+            [("R", "replaced"), ("R", "replaced"), ("", "replaced"), ("N", "inserted")],
+        ),
+    ],
+)
+def test_merging_with_null_and_repeated_ids(spark, tmp_path, delivered, outcomes):
+    quiet = quiet_sales()
+    odd = [(invoice_id, *quiet[0][1:]) for invoice_id in (None, "T", "T", "R", "R", "")]
+    values = (None, None, None, "Toys", None, None, "Card", None, None)
+    staged = [(invoice_id, *values) for invoice_id in delivered]
+    folder = write_tables(tmp_path, invoices=quiet + odd, staged_invoices=staged)
+    kept = [(sale[0], "kept") for sale in quiet + odd[:3]]
+    merged = merge_staged_into_star(spark, folder)
+    assert_same_rows(merged.select("invoice_id", "action"), kept + outcomes)
+    assert merged.where("action = 'kept' AND category IS NOT NULL").isEmpty()
+
+
 def test_files_to_reports_continues_after_a_failed_stage(spark, files, store, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(loading, "count_bad_keys", lambda star: {"sales": 1})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import join_groups, lookup
 from tillbook.distributed.ordering import number_rows
 from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension, Star
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 
@@ -38,10 +41,36 @@ def continue_dimension(members: DataFrame, staged: DataFrame, dimension: Dimensi
     return members.unionByName(added)
 
 
-def extend_dimension(star: Star, staged: DataFrame, dimension: Dimension) -> DataFrame:
+def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per distinct value of each column, with nulls in the others, from one scan."""
+    values = rows.groupingSets([[column] for column in columns], *columns).count()
+    return materialize(values.select(*columns), "values")
+
+
+def extend_dimensions(star: Star, staged: DataFrame) -> dict[Dimension, DataFrame]:
+    """Both dimensions extended, with one scan of the delivery and at most one of the fact."""
+    names = _distinct_values(staged, [d.staged_column for d in DIMENSIONS])
+    scan_fact = cache(lambda: _distinct_values(star.sales, [d.id_column for d in DIMENSIONS]))
+    lock = Lock()
+
+    def fact_ids() -> DataFrame:
+        with lock:
+            return scan_fact()
+
+    steps = [partial(extend_dimension, star, names, d, fact_ids) for d in DIMENSIONS]
+    return dict(zip(DIMENSIONS, concurrently(staged.sparkSession, steps)))
+
+
+def extend_dimension(
+    star: Star,
+    staged: DataFrame,
+    dimension: Dimension,
+    fact_ids: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Any dimension plus the non-null names that it lacks, under the lowest unused counters.
 
-    IDs that occur only in the fact count as used, so no orphaned sale joins a new member.
+    IDs that occur only in the fact count as used, so no orphaned sale joins a new member. If they
+    are needed, ``fact_ids`` may supply them in place of a scan.
     """
     members, id_column = star.members(dimension), dimension.id_column
     lacking = _names(staged, dimension).dropna().join(members, dimension.name_column, "left_anti")
@@ -49,8 +78,8 @@ def extend_dimension(star: Star, staged: DataFrame, dimension: Dimension) -> Dat
     n_lacking = lacking.count()
     if not n_lacking:
         return members
-    used = members.select(id_column).union(star.sales.select(id_column)).distinct()
-    used = materialize(used, "used-ids")
+    in_fact = fact_ids() if fact_ids else _distinct_values(star.sales, [id_column])
+    used = members.select(id_column).union(in_fact.select(id_column))
     counters = members.sparkSession.range(1, used.count() + n_lacking + 1)
     free = counters.withColumn(id_column, F.expr("string(id)")).join(used, id_column, "left_anti")
     added = lacking.join(number_rows(free, ["id"], "number"), "number")

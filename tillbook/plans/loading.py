@@ -14,7 +14,7 @@ from tillbook.distributed.joins import estimated_bytes, lookup, union_all
 from tillbook.distributed.membership import flag_suspects, keep_matching
 from tillbook.operators.audits import KEPT, assign_audit_fates
 from tillbook.operators.deliveries import LOADED, assign_fates
-from tillbook.operators.dimensions import build_dimension, extend_dimension, to_fact, with_ids
+from tillbook.operators.dimensions import build_dimension, extend_dimensions, to_fact, with_ids
 from tillbook.operators.integrity import count_bad_keys, primary_key_violations
 from tillbook.schema import DIMENSIONS, SALE_COLUMNS, STAGED_COLUMNS, Dimension, Star
 from tillbook.session import concurrently, settings
@@ -137,7 +137,8 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
     """Add a delivery's invoices to the star, replacing those that it sends again.
 
     ``star`` is where to start while ``output`` holds none. Stored IDs never change. The table
-    ``merged`` tells which invoices this merge ``inserted`` or ``replaced``.
+    ``merged`` tells which invoices this merge ``inserted`` or ``replaced``. They are all in the
+    last of the fact's ``pieces``.
     """
     draft = Draft(staged.sparkSession, output)
     with temporary_scratch(draft.spark):
@@ -148,24 +149,27 @@ def merge_delivery(star: Star | None, staged: DataFrame, output: str) -> Snapsho
 
 
 def _stage_merge(draft: Draft, star: Star, staged: DataFrame) -> None:
+    extended = extend_dimensions(star, staged)
+
     def write_dimension(dimension: Dimension) -> DataFrame:
-        members = draft.replace(dimension.kind, extend_dimension(star, staged, dimension))
+        members = draft.replace(dimension.kind, extended[dimension])
         one_id_per_name = F.min(dimension.id_column).alias(dimension.id_column)
         return members.groupBy(dimension.name_column).agg(one_id_per_name)
 
     members = concurrently(draft.spark, [partial(write_dimension, d) for d in DIMENSIONS])
     incoming = _sort_out(draft, staged, dict(zip(DIMENSIONS, members)), into="delivered")
-    resent = keep_matching(star.sales, incoming.select("invoice_id"))
-    actions = incoming.select("invoice_id").join(
-        resent.selectExpr("invoice_id", "'replaced' AS action"), "invoice_id", "left"
-    )
-    concurrently(
-        draft.spark,
-        [
-            lambda: patch_sales(draft, star, incoming),
-            lambda: draft.replace("merged", actions.fillna({"action": "inserted"})),
-        ],
-    )
+    ids = incoming.select("invoice_id")
+    with narrowed_star(draft, star, ids) as before:
+        resent = keep_matching(before.sales, ids, screen=not before.narrowed)
+        replaced = resent.selectExpr("invoice_id", "'replaced' AS action")
+        actions = ids.join(replaced, "invoice_id", "left")
+        concurrently(
+            draft.spark,
+            [
+                lambda: patch_sales(draft, before, incoming),
+                lambda: draft.replace("merged", actions.fillna({"action": "inserted"})),
+            ],
+        )
 
 
 def cleanse_star(star: Star, output: str) -> Snapshot:

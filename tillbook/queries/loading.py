@@ -161,9 +161,10 @@ def merge_staged_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = loading.merge_delivery(
         read_star(spark, data_dir), _staged(spark, data_dir), scratch_path(spark, "star")
     )
-    star = merged.star()
-    sales = annotate_matching(star.sales, merged.read("merged"), ["invoice_id"])
-    return to_flat(replace(star, sales=sales)).fillna({"action": "kept"})
+    *kept, patched = merged.pieces("sales")
+    patched = annotate_matching(patched, merged.read("merged"), ["invoice_id"], screen=not kept)
+    sales = union_all([patched, *kept])
+    return to_flat(replace(merged.star(), sales=sales)).fillna({"action": "kept"})
 
 
 MERGE_STAGED_INTO_STAR_SQL = f"""

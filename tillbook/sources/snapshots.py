@@ -100,6 +100,13 @@ class Snapshot:
             patches.insert(0, keep_matching(rows, touched))
         return drop_matching(rows, touched).unionByName(_surviving(_combined(patches, table)))
 
+    def pieces(self, name: str) -> list[DataFrame]:
+        """The table's rows folder by folder, oldest first. A patched table is a single piece."""
+        table = self._tables[name]
+        if table.patches or len(table.folders) < 2:
+            return [self.read(name)]
+        return [self._scan(table, [folder]) for folder in table.folders]
+
     def star(self) -> Star:
         sales = self.read("sales").select(*SALE_COLUMNS)
         return Star(sales, self.read("category"), self.read("payment"))
