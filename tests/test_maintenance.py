@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
+from tests.support.odd_tables import odd_tables
+from tests.support.one_at_a_time import SlowStar
 from tests.support.shop import new_sale, request_table
-from tests.support.tables import assert_same_rows, load, physical_plan, tuples
+from tests.support.tables import (
+    assert_same_rows,
+    counting_reads,
+    load,
+    physical_plan,
+    quiet_sales,
+    tuples,
+    write_tables,
+)
 from tillbook.changes.journal import accepted, decide
 from tillbook.operators.listings import report_listing, sale_layout
 from tillbook.operators.search import find_sales
@@ -19,7 +30,7 @@ from tillbook.plans.loading import load_star, merge_delivery, offer_star
 from tillbook.queries.changes import full_script_run
 from tillbook.schema import REQUEST_KINDS, Requests
 from tillbook.sources.snapshots import Draft, Snapshot
-from tillbook.sources.tables import SCHEMAS
+from tillbook.sources.tables import SCHEMAS, read_requests, read_star
 
 ACCEPTED = (None, None)
 NO_INVOICE = (-20001, "Invalid data: Invoice ID does not exists")
@@ -277,3 +288,31 @@ def test_transcript_covers_every_request_search_and_report(spark, odd_dir):
     assert sum(entry.section == "request" for entry in entries) == n_requests
     items = Counter(section for section, _ in {(entry.section, entry.item) for entry in entries})
     assert (items["search"], items["report"]) == (len(load(odd_dir, "search_requests")), 12)
+
+
+@pytest.mark.parametrize("kinds", [("update",), REQUEST_KINDS], ids="+".join)
+def test_updates_to_a_new_store_read_the_fact_once(spark, tmp_path, store, kinds):
+    tables = odd_tables(seed=1)
+    tables["invoices"] = [*tables["invoices"], *quiet_sales()]
+    folder = write_tables(tmp_path / "data", **tables)
+    star, requests = read_star(spark, folder), read_requests(spark, folder, *kinds)
+    sales, n_read = counting_reads(star.sales)
+    published = maintenance.apply_requests(replace(star, sales=sales), requests, store, batch="a")
+    assert_same_rows(published.read("sales"), SlowStar(folder).run(*kinds).fact)
+    assert n_read.value == len(tables["invoices"])
+
+
+@pytest.mark.parametrize(("all_or_nothing", "final_id"), [(False, "N"), (True, "A")])
+def test_updates_leave_null_and_repeated_ids(spark, tmp_path, store, all_or_nothing, final_id):
+    quiet = quiet_sales()
+    values = quiet[0][1:]
+    untouched = [*quiet, *[(invoice_id, *values) for invoice_id in (None, None, "", "T", "T")]]
+    star = read_star(spark, write_tables(tmp_path / "data", invoices=[*untouched, ("A", *values)]))
+    moves = [("A", "INVOICE_ID", new_id) for new_id in ("T", None, "N")]
+    updates = request_table(spark, "update", *moves, (None, "age", "1"), ("", "age", "1"))
+    published = maintenance.apply_requests(
+        star, Requests(update=updates), store, batch="a", all_or_nothing=all_or_nothing
+    )
+    assert_same_rows(published.read("sales"), [*untouched, (final_id, *values)])
+    refusals = [("A", "PRIMARY_KEY")] * 2 + [(None, NO_INVOICE[1]), ("", NO_INVOICE[1])]
+    assert_same_rows(published.read("rejects").select("sent_id", "error_message"), refusals)

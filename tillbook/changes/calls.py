@@ -118,7 +118,9 @@ def mentioned_ids(requests: DataFrame) -> DataFrame:
     ids = [F.col("invoice_id")]
     if {"column_name", "new_value"} <= set(requests.columns):
         ids.append(F.when(sale_column(F.col("column_name")) == "invoice_id", F.col("new_value")))
-    return requests.select(F.explode(F.array(*ids)).alias("invoice_id")).dropna()
+    # Spark sizes exploded rows by their input, so the other columns are dropped first.
+    listed = requests.select(F.array(*ids).alias("ids"))
+    return listed.select(F.explode("ids").alias("invoice_id")).dropna()
 
 
 def stored_rows(

@@ -8,6 +8,7 @@ says when a request ran: at its own ``seq``, or at the lowest of the batch that
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -116,6 +117,15 @@ def _is_after(column: str, savepoint: int | None) -> Column:
     return F.lit(True) if savepoint is None else F.col(column) > savepoint
 
 
+def _star_for(draft: Draft, star: Star, requests: Requests) -> AbstractContextManager[Star]:
+    """Updates both look their sales up and patch them, so they run on a narrowed star."""
+    if requests.update is None:
+        return nullcontext(star)
+    tables = requests.tables()
+    ids = union_all(mentioned_ids(tables[kind]) for kind in SALE_KINDS if kind in tables)
+    return narrowed_star(draft, star, ids)
+
+
 def apply_requests(
     star: Star | None, requests: Requests, output: str, *, batch: str, all_or_nothing: bool = False
 ) -> Snapshot:
@@ -130,11 +140,11 @@ def apply_requests(
     def stage(draft: Draft, savepoint: int | None) -> Span:
         is_due = _is_after("seq", savepoint)
         due = Requests(**{kind: rows.where(is_due) for kind, rows in requests.tables().items()})
-        before = current_star(draft, star)
-        journal = decide(before, due)
-        if all_or_nothing and not rejected(journal).isEmpty():
-            journal = journal.where("error_message IS NOT NULL")
-        return stage_journal(draft, before, due, journal)
+        with _star_for(draft, current_star(draft, star), due) as before:
+            journal = decide(before, due)
+            if all_or_nothing and not rejected(journal).isEmpty():
+                journal = journal.where("error_message IS NOT NULL")
+            return stage_journal(draft, before, due, journal)
 
     return publish_once(requests.spark, output, batch, stage)
 
